@@ -1,0 +1,17 @@
+"""Running independent Spark jobs side by side."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run the steps at once, so that small ones fill the cores a large one leaves idle, and wait for all."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
