@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railtempo.functions.aggregates import set_fingerprint
 from railtempo.jobs.bronze import land_blobs, landed
 from railtempo.jobs.days import FIRST_DAY, checked_days, day_range, days_in, on_days
-from railtempo.jobs.parallel import together
+from railtempo.operators.parallel import together
 from railtempo.jobs.silver import write_trip_updates
 from railtempo.plans.models import delay_fact, trip_dimension
 from railtempo.schemas import DATE, LONG, TEXT, struct

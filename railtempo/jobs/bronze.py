@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtempo.jobs.days import days_in, on_days
-from railtempo.jobs.parallel import together
+from railtempo.operators.parallel import together
 from railtempo.schemas import GTFS_TABLES
 from railtempo.sources.archives import check_archives, unpack
 from railtempo.sources.downloads import last_fetched

@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType
 from railtempo.jobs.bronze import land_archives, land_blobs
 from railtempo.jobs.days import FIRST_DAY, checked_days, days_in
 from railtempo.jobs.gold import lake_sources, run_models
-from railtempo.jobs.parallel import together
+from railtempo.operators.parallel import together
 from railtempo.jobs.silver import timetable_audit, write_timetable, write_trip_updates
 from railtempo.operators.data_tests import summarize
 from railtempo.plans.models import ROUTE_TESTS, delay_fact, route_dimension, trip_dimension
@@ -56,8 +56,7 @@ def _test_routes(lake: Lake, days: Sequence[date]) -> None:
 
 def _write_dimensions(lake: Lake) -> None:
     """The dimensions show the newest timetable in the lake, so redoing an old day doesn't set them back."""
-    for day in timetable_audit(lake).days()[-1:]:
-        run_models(lake, lake_sources(lake, day), [day], test=False, only=["dim_trips", "dim_routes"])
+    run_models(lake, lake_sources(lake, [date.max]), None, test=False, only=["dim_trips", "dim_routes"])
 
 
 def _write_fact(lake: Lake, days: Sequence[date]) -> None:

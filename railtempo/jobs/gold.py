@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtempo.jobs.days import on_days
-from railtempo.jobs.parallel import together
+from railtempo.operators.parallel import together
 from railtempo.operators.data_tests import DataTest, summarize
 from railtempo.plans.models import (
     ROUTE_TESTS,
@@ -36,9 +36,14 @@ def folder_sources(spark: SparkSession, data_dir: str) -> Sources:
     return lambda name: read_table(spark, data_dir, name)
 
 
-def lake_sources(lake: Lake, day: date) -> Sources:
-    """The lake's own silver tables for one day."""
-    return lambda name: lake.silver(name).read([day])
+def lake_sources(lake: Lake, days: Sequence[date]) -> Sources:
+    """The lake's own silver tables: the days' trip updates, and the newest timetable loaded by their end."""
+
+    def read(name: str) -> DataFrame:
+        table = lake.silver(name)
+        return table.read(days if name == "trip_updates" else [day for day in table.days() if day <= max(days)][-1:])
+
+    return read
 
 
 @dataclass(frozen=True)

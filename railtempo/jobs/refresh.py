@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railtempo.jobs.bronze import land_archives, land_blobs
 from railtempo.jobs.days import days_in, on_days
 from railtempo.jobs.gold import run_models
-from railtempo.jobs.parallel import together
+from railtempo.operators.parallel import together
 from railtempo.jobs.silver import write_current_timetable, write_trip_updates
 from railtempo.sources.archives import readable_archives
 from railtempo.sources.downloads import readable

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from railtempo.jobs.days import days_in, on_days
-from railtempo.jobs.parallel import together
+from railtempo.operators.parallel import together
 from railtempo.operators.data_tests import failing_rows, summarize
 from railtempo.operators.joins import lookup
 from railtempo.plans.downloads.changes import with_neighbour_dates

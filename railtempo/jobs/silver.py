@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtempo.jobs.bronze import OTHER_SHELF, landed
-from railtempo.jobs.parallel import together
+from railtempo.operators.parallel import together
 from railtempo.schemas import DATE, GTFS_TABLES, LONG, TEXT, struct
 from railtempo.sources.feed import read_stop_updates
 from railtempo.sources.members import parse_records, parse_table

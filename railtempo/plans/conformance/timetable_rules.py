@@ -1,0 +1,235 @@
+"""The rules of the GTFS Schedule specification for the eight tables that are loaded."""
+
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from zoneinfo import available_timezones
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from railtempo.functions.clock import timetable_seconds
+from railtempo.functions.csv_values import typed_value
+from railtempo.operators.joins import lookup
+from railtempo.plans.conformance.findings import DOWNLOAD, ERROR, WARNING, Rule, check
+from railtempo.plans.planned import STATION
+from railtempo.plans.quality.timetable import broken_keys, disordered_trips
+from railtempo.schemas import GTFS_TABLES, TEXT
+from railtempo.sources.archives import has_table
+from railtempo.sources.members import column_names
+
+# Files, fields and values as the specification lists them.
+REQUIRED_TABLES = ("agency", "routes", "stop_times", "stops", "trips")
+OTHER_STANDARD_TABLES = (
+    "areas attributions booking_rules calendar fare_attributes fare_leg_join_rules fare_leg_rules fare_media "
+    "fare_products fare_rules fare_transfer_rules frequencies levels location_group_stops location_groups "
+    "locations.geojson networks pathways rider_categories route_networks shapes stop_areas timeframes translations"
+).split()
+REQUIRED_COLUMNS = {
+    "agency": ("agency_name", "agency_url", "agency_timezone"),
+    "calendar_dates": ("service_id", "date", "exception_type"),
+    "feed_info": ("feed_publisher_name", "feed_publisher_url", "feed_lang"),
+    "routes": ("route_id", "route_type"),
+    "stop_times": ("trip_id", "stop_id", "stop_sequence"),
+    "stops": ("stop_id",),
+    "transfers": ("from_stop_id", "to_stop_id"),
+    "trips": ("route_id", "service_id", "trip_id"),
+}
+ALLOWED_CODES = {
+    "direction_id": range(2),
+    "drop_off_type": range(4),
+    "exception_type": (1, 2),
+    "location_type": range(5),
+    "pickup_type": range(4),
+    "route_type": (*range(8), 11, 12),
+    "transfer_type": range(6),
+}
+ALLOWED_RANGES = {
+    "min_transfer_time": (0, float("inf")),
+    "shape_dist_traveled": (0, float("inf")),
+    "stop_lat": (-90, 90),
+    "stop_lon": (-180, 180),
+    "stop_sequence": (0, float("inf")),
+}
+FORMATS_BY_SUFFIX = {
+    "_color": r"^[0-9A-Fa-f]{6}\z",
+    "_lang": r"^[A-Za-z]{2,8}(-[A-Za-z0-9]{1,8})*\z",
+    "_url": r"^https?://\S+\z",
+}
+COMPOSITE_KEYS = {"calendar_dates": ("service_id", "date"), "transfers": ("from_stop_id", "to_stop_id")}
+MAX_SHORT_NAME_LENGTH = 12
+TRANSFER_NEEDS_TIME = 2
+
+
+def typed(table: str, column: str) -> Column:
+    """A column of a table that is still text, as its declared type."""
+    return typed_value(F.col(column), GTFS_TABLES[table][column].dataType)
+
+
+def _column_rules(table: str, column: str) -> Iterator[Rule]:
+    text, value = F.col(column), typed(table, column)
+
+    def rule(name: str, broken: Column, severity: str = ERROR) -> Rule:
+        return Rule(name, severity, f"{table}.{column}", broken, column)
+
+    if column in REQUIRED_COLUMNS[table]:
+        yield rule("missing_required_value", text.isNull())
+    if GTFS_TABLES[table][column].dataType == TEXT:
+        yield rule("surrounding_spaces", text != F.trim(text), WARNING)
+    else:
+        yield rule("invalid_value", text.isNotNull() & value.isNull())
+    if column in ALLOWED_CODES:
+        yield rule("unknown_code", ~value.isin(*ALLOWED_CODES[column]))
+    if column in ALLOWED_RANGES:
+        yield rule("out_of_range", ~value.between(*ALLOWED_RANGES[column]))
+    if column in ("arrival_time", "departure_time"):
+        yield rule("invalid_value", text.isNotNull() & timetable_seconds(text).isNull())
+    if column == "agency_timezone":
+        yield rule("invalid_value", ~text.isin(sorted(available_timezones())))
+    for suffix, pattern in FORMATS_BY_SUFFIX.items():
+        if column.endswith(suffix):
+            yield rule("invalid_value", ~text.rlike(pattern))
+
+
+def _row_rules(table: str) -> list[Rule]:
+    """The rules that tie several fields of a row together."""
+    if table == "routes":
+        short, long = F.col("route_short_name"), F.col("route_long_name")
+        return [
+            Rule("route_without_name", ERROR, table, short.isNull() & long.isNull(), "route_id"),
+            Rule("short_name_too_long", WARNING, table, F.length(short) > MAX_SHORT_NAME_LENGTH, "route_id"),
+            Rule("description_repeats_name", WARNING, table, F.col("route_desc").isin(short, long), "route_id"),
+        ]
+    if table == "stops":
+        kind, has_parent = F.coalesce(typed(table, "location_type"), F.lit(0)), F.isnotnull("parent_station")
+        lat, lon = typed(table, "stop_lat"), typed(table, "stop_lon")
+        return [
+            Rule("stop_without_name", ERROR, table, (kind <= 2) & F.isnull("stop_name"), "stop_id"),
+            Rule("stop_without_position", ERROR, table, (kind <= 2) & (lat + lon).isNull(), "stop_id"),
+            Rule("position_near_origin", WARNING, table, (F.abs(lat) <= 1) & (F.abs(lon) <= 1), "stop_id"),
+            Rule("station_with_parent", ERROR, table, (kind == STATION) & has_parent, "stop_id"),
+            Rule("location_without_parent", ERROR, table, (kind > STATION) & ~has_parent, "stop_id"),
+        ]
+    if table == "stop_times":
+        return [Rule("only_one_time", ERROR, table, F.isnull("arrival_time") != F.isnull("departure_time"), "trip_id")]
+    if table == "transfers":
+        untimed = (typed(table, "transfer_type") == TRANSFER_NEEDS_TIME) & F.isnull("min_transfer_time")
+        return [Rule("transfer_without_time", WARNING, table, untimed, "from_stop_id")]
+    if table == "feed_info":
+        start, end = typed(table, "feed_start_date"), typed(table, "feed_end_date")
+        return [
+            Rule("validity_reversed", ERROR, table, end < start, "feed_end_date"),
+            Rule("validity_expired", WARNING, table, end < F.col("run_date"), "feed_end_date"),
+        ]
+    return []
+
+
+def check_values(texts: DataFrame, table: str) -> DataFrame:
+    """Findings in the rows of one table, given as text."""
+    by_column = [rule for column in GTFS_TABLES[table].names for rule in _column_rules(table, column)]
+    return check(texts, [*by_column, *_row_rules(table)])
+
+
+def check_files(archives: DataFrame) -> DataFrame:
+    """Findings on which files the checked archives hold."""
+    rules = [
+        Rule("unreadable_archive", ERROR, "archive", F.isnotnull("problem"), "problem"),
+        *(Rule("missing_required_file", ERROR, table, ~has_table(table)) for table in REQUIRED_TABLES),
+        Rule("missing_required_file", ERROR, "calendar", ~has_table("calendar") & ~has_table("calendar_dates")),
+        Rule("missing_recommended_file", WARNING, "feed_info", ~has_table("feed_info")),
+    ]
+    standard = F.col("table_name").isin(*GTFS_TABLES, *OTHER_STANDARD_TABLES)
+    member_rules = [
+        Rule("unknown_file", WARNING, "archive", ~standard, "member"),
+        Rule("file_in_subfolder", ERROR, "archive", standard & F.col("member").contains("/"), "member"),
+    ]
+    return check(archives, rules).unionByName(check(archives.select(*DOWNLOAD, F.inline("members")), member_rules))
+
+
+def check_headers(pieces: DataFrame) -> DataFrame:
+    """Findings on the header lines of the known tables, and on tables that have nothing else."""
+    members = pieces.groupBy(*DOWNLOAD, "table_name", "header").agg(F.max("part").alias("last_part"))
+    table, names = F.col("table_name"), F.coalesce(column_names(), F.array())
+    rules = [
+        Rule("empty_table", ERROR, table, table.isin(*REQUIRED_TABLES) & (F.col("last_part") == 0)),
+        Rule("repeated_column", ERROR, table, F.size(F.array_distinct("names")) < F.size("names"), "header"),
+        *(
+            Rule("missing_required_column", ERROR, f"{name}.{column}", (table == name) & ~F.array_contains("names", column))
+            for name, columns in REQUIRED_COLUMNS.items()
+            for column in columns
+        ),
+    ]
+    return check(members.withColumn("names", names), rules)
+
+
+def check_keys(texts: Mapping[str, DataFrame], archives: DataFrame) -> DataFrame:
+    """Findings on ids that repeat or lead nowhere."""
+    # Services may also be defined in the weekly calendar, which isn't loaded and so can't be searched.
+    weekly = archives.select(*DOWNLOAD, has_table("calendar").alias("has_weekly"))
+    problems = lookup(broken_keys(texts, DOWNLOAD), weekly, DOWNLOAD)
+    dangles = (F.col("problem") == "dangling") & ~(F.col("has_weekly") & (F.col("field") == "trips.service_id"))
+    findings = check(
+        problems,
+        [
+            Rule("repeated_key", ERROR, F.col("field"), F.col("problem") == "repeated", "value", F.col("row_count")),
+            Rule("dangling_id", ERROR, F.col("field"), dangles, "value", F.col("row_count")),
+        ],
+    )
+    for table, key in COMPOSITE_KEYS.items():
+        copies = texts[table].dropna(subset=key).groupBy(*DOWNLOAD, *key).count()
+        rule = Rule("repeated_key", ERROR, table, F.col("count") > 1, F.concat_ws(",", *key), F.col("count"))
+        findings = findings.unionByName(check(copies, [rule]))
+    return findings
+
+
+def check_call_order(texts: Mapping[str, DataFrame]) -> DataFrame:
+    """Findings on the order of each trip's calls."""
+    stop_times = texts["stop_times"].withColumn("stop_sequence", typed("stop_times", "stop_sequence"))
+    rules = {
+        "ambiguous_stop_sequence": "unordered_rows",
+        "departure_before_arrival": "negative_dwells",
+        "times_run_backwards": "backward_rows",
+    }
+    return check(
+        disordered_trips(stop_times, DOWNLOAD),
+        (Rule(name, ERROR, "stop_times", F.col(rows) > 0, "trip_id", F.col(rows)) for name, rows in rules.items()),
+    )
+
+
+def _uses(**roles: DataFrame) -> DataFrame:
+    """Per download and `id`, how many rows hold it in each role. Every table has the id as its last column."""
+    stacked = [rows.toDF(*DOWNLOAD, "id").withColumn("role", F.lit(role)) for role, rows in roles.items()]
+    counts = (F.count_if(F.col("role") == role).alias(role) for role in roles)
+    return reduce(DataFrame.union, stacked).dropna(subset="id").groupBy(*DOWNLOAD, "id").agg(*counts)
+
+
+def check_usage(texts: Mapping[str, DataFrame]) -> DataFrame:
+    """Findings on trips, routes and stops that are unused, or used as what they are not."""
+
+    def ids(table: str, column: str, where: Column | None = None) -> DataFrame:
+        return (texts[table] if where is None else texts[table].where(where)).select(*DOWNLOAD, column)
+
+    kind = F.coalesce(typed("stops", "location_type"), F.lit(0))
+    uses = _uses(
+        trip=ids("trips", "trip_id"),
+        trip_calls=ids("stop_times", "trip_id"),
+        route=ids("routes", "route_id"),
+        route_trips=ids("trips", "route_id"),
+        platform=ids("stops", "stop_id", kind == 0),
+        station=ids("stops", "stop_id", kind == STATION),
+        children=ids("stops", "parent_station", kind == 0),
+        stop_calls=ids("stop_times", "stop_id"),
+    )
+
+    def has(role: str, at_least: int = 1) -> Column:
+        return F.col(role) >= at_least
+
+    return check(
+        uses,
+        [
+            Rule("trip_with_too_few_calls", ERROR, "trips", has("trip") & ~has("trip_calls", 2), "id"),
+            Rule("route_without_trips", WARNING, "routes", has("route") & ~has("route_trips"), "id"),
+            Rule("stop_without_calls", WARNING, "stops", has("platform") & ~has("stop_calls"), "id"),
+            Rule("call_at_station", ERROR, "stop_times", has("station") & has("stop_calls"), "id", F.col("stop_calls")),
+            Rule("parent_is_no_station", ERROR, "stops", has("platform") & has("children"), "id", F.col("children")),
+        ],
+    )

@@ -9,11 +9,9 @@ from railtempo.operators.joins import lookup
 from railtempo.plans.models import route_dimension
 from railtempo.plans.observed import fact_totals, final_runs, is_late, mean_of_totals
 from railtempo.plans.planned import attribute, with_route
+from railtempo.sources.feed import STOP_SKIPPED, TRIP_CANCELLED
 from railtempo.sources.tables import read_tables
 
-# Codes of the GTFS-realtime specification.
-TRIP_CANCELLED, STOP_SKIPPED = 3, 1
-
 MIN_DAYS_FOR_USUAL_LEVEL = 10
 MIN_SPREAD_SECONDS = MINUTE
 ANOMALY_SCORE = 5

@@ -40,30 +40,34 @@ def audit_blobs(blobs: DataFrame) -> DataFrame:
     )
 
 
+def timetables_in_force(blobs: DataFrame, exports: DataFrame) -> DataFrame:
+    """Each network and day of the blobs with `timetable_date`, its latest export not after that day, or null."""
+    day_number = F.unix_date("run_date").alias("day")
+    # This joins days, not updates, so a network has only as many rows in it as the calendar.
+    return asof_join(
+        blobs.select("network_id", "run_date", day_number).distinct(),
+        exports.select("network_id", day_number, F.col("run_date").alias("timetable_date")),
+        ["network_id"],
+        "day",
+        split=False,
+    ).select("network_id", "run_date", "match.timetable_date")
+
+
 def delays_under_timetable_in_force(blobs: DataFrame, archives: DataFrame) -> DataFrame:
     """Daily delay per route, joining each feed to its network's latest timetable not after the feed's day."""
     exports = materialize(daily_archives(archives).select("network_id", "run_date", "content"))
-    day_number = F.unix_date("run_date").alias("day")
     per_trip = (
         read_stop_updates(daily_blobs(blobs), "network_id", "run_date")
         .groupBy("network_id", "run_date", "trip_id")
         .agg(F.count("*").alias("updates"), F.sum("arrival_delay").alias("delay_sum"))
     )
-    # The as-of join runs on days, not on updates, so a network has only as many rows in it as the calendar.
-    in_force = asof_join(
-        blobs.select("network_id", "run_date", day_number).distinct(),
-        exports.select("network_id", day_number, F.col("run_date").alias("timetable_date")),
-        ["network_id"],
-        "day",
-        split=False,
-    ).select("network_id", "run_date", "match.timetable_date")
     listed = (
         read_member(exports, "trips", "network_id", "run_date")
         .groupBy("network_id", F.col("run_date").alias("timetable_date"), "trip_id", "route_id")
         .agg(F.count("*").alias("copies"))
     )
     return (
-        lookup(per_trip, in_force, ["network_id", "run_date"])
+        lookup(per_trip, timetables_in_force(blobs, exports), ["network_id", "run_date"])
         .join(listed, ["network_id", "timetable_date", "trip_id"])
         .withColumns({name: F.col(name) * F.col("copies") for name in ("updates", "delay_sum")})
         .groupBy("network_id", "run_date", "route_id", "timetable_date")

@@ -17,6 +17,10 @@ from railtempo.sources.downloads import last_fetched, readable
 
 SLICE_BYTES = 256 << 10
 
+# Schedule relationships of a trip and of a stop in the GTFS-realtime specification.
+TRIP_ADDED, TRIP_CANCELLED = 1, 3
+STOP_SKIPPED = 1
+
 # The fields of the GTFS-realtime specification that are read, as (name, number, type); a list is repeated.
 # Text is declared as bytes so that a stray invalid character doesn't cost the whole feed. An Envelope is a
 # Feed whose entities are left undecoded.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railtempo.jobs.parallel import together
+from railtempo.operators.parallel import together
 from railtempo.schemas import DATE, INPUT_TABLES, INSTANT, INT, LONG, TEXT, TRIP_UPDATES, struct
 from railtempo.sources.archives import check_archives, has_table
 from railtempo.sources.downloads import readable
