@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtempo.jobs import backfill, daily, gold, planned_calls, refresh, route_tables, update_tables
+from railtempo.jobs import backfill, daily, gold, journeys, planned_calls, refresh, route_tables, update_tables
 from railtempo.jobs.days import checked_days, day_range, today
 from railtempo.operators.data_tests import summarize
 from railtempo.plans.models import ROUTE_TESTS
@@ -39,6 +39,7 @@ class Run:
 
     spark: SparkSession
     options: argparse.Namespace
+    days: list[date]
 
     @property
     def lake(self) -> Lake:
@@ -52,17 +53,6 @@ class Run:
             raise UsageError("give the folder of input tables with --input")
         return self.options.input
 
-    @property
-    def days(self) -> list[date]:
-        first = self.options.day or today()
-        try:
-            days = checked_days(day_range(first, self.options.until or first))
-        except ValueError as error:
-            raise UsageError(str(error)) from error
-        if not days:
-            raise UsageError("--until lies before --day")
-        return days
-
     def table(self, name: str) -> DataFrame:
         """A table from the downloaded files or the input folder if given, else from the lake's silver layer."""
         if self.options.downloads and name in _DOWNLOAD_FILES:
@@ -163,6 +153,12 @@ COMMANDS: dict[str, tuple[str, Callable[[Run], DataFrame]]] = {
             run.lake, *map(run.table, ["stop_times", "trips", "calendar_dates"])
         ),
     ),
+    "journey-options": (
+        "find the best journeys between all stations",
+        _daily(
+            journeys.write_journey_options, "stop_times", "trips", "calendar_dates", "trip_updates", "transfers", "stops"
+        ),
+    ),
     "stream-feeds": ("append newly landed feeds", _streaming(downloads.append_feeds, "feed_blobs")),
     "stream-timetables": ("follow newly landed timetables", _streaming(downloads.refresh_trips, "timetable_archives")),
     "stream-route-means": (
@@ -202,6 +198,17 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
     return parser
 
 
+def _days(options: argparse.Namespace) -> list[date]:
+    first = options.day or today()
+    try:
+        days = checked_days(day_range(first, options.until or first))
+    except ValueError as error:
+        raise UsageError(str(error)) from error
+    if not days:
+        raise UsageError("--until lies before --day")
+    return days
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command. The exit status is 0 on success, 1 if a data test failed and 2 on wrong usage."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -210,7 +217,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_args(arguments)
     status = 0
     try:
-        result = COMMANDS[options.command][1](Run(spark or build_session(settings), options))
+        days = _days(options)
+        result = COMMANDS[options.command][1](Run(spark or build_session(settings), options, days))
     except DataTestsFailed as failure:
         result, status = failure.args[0], 1
     except UsageError as error:

@@ -1,0 +1,44 @@
+"""The best journeys between all stations, stored by service day."""
+
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from railtempo.plans.network.journeys import best_journeys, timed_events
+from railtempo.schemas import DATE, INSTANT, INT, TEXT, struct
+from railtempo.storage.lake import Lake
+from railtempo.storage.tables import DailyTable
+
+
+def stored_journey_options(lake: Lake) -> DailyTable:
+    schema = struct(
+        service_date=DATE,
+        basis=TEXT,
+        from_station=TEXT,
+        to_station=TEXT,
+        departure_utc=INSTANT,
+        arrival_utc=INSTANT,
+        changes=INT,
+    )
+    return lake.daily("gold/journey_options", schema, ["service_date"])
+
+
+def write_journey_options(
+    lake: Lake,
+    stop_times: DataFrame,
+    trips: DataFrame,
+    calendar_dates: DataFrame,
+    trip_updates: DataFrame,
+    transfers: DataFrame,
+    stops: DataFrame,
+    days: Iterable[date],
+) -> DataFrame:
+    """Replace the journeys of some service days, and return them."""
+    days, table = list(days), stored_journey_options(lake)
+    # A train may be announced the day before it runs, and its reports may be filed any time after.
+    reports = trip_updates.where(F.col("run_date") >= min(days, default=date.max) - timedelta(days=1))
+    events = timed_events(stop_times, trips, calendar_dates.where(F.col("date").isin(days)), reports)
+    table.replace_days(best_journeys(events, transfers, stops), days)
+    return table.read(days)

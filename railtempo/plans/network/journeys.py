@@ -1,0 +1,180 @@
+"""The best journeys between all stations, for every time of departure.
+
+A journey is among the best if no other leaves as late, arrives as early and has as few changes. The search takes
+one more train per pass (Delling, Pajor and Werneck, 2012), for all days, origins and departures at once, and goes
+on until a pass finds nothing. A journey stays within the trips of one service day.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from railtempo.functions.clock import seconds
+from railtempo.operators.joins import lookup
+from railtempo.operators.ordered import fold_preceding, has_large_group, last_of, max_of
+from railtempo.plans.observed import is_plausible
+from railtempo.plans.planned import TRANSFER_IMPOSSIBLE, passenger_calls, planned_instant, running_days, with_station
+from railtempo.sources.tables import read_tables
+from railtempo.storage.scratch import materialize, materialize_measured
+
+PLANNED, AS_RUN = "planned", "as_run"
+
+_DAY = ("service_date", "as_run")
+_SEARCH = ("from_station", *_DAY)
+_ALONG_TRIP = ("stop_sequence", "departs", "second", "stop_id")
+
+
+def _event(departs: bool, **values: Column) -> Column:
+    return F.struct(F.lit(departs).alias("departs"), *(value.alias(name) for name, value in values.items()))
+
+
+def _planned_events(stop_times: DataFrame, split: bool) -> DataFrame:
+    """The arrivals and departures open to passengers, less those that lie before an earlier one of their trip."""
+    both = F.array(_event(False, second=F.col("arrival_s")), _event(True, second=F.col("departure_s")))
+    events = passenger_calls(stop_times).select("trip_id", "stop_sequence", "stop_id", F.inline(both)).dropna()
+    checked = fold_preceding(events.distinct(), ["trip_id"], _ALONG_TRIP, {"so_far": max_of(F.col("second"))}, split)
+    return checked.where(F.col("second") == F.greatest("second", "so_far")).drop("so_far")
+
+
+def _reported_delays(trip_updates: DataFrame) -> DataFrame:
+    """The last plausible `delay` reported for each arrival and departure, which is known by when it was `due`."""
+    both = (
+        _event(kind == "departure", time=F.col(f"{kind}_time"), delay=F.col(f"{kind}_delay"))
+        for kind in ("arrival", "departure")
+    )
+    return (
+        trip_updates.select("trip_id", "stop_id", "recuperation_date", F.inline(F.array(*both)))
+        .where(F.col("time").isNotNull() & is_plausible("delay"))
+        .groupBy("trip_id", "stop_id", "departs", (F.col("time") - seconds("delay")).alias("due"))
+        .agg(F.max(F.struct("recuperation_date", "delay"))["delay"].alias("delay"))
+    )
+
+
+def timed_events(
+    stop_times: DataFrame, trips: DataFrame, calendar_dates: DataFrame, trip_updates: DataFrame
+) -> DataFrame:
+    """Each day's arrivals and departures with their `second`, as planned and, on days the feed covers, `as_run`.
+
+    A reported delay holds until the trip's next one. Before the first, and without any, a trip runs to plan.
+    """
+    split = has_large_group(stop_times, ["trip_id"])
+    dated = lookup(_planned_events(stop_times, split), running_days(trips, calendar_dates), "trip_id")
+    event = ["trip_id", "stop_id", "departs", "due"]
+    planned = materialize(
+        lookup(dated.withColumn("due", planned_instant("second")), _reported_delays(trip_updates), event, "left")
+    )
+    covered_days = planned.where(F.col("delay").isNotNull()).select("service_date").distinct()
+    run = ["service_date", "trip_id"]
+    real = lookup(planned, covered_days, "service_date", "left_semi")
+    real = fold_preceding(real, run, _ALONG_TRIP, {"carried": last_of(F.col("delay"))}, split)
+    real = real.withColumn("real", F.col("second") + F.coalesce("delay", "carried", F.lit(0)))
+    real = fold_preceding(real, run, _ALONG_TRIP, {"so_far": max_of(F.col("real"))}, split)
+    kept = [*run, "stop_sequence", "stop_id", "departs"]
+    return planned.select(*kept, "second", F.lit(False).alias("as_run")).union(
+        real.select(*kept, F.greatest("real", "so_far"), F.lit(True))
+    )
+
+
+def _changes(events: DataFrame, transfers: DataFrame) -> DataFrame:
+    """From each `stop_id`, the stops one can change to. Staying takes no time unless a transfer says otherwise."""
+    staying = events.select(F.col("stop_id").alias("from_stop_id"), F.col("stop_id").alias("to_stop_id"))
+    return (
+        transfers.unionByName(staying, allowMissingColumns=True)
+        .groupBy(F.col("from_stop_id").alias("stop_id"), "to_stop_id")
+        .agg(
+            F.bool_or(F.col("transfer_type").eqNullSafe(TRANSFER_IMPOSSIBLE)).alias("forbidden"),
+            F.greatest(F.min("min_transfer_time"), F.lit(0)).alias("needed_s"),
+        )
+        .where(~F.col("forbidden"))
+    )
+
+
+def _front(labels: DataFrame, place: str, cost: str, split: bool, *ties: str) -> DataFrame:
+    """The labels that left their origin later than all others at their `place` with no greater `cost`.
+
+    Each is the best one `until` the cost of the next. No two have left at the same second, so the clock bounds
+    how many a place keeps.
+    """
+    keys = [*_SEARCH, place]
+    labels = labels.withColumn("earliness", -F.col("left_s"))
+    rivalled = fold_preceding(labels, keys, [cost, "earliness", *ties], {"rival": max_of(F.col("left_s"))}, split)
+    best = rivalled.where(F.coalesce(F.col("left_s") > F.col("rival"), F.lit(True))).drop("earliness", "rival")
+    return best.withColumn("until", F.lead(cost).over(Window.partitionBy(*keys).orderBy(cost)))
+
+
+def _ride(boarded: DataFrame, arrivals: DataFrame, split: bool) -> DataFrame:
+    """Every arrival after a boarding, reached from the best boarding before it."""
+    aboard = lookup(_front(boarded, "trip_id", "boarded_at", split), arrivals, [*_DAY, "trip_id"])
+    sequence = F.col("stop_sequence")
+    reached = aboard.where((sequence > F.col("boarded_at")) & (sequence <= F.coalesce("until", sequence)))
+    return reached.select(*_SEARCH, "stop_id", "left_s", F.col("second").alias("at_s"))
+
+
+def _change(arrived: DataFrame, changes: DataFrame, departures: DataFrame, split: bool) -> DataFrame:
+    """Every departure that can be caught after an arrival, boarded from the best arrival in time for it."""
+    moved = lookup(arrived, changes, "stop_id").select(
+        *_SEARCH, F.col("to_stop_id").alias("stop_id"), "left_s", (F.col("at_s") + F.col("needed_s")).alias("at_s")
+    )
+    offered = lookup(_front(moved, "stop_id", "at_s", split), departures, [*_DAY, "stop_id"])
+    second = F.col("second")
+    caught = offered.where((second >= F.col("at_s")) & (second < F.coalesce("until", second + 1)))
+    return caught.select(*_SEARCH, "trip_id", "boarded_at", "left_s")
+
+
+def _best_per_station(passes: Sequence[DataFrame], stops: DataFrame) -> DataFrame:
+    """Merge the journeys to a station's platforms, of which one may beat another."""
+    pair = [*_SEARCH, "to_station"]
+    journeys = (
+        with_station(reduce(DataFrame.unionByName, passes), stops, name="to_station")
+        .where(F.col("from_station") != F.col("to_station"))
+        .groupBy(*pair, "changes", "at_s")
+        .agg(F.max("left_s").alias("left_s"))
+    )
+    arriving_before = Window.partitionBy(*pair).orderBy("at_s", "changes").rowsBetween(Window.unboundedPreceding, -1)
+    latest_by_changes = F.array(
+        *(F.max(F.when(F.col("changes") <= most, F.col("left_s"))).over(arriving_before) for most in range(len(passes)))
+    )
+    rivalled = journeys.withColumn("rival", F.get(latest_by_changes, "changes"))
+    return rivalled.where(F.coalesce(F.col("left_s") > F.col("rival"), F.lit(True)))
+
+
+def best_journeys(events: DataFrame, transfers: DataFrame, stops: DataFrame) -> DataFrame:
+    """The best journeys over `timed_events` between every two stations, per day and `basis`.
+
+    The choices for setting out at some time are the rows that depart then or later. The result grows with the
+    square of the stations that trains connect.
+    """
+    events = materialize(events)
+    split = has_large_group(events, [*_DAY, "trip_id"]) or has_large_group(events, [*_DAY, "stop_id"])
+    changes = materialize(_changes(events, transfers))
+    arrivals = events.where(~F.col("departs"))
+    departures = events.where("departs").withColumnRenamed("stop_sequence", "boarded_at")
+
+    boarded = with_station(departures, stops, name="from_station").select(
+        *_SEARCH, "trip_id", "boarded_at", F.col("second").alias("left_s")
+    )
+    passes, found = [], True
+    while found:
+        reached = _ride(boarded, arrivals, split).withColumn("changes", F.lit(len(passes)))
+        best = _front(reduce(DataFrame.unionByName, passes, reached), "stop_id", "at_s", split, "changes")
+        arrived, found = materialize_measured(best.where(F.col("changes") == len(passes)).drop("until"), F.count("*"))
+        passes.append(arrived)
+        boarded = _change(arrived, changes, departures, split)
+
+    return _best_per_station(passes, stops).select(
+        "service_date",
+        F.when(F.col("as_run"), AS_RUN).otherwise(PLANNED).alias("basis"),
+        "from_station",
+        "to_station",
+        planned_instant("left_s").alias("departure_utc"),
+        planned_instant("at_s").alias("arrival_utc"),
+        "changes",
+    )
+
+
+def journey_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best journeys between all stations on every day of the timetable, as planned and as really run."""
+    events = timed_events(*read_tables(spark, data_dir, "stop_times", "trips", "calendar_dates", "trip_updates"))
+    return best_journeys(events, *read_tables(spark, data_dir, "transfers", "stops"))

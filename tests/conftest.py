@@ -33,6 +33,8 @@ def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         # Neither UTC nor the local zone of the trains, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from railtempo.schemas import INPUT_TABLES
 
 EPOCH = datetime(1970, 1, 1)
+MONDAY, TUESDAY, WEDNESDAY = date(2026, 10, 26), date(2026, 10, 27), date(2026, 10, 28)
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -90,3 +91,19 @@ def header(timestamp: int | None, version: str = "2.0") -> bytes:
 
 def unix_time(instant: datetime) -> int:
     return (instant - EPOCH) // timedelta(seconds=1)
+
+
+def timetable(*trips: str, **other_tables: str) -> bytes:
+    """An archive whose trips all belong to the route `R`."""
+    tables = {
+        "trips": "trip_id,route_id\n" + "".join(f"{trip},R\n" for trip in trips),
+        "routes": "route_id,route_long_name\nR,North - South\n",
+        **other_tables,
+    }
+    return zipped({f"{name}.txt": text for name, text in tables.items()})
+
+
+def feed(**delays: int) -> bytes:
+    """A feed in which each named trip has one arrival, so many seconds late."""
+    noon = unix_time(datetime.combine(MONDAY, time(12)))
+    return header(noon) + b"".join(entity(trip, stop_update("P", (noon, delay))) for trip, delay in delays.items())
