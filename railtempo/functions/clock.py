@@ -31,6 +31,11 @@ def seconds(count: Column | str | int) -> Column:
     return F.expr("INTERVAL '1' SECOND") * _column(count)
 
 
+def microsecond() -> Column:
+    """The shortest interval."""
+    return F.expr("INTERVAL '0.000001' SECOND")
+
+
 def whole_seconds(interval: Column) -> Column:
     """The length of an interval in seconds, fractions cut off."""
     return F.call_function("div", interval, seconds(1))
@@ -44,7 +49,7 @@ def from_epoch(epoch_seconds: Column | str) -> Column:
 
 def epoch_micros(instant: Column | str) -> Column:
     """Microseconds from the epoch to an instant."""
-    return F.call_function("div", _column(instant) - epoch(), F.expr("INTERVAL '0.000001' SECOND"))
+    return F.call_function("div", _column(instant) - epoch(), microsecond())
 
 
 def slot(instant: Column | str, width_seconds: int) -> Column:
@@ -55,7 +60,9 @@ def slot(instant: Column | str, width_seconds: int) -> Column:
 
 def local_time(instant: Column | str) -> Column:
     """The local wall clock at an instant."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), instant)
+    # Unlike `convert_timezone`, the functions for a fixed zone look it up once and not for every row.
+    shifted = F.from_utc_timestamp(F.timestamp_micros(epoch_micros(instant)), LOCAL_ZONE)
+    return epoch() + microsecond() * F.unix_micros(shifted)
 
 
 def timetable_seconds(time: Column | str) -> Column:
@@ -73,5 +80,5 @@ def service_day_start(service_date: Column | str) -> Column:
 
     That is local midnight, except on the two days a year when clocks change.
     """
-    noon = _column(service_date).cast("timestamp_ntz") + seconds(12 * HOUR)
-    return F.convert_timezone(F.lit(LOCAL_ZONE), F.lit("UTC"), noon) - seconds(12 * HOUR)
+    local_noon = F.timestamp_seconds(F.unix_date(service_date).cast("bigint") * DAY + 12 * HOUR)
+    return epoch() + seconds(F.unix_seconds(F.to_utc_timestamp(local_noon, LOCAL_ZONE)) - 12 * HOUR)

@@ -16,21 +16,24 @@ _NUMBER_FORMS = {INT: r"^-?[0-9]+\z", LONG: r"^-?[0-9]+\z", DOUBLE: r"^-?[0-9]+(
 _DATE_FORM = r"^(?!0000)[0-9]{8}\z"
 
 
-def split_line(line: Column) -> Column:
-    """The values of a line as written, quotes included."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_VALUE), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def unquote(value: Column) -> Column:
-    """A value without its enclosing quotes, and with doubled quotes made single."""
+def _unquote(value: Column) -> Column:
     inner = F.substring(value, F.lit(2), F.length(value) - 2)
     return F.when(value.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(value)
 
 
+def split_line(line: Column) -> Column:
+    """The values of a line, without enclosing quotes and with doubled quotes made single.
+
+    Quotes are dealt with here and not column by column. That would make the generated code of a wide table too
+    long for the JVM to compile, and parsing several times slower.
+    """
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_VALUE), 1)
+    return F.when(line.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(line, ","))
+
+
 def text_value(value: Column) -> Column:
-    """The text of a value; null if it is empty, quoted or not."""
-    return F.when(~value.isin("", '""'), unquote(value))
+    """A value as it is, or null if it is empty."""
+    return F.when(value != "", value)
 
 
 def typed_value(text: Column, kind: DataType) -> Column:

@@ -33,7 +33,7 @@ def _land(table: DailyTable, checked: DataFrame, days: Sequence[date]) -> None:
     stored = table.read(days).drop("status")
     kept = last_fetched(stored.unionByName(checked.select(*stored.columns)), "download_id")
     status = F.when(F.col("problem").isNull(), READABLE).otherwise(UNREADABLE)
-    table.replace_partitions(kept.withColumn("status", status))
+    table.replace_partitions(kept.withColumn("status", status), clustered=len(days) == 1)
     if unreadable := landed(table, days, UNREADABLE).count():
         log.warning("%d unreadable downloads are set aside in %s", unreadable, table.path)
 
@@ -49,7 +49,7 @@ def land_archives(lake: Lake, archives: DataFrame, days: Sequence[date]) -> None
     _land(lake.archives(), checked, days)
     pieces = unpack(landed(lake.archives(), days), "network_id", "run_date")
     shelf = F.when(F.col("table_name").isin(*GTFS_TABLES), F.col("table_name")).otherwise(OTHER_SHELF)
-    lake.members().replace_days(pieces.withColumn("shelf", shelf), days)
+    lake.members().replace_days(pieces.withColumn("shelf", shelf), days, clustered=True)
 
 
 def land_blobs(lake: Lake, blobs: DataFrame, days: Sequence[date]) -> None:

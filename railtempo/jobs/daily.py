@@ -6,16 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from railtempo.jobs.bronze import land_archives, land_blobs
 from railtempo.jobs.days import FIRST_DAY, checked_days, days_in
 from railtempo.jobs.gold import lake_sources, run_models
-from railtempo.operators.parallel import together
 from railtempo.jobs.silver import timetable_audit, write_timetable, write_trip_updates
 from railtempo.operators.data_tests import summarize
+from railtempo.operators.parallel import together
 from railtempo.plans.models import ROUTE_TESTS, delay_fact, route_dimension, trip_dimension
-from railtempo.schemas import DATE, LONG, TEXT, struct
+from railtempo.schemas import BOOLEAN, DATE, LONG, TEXT, struct
 from railtempo.sources.tables import read_table, read_tables
 from railtempo.storage.catalog import attach
 from railtempo.storage.lake import Lake
@@ -42,7 +41,7 @@ def load_feed(lake: Lake, blobs: DataFrame, days: Iterable[date]) -> DataFrame:
 
 def route_test_audit(lake: Lake) -> DailyTable:
     """The verdicts of the route tests on each day's timetable."""
-    schema = struct(run_date=DATE, test_name=TEXT, failures=LONG, passed=BooleanType())
+    schema = struct(run_date=DATE, test_name=TEXT, failures=LONG, passed=BOOLEAN)
     return lake.daily("audit/route_tests", schema)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
+from functools import reduce
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
@@ -33,8 +34,8 @@ def checked_days(days: Iterable[date]) -> list[date]:
 
 def days_in(*tables: DataFrame, column: str = "run_date", since: date = date.min) -> list[date]:
     """The days that occur in any of the tables, in order. The calendar bounds what is collected."""
-    days = {row[0] for table in tables for row in table.select(column).distinct().collect()}
-    return sorted(day for day in days if day is not None and day >= since)
+    days = reduce(DataFrame.union, (table.select(column) for table in tables)).distinct()
+    return sorted(day for (day,) in days.collect() if day is not None and day >= since)
 
 
 def on_days(rows: DataFrame, days: Iterable[date]) -> DataFrame:

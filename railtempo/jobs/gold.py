@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtempo.jobs.days import on_days
-from railtempo.operators.parallel import together
 from railtempo.operators.data_tests import DataTest, summarize
+from railtempo.operators.parallel import side_by_side, together
 from railtempo.plans.models import (
     ROUTE_TESTS,
     delay_fact,
@@ -104,22 +105,22 @@ def run_models(
 
     The fact and the route means cover `days`, or all days if that is None, and the fact keeps its other
     days. A model whose dependency failed a test is left as it was and missing from the result. The others
-    are readable by name afterwards.
+    are readable by name afterwards. Models that don't depend on each other are built at the same time.
     """
-    failures: dict[str, int] = {}
-    blocked: set[str] = set()
-    for model in models:
-        if model.name not in only:
-            continue
-        if build and blocked.intersection(model.depends_on):
-            log.warning("%s is skipped because a model it depends on failed its tests", model.name)
-            blocked.add(model.name)
-            continue
+
+    def run(model: Model, dependencies: list[Future]) -> int | None:
         if build:
+            if not all(outcome.result() == 0 for outcome in dependencies):
+                log.warning("%s is skipped because a model it depends on failed its tests", model.name)
+                return None
             _write(lake, model.name, model.select(lake, sources, days), days)
-        failures[model.name] = _failed_tests(lake, model) if test else 0
-        if failures[model.name]:
-            blocked.add(model.name)
+        return _failed_tests(lake, model) if test else 0
+
+    outcomes: dict[str, Future] = {}
+    with side_by_side(lake.spark) as start:
+        for model in (model for model in models if model.name in only):
+            outcomes[model.name] = start(run, model, [outcomes[name] for name in model.depends_on if name in only])
+    failures = {name: outcome.result() for name, outcome in outcomes.items() if outcome.result() is not None}
     attach(lake, failures)
     return failures
 
@@ -149,33 +150,31 @@ def rewrite_fact_day(lake: Lake, day: date, keep_other_days: bool = True) -> Non
     fact = lake.fact()
     rows = fact.read([day]).distinct()
     if keep_other_days:
-        fact.replace_partitions(rows)
+        fact.replace_days(rows, [day])
     else:
         # Replacing the whole table clears it before the day could be read.
         fact.replace(materialize(rows))
 
 
-def _built(spark: SparkSession, data_dir: str, *models: str) -> Lake:
-    lake = Lake.temporary(spark)
-    run_models(lake, folder_sources(spark, data_dir), None, test=False, only=models)
-    return lake
+def _build(spark: SparkSession, data_dir: str, *models: str) -> None:
+    run_models(Lake.temporary(spark), folder_sources(spark, data_dir), None, test=False, only=models)
 
 
 def dim_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trip dimension and return it."""
-    _built(spark, data_dir, "dim_trips")
+    _build(spark, data_dir, "dim_trips")
     return spark.table("dim_trips")
 
 
 def dim_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the route dimension and return it."""
-    _built(spark, data_dir, "dim_routes")
+    _build(spark, data_dir, "dim_routes")
     return spark.table("dim_routes")
 
 
 def fact_train_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delay fact for all days and return it."""
-    _built(spark, data_dir, "dim_trips", "fact_train_trips")
+    _build(spark, data_dir, "dim_trips", "fact_train_trips")
     return spark.table("fact_train_trips")
 
 
@@ -189,7 +188,7 @@ def train_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold tables for all days and run the dashboard's query on them."""
-    _built(spark, data_dir, "dim_trips", "dim_routes", "fact_train_trips")
+    _build(spark, data_dir, "dim_trips", "dim_routes", "fact_train_trips")
     return dashboard_ranking(spark)
 
 

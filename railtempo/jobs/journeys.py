@@ -6,7 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtempo.plans.network.journeys import best_journeys, timed_events
+from railtempo.plans.journeys.events import timed_events
+from railtempo.plans.journeys.options import best_journeys
 from railtempo.schemas import DATE, INSTANT, INT, TEXT, struct
 from railtempo.storage.lake import Lake
 from railtempo.storage.tables import DailyTable

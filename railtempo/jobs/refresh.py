@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from railtempo.jobs.bronze import land_archives, land_blobs
 from railtempo.jobs.days import days_in, on_days
 from railtempo.jobs.gold import run_models
-from railtempo.operators.parallel import together
 from railtempo.jobs.silver import write_current_timetable, write_trip_updates
+from railtempo.operators.parallel import together
 from railtempo.sources.archives import readable_archives
 from railtempo.sources.downloads import readable
 from railtempo.sources.feed import check_blobs
@@ -19,9 +19,11 @@ from railtempo.storage.lake import Lake
 
 def latest_complete_day(archives: DataFrame, blobs: DataFrame) -> date | None:
     """The last day with a readable archive and a readable feed. Earlier days' downloads stay unopened."""
-    for day in sorted(set(days_in(archives)) & set(days_in(blobs)), reverse=True):
+    spark = archives.sparkSession
+    archive_days, blob_days = together(spark, lambda: days_in(archives), lambda: days_in(blobs))
+    for day in sorted(set(archive_days) & set(blob_days), reverse=True):
         usable = readable_archives(on_days(archives, [day])), readable(check_blobs(on_days(blobs, [day])))
-        if not any(downloads.isEmpty() for downloads in usable):
+        if not any(together(spark, *(downloads.isEmpty for downloads in usable))):
             return day
     return None
 

@@ -6,17 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
-from railtempo.jobs.days import days_in, on_days
-from railtempo.operators.parallel import together
+from railtempo.jobs.days import FIRST_DAY, days_in, on_days
 from railtempo.operators.data_tests import failing_rows, summarize
 from railtempo.operators.joins import lookup
+from railtempo.operators.parallel import together
 from railtempo.plans.downloads.changes import with_neighbour_dates
 from railtempo.plans.models import ROUTE_TESTS, route_dimension
-from railtempo.schemas import DATE, LONG, TEXT, struct
-from railtempo.sources.archives import daily_archives, has_table
-from railtempo.sources.members import read_member
+from railtempo.schemas import BOOLEAN, DATE, LONG, TEXT, struct
+from railtempo.sources.exports import daily_exports
 from railtempo.sources.tables import read_table, read_tables
 from railtempo.storage.lake import GOLD_MODELS, Lake
 from railtempo.storage.scratch import materialize, materialize_measured
@@ -29,7 +27,7 @@ log = logging.getLogger(__name__)
 _NAMES = ("route_long_name", "route_short_name")
 _NAMED_ROUTE = struct(route_id=TEXT, route_short_name=TEXT, route_long_name=TEXT)
 _VERDICT = struct(
-    run_date=DATE, route_rows=LONG, repeated_ids=LONG, null_ids=LONG, null_names=LONG, published=BooleanType()
+    run_date=DATE, route_rows=LONG, repeated_ids=LONG, null_ids=LONG, null_names=LONG, published=BOOLEAN
 )
 _REPORTED_TESTS = {
     "repeated_ids": "unique_route_id",
@@ -84,10 +82,10 @@ def publish_tested_routes(lake: Lake, archives: DataFrame, days: Iterable[date])
     Returns the verdicts of all days so far, each with the day that was being served after it.
     """
     days = list(days)
-    exports = materialize(daily_archives(on_days(archives, days)).select("run_date", "content"))
-    candidates = materialize(route_dimension(read_member(exports, "routes", "run_date"), "run_date"))
+    exports = daily_exports(on_days(archives, days), ["routes"])
+    candidates = materialize(route_dimension(exports.rows("routes"), "run_date"))
     verdicts, passed = materialize_measured(
-        _verdicts(exports, candidates), F.max(F.when(F.col("published"), F.col("run_date")))
+        _verdicts(exports.listing, candidates), F.max(F.when(F.col("published"), F.col("run_date")))
     )
     verdict_log, served = lake.daily("audit/route_verdicts", _VERDICT), served_routes(lake)
 
@@ -117,7 +115,7 @@ def upsert_routes(lake: Lake, initial: DataFrame, archives: DataFrame, days: Ite
     """
     table = merged_routes(lake)
     stored = table.read() if table.version() else initial.withColumn("last_seen", F.lit(None).cast("date"))
-    fetched = read_member(daily_archives(on_days(archives, days)), "routes", "run_date")
+    fetched = daily_exports(on_days(archives, days), ["routes"]).rows("routes")
     # A day that is merged again replaces its own earlier names, since its archive may have been fetched anew.
     both = stored.select(*_NAMED_ROUTE.names, "last_seen", F.lit(False).alias("is_new")).union(
         fetched.select(*_NAMED_ROUTE.names, "run_date", F.lit(True))
@@ -144,10 +142,9 @@ def extend_route_history(lake: Lake, archives: DataFrame, since: date) -> DataFr
     and a day that turns up late is applied by starting from it.
     """
     table = route_versions(lake)
-    recent = daily_archives(archives.where(F.col("run_date") >= since)).where(has_table("routes"))
-    exports = materialize(recent.select("network_id", "run_date", "content"))
-    calendar = with_neighbour_dates(exports)
-    listed = _standing(read_member(exports, "routes", "network_id", "run_date"), ["network_id", "route_id", "run_date"])
+    exports = daily_exports(archives.where(F.col("run_date") >= since), ["routes"])
+    calendar = with_neighbour_dates(exports.having("routes"))
+    listed = _standing(exports.rows("routes"), ["network_id", "route_id", "run_date"])
 
     stored = table.read().where(F.col("valid_from") < since)
     was_closed = F.coalesce(F.col("valid_to") < since, F.lit(False))
@@ -187,4 +184,5 @@ def routes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of route names over all exports and return it."""
-    return extend_route_history(Lake.temporary(spark), read_table(spark, data_dir, "timetable_archives"), date(1900, 1, 1))
+    archives = read_table(spark, data_dir, "timetable_archives")
+    return extend_route_history(Lake.temporary(spark), archives, min(days_in(archives), default=FIRST_DAY))

@@ -61,7 +61,7 @@ def write_timetable(lake: Lake, days: Sequence[date]) -> None:
     pieces = lake.members().read(days)
 
     def write(table: str) -> None:
-        lake.silver(table).replace_days(parse_table(_shelf(pieces, table), table), days)
+        lake.silver(table).replace_days(parse_table(_shelf(pieces, table), table), days, clustered=True)
 
     together(lake.spark, partial(_warn_of_skipped, pieces), *(partial(write, table) for table in GTFS_TABLES))
     timetable_audit(lake).replace_days(_count_rows(lake, pieces, days), days)

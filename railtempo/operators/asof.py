@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtempo.operators.ordered import fold_preceding, has_large_group, last_of
-from railtempo.storage.scratch import materialize
+from railtempo.operators.ordered import fold_preceding, last_of, stored_and_checked
 
 
 def asof_join(
@@ -28,8 +27,7 @@ def asof_join(
         allowMissingColumns=True,
     )
     if split is None:
-        timeline = materialize(timeline)
-        split = has_large_group(timeline, keys)
+        timeline, split = stored_and_checked(timeline, keys)
 
     event = last_of(F.col("_event"))
     timeline = fold_preceding(timeline, keys, [at, "_is_probe", "_tie"], {"match": event}, split)

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtempo.operators.arrays import ranges
 from railtempo.operators.joins import lookup, shuffle_partitions
 from railtempo.storage.scratch import materialize, materialize_measured
 
@@ -39,7 +40,7 @@ def _sweep(offsets: np.ndarray, neighbours: np.ndarray, sources: np.ndarray) ->
     while len(frontier):
         node = frontier % nodes
         degree = offsets[node + 1] - offsets[node]
-        within = np.arange(degree.sum()) + np.repeat(offsets[node] - (degree.cumsum() - degree), degree)
+        within = ranges(offsets[node], degree)
         tail, head = np.repeat(frontier, degree), np.repeat(frontier - node, degree) + neighbours[within]
         unseen = paths[head] == 0
         tail, head = tail[unseen], head[unseen]

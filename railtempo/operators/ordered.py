@@ -8,11 +8,11 @@ the plain window only after checking that no group is large.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railtempo.operators.joins import lookup, shuffle_partitions
-from railtempo.storage.scratch import materialize
+from railtempo.storage.scratch import materialize, materialize_measured
 
 MAX_GROUP_ROWS_SETTING = "spark.railtempo.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
@@ -70,10 +70,21 @@ def min_of(value: Column) -> Fold:
     )
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group has more rows than one task should sort."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    return (rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) > limit
+def max_group_rows(spark: SparkSession) -> int:
+    """How many rows of one group a single task may sort."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def has_large_group(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> bool:
+    """Whether some group has more rows than one task should sort. A row may stand for as many as its `weight`."""
+    sizes = rows.groupBy(*keys).agg(F.sum(weight or F.lit(1)).alias("_size"))
+    return (sizes.agg(F.max("_size")).first()[0] or 0) > max_group_rows(rows.sparkSession)
+
+
+def stored_and_checked(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The rows as a stored table, and whether it `has_large_group`. A small table needs no second look."""
+    rows, count = materialize_measured(rows, F.count("*"))
+    return rows, count > max_group_rows(rows.sparkSession) and has_large_group(rows, keys)
 
 
 def fold_preceding(
@@ -90,8 +101,7 @@ def fold_preceding(
     a cheaper table. Without it the rows are stored and checked here.
     """
     if split is None:
-        rows = materialize(rows)
-        split = has_large_group(rows, keys)
+        rows, split = stored_and_checked(rows, keys)
     if split:
         return _fold_in_blocks(rows, keys, order, folds)
     before = _preceding(keys, order)

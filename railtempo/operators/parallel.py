@@ -1,7 +1,8 @@
 """Running independent Spark jobs side by side."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,9 +10,18 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_STEPS_AT_ONCE = 32
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts a step with its arguments. Leaving the block waits for all of them."""
+    with ThreadPoolExecutor(_MAX_STEPS_AT_ONCE) as pool:
+        yield lambda step, *arguments: pool.submit(inheritable_thread_target(spark)(step), *arguments)
+
 
 def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run the steps at once, so that small ones fill the cores a large one leaves idle, and wait for all."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with side_by_side(spark) as start:
+        running = [start(step) for step in steps]
     return [step.result() for step in running]

@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtempo.operators.joins import lookup
-from railtempo.operators.ordered import fold_preceding, has_large_group, sum_of
-from railtempo.storage.scratch import materialize
+from railtempo.operators.ordered import fold_preceding, stored_and_checked, sum_of
 
 
 def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add each row's position: 1 plus the number of rows with a greater value. Nulls come last."""
-    rows = materialize(rows)
+    rows, split = stored_and_checked(rows, [])
+    if not split:
+        return rows.withColumn(name, F.rank().over(Window.orderBy(F.desc(value))).cast("bigint"))
     levels = rows.groupBy(value).count().withColumns({"_null": F.isnull(value), "_down": -F.col(value)})
     ahead = {"_ahead": sum_of(F.col("count"))}
-    levels = fold_preceding(levels, [], ["_null", "_down"], ahead, split=has_large_group(rows, []))
+    levels = fold_preceding(levels, [], ["_null", "_down"], ahead, split)
     return lookup(rows, levels.select(value, (F.col("_ahead") + 1).alias(name)), value, null_safe=True)
 
 
@@ -26,9 +27,9 @@ def exact_percentiles(
 
     `histogram` has one row per group and value. The percentile columns are named `p50`, `p90` and so on.
     """
-    histogram = materialize(histogram)
+    histogram, split = stored_and_checked(histogram, keys)
     below = {"_below": sum_of(F.col(count))}
-    running = fold_preceding(histogram, keys, [value], below, split=has_large_group(histogram, keys))
+    running = fold_preceding(histogram, keys, [value], below, split)
     totals = histogram.groupBy(*keys).agg(F.sum(count).alias("_total"))
     covered = (F.col("_below") + F.col(count)) * 100
     return (

@@ -26,40 +26,46 @@ def _event(kind: str) -> Column:
     return F.struct(due.alias("due"), real.alias("real")).alias(kind)
 
 
-def _with_connection(passengers: DataFrame, departures: DataFrame) -> DataFrame:
+def _with_connection(passengers: DataFrame, departures: DataFrame, split: bool) -> DataFrame:
     """Add `connection`: the first departure of another trip from `stop_id` that is due at `ready` or later.
 
     Each stop's timeline is walked backwards. That gives every passenger the next departure and, in case it is
     their own trip's, the next one after it that belongs to a different trip.
     """
-    timeline = materialize(
-        passengers.withColumns(
-            {"countdown": -F.col("ready"), "is_passenger": F.lit(True), "tie": F.xxhash64(*passengers.columns)}
-        ).unionByName(
-            departures.select(
-                "stop_id",
-                "trip_id",
-                (-F.col("departure.due")).alias("countdown"),
-                F.lit(False).alias("is_passenger"),
-                (-F.col("departure.real")).alias("tie"),
-                F.struct("departure.*", "trip_id").alias("departure"),
-            ),
-            allowMissingColumns=True,
-        )
+    timeline = passengers.withColumns(
+        {"countdown": -F.col("ready"), "is_passenger": F.lit(True), "tie": F.xxhash64(*passengers.columns)}
+    ).unionByName(
+        departures.select(
+            "stop_id",
+            "trip_id",
+            (-F.col("departure.due")).alias("countdown"),
+            F.lit(False).alias("is_passenger"),
+            (-F.col("departure.real")).alias("tie"),
+        ),
+        allowMissingColumns=True,
     )
-    order, split = ["countdown", "is_passenger", "tie", "trip_id"], has_large_group(timeline, ["stop_id"])
+    order = ["countdown", "is_passenger", "tie", "trip_id"]
+    times = (-F.col("countdown")).alias("due"), (-F.col("tie")).alias("real")
+    departure = F.when(~F.col("is_passenger"), F.struct(*times, "trip_id"))
     other_trip = F.col("next.trip_id") != F.col("trip_id")
     handover = F.when(~F.col("is_passenger") & other_trip, F.col("next"))
-    timeline = fold_preceding(timeline, ["stop_id"], order, {"next": last_of(F.col("departure"))}, split)
+    timeline = fold_preceding(timeline, ["stop_id"], order, {"next": last_of(departure)}, split)
     timeline = fold_preceding(timeline, ["stop_id"], order, {"next_but_other": last_of(handover)}, split)
     connection = F.when(other_trip, F.col("next")).otherwise(F.col("next_but_other"))
     return timeline.where("is_passenger").select(*passengers.columns, connection.alias("connection"))
 
 
+def _has_crowded_stop(calls: DataFrame, links: DataFrame) -> bool:
+    """Whether the calls at some stop, with those at all stops that lead to it, are more than one task should sort."""
+    own = calls.groupBy("stop_id").count()
+    feeding = lookup(links, own.toDF("from_stop_id", "count"), "from_stop_id").select("to_stop_id", "count")
+    return has_large_group(own.union(feeding), ["stop_id"], weight="count")
+
+
 def broken_connections(trip_updates: DataFrame, transfers: DataFrame) -> DataFrame:
     """Per transfer, how often an arrival had a planned connection within the hour, and how often it failed."""
     calls = materialize(trip_updates.groupBy(*CALL).agg(_event("arrival"), _event("departure")))
-    links = possible_transfers(transfers, F.coalesce(F.max("min_transfer_time"), F.lit(0)))
+    links = materialize(possible_transfers(transfers, F.coalesce(F.max("min_transfer_time"), F.lit(0))))
     needed = F.col("needed_s") * MICROS_PER_SECOND
     arrived = calls.where(F.col("arrival.due").isNotNull()).withColumnRenamed("stop_id", "from_stop_id")
     passengers = lookup(arrived, links, "from_stop_id").select(
@@ -70,9 +76,10 @@ def broken_connections(trip_updates: DataFrame, transfers: DataFrame) -> DataFra
         (F.col("arrival.real") + needed).alias("really_ready"),
         (F.col("arrival.due") + CONNECTION_WITHIN_SECONDS * MICROS_PER_SECOND).alias("gives_up"),
     )
+    departures = calls.where(F.col("departure.due").isNotNull())
     missed = F.col("connection.real") < F.col("really_ready")
     return (
-        _with_connection(passengers, calls.where(F.col("departure.due").isNotNull()))
+        _with_connection(passengers, departures, _has_crowded_stop(calls, links))
         .where(F.col("connection.due") <= F.col("gives_up"))
         .groupBy("from_stop_id", F.col("stop_id").alias("to_stop_id"))
         .agg(F.count("*").alias("connections"), F.count_if(missed).alias("missed"), share(missed).alias("missed_share"))
@@ -84,9 +91,8 @@ def trace_late_runs(trip_updates: DataFrame) -> DataFrame:
 
     A run's parent is the last late train at the stop where it first became late, in the half hour before.
     """
-    late = materialize(
-        late_calls(trip_updates).select(F.struct(*RUN).alias("run"), "stop_id", epoch_micros("arrival_time").alias("at"))
-    )
+    run, at = F.struct(*RUN).alias("run"), epoch_micros("arrival_time").alias("at")
+    late = materialize(late_calls(trip_updates).select(run, "stop_id", at))
     onsets = late.groupBy("run").agg(F.min(F.struct("at", "stop_id")).alias("onset"))
     ahead = late.groupBy("stop_id", "at").agg(F.min("run").alias("parent"))
     matched = asof_join(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railtempo.functions.aggregates import share
-from railtempo.functions.clock import MINUTE, from_epoch, local_time, seconds, slot, whole_seconds
+from railtempo.functions.clock import MINUTE, from_epoch, local_time, microsecond, seconds, slot, whole_seconds
 from railtempo.operators.joins import lookup
 from railtempo.plans.models import latest_arrivals
 from railtempo.plans.observed import CALL, RUN, arrivals, final_calls, final_runs, has_feed_time, is_late
@@ -19,12 +19,17 @@ LAST_HORIZON_MINUTES = 180
 
 def trip_latest_arrivals(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
     """Each known trip's latest arrival, the fact rows at that time, and their mean delay."""
-    latest = latest_arrivals(trip_updates.withColumnRenamed("arrival_delay", "trip_delay"), ["trip_id"])
-    return latest.join(trips.groupBy("trip_id").count(), "trip_id").select(
+    keys = ["trip_id", "arrival_time"]
+    tied = (
+        lookup(trip_updates, latest_arrivals(trip_updates), keys, "left_semi", null_safe=True)
+        .groupBy(*keys)
+        .agg(F.count("arrival_time").alias("updates"), F.avg("arrival_delay").alias("mean_delay"))
+    )
+    return tied.join(trips.groupBy("trip_id").count(), "trip_id").select(
         "trip_id",
-        "latest_arrival",
-        (F.col("tied_rows") * F.col("count")).alias("tied_rows"),
-        F.try_divide("delay_sum", "tied_rows").alias("mean_delay"),
+        F.col("arrival_time").alias("latest_arrival"),
+        (F.col("updates") * F.col("count")).alias("tied_rows"),
+        F.when(F.col("updates") > 0, F.col("mean_delay")).alias("mean_delay"),
     )
 
 
@@ -84,14 +89,13 @@ def network_load(trip_updates: DataFrame) -> DataFrame:
         F.bool_or(is_late()).alias("delayed"),
     )
     last = F.max(F.struct("recuperation_date", "begins", "ends", "delayed")).alias("last")
-    just_before = F.expr("INTERVAL '0.000001' SECOND")
     # Runs that span the same quarter hours are counted together before their spans are spelled out.
     spans = (
         reports.groupBy(*RUN)
         .agg(last)
         .groupBy(
-            (slot(F.col("last.begins") - just_before, QUARTER_HOUR) + 1).alias("first"),
-            slot(F.col("last.ends") - just_before, QUARTER_HOUR).alias("final"),
+            (slot(F.col("last.begins") - microsecond(), QUARTER_HOUR) + 1).alias("first"),
+            slot(F.col("last.ends") - microsecond(), QUARTER_HOUR).alias("final"),
         )
         .agg(F.count("*").alias("runs"), F.count_if("last.delayed").alias("delayed_runs"))
         .where(F.col("first") <= F.col("final"))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railtempo.functions.csv_values import split_line, text_value, typed_value, unquote
+from railtempo.functions.csv_values import split_line, text_value, typed_value
 from railtempo.schemas import DATE, DOUBLE, GTFS_TABLES, INT, LONG, TEXT
-from railtempo.sources.archives import daily_archives, readable_archives, unpack
+from railtempo.sources.archives import readable_archives, unpack_readable
+from railtempo.sources.exports import EXPORT, daily_exports
 from railtempo.sources.members import column_names, data_lines, read_member, spread
 from railtempo.sources.tables import read_table
 from railtempo.storage.scratch import materialize
@@ -56,9 +57,8 @@ def rejected_values(pieces: DataFrame, *keep: str) -> DataFrame:
         )
     )
     text = F.col("raw_value")
-    unfit = F.coalesce(
-        *(F.when(F.col("kind") == kind.simpleString(), typed_value(text, kind).isNull()) for kind in (INT, DOUBLE, DATE))
-    )
+    typed = {kind.simpleString(): typed_value(text, kind) for kind in (INT, DOUBLE, DATE)}
+    unfit = F.coalesce(*(F.when(F.col("kind") == kind, value.isNull()) for kind, value in typed.items()))
     return (
         pieces.withColumn("names", column_names())
         .select(*keep, "table_name", columns.alias("columns"), data_lines().alias("lines"))
@@ -90,20 +90,20 @@ def inferred_types(pieces: DataFrame, *keep: str, sample_rows: int = INFERENCE_R
         .select(*keep, "table_name", "part", F.posexplode_outer(split_line(F.col("line"))).alias("place", "value"))
         .withColumn("text", F.when(~is_header, text))
         # Counting the data values of a column apart from its name keeps the large aggregation hashed.
-        .groupBy(*keep, "table_name", "place", "part", F.when(is_header, unquote(F.col("value"))).alias("name"))
+        .groupBy(*keep, "table_name", "place", F.when(is_header, F.col("value")).alias("name"))
         .agg(F.max(width).alias("width"))
         .groupBy(*keep, "table_name", (F.col("place") + 1).alias("position"))
-        .agg(F.max("name").alias("column_name"), F.max("width").alias("width"), F.bool_or(is_header).alias("named"))
-        .where("named")
+        .agg(F.max("name").alias("column_name"), F.max("width").alias("width"))
+        .where(F.col("column_name").isNotNull() | F.col("position").isNull())
         .withColumn("inferred_type", F.coalesce(F.get(names, "width"), F.lit(TEXT.simpleString())))
-        .drop("width", "named")
+        .drop("width")
     )
 
 
 def schema_drift(archives: DataFrame, sample_rows: int = INFERENCE_ROWS) -> DataFrame:
     """The inferred column types of each daily archive, beside those of the network's export before."""
-    pieces = unpack(daily_archives(archives), "network_id", "run_date", tables=GTFS_TABLES)
-    columns = materialize(inferred_types(pieces, "network_id", "run_date", sample_rows=sample_rows))
+    pieces = daily_exports(archives, GTFS_TABLES).pieces
+    columns = materialize(inferred_types(pieces, *EXPORT, sample_rows=sample_rows))
     member = ["network_id", "table_name", "run_date"]
     by_day = Window.partitionBy("network_id", "table_name").orderBy("run_date")
     successors = columns.select(*member).distinct().withColumn("next_date", F.lead("run_date").over(by_day))
@@ -120,23 +120,19 @@ def schema_drift(archives: DataFrame, sample_rows: int = INFERENCE_ROWS) -> Data
     )
 
 
-def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readable_archives(read_table(spark, data_dir, "timetable_archives"))
-
-
 def gtfs_member_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every readable archive, which members are known tables, which are skipped and which are missing."""
-    return member_statuses(_readable(spark, data_dir), "archive_id")
+    return member_statuses(readable_archives(read_table(spark, data_dir, "timetable_archives")), "archive_id")
 
 
 def gtfs_stop_times_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop times of every readable archive as one typed table."""
-    return read_member(_readable(spark, data_dir), "stop_times", "archive_id")
+    return read_member(read_table(spark, data_dir, "timetable_archives"), "stop_times", "archive_id")
 
 
 def gtfs_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in every readable archive that the tolerant load turns into nulls."""
-    pieces = unpack(_readable(spark, data_dir), "archive_id", tables=_TYPED_COLUMNS)
+    pieces = unpack_readable(read_table(spark, data_dir, "timetable_archives"), "archive_id", tables=_TYPED_COLUMNS)
     return rejected_values(spread(pieces), "archive_id")
 
 

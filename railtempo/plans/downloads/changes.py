@@ -5,35 +5,31 @@ from pyspark.sql import functions as F
 
 from railtempo.functions.aggregates import set_fingerprint
 from railtempo.operators.joins import lookup
-from railtempo.sources.archives import daily_archives
-from railtempo.sources.members import read_member
+from railtempo.sources.exports import EXPORT, Exports, daily_exports
 from railtempo.sources.tables import read_table
-from railtempo.storage.scratch import materialize
-
-_EXPORT = ("network_id", "run_date")
 
 
 def with_neighbour_dates(exports: DataFrame) -> DataFrame:
     """Each export's network and day, with the network's `previous_date` and `next_date` of export."""
     by_day = Window.partitionBy("network_id").orderBy("run_date")
-    return exports.select(*_EXPORT).withColumns(
+    return exports.select(*EXPORT).withColumns(
         {"previous_date": F.lag("run_date").over(by_day), "next_date": F.lead("run_date").over(by_day)}
     )
 
 
-def _digests(exports: DataFrame, table: str, name: str, *columns: str) -> DataFrame:
+def _digests(exports: Exports, table: str, name: str, *columns: str) -> DataFrame:
     """Per export and trip, a digest of the set of values that the table lists for it."""
-    rows = read_member(exports, table, *_EXPORT).where(F.col("trip_id").isNotNull())
-    listed = rows.select(*_EXPORT, "trip_id", *columns).distinct()
-    return listed.groupBy(*_EXPORT, "trip_id").agg(set_fingerprint(*columns).alias(name))
+    rows = exports.rows(table).where(F.col("trip_id").isNotNull())
+    listed = rows.select(*EXPORT, "trip_id", *columns).distinct()
+    return listed.groupBy(*EXPORT, "trip_id").agg(set_fingerprint(*columns).alias(name))
 
 
 def changed_trips(archives: DataFrame) -> DataFrame:
     """The trips that were added, removed, rerouted or retimed since the network's export before."""
-    exports = materialize(daily_archives(archives).select(*_EXPORT, "content"))
+    exports = daily_exports(archives, ["trips", "stop_times"])
     trips = _digests(exports, "trips", "routes", "route_id").join(
         _digests(exports, "stop_times", "calls", "stop_id", "arrival_time", "departure_time"),
-        [*_EXPORT, "trip_id"],
+        [*EXPORT, "trip_id"],
         "left",
     )
 
@@ -44,7 +40,7 @@ def changed_trips(archives: DataFrame) -> DataFrame:
     roles = F.array(role("previous_date", "run_date", True), role("run_date", "next_date", False))
     version = F.struct("routes", "calls")
     compared = (
-        lookup(trips, with_neighbour_dates(exports), _EXPORT)
+        lookup(trips, with_neighbour_dates(exports.listing), EXPORT)
         .select("network_id", "trip_id", version.alias("version"), F.inline(roles))
         .dropna(subset=["since", "until"])
         .groupBy("network_id", F.col("until").alias("run_date"), "trip_id", F.col("since").alias("previous_date"))

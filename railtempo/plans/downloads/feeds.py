@@ -7,9 +7,8 @@ from railtempo.functions.clock import from_epoch
 from railtempo.operators.asof import asof_join
 from railtempo.operators.joins import lookup
 from railtempo.plans.observed import mean_of_totals
-from railtempo.sources.archives import daily_archives
+from railtempo.sources.exports import daily_exports
 from railtempo.sources.feed import check_blobs, daily_blobs, flatten_entities, read_stop_updates
-from railtempo.sources.members import read_member
 from railtempo.sources.tables import read_table, read_tables
 from railtempo.storage.scratch import materialize
 
@@ -55,19 +54,19 @@ def timetables_in_force(blobs: DataFrame, exports: DataFrame) -> DataFrame:
 
 def delays_under_timetable_in_force(blobs: DataFrame, archives: DataFrame) -> DataFrame:
     """Daily delay per route, joining each feed to its network's latest timetable not after the feed's day."""
-    exports = materialize(daily_archives(archives).select("network_id", "run_date", "content"))
+    exports = daily_exports(archives, ["trips"])
     per_trip = (
         read_stop_updates(daily_blobs(blobs), "network_id", "run_date")
         .groupBy("network_id", "run_date", "trip_id")
         .agg(F.count("*").alias("updates"), F.sum("arrival_delay").alias("delay_sum"))
     )
     listed = (
-        read_member(exports, "trips", "network_id", "run_date")
+        exports.rows("trips")
         .groupBy("network_id", F.col("run_date").alias("timetable_date"), "trip_id", "route_id")
         .agg(F.count("*").alias("copies"))
     )
     return (
-        lookup(per_trip, timetables_in_force(blobs, exports), ["network_id", "run_date"])
+        lookup(per_trip, timetables_in_force(blobs, exports.listing), ["network_id", "run_date"])
         .join(listed, ["network_id", "timetable_date", "trip_id"])
         .withColumns({name: F.col(name) * F.col("copies") for name in ("updates", "delay_sum")})
         .groupBy("network_id", "run_date", "route_id", "timetable_date")

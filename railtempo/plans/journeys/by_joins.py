@@ -1,0 +1,90 @@
+"""The search as joins and running values, for connected networks too large to copy to a task."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from railtempo.operators.joins import lookup
+from railtempo.operators.ordered import fold_preceding, has_large_group, max_of
+from railtempo.plans.journeys.events import DAY
+from railtempo.plans.planned import planned_instant
+from railtempo.storage.scratch import materialize_measured
+
+_SEARCH = ("from_station", *DAY)
+
+
+def _front(labels: DataFrame, place: str, cost: str, split: bool, *ties: str) -> DataFrame:
+    """The labels that left their origin later than all others at their `place` with no greater `cost`.
+
+    Each is the best one `until` the cost of the next. No two have left at the same second, so the clock bounds
+    how many a place keeps.
+    """
+    keys = [*_SEARCH, place]
+    labels = labels.withColumn("earliness", -F.col("left_s"))
+    rivalled = fold_preceding(labels, keys, [cost, "earliness", *ties], {"rival": max_of(F.col("left_s"))}, split)
+    best = rivalled.where(F.coalesce(F.col("left_s") > F.col("rival"), F.lit(True))).drop("earliness", "rival")
+    return best.withColumn("until", F.lead(cost).over(Window.partitionBy(*keys).orderBy(cost)))
+
+
+def _ride(boarded: DataFrame, arrivals: DataFrame, split: bool) -> DataFrame:
+    """Every arrival after a boarding, reached from the best boarding before it."""
+    aboard = lookup(_front(boarded, "trip_id", "boarded_at", split), arrivals, [*DAY, "trip_id"])
+    sequence = F.col("stop_sequence")
+    reached = aboard.where((sequence > F.col("boarded_at")) & (sequence <= F.coalesce("until", sequence)))
+    return reached.select(*_SEARCH, "stop_id", "to_station", "left_s", F.col("second").alias("at_s"))
+
+
+def _change(arrived: DataFrame, changes: DataFrame, departures: DataFrame, split: bool) -> DataFrame:
+    """Every departure that can be caught after an arrival, boarded from the best arrival in time for it."""
+    moved = lookup(arrived, changes, "stop_id").select(
+        *_SEARCH, F.col("to_stop_id").alias("stop_id"), "left_s", (F.col("at_s") + F.col("needed_s")).alias("at_s")
+    )
+    offered = lookup(_front(moved, "stop_id", "at_s", split), departures, [*DAY, "stop_id"])
+    second = F.col("second")
+    caught = offered.where((second >= F.col("at_s")) & (second < F.coalesce("until", second + 1)))
+    return caught.select(*_SEARCH, "trip_id", "boarded_at", "left_s")
+
+
+def _best_per_station(passes: Sequence[DataFrame]) -> DataFrame:
+    """Merge the journeys to a station's platforms, of which one may beat another."""
+    pair = [*_SEARCH, "to_station"]
+    journeys = (
+        reduce(DataFrame.unionByName, passes)
+        .where(F.col("from_station") != F.col("to_station"))
+        .groupBy(*pair, "changes", "at_s")
+        .agg(F.max("left_s").alias("left_s"))
+    )
+    arriving_before = Window.partitionBy(*pair).orderBy("at_s", "changes").rowsBetween(Window.unboundedPreceding, -1)
+    latest_by_changes = F.array(
+        *(F.max(F.when(F.col("changes") <= most, F.col("left_s"))).over(arriving_before) for most in range(len(passes)))
+    )
+    rivalled = journeys.withColumn("rival", F.get(latest_by_changes, "changes"))
+    return rivalled.where(F.coalesce(F.col("left_s") > F.col("rival"), F.lit(True)))
+
+
+def search_by_joins(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """The best journeys over stored events that have a `station_id`, given the `possible_changes`."""
+    split = has_large_group(events, [*DAY, "trip_id"]) or has_large_group(events, [*DAY, "stop_id"])
+    arrivals = events.where(~F.col("departs")).withColumnRenamed("station_id", "to_station")
+    departures = events.where("departs").withColumnRenamed("stop_sequence", "boarded_at")
+    boarded = departures.select(
+        F.col("station_id").alias("from_station"), *DAY, "trip_id", "boarded_at", F.col("second").alias("left_s")
+    )
+    passes, found = [], True
+    while found:
+        reached = _ride(boarded, arrivals, split).withColumn("changes", F.lit(len(passes)))
+        best = _front(reduce(DataFrame.unionByName, passes, reached), "stop_id", "at_s", split, "changes")
+        arrived, found = materialize_measured(best.where(F.col("changes") == len(passes)).drop("until"), F.count("*"))
+        passes.append(arrived)
+        boarded = _change(arrived, changes, departures, split)
+
+    return _best_per_station(passes).select(
+        *DAY,
+        "from_station",
+        "to_station",
+        planned_instant("left_s").alias("departure_utc"),
+        planned_instant("at_s").alias("arrival_utc"),
+        "changes",
+    )

@@ -1,0 +1,75 @@
+"""The arrivals and departures that passengers can use on each day, as planned and as really run."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from railtempo.functions.clock import seconds
+from railtempo.operators.joins import lookup
+from railtempo.operators.ordered import fold_preceding, has_large_group, last_of, max_of
+from railtempo.plans.observed import is_plausible
+from railtempo.plans.planned import passenger_calls, planned_instant, possible_transfers, running_days
+from railtempo.storage.scratch import materialize
+
+# The events of one such day are searched together.
+DAY = ("service_date", "as_run")
+
+_ALONG_TRIP = ("stop_sequence", "departs", "second", "stop_id")
+
+
+def _event(departs: bool, **values: Column) -> Column:
+    return F.struct(F.lit(departs).alias("departs"), *(value.alias(name) for name, value in values.items()))
+
+
+def _planned_events(stop_times: DataFrame, split: bool) -> DataFrame:
+    """The arrivals and departures open to passengers, less those that lie before an earlier one of their trip."""
+    both = F.array(_event(False, second=F.col("arrival_s")), _event(True, second=F.col("departure_s")))
+    events = passenger_calls(stop_times).select("trip_id", "stop_sequence", "stop_id", F.inline(both)).dropna()
+    checked = fold_preceding(events.distinct(), ["trip_id"], _ALONG_TRIP, {"so_far": max_of(F.col("second"))}, split)
+    return checked.where(F.col("second") == F.greatest("second", "so_far")).drop("so_far")
+
+
+def _reported_delays(trip_updates: DataFrame) -> DataFrame:
+    """The last plausible `delay` reported for each arrival and departure, which is known by when it was `due`."""
+    both = (
+        _event(kind == "departure", time=F.col(f"{kind}_time"), delay=F.col(f"{kind}_delay"))
+        for kind in ("arrival", "departure")
+    )
+    return (
+        trip_updates.select("trip_id", "stop_id", "recuperation_date", F.inline(F.array(*both)))
+        .where(F.col("time").isNotNull() & is_plausible("delay"))
+        .groupBy("trip_id", "stop_id", "departs", (F.col("time") - seconds("delay")).alias("due"))
+        .agg(F.max(F.struct("recuperation_date", "delay"))["delay"].alias("delay"))
+    )
+
+
+def timed_events(
+    stop_times: DataFrame, trips: DataFrame, calendar_dates: DataFrame, trip_updates: DataFrame
+) -> DataFrame:
+    """Each day's arrivals and departures with their `second`, as planned and, on days the feed covers, `as_run`.
+
+    A reported delay holds until the trip's next one. Before the first, and without any, a trip runs to plan.
+    """
+    split = has_large_group(stop_times, ["trip_id"])
+    dated = lookup(_planned_events(stop_times, split), running_days(trips, calendar_dates), "trip_id")
+    event = ["trip_id", "stop_id", "departs", "due"]
+    planned = materialize(
+        lookup(dated.withColumn("due", planned_instant("second")), _reported_delays(trip_updates), event, "left")
+    )
+    covered_days = planned.where(F.col("delay").isNotNull()).select("service_date").distinct()
+    run = ["service_date", "trip_id"]
+    real = lookup(planned, covered_days, "service_date", "left_semi")
+    real = fold_preceding(real, run, _ALONG_TRIP, {"carried": last_of(F.col("delay"))}, split)
+    real = real.withColumn("real", F.col("second") + F.coalesce("delay", "carried", F.lit(0)))
+    real = fold_preceding(real, run, _ALONG_TRIP, {"so_far": max_of(F.col("real"))}, split)
+    kept = [*run, "stop_sequence", "stop_id", "departs"]
+    return planned.select(*kept, "second", F.lit(False).alias("as_run")).union(
+        real.select(*kept, F.greatest("real", "so_far"), F.lit(True))
+    )
+
+
+def possible_changes(events: DataFrame, transfers: DataFrame) -> DataFrame:
+    """From each `stop_id`, the stops one can change to. Staying takes no time unless a transfer says otherwise."""
+    staying = events.select(F.col("stop_id").alias("from_stop_id"), F.col("stop_id").alias("to_stop_id"))
+    shortest = F.greatest(F.min("min_transfer_time"), F.lit(0))
+    changes = possible_transfers(transfers.unionByName(staying, allowMissingColumns=True), shortest)
+    return changes.withColumnRenamed("from_stop_id", "stop_id")

@@ -1,0 +1,204 @@
+"""The search inside tasks. Spark deals out days, networks and origins, and no journey is ever shuffled.
+
+A task gets the events of one network on one day and a share of its stations. It searches from a block of them at
+a time and passes each block's journeys on before it starts the next, so its memory depends on the day's events only.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from railtempo.functions.clock import service_day_start
+from railtempo.operators.arrays import ranges
+from railtempo.operators.joins import shuffle_partitions
+from railtempo.plans.journeys.events import DAY
+from railtempo.schemas import BOOLEAN, DATE, INSTANT, INT, TEXT, struct
+
+# A cell is an event as seen from one origin.
+CELLS_PER_SHARE = 1 << 26
+_CELLS_PER_BLOCK = 1 << 21
+_TASKS_PER_PARTITION = 4
+
+# A start is a rank among a day's events, and shares a 64-bit number with the cell it belongs to.
+_START_BITS = 22
+_START_MASK = (1 << _START_BITS) - 1
+MAX_COPIED_ROWS = 2_000_000
+
+_JOURNEY = struct(
+    service_date=DATE,
+    as_run=BOOLEAN,
+    from_station=TEXT,
+    to_station=TEXT,
+    departure_utc=INSTANT,
+    arrival_utc=INSTANT,
+    changes=INT,
+)
+
+
+class _Labels(NamedTuple):
+    """Passengers who left an `origin` at the departure time ranked `start`, and have come to a `slot`."""
+
+    origin: np.ndarray
+    slot: np.ndarray
+    start: np.ndarray
+
+    def moved(self, slot: np.ndarray) -> "_Labels":
+        """The same passengers at other slots, less those whose slot is -1."""
+        kept = slot >= 0
+        return _Labels(self.origin[kept], slot[kept], self.start[kept])
+
+    def spread(self, lengths: np.ndarray) -> "_Labels":
+        """Each passenger at so many slots in a row, from their own on."""
+        return _Labels(np.repeat(self.origin, lengths), ranges(self.slot, lengths), np.repeat(self.start, lengths))
+
+
+class _Timeline:
+    """Events in order within their groups, such as each stop's departures by time. A place in it is a slot."""
+
+    def __init__(self, chosen: np.ndarray, group: np.ndarray, at: np.ndarray):
+        keys = self._keys(group[chosen], at[chosen])
+        order = np.argsort(keys)
+        self.event, self._sorted_keys = np.flatnonzero(chosen)[order], keys[order]
+        self.group, self.at = group[self.event], at[self.event]
+
+    @staticmethod
+    def _keys(group: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return (group << 34) + at
+
+    def next_slot(self, group: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The first slot of each group that is not before `at`; -1 if there is none."""
+        slot = np.searchsorted(self._sorted_keys, self._keys(group, at))
+        return np.where(np.append(self.group, -1)[slot] == group, slot, -1)
+
+
+class _Front:
+    """Per origin and slot of a timeline, the latest start that reaches the slot or an earlier one of its group.
+
+    That never falls along a group. With origin and group in the high bits the whole array is sorted, so a binary
+    search finds how many slots a new label improves.
+    """
+
+    def __init__(self, timeline: _Timeline, origins: int):
+        self._width = len(timeline.group)
+        first_of_group = np.searchsorted(timeline.group, timeline.group)
+        self._best = (np.arange(origins)[:, None] * self._width + first_of_group).ravel() << _START_BITS
+
+    def improve(self, labels: _Labels) -> tuple[_Labels, np.ndarray]:
+        """Enter the labels. Returns those that nothing beats or equals, and for how many slots each is the best."""
+        cell = labels.origin * self._width + labels.slot
+        better = labels.start > self._best[cell] & _START_MASK
+        latest_first = np.sort((cell[better] << _START_BITS) | (_START_MASK - labels.start[better]))
+        cell, start = latest_first >> _START_BITS, ~latest_first & _START_MASK
+        value = (self._best[cell] & ~_START_MASK) | start
+        unbeaten = np.diff(np.maximum.accumulate(value), prepend=-1) > 0
+        cell, start, value = cell[unbeaten], start[unbeaten], value[unbeaten]
+
+        lengths = np.minimum(np.searchsorted(self._best, value) - cell, np.diff(cell, append=len(self._best)))
+        self._best[ranges(cell, lengths)] = np.repeat(value, lengths)
+        origin = cell // self._width
+        return _Labels(origin, cell - origin * self._width, start), lengths
+
+
+def _numbered(values: pa.ChunkedArray, names: pa.Array) -> np.ndarray:
+    return pc.index_in(values, names).fill_null(len(names)).to_numpy().astype(np.int64)
+
+
+class _Network:
+    """The events and changes of one network on one day, with ids replaced by numbers."""
+
+    def __init__(self, events: pa.Table, changes: pa.Table):
+        stop_ids, self.station_ids = events["stop_id"].unique(), events["station_id"].unique().sort()
+        trip, stop = _numbered(events["trip_id"], events["trip_id"].unique()), _numbered(events["stop_id"], stop_ids)
+        station = _numbered(events["station_id"], self.station_ids)
+        departs = events["departs"].to_numpy()
+        sequence, second = (events[name].to_numpy().astype(np.int64) for name in ("stop_sequence", "second"))
+
+        self.departures = _Timeline(departs, stop, second)
+        self.exits = _Timeline(~departs, trip, sequence)
+        self.stop_arrivals = _Timeline(~departs, stop, second)
+        self.station_arrivals = _Timeline(~departs, station, second)
+        leaving, arriving = self.departures.event, self.exits.event
+        self.start_seconds, self._start_rank = np.unique(second[leaving], return_inverse=True)
+        self.departure_station = station[leaving]
+        self._first_exit = self.exits.next_slot(trip[leaving], sequence[leaving] + 1)
+        self._at_stop = self.stop_arrivals.next_slot(stop[arriving], second[arriving])
+        self._at_station = self.station_arrivals.next_slot(station[arriving], second[arriving])
+
+        from_stop = _numbered(changes["stop_id"], stop_ids)
+        order = np.argsort(from_stop)
+        self._first_change = np.searchsorted(from_stop[order], np.arange(len(stop_ids) + 1))
+        self._change_to = _numbered(changes["to_stop_id"], stop_ids)[order]
+        self._change_needs = changes["needed_s"].to_numpy()[order]
+
+    def _next_departures(self, alighted: _Labels) -> _Labels:
+        """For passengers who got off, the first departure they can catch at each stop they can change to."""
+        stop = self.stop_arrivals.group[alighted.slot]
+        options = self._first_change[stop + 1] - self._first_change[stop]
+        changing = alighted.moved(self._first_change[stop]).spread(options)
+        ready = np.repeat(self.stop_arrivals.at[alighted.slot], options) + self._change_needs[changing.slot]
+        return changing.moved(self.departures.next_slot(self._change_to[changing.slot], ready))
+
+    def search(self, origins: np.ndarray) -> Iterator[_Labels]:
+        """For 0, 1, 2 and more changes, the best journeys from the sorted stations, at slots of `station_arrivals`."""
+        timelines = self.departures, self.exits, self.stop_arrivals, self.station_arrivals
+        waiting, aboard, at_stop, at_station = (_Front(timeline, len(origins)) for timeline in timelines)
+        slot = np.flatnonzero(np.isin(self.departure_station, origins))
+        boarding = _Labels(np.searchsorted(origins, self.departure_station[slot]), slot, self._start_rank[slot] + 1)
+        while len(boarding.slot):
+            riding = _Labels.spread(*aboard.improve(boarding.moved(self._first_exit[boarding.slot])))
+            arrived, _ = at_station.improve(riding._replace(slot=self._at_station[riding.slot]))
+            is_away = self.station_arrivals.group[arrived.slot] != origins[arrived.origin]
+            yield arrived.moved(np.where(is_away, arrived.slot, -1))
+            alighted, _ = at_stop.improve(riding._replace(slot=self._at_stop[riding.slot]))
+            boarding = _Labels.spread(*waiting.improve(self._next_departures(alighted)))
+
+
+def _search_share(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    service_date, as_run, day_start, share, shares, *_ = key
+    rows = pa.Table.from_batches(batches)
+    network = _Network(rows.filter(rows["trip_id"].is_valid()), rows.filter(rows["trip_id"].is_null()))
+    start_times = pc.add(day_start, pa.array(network.start_seconds, pa.duration("s")))
+    arrival_times = pc.add(day_start, pa.array(network.station_arrivals.at, pa.duration("s")))
+
+    own = np.unique(network.departure_station)[share.as_py() :: shares.as_py()]
+    block = max(_CELLS_PER_BLOCK // len(rows), 1)
+    for origins in (own[first : first + block] for first in range(0, len(own), block)):
+        passes = list(network.search(origins))
+        found = _Labels(*map(np.concatenate, zip(*passes)))
+        changes = np.repeat(np.arange(len(passes), dtype=np.int32), [len(labels.slot) for labels in passes])
+        columns = [
+            pa.repeat(service_date, len(changes)),
+            pa.repeat(as_run, len(changes)),
+            network.station_ids.take(origins[found.origin]),
+            network.station_ids.take(network.station_arrivals.group[found.slot]),
+            start_times.take(found.start - 1),
+            arrival_times.take(found.slot),
+            changes,
+        ]
+        yield pa.RecordBatch.from_arrays(columns, _JOURNEY.names)
+
+
+def search_in_tasks(networks: DataFrame, cells_per_share: int = CELLS_PER_SHARE) -> DataFrame:
+    """The best journeys within each day and `part` of a table of events and, without a `trip_id`, changes.
+
+    Every row carries the `size` in rows, at most `MAX_COPIED_ROWS`, and the `origins` of its day and part.
+    """
+    shares = F.greatest(F.ceil(F.col("size") * F.col("origins") / cells_per_share), F.lit(1))
+    # Groups are dealt out in turn to a fixed number of tasks. Adaptive execution would go by their small input.
+    tasks = _TASKS_PER_PARTITION * shuffle_partitions(networks.sparkSession)
+    day_number = 2 * F.unix_date("service_date") + F.col("as_run").cast("int")
+    turn = day_number * F.col("shares") + F.col("share") + F.hash("part")
+    return (
+        networks.withColumns({"day_start": service_day_start("service_date"), "shares": shares})
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
+        .drop("size", "origins")
+        .repartitionById(tasks, "task")
+        .groupBy(*DAY, "day_start", "share", "shares", "part", "task")
+        .applyInArrow(_search_share, _JOURNEY)
+    )

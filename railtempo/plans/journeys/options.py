@@ -1,0 +1,70 @@
+"""Cutting the search into days and unconnected networks, and choosing how each is searched."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from railtempo.operators.components import connected_components
+from railtempo.operators.joins import lookup
+from railtempo.plans.journeys.by_joins import search_by_joins
+from railtempo.plans.journeys.events import DAY, possible_changes, timed_events
+from railtempo.plans.journeys.in_tasks import CELLS_PER_SHARE, MAX_COPIED_ROWS, search_in_tasks
+from railtempo.plans.planned import station_links, with_station
+from railtempo.sources.tables import read_tables
+from railtempo.storage.scratch import materialize, materialize_measured
+
+PLANNED, AS_RUN = "planned", "as_run"
+
+_NETWORK = (*DAY, "part")
+
+
+def _connected_parts(events: DataFrame, changes: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each `station_id` with the `part` of the network that neither a train nor a walk ever leads out of."""
+    walks = with_station(with_station(changes, stops, name="a"), stops, "to_stop_id", "b").select("a", "b")
+    return connected_components(station_links(events).union(walks)).toDF("station_id", "part")
+
+
+def _measured(networks: DataFrame) -> tuple[DataFrame, int]:
+    """Add the `size` of each row's network and about how many `origins` it has. Also returns the greatest size."""
+    origins = F.approx_count_distinct("station_id", rsd=0.2)
+    sizes = networks.groupBy(*_NETWORK).agg(F.count("*").alias("size"), origins.alias("origins"))
+    sizes, greatest = materialize_measured(sizes, F.max("size"))
+    return lookup(networks, sizes, _NETWORK), greatest or 0
+
+
+def best_journeys(
+    events: DataFrame,
+    transfers: DataFrame,
+    stops: DataFrame,
+    max_copied_rows: int = MAX_COPIED_ROWS,
+    cells_per_share: int = CELLS_PER_SHARE,
+) -> DataFrame:
+    """The best journeys over `timed_events` between every two stations, per day and `basis`.
+
+    The choices for setting out at some time are the rows that depart then or later. The result grows with the
+    square of the stations that trains connect.
+
+    A day with at most `max_copied_rows` events and changes is searched inside tasks. Larger days are first cut
+    into their unconnected networks, and a network that is still too large is searched by joins.
+    """
+    max_copied_rows = min(max_copied_rows, MAX_COPIED_ROWS)
+    events = materialize(with_station(events, stops))
+    changes = materialize(possible_changes(events, transfers))
+    arrived_at = events.where(~F.col("departs")).select(*DAY, "stop_id", "station_id").distinct()
+    rows = events.unionByName(materialize(lookup(arrived_at, changes, "stop_id")), allowMissingColumns=True)
+
+    networks, greatest = _measured(rows.withColumn("part", F.lit("")))
+    if greatest > max_copied_rows:
+        networks, greatest = _measured(lookup(rows, _connected_parts(events, changes, stops), "station_id"))
+    fits = F.col("size") <= max_copied_rows
+    journeys = search_in_tasks(networks.where(fits), cells_per_share)
+    if greatest > max_copied_rows:
+        too_large = networks.where(~fits & F.col("trip_id").isNotNull()).select(*events.columns)
+        journeys = journeys.unionByName(search_by_joins(materialize(too_large), changes))
+    basis = F.when(F.col("as_run"), AS_RUN).otherwise(PLANNED)
+    return journeys.withColumn("as_run", basis).withColumnRenamed("as_run", "basis")
+
+
+def journey_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best journeys between all stations on every day of the timetable, as planned and as really run."""
+    events = timed_events(*read_tables(spark, data_dir, "stop_times", "trips", "calendar_dates", "trip_updates"))
+    return best_journeys(events, *read_tables(spark, data_dir, "transfers", "stops"))

@@ -9,6 +9,7 @@ from railtempo.functions.text import terminal
 from railtempo.operators.data_tests import DataTest
 from railtempo.operators.joins import lookup
 from railtempo.operators.ranks import rank_descending
+from railtempo.storage.scratch import materialize
 
 ROUTE_TESTS = (
     DataTest("unique", "route_id"),
@@ -50,29 +51,25 @@ def delay_fact(trip_updates: DataFrame, dim_trips: DataFrame, on: Sequence[str]
     )
 
 
-def latest_arrivals(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: its `latest_arrival`, the `tied_rows` at that time and their `delay_sum`.
+def latest_arrivals(rows: DataFrame) -> DataFrame:
+    """Each `trip_id` with its greatest `arrival_time`, null if it has none.
 
-    Both steps aggregate before they shuffle, so a trip with very many updates is never sorted in one task.
+    The result is stored, so that Spark knows its size before it chooses whether to shuffle the rows joined to it.
     """
-    per_time = fact.groupBy(*keys, F.col("arrival_time").alias("latest_arrival")).agg(
-        F.count("arrival_time").alias("tied_rows"), F.sum("trip_delay").alias("delay_sum")
-    )
-    latest = F.max(F.struct("latest_arrival", "tied_rows", "delay_sum")).alias("latest")
-    return per_time.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+    return materialize(rows.groupBy("trip_id").agg(F.max("arrival_time").alias("arrival_time")))
+
+
+def at_latest_arrival(rows: DataFrame) -> DataFrame:
+    """The rows at their trip's latest arrival, ties included.
+
+    This is a join on trip and time, not a window, so a trip with very many updates is never held by one task.
+    """
+    return lookup(rows, latest_arrivals(rows), ["trip_id", "arrival_time"], "left_semi")
 
 
 def final_delay_by_route(fact: DataFrame) -> DataFrame:
-    """Per route, the mean delay of the fact rows at their trip's latest arrival, ties included."""
-    timed = fact.where(F.col("arrival_time").isNotNull() & F.col("trip_id").isNotNull())
-    per_route = latest_arrivals(timed, ["trip_id", "route_id"])
-    # A trip that changed route between days counts only under the route of its very last arrival.
-    last = per_route.groupBy("trip_id").agg(F.max("latest_arrival").alias("latest_arrival"))
-    return (
-        lookup(per_route, last, ["trip_id", "latest_arrival"], "left_semi")
-        .groupBy("route_id")
-        .agg((F.sum("delay_sum") / F.sum("tied_rows")).alias("mean_delay"))
-    )
+    """Per route, the mean delay of the fact rows at their trip's latest arrival."""
+    return at_latest_arrival(fact).groupBy("route_id").agg(F.avg("trip_delay").alias("mean_delay"))
 
 
 def rank_route_names(fact: DataFrame, dim_routes: DataFrame) -> DataFrame:

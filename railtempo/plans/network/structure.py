@@ -10,19 +10,13 @@ from railtempo.operators.components import connected_components
 from railtempo.operators.joins import lookup
 from railtempo.operators.pagerank import page_rank
 from railtempo.operators.similar_sets import similar_sets
-from railtempo.plans.planned import station_steps, with_station
+from railtempo.plans.planned import station_links, station_steps, with_station
 from railtempo.sources.tables import read_tables
 from railtempo.storage.scratch import materialize
 
 SIMILAR_FROM = Fraction(7, 10)
 
 
-def _visits(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
-    """Each trip with each station it calls at."""
-    calls = stop_times.select("trip_id", "stop_id").dropna()
-    return with_station(calls, stops).select("trip_id", "station_id").distinct()
-
-
 def _station_graph(stop_times: DataFrame, stops: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stations called at, and the moves between them, weighted by the trips that make them."""
     moves = materialize(
@@ -35,10 +29,7 @@ def _station_graph(stop_times: DataFrame, stops: DataFrame) -> tuple[DataFrame,
 
 def connected_stations(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """Each station with the part of the network it belongs to, named by its least station."""
-    visits = _visits(stop_times, stops)
-    # Linking a trip's stations to one of them connects the same as linking every two.
-    anchors = visits.groupBy("trip_id").agg(F.min("station_id").alias("b"))
-    links = lookup(visits.withColumnRenamed("station_id", "a"), anchors, "trip_id")
+    links = station_links(with_station(stop_times.select("trip_id", "stop_id").dropna(), stops))
     members = connected_components(links).toDF("station_id", "component_id")
     sizes = members.groupBy("component_id").agg(F.count("*").alias("component_size"))
     return lookup(members, sizes, "component_id").select("station_id", "component_id", "component_size")

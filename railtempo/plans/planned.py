@@ -53,10 +53,15 @@ def planned_instant(second: str) -> Column:
     return service_day_start("service_date") + seconds(second)
 
 
-def planned_arrivals(stop_times: DataFrame, trips: DataFrame, calendar_dates: DataFrame) -> DataFrame:
-    """Each `trip_id`, `stop_id` and `planned_arrival` instant, over all days on which the trip runs."""
-    calls = stop_times.select("trip_id", "stop_id", timetable_seconds("arrival_time").alias("second"))
-    dated = lookup(calls.dropna().distinct(), running_days(trips, calendar_dates), "trip_id")
+def arrival_calls(stop_times: DataFrame) -> DataFrame:
+    """Each `trip_id` and `stop_id` with the `second` of every valid arrival there."""
+    return stop_times.select("trip_id", "stop_id", timetable_seconds("arrival_time").alias("second")).dropna()
+
+
+def planned_arrivals(calls: DataFrame, trips: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """The `arrival_calls` with their `planned_arrival` instant, on all days on which the trip runs."""
+    its_trips = lookup(trips, calls.select("trip_id").distinct(), "trip_id", "left_semi")
+    dated = lookup(calls, running_days(its_trips, calendar_dates), "trip_id")
     return dated.select("trip_id", "stop_id", planned_instant("second").alias("planned_arrival"))
 
 
@@ -105,6 +110,12 @@ def station_steps(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def station_links(calls: DataFrame) -> DataFrame:
+    """Links `(a, b)` from each station of a trip to its least one, which connect the same as linking every two."""
+    visits = calls.select("trip_id", F.col("station_id").alias("a")).distinct()
+    return lookup(visits, visits.groupBy("trip_id").agg(F.min("a").alias("b")), "trip_id").select("a", "b")
+
+
 def possible_transfers(transfers: DataFrame, needed: Column) -> DataFrame:
     """Each pair of stops whose change no row forbids, with the aggregate `needed` as `needed_s`."""
     forbidden = F.bool_or(F.col("transfer_type").eqNullSafe(TRANSFER_IMPOSSIBLE))

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtempo.functions.aggregates import set_fingerprint
-from railtempo.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, epoch_micros, seconds, whole_seconds
+from railtempo.functions.clock import (
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    epoch_micros,
+    seconds,
+    service_day_start,
+    whole_seconds,
+)
 from railtempo.operators.asof import asof_join
 from railtempo.operators.joins import lookup
-from railtempo.plans.observed import RUN, arrivals
-from railtempo.plans.planned import planned_arrivals
+from railtempo.plans.observed import RUN, arrivals, is_plausible
+from railtempo.plans.planned import arrival_calls, planned_arrivals
 from railtempo.sources.tables import read_tables
 from railtempo.storage.scratch import materialize
 
@@ -16,20 +24,43 @@ MATCH_WITHIN_SECONDS = 12 * HOUR
 TOLERATED_SECONDS = MINUTE
 MIN_SHARED_MARKS = 2
 
+_CALL = ("trip_id", "stop_id")
 _MARK = ("stop_id", "planned_arrival")
 
+# Timetable times run up to 99:59:59, and a service day begins on the UTC day before.
+_SERVICE_DAY_OFFSETS = range(-4, 2)
+
+
+def _doubtful_arrivals(trip_updates: DataFrame, calls: DataFrame) -> DataFrame:
+    """The distinct arrivals at planned calls, less the great majority that can be cleared without the calendar.
+
+    If a trip is due at a stop once a day and the reported delay leads back to that time, then either the trip runs
+    on that day and the delay is right, or it doesn't and no other planned arrival is near enough.
+    """
+    times = calls.groupBy(*_CALL).agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    is_simple = (F.col("first") == F.col("last")) & is_plausible()
+    day_start = F.col("arrival_time") - seconds(F.when(is_simple, F.col("arrival_delay") + F.col("first")))
+    error = F.abs(day_start - service_day_start((day_start + seconds(12 * HOUR)).cast("date")))
+    return (
+        lookup(arrivals(trip_updates), times, _CALL)
+        .where(F.coalesce(error > seconds(TOLERATED_SECONDS), F.lit(True)))
+        .select(*_CALL, "arrival_time", "arrival_delay")
+        .distinct()
+    )
+
 
 def disagreeing_delays(
     trip_updates: DataFrame, stop_times: DataFrame, trips: DataFrame, calendar_dates: DataFrame
 ) -> DataFrame:
     """The reported arrivals whose delay isn't their distance from the nearest planned arrival."""
-    call = ["trip_id", "stop_id"]
-    reported = arrivals(trip_updates).select(*call, "arrival_time", "arrival_delay").distinct()
-    planned = planned_arrivals(stop_times, trips, calendar_dates)
+    calls = materialize(arrival_calls(stop_times).distinct())
+    reported = materialize(_doubtful_arrivals(trip_updates, calls))
+    in_doubt = lookup(calls, reported.select(*_CALL).distinct(), _CALL, "left_semi")
+    planned = planned_arrivals(in_doubt, trips, calendar_dates)
     matched = asof_join(
         reported.withColumn("at", epoch_micros("arrival_time")),
         planned.withColumn("at", epoch_micros("planned_arrival")),
-        call,
+        _CALL,
         "at",
         nearest=True,
     )
@@ -41,6 +72,14 @@ def disagreeing_delays(
     )
 
 
+def _calls_that_fit(stop_times: DataFrame, marks: DataFrame) -> DataFrame:
+    """The calls that would make one of the marks if their trip ran on the right day. Only these need dates."""
+    day = F.date_add(F.col("planned_arrival").cast("date"), F.col("offset"))
+    second = whole_seconds(F.col("planned_arrival") - service_day_start(day)).alias("second")
+    times = marks.withColumn("offset", F.explode(F.lit(list(_SERVICE_DAY_OFFSETS)))).select("stop_id", second)
+    return lookup(arrival_calls(stop_times), times.distinct(), times.columns, "left_semi").distinct()
+
+
 def _without_twins(planned: DataFrame) -> DataFrame:
     """Of planned trips with the same marks, only the one with the least id can be a best match."""
     digests = planned.groupBy("planned_id").agg(set_fingerprint(*_MARK).alias("digest"))
@@ -78,8 +117,10 @@ def match_unknown_trips(
     unknown = lookup(trip_updates, trips.select("trip_id").distinct(), "trip_id", "left_anti")
     due = (F.col("arrival_time") - seconds("arrival_delay")).alias("planned_arrival")
     marks = materialize(unknown.select(*RUN, "stop_id", due).distinct())
-    planned = planned_arrivals(stop_times, trips, calendar_dates).withColumnRenamed("trip_id", "planned_id")
-    planned = materialize(lookup(planned, marks.select(*_MARK).distinct(), _MARK, "left_semi").distinct())
+    wanted = marks.select(*_MARK).distinct()
+    calls = materialize(_calls_that_fit(stop_times, wanted))
+    planned = planned_arrivals(calls, trips, calendar_dates).withColumnRenamed("trip_id", "planned_id")
+    planned = materialize(lookup(planned, wanted, _MARK, "left_semi").distinct())
 
     best = (
         _shared_marks(marks, materialize(_without_twins(planned)))

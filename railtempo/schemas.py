@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -15,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-DATE, INSTANT, BYTES = DateType(), TimestampNTZType(), BinaryType()
+DATE, INSTANT, BYTES, BOOLEAN = DateType(), TimestampNTZType(), BinaryType(), BooleanType()
 
 
 def struct(base: StructType | None = None, /, **columns: DataType) -> StructType:

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from railtempo.schemas import BYTES, INT, LONG, TEXT, struct
 from railtempo.sources.content import describe_content, explode_content
-from railtempo.sources.downloads import last_fetched, readable
+from railtempo.sources.downloads import readable
 
 PIECE_BYTES = 1 << 20
 
@@ -91,6 +91,13 @@ def _unpack(content: bytes, tables: Collection[str] | None, piece_bytes: int) ->
                         yield entry.filename, table, *piece
 
 
+def _unpack_if_readable(content: bytes, tables: Collection[str]) -> Iterator[tuple]:
+    problem, _ = _inspect(content)
+    if problem is None:
+        yield (None,) * len(PIECE)
+        yield from _unpack(content, tables, PIECE_BYTES)
+
+
 def check_archives(archives: DataFrame) -> DataFrame:
     """Add `problem`, null if every member unpacks with the right checksum, and the list of `members`."""
     found = archives.withColumn("_found", describe_content(_inspect, _FINDINGS))
@@ -102,11 +109,6 @@ def readable_archives(archives: DataFrame) -> DataFrame:
     return readable(check_archives(archives))
 
 
-def daily_archives(archives: DataFrame) -> DataFrame:
-    """The archive that counts for each network and day, the last fetched readable one, with its `members`."""
-    return readable(last_fetched(check_archives(archives), "archive_id"))
-
-
 def has_table(table: str) -> Column:
     """Whether a checked archive has a member for the table."""
     return F.array_contains("members.table_name", table)
@@ -118,3 +120,8 @@ def unpack(
     """The members of readable archives as `PIECE` rows, with the archives' columns named in `keep`."""
     expand = partial(_unpack, tables=None if tables is None else set(tables), piece_bytes=piece_bytes)
     return explode_content(archives.select(*keep, "content"), expand, PIECE)
+
+
+def unpack_readable(archives: DataFrame, *keep: str, tables: Collection[str]) -> DataFrame:
+    """Check and `unpack` in one pass. Each readable archive also gives a row without a `member`, the others none."""
+    return explode_content(archives.select(*keep, "content"), partial(_unpack_if_readable, tables=set(tables)), PIECE)

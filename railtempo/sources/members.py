@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtempo.functions.csv_values import split_line, text_value, typed_value, unquote
+from railtempo.functions.csv_values import split_line, text_value, typed_value
 from railtempo.schemas import GTFS_TABLES
-from railtempo.sources.archives import PIECE, unpack
+from railtempo.sources.archives import PIECE, unpack_readable
 
 
 def _origin_columns(pieces: DataFrame) -> list[str]:
@@ -19,7 +19,7 @@ def spread(pieces: DataFrame) -> DataFrame:
 
 def column_names() -> Column:
     """The names in a piece's header."""
-    return F.transform(split_line(F.col("header")), unquote)
+    return split_line(F.col("header"))
 
 
 def data_lines() -> Column:
@@ -39,8 +39,7 @@ def parse_texts(pieces: DataFrame, columns: list[str]) -> DataFrame:
         .select(*origin, *places, data_lines().alias("_lines"))
         .select(*origin, *columns, F.explode("_lines").alias("_line"))
         .select(*origin, *columns, split_line(F.col("_line")).alias("_values"))
-        .select(*origin, *(F.get("_values", name).alias(name) for name in columns))
-        .select(*origin, *(text_value(F.col(name)).alias(name) for name in columns))
+        .select(*origin, *(text_value(F.get("_values", name)).alias(name) for name in columns))
     )
 
 
@@ -67,5 +66,5 @@ def parse_records(pieces: DataFrame) -> DataFrame:
 
 
 def read_member(archives: DataFrame, table: str, *keep: str) -> DataFrame:
-    """One known table out of readable archives, with the archives' columns named in `keep`."""
-    return parse_table(spread(unpack(archives, *keep, tables=[table])), table)
+    """One known table out of those archives that are readable, with the archives' columns named in `keep`."""
+    return parse_table(spread(unpack_readable(archives, *keep, tables=[table])), table)

@@ -29,13 +29,6 @@ GOLD_MODELS = {
     "train_delay": struct(route_id=TEXT, mean_delay=DOUBLE),
 }
 
-# Parquet looks at the size of a row group only every hundred rows, too seldom for rows that are whole files.
-LARGE_ROWS = {
-    "parquet.block.size": str(32 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "8",
-}
-
 
 class Lake:
     """The tables under one root, which may be any path or URI that Spark can write to."""
@@ -50,16 +43,16 @@ class Lake:
 
     def archives(self) -> DailyTable:
         """Each network's archive of the day, and the unreadable ones under their own `status`."""
-        return self.daily("bronze/raw", DOWNLOAD, ["run_date", "status"], LARGE_ROWS)
+        return self.daily("bronze/raw", DOWNLOAD, ["run_date", "status"])
 
     def blobs(self) -> DailyTable:
         """Each network's feed of the day, and the unreadable ones under their own `status`."""
-        return self.daily("bronze/continue", DOWNLOAD, ["run_date", "status"], LARGE_ROWS)
+        return self.daily("bronze/continue", DOWNLOAD, ["run_date", "status"])
 
     def members(self) -> DailyTable:
         """The unpacked members in pieces, on one `shelf` per known table and one for all others."""
         schema = struct(PIECE, network_id=LONG, run_date=DATE, shelf=TEXT)
-        return self.daily("bronze/theory", schema, ["run_date", "shelf"], LARGE_ROWS)
+        return self.daily("bronze/theory", schema, ["run_date", "shelf"])
 
     def silver(self, table: str) -> DailyTable:
         """`trip_updates` or a timetable table, by day."""
@@ -85,14 +78,8 @@ class Lake:
     def fact(self) -> DailyTable:
         return self.daily("gold/fact_train_trips", GOLD_MODELS["fact_train_trips"], ["date"])
 
-    def daily(
-        self,
-        name: str,
-        schema: StructType,
-        partition_by: Sequence[str] = ("run_date",),
-        options: dict[str, str] | None = None,
-    ) -> DailyTable:
-        return DailyTable(self.spark, f"{self.root}/{name}", schema, partition_by, options)
+    def daily(self, name: str, schema: StructType, partition_by: Sequence[str] = ("run_date",)) -> DailyTable:
+        return DailyTable(self.spark, f"{self.root}/{name}", schema, partition_by)
 
     def snapshots(self, name: str, schema: StructType) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.root}/{name}", schema)

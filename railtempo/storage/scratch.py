@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from railtempo.storage.files import Files
+from railtempo.storage.tables import parquet_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     only the columns they need.
     """
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

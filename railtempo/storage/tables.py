@@ -1,14 +1,27 @@
 """Parquet tables that are replaced whole or by partition. Repeating a write never doubles a row."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from railtempo.storage.files import Files
 
+# Parquet looks at the size of a row group only every hundred rows, too seldom for rows that are whole files.
+_LARGE_ROWS = {
+    "parquet.block.size": str(32 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+}
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose row groups stay small enough to be read, even if a column holds the bytes of files."""
+    holds_bytes = any(isinstance(field.dataType, BinaryType) for field in rows.schema)
+    return rows.write.options(**(_LARGE_ROWS if holds_bytes else {}))
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -18,12 +31,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Table:
     """A folder of Parquet files with a declared schema. Until it is written, it reads as empty."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
         self.files = Files(spark, path)
-        self._options = dict(options or {})
 
     def exists(self) -> bool:
         return self.files.exists(self.path)
@@ -42,54 +52,44 @@ class Table:
         return reader.parquet(*folders).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.mode("overwrite").options(**self._options)
+        return parquet_writer(rows).mode("overwrite")
 
 
 class PartitionedTable(Table):
     """A table with one folder per value of its partition columns."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: Sequence[str],
-        options: Mapping[str, str] | None = None,
-    ):
-        super().__init__(spark, path, schema, options)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]):
+        super().__init__(spark, path, schema)
         self.partition_by = list(partition_by)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "static")
+        self._write(rows, "static", clustered=False)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`, and leave the others alone."""
-        self._write(rows, "dynamic")
+    def replace_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Replace the partitions that occur in `rows`, and leave the others alone.
+
+        Rows are `clustered` if each task holds those of a few partitions only. They are written without a shuffle.
+        """
+        self._write(rows, "dynamic", clustered)
 
     def empty_partition(self, folder: str) -> None:
         """Leave no rows in one partition, named by its folder relative to the table."""
         self._writer(no_rows(self.spark, self.schema).drop(*self.partition_by)).parquet(f"{self.path}/{folder}")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gives a small partition one file, and cuts a large one into as many tasks as it needs.
-        balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-        writer = self._writer(balanced).option("partitionOverwriteMode", mode)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+    def _write(self, rows: DataFrame, mode: str, clustered: bool) -> None:
+        rows = rows.select(*self.schema.names)
+        if not clustered:
+            # Rebalancing gives a small partition one file, and cuts a large one into as many tasks as it needs.
+            rows = rows.hint("rebalance", *self.partition_by)
+        self._writer(rows).option("partitionOverwriteMode", mode).partitionBy(*self.partition_by).parquet(self.path)
 
 
 class DailyTable(PartitionedTable):
-    """A partitioned table whose first partition column is a day."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: Sequence[str] = ("run_date",),
-        options: Mapping[str, str] | None = None,
-    ):
-        super().__init__(spark, path, schema, partition_by, options)
-        self.day_column = self.partition_by[0]
+    """A partitioned table whose first partition column is a day. Any further one has only a few values."""
+
+    @property
+    def day_column(self) -> str:
+        return self.partition_by[0]
 
     def days(self) -> list[date]:
         """The days that have a folder, in order."""
@@ -105,11 +105,12 @@ class DailyTable(PartitionedTable):
             return super().read()
         return self._load([self.day_path(day) for day in sorted(set(days) & set(self.days()))])
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Iterable[date], clustered: bool = False) -> None:
         """Make `rows` the content of `days`. A day for which there are no rows becomes empty."""
-        stored = sorted(set(days) & set(self.days()))
+        days = set(days)
+        stored = sorted(days.intersection(self.days()))
         before = self._data_files(stored)
-        self.replace_partitions(rows)
+        self.replace_partitions(rows, clustered or len(days) == 1)
         # Every write names its files anew, so a file that is still there is in a partition without new rows.
         for folder in {file.rpartition("/")[0] for file in before & self._data_files(stored)}:
             self.empty_partition(folder)

@@ -10,7 +10,7 @@ from railtempo.sources.downloads import readable
 from railtempo.sources.feed import check_blobs, read_stop_updates
 from railtempo.sources.members import read_member
 from railtempo.sources.tables import stream_table
-from railtempo.storage.lake import LARGE_ROWS, Lake
+from railtempo.storage.lake import Lake
 from railtempo.storage.scratch import materialize
 from railtempo.storage.snapshots import SnapshotTable
 from railtempo.storage.tables import DailyTable, PartitionedTable
@@ -28,7 +28,7 @@ def streamed_updates(lake: Lake) -> DailyTable:
 def set_aside(lake: Lake, source: str) -> DailyTable:
     """The unreadable rows of the stream `feed_blobs` or `timetable_archives`, each with its `problem`."""
     schema = struct(INPUT_TABLES[source], problem=TEXT, batch_id=LONG)
-    return lake.daily(f"bronze/unreadable/{source}", schema, _BY_BATCH, LARGE_ROWS)
+    return lake.daily(f"bronze/unreadable/{source}", schema, _BY_BATCH)
 
 
 def live_trips(lake: Lake) -> PartitionedTable:

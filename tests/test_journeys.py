@@ -5,7 +5,10 @@ from datetime import datetime, time, timedelta, timezone
 from itertools import product
 from zoneinfo import ZoneInfo
 
-from railtempo.plans.network.journeys import best_journeys, journey_options, timed_events
+import pytest
+
+from railtempo.plans.journeys.events import timed_events
+from railtempo.plans.journeys.options import best_journeys, journey_options
 from railtempo.sources.tables import read_tables
 from tests.conftest import AS_IF_LARGE, settings
 from tests.support.build import MONDAY, TUESDAY, update, write_tables
@@ -80,7 +83,8 @@ def every_journey(events, transfers):
     return known
 
 
-def test_no_journey_beats_those_found_and_none_is_missing(spark, odd_dir):
+@pytest.mark.parametrize("limits", [{"cells_per_share": 500}, {"max_copied_rows": 20}], ids=["in_tasks", "by_joins"])
+def test_no_journey_beats_those_found_and_none_is_missing(spark, odd_dir, limits):
     parents = grouped((s for s in table_rows(odd_dir, "stops") if s["parent_station"]), lambda stop: stop["stop_id"])
     transfers = grouped(table_rows(odd_dir, "transfers"), lambda row: (row["from_stop_id"], row["to_stop_id"]))
 
@@ -89,7 +93,7 @@ def test_no_journey_beats_those_found_and_none_is_missing(spark, odd_dir):
 
     with settings(spark, AS_IF_LARGE):
         events = timed_events(*read_tables(spark, odd_dir, "stop_times", "trips", "calendar_dates", "trip_updates"))
-        journeys = best_journeys(events, *read_tables(spark, odd_dir, "transfers", "stops"))
+        journeys = best_journeys(events, *read_tables(spark, odd_dir, "transfers", "stops"), **limits)
 
     expected = []
     for (day, as_run), of_day in grouped(events.collect(), lambda event: (event.service_date, event.as_run)).items():
