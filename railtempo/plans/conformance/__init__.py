@@ -1 +1,6 @@
-"""Checking downloads against the GTFS and GTFS-realtime specifications."""
+"""Checking downloads against the GTFS and GTFS-realtime specifications.
+
+An `error` breaks something that a specification requires, and a `warning` something that it recommends or that
+is very likely a mistake. Every download is opened once, in `opened`. The modules named `*_rules` turn what it holds
+into findings, and `report` sums these up per publisher.
+"""

@@ -1,104 +1,233 @@
-"""The rules of the GTFS-realtime specification and its best practices for trip updates."""
+"""The rules of the GTFS-realtime specification, and its best practices, that a feed can break by itself."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtempo.functions.clock import MINUTE, from_epoch, seconds
-from railtempo.functions.csv_values import typed_value
-from railtempo.operators.joins import lookup
-from railtempo.plans.conformance.findings import DOWNLOAD, ERROR, WARNING, Rule, check
-from railtempo.plans.observed import is_plausible
-from railtempo.schemas import DATE
-from railtempo.sources.feed import STOP_SKIPPED, TRIP_ADDED, TRIP_CANCELLED
+from railtempo.functions.clock import MINUTE, slot
+from railtempo.operators.ordered import fold_preceding, last_of
+from railtempo.plans.conformance.findings import DOWNLOAD, Rule, check, combined, error, how_many_set, warning
+from railtempo.plans.conformance.opened import Feeds
+from railtempo.plans.conformance.values import parsed
+from railtempo.plans.observed import PLAUSIBLE_DELAY_SECONDS
 
 KNOWN_VERSIONS = ("1.0", "2.0")
 CLOCK_SLACK_SECONDS = MINUTE
 STALE_AFTER_SECONDS = 90
+TOP_METRES_PER_SECOND = 140
+
+# Schedule relationships of a trip and of a stop in the specification.
+SCHEDULED, ADDED, UNSCHEDULED, CANCELLED, REPLACEMENT, DUPLICATED, DELETED, NEW = 0, 1, 2, 3, 5, 6, 7, 8
+NO_DATA, LAST_STOP_RELATIONSHIP = 2, 3
+
+# Unix times of the years 2005 and 2100. A time outside them is in another unit, such as milliseconds.
+_EARLIEST, _LATEST = 1_104_537_600, 4_102_444_800
+
+
+def _no_unix_time(*times: str) -> Rule:
+    return error("no_unix_time", " OR ".join(f"{time} NOT BETWEEN {_EARLIEST} AND {_LATEST}" for time in times))
+
+
+def _measured_after_header() -> Rule:
+    return error("measured_after_header", f"timestamp <= {_LATEST} AND timestamp > nullif(feed_ts, 0)")
+
+
+def _parts(feeds: Feeds, kind: str) -> DataFrame:
+    """The entities of one kind, with its fields as columns."""
+    return feeds.entities.where(F.isnotnull(kind)).select(DOWNLOAD, "id", "feed_ts", f"{kind}.*")
+
+
+def trip_descriptors(feeds: Feeds) -> DataFrame:
+    """The fields of every trip descriptor, whether a trip update, a vehicle or an alert holds it."""
+    informed = F.coalesce("alert.informed_entity.trip", F.array())
+    trips = F.array_compact(F.concat(F.array("trip_update.trip", "vehicle.trip"), informed))
+    return feeds.entities.select(DOWNLOAD, F.inline(trips)).fillna({"schedule_relationship": SCHEDULED})
+
+
+def check_headers(feeds: Feeds) -> DataFrame:
+    """Feeds that don't decode, are empty, or have a wrong or old header."""
+    blobs = feeds.downloads.where("problem IS NULL").withColumn("fetched_ts", slot("fetched_at", 1))
+    return combined(
+        check(
+            feeds.downloads,
+            "feed",
+            error("unreadable_feed", "problem IS NOT NULL"),
+            warning("empty_feed", "entities = 0"),
+            example="problem",
+        ),
+        check(
+            blobs,
+            "header.version",
+            error("missing_required_value", "version IS NULL"),
+            error("invalid_value", f"version NOT IN {KNOWN_VERSIONS}"),
+            example="version",
+        ),
+        check(
+            blobs,
+            "header.incrementality",
+            error("missing_required_value", "incrementality IS NULL AND version = '2.0'"),
+            error("unknown_code", "incrementality NOT IN (0, 1)"),
+            example="incrementality",
+        ),
+        check(
+            blobs,
+            "header.timestamp",
+            error("missing_required_value", "feed_ts = 0"),
+            _no_unix_time("nullif(feed_ts, 0)"),
+            error("made_after_fetch", f"feed_ts <= {_LATEST} AND feed_ts > fetched_ts + {CLOCK_SLACK_SECONDS}"),
+            warning("stale_feed", f"feed_ts >= {_EARLIEST} AND feed_ts < fetched_ts - {STALE_AFTER_SECONDS}"),
+            example="feed_ts",
+        ),
+    )
+
 
-_STOPS = "trip_update.stop_time_update"
+def check_succession(feeds: Feeds) -> DataFrame:
+    """Header times that fall from one fetch to the next, or that stand still while the content changes."""
+    order = ["fetched_at", DOWNLOAD]
+    timed = feeds.downloads.where("feed_ts != 0").select("network_id", *order, "feed_ts", "digest")
+    return check(
+        fold_preceding(timed, ["network_id"], order, {"before": last_of(F.struct("feed_ts", "digest"))}),
+        "header.timestamp",
+        error("older_than_fetch_before", "feed_ts < before.feed_ts"),
+        error("changed_under_same_time", "feed_ts = before.feed_ts AND digest != before.digest"),
+        example="feed_ts",
+    )
 
 
-def check_feed_headers(blobs: DataFrame) -> DataFrame:
-    """Findings on checked blobs as a whole."""
-    made, fetched = F.when(F.col("feed_ts") != 0, from_epoch("feed_ts")), F.col("fetched_at")
-    stamp = "header.timestamp"
+def check_entities(feeds: Feeds) -> DataFrame:
+    """Entities that don't decode, lack an id, or don't hold exactly one thing."""
+    contents = how_many_set("trip_update", "vehicle", "alert", "shape", "stop", "trip_modifications")
     return check(
-        blobs,
-        [
-            Rule("unreadable_feed", ERROR, "feed", F.isnotnull("problem"), "problem"),
-            Rule("empty_feed", WARNING, "feed", F.col("entities") == 0),
-            Rule("invalid_value", ERROR, "header.version", ~F.col("version").isin(*KNOWN_VERSIONS), "version"),
-            Rule("missing_required_value", ERROR, stamp, F.col("feed_ts") == 0),
-            Rule("invalid_value", ERROR, stamp, F.isnotnull("feed_ts") & from_epoch("feed_ts").isNull(), "feed_ts"),
-            Rule("made_after_fetch", ERROR, stamp, made > fetched + seconds(CLOCK_SLACK_SECONDS), "feed_ts"),
-            Rule("stale_feed", WARNING, stamp, made < fetched - seconds(STALE_AFTER_SECONDS), "feed_ts"),
-        ],
+        feeds.entities,
+        "entity",
+        error("malformed_entity", "malformed"),
+        error("entity_without_id", "NOT malformed AND coalesce(id, '') = ''"),
+        error("entity_without_content", f"NOT malformed AND is_deleted IS NOT TRUE AND {contents} = 0"),
+        error("entity_with_several_contents", f"{contents} > 1"),
+        error("deletion_in_full_dataset", "is_deleted AND incrementality = 0"),
+        example="id",
     )
 
 
-def check_entities(entities: DataFrame) -> DataFrame:
-    """Findings on decoded entities."""
-    trip = F.col("trip_update.trip")
-    bad_start = (trip["start_date"] != "") & typed_value(trip["start_date"], DATE).isNull()
-    no_stops = (F.size(_STOPS) == 0) & (trip["schedule_relationship"] != TRIP_CANCELLED)
-    arrivals = F.array_remove(f"{_STOPS}.arrival.time", 0)
-    rules = [
-        Rule("missing_required_value", ERROR, "entity.id", F.col("id") == ""),
-        Rule("invalid_value", ERROR, "trip.start_date", bad_start, trip["start_date"]),
-        Rule("trip_update_without_stops", ERROR, "trip_update", no_stops, "id"),
-        Rule("times_run_backwards", ERROR, "trip_update", arrivals != F.sort_array(arrivals), "id"),
-        # The specification allows this, but the warehouse takes the entity's id for the trip's.
-        Rule("entity_id_is_not_trip_id", WARNING, "trip.trip_id", trip["trip_id"] != F.col("id"), "id"),
-    ]
-    copies = entities.groupBy(*DOWNLOAD, "id").count()
-    repeated = Rule("repeated_key", ERROR, "entity.id", F.col("count") > 1, "id", F.col("count"))
-    return check(entities, rules).unionByName(check(copies, [repeated]))
-
-
-def check_stop_updates(entities: DataFrame) -> DataFrame:
-    """Findings on the stop updates of decoded entities."""
-    arrival, departure = F.col("arrival.time"), F.col("departure.time")
-    untimed = (arrival == 0) & (departure == 0) & (F.col("schedule_relationship") < STOP_SKIPPED)
-    wild = ~(is_plausible("arrival.delay") & is_plausible("departure.delay"))
+def check_repeats(feeds: Feeds) -> DataFrame:
+    """Entities, runs of a trip and vehicles that one feed holds more than once."""
+    run = F.concat_ws(",", *(f"trip_update.trip.{name}" for name in ("trip_id", "start_date", "start_time")))
+    keys = {
+        "entity.id": F.col("id"),
+        "trip_update.trip": F.when(F.isnotnull("trip_update.trip.trip_id"), run),
+        "vehicle.vehicle.id": F.col("vehicle.vehicle.id"),
+    }
+    named = F.create_map(*(part for field, value in keys.items() for part in (F.lit(field), value)))
+    counts = (
+        feeds.entities.select(DOWNLOAD, F.explode(named).alias("field", "value"))
+        .where("value != ''")
+        .groupBy(DOWNLOAD, "field", "value")
+        .agg(F.count("*").alias("copies"))
+    )
+    return check(counts, F.col("field"), error("repeated_key", "copies > 1"), example="value", weight="copies")
+
+
+def check_descriptors(feeds: Feeds) -> DataFrame:
+    """Trip descriptors that are malformed or name no trip."""
+    relationships = SCHEDULED, ADDED, UNSCHEDULED, CANCELLED, REPLACEMENT, DUPLICATED, DELETED, NEW
+    instead_of_id = how_many_set("route_id", "direction_id", "start_time", "start_date")
+    starts = {"day": parsed(F.col("start_date"), "date"), "second": parsed(F.col("start_time"), "time")}
     return check(
-        entities.select(*DOWNLOAD, "id", F.inline(_STOPS)),
-        [
-            Rule("stop_update_without_stop_id", WARNING, "stop_time_update", F.col("stop_id") == "", "id"),
-            Rule("stop_update_without_time", WARNING, "stop_time_update", untimed, "id"),
-            Rule("departure_before_arrival", ERROR, "stop_time_update", (departure != 0) & (departure < arrival), "id"),
-            Rule("implausible_delay", WARNING, "stop_time_update", wild, "id"),
-        ],
+        trip_descriptors(feeds).withColumns(starts),
+        "trip",
+        error("trip_not_identified", f"trip_id IS NULL AND {instead_of_id} < 4"),
+        error("invalid_start_date", "start_date IS NOT NULL AND day IS NULL"),
+        error("invalid_start_time", "start_time IS NOT NULL AND second IS NULL"),
+        error("unknown_code", f"schedule_relationship NOT IN {relationships} OR direction_id NOT IN (0, 1)"),
+        example="coalesce(trip_id, route_id)",
     )
 
 
-def check_against_timetable(entities: DataFrame, in_force: DataFrame, texts: Mapping[str, DataFrame]) -> DataFrame:
-    """Findings on trips and stops that the network's timetable in force doesn't list.
+def check_trip_updates(feeds: Feeds) -> DataFrame:
+    """Trip updates that lack their trip or stops, or whose stops are out of order."""
+    time_of_stop = "stop -> coalesce(nullif(stop.arrival.time, 0), nullif(stop.departure.time, 0))"
+    updates = _parts(feeds, "trip_update").selectExpr(
+        "*",
+        "array_compact(stop_time_update.stop_sequence) AS sequences",
+        f"array_compact(transform(stop_time_update, {time_of_stop})) AS times",
+        f"coalesce(trip.schedule_relationship, {SCHEDULED}) NOT IN {CANCELLED, DUPLICATED, DELETED} AS needs_stops",
+    )
+    return check(
+        updates,
+        "trip_update",
+        error("trip_update_without_trip", "trip IS NULL"),
+        error("trip_update_without_stops", "stop_time_update IS NULL AND needs_stops"),
+        error("stops_out_of_order", "sequences != sort_array(array_distinct(sequences))"),
+        error("times_run_backwards", "times != sort_array(times)"),
+        _no_unix_time("timestamp"),
+        _measured_after_header(),
+        # The specification allows this, but the warehouse takes the entity's id for the trip's.
+        warning("entity_id_is_not_trip_id", "trip.trip_id != id"),
+        example="id",
+    )
+
+
+def check_stop_updates(feeds: Feeds) -> DataFrame:
+    """Stop updates that name no stop, or whose events are missing, empty or contradict each other."""
+    updates = _parts(feeds, "trip_update").select(DOWNLOAD, "id", F.inline("stop_time_update"))
+    events, both = how_many_set("arrival", "departure"), ("arrival", "departure")
+    is_empty = " OR ".join(f"({event} IS NOT NULL AND coalesce({event}.time, {event}.delay) IS NULL)" for event in both)
+    is_wild = " OR ".join(f"abs(bigint({event}.delay)) > {PLAUSIBLE_DELAY_SECONDS}" for event in both)
+    return check(
+        updates.fillna({"schedule_relationship": SCHEDULED}),
+        "stop_time_update",
+        error("stop_not_identified", "stop_id IS NULL AND stop_sequence IS NULL"),
+        error("stop_without_event", f"schedule_relationship = {SCHEDULED} AND {events} = 0"),
+        error("event_despite_no_data", f"schedule_relationship = {NO_DATA} AND {events} > 0"),
+        error("event_without_time_or_delay", f"schedule_relationship = {SCHEDULED} AND ({is_empty})"),
+        error("departure_before_arrival", "nullif(departure.time, 0) < arrival.time"),
+        error("unknown_code", f"schedule_relationship NOT BETWEEN 0 AND {LAST_STOP_RELATIONSHIP}"),
+        error("negative_uncertainty", "least(arrival.uncertainty, departure.uncertainty) < 0"),
+        _no_unix_time("arrival.time", "departure.time"),
+        warning("implausible_delay", is_wild),
+        example="id",
+    )
 
-    `in_force` gives each network and day of the feeds the `archive_id` of that timetable.
-    """
 
-    def named(subject: str, value: Column) -> list[Column]:
-        return [F.lit(subject).alias("subject"), value.alias("value")]
+def check_vehicles(feeds: Feeds) -> DataFrame:
+    """Vehicles at impossible positions, speeds or times."""
+    on_globe = "abs(position.latitude) <= 90 AND abs(position.longitude) <= 180"
+    return check(
+        _parts(feeds, "vehicle"),
+        "vehicle",
+        error("invalid_position", f"position IS NOT NULL AND ({on_globe}) IS NOT TRUE"),
+        error("invalid_bearing", "position.bearing NOT BETWEEN 0 AND 360"),
+        error(
+            "unknown_code",
+            "current_status NOT BETWEEN 0 AND 2 OR congestion_level NOT BETWEEN 0 AND 4 "
+            "OR occupancy_status NOT BETWEEN 0 AND 8",
+        ),
+        _no_unix_time("timestamp"),
+        _measured_after_header(),
+        warning("implausible_speed", f"position.speed NOT BETWEEN 0 AND {TOP_METRES_PER_SECOND}"),
+        warning("vehicle_without_id", "vehicle.id IS NULL"),
+        example="id",
+    )
 
-    trip_subject, stop_subject = "entity.id", "stop_time_update.stop_id"
-    planned = F.col("trip_update.trip.schedule_relationship") != TRIP_ADDED
-    feed_keys = [*DOWNLOAD, "run_date"]
-    mentioned = (
-        entities.where(planned)
-        .select(*feed_keys, *named(trip_subject, F.col("id")))
-        .union(entities.select(*feed_keys, *named(stop_subject, F.explode(f"{_STOPS}.stop_id"))))
-        .where(F.col("value") != "")
-        .groupBy(*feed_keys, "subject", "value")
-        .count()
+
+def check_alerts(feeds: Feeds) -> DataFrame:
+    """Alerts that concern nothing or say nothing."""
+    selects = how_many_set(*(f"one.{name}" for name in ("agency_id", "route_id", "route_type", "trip", "stop_id")))
+    unnamed_languages = " OR ".join(
+        f"size(filter({text}.translation, one -> one.language IS NULL)) > 1"
+        for text in ("header_text", "description_text")
     )
-    archive = F.col("download_id").alias("archive_id")
-    listed = (
-        texts["trips"]
-        .select(archive, *named(trip_subject, F.col("trip_id")))
-        .union(texts["stops"].select(archive, *named(stop_subject, F.col("stop_id"))))
-        .distinct()
+    return check(
+        _parts(feeds, "alert"),
+        "alert",
+        error("alert_without_target", f"informed_entity IS NULL OR exists(informed_entity, one -> {selects} = 0)"),
+        error(
+            "direction_without_route",
+            "exists(informed_entity, one -> one.direction_id IS NOT NULL AND one.route_id IS NULL)",
+        ),
+        error("alert_without_text", "header_text.translation IS NULL OR description_text.translation IS NULL"),
+        error("translation_without_language", unnamed_languages),
+        error("period_without_bounds", "exists(active_period, one -> coalesce(one.start, one.end) IS NULL)"),
+        error("period_reversed", "exists(active_period, one -> one.end < one.start)"),
+        error("unknown_code", "cause NOT BETWEEN 1 AND 13 OR effect NOT BETWEEN 1 AND 11"),
+        example="id",
     )
-    unknown = lookup(mentioned, in_force, ["network_id", "run_date"]).join(listed, listed.columns, "left_anti")
-    return check(unknown, [Rule("not_in_timetable", ERROR, F.col("subject"), F.lit(True), "value", F.col("count"))])

@@ -1,39 +1,57 @@
 """The common form of all checks: which rule a download breaks, how often, and an example."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ERROR, WARNING = "error", "warning"
-DOWNLOAD = ("network_id", "download_id")
+DOWNLOAD = "download_id"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Rule:
-    """A rule on single rows. `subject` names the file or field, and `example` shows what broke the rule."""
+    """A rule that is `broken` by the rows for which an SQL condition is true."""
 
-    name: str
     severity: str
-    subject: str | Column
-    broken: Column
-    example: str | Column | None = None
-    occurrences: int | Column = 1
-
-    def finding(self) -> Column:
-        example = F.col(self.example) if isinstance(self.example, str) else F.lit(self.example)
-        details = F.struct(
-            F.lit(self.name).alias("rule"),
-            F.lit(self.severity).alias("severity"),
-            F.lit(self.subject).alias("subject"),
-            F.lit(self.occurrences).cast("bigint").alias("occurrences"),
-            example.cast("string").alias("example"),
+    name: str
+    broken: str
+
+
+def error(name: str, broken: str) -> Rule:
+    return Rule(ERROR, name, broken)
+
+
+def warning(name: str, broken: str) -> Rule:
+    return Rule(WARNING, name, broken)
+
+
+def how_many_set(*columns: str) -> str:
+    """SQL for the number of these columns that aren't null."""
+    return "(" + " + ".join(f"int({column} IS NOT NULL)" for column in columns) + ")"
+
+
+def check(rows: DataFrame, subject: str | Column, *rules: Rule, example: str = "NULL", weight: str = "1") -> DataFrame:
+    """One finding per row and broken rule, from a single pass over the rows.
+
+    `subject` names the file or field. `example` is SQL for what broke a rule, and `weight` for the number of
+    occurrences that a row stands for.
+    """
+    verdicts = ", ".join(f"'{rule.severity}', '{rule.name}', {rule.broken}" for rule in rules)
+    return (
+        rows.where(" OR ".join(f"({rule.broken})" for rule in rules))
+        .select(
+            DOWNLOAD,
+            F.expr(f"stack({len(rules)}, {verdicts}) AS (severity, rule, broken)"),
+            F.lit(subject).alias("subject"),
+            F.expr(f"bigint({weight}) AS occurrences"),
+            F.expr(f"string({example}) AS example"),
         )
-        return F.when(self.broken, details)
+        .where("broken")
+        .drop("broken")
+    )
 
 
-def check(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """One finding per row and broken rule, from a single pass over the rows."""
-    findings = F.explode(F.array(*(rule.finding() for rule in rules)))
-    return rows.select(*DOWNLOAD, findings.alias("finding")).dropna(subset="finding").select(*DOWNLOAD, "finding.*")
+def combined(*findings: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, findings)

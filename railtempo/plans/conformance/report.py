@@ -1,97 +1,120 @@
 """All findings, summed up per publisher."""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtempo.operators.joins import lookup
 from railtempo.operators.parallel import together
-from railtempo.plans.conformance import feed_rules, timetable_rules
-from railtempo.plans.conformance.findings import DOWNLOAD
-from railtempo.plans.downloads.feeds import timetables_in_force
-from railtempo.schemas import GTFS_TABLES
-from railtempo.sources.archives import check_archives, unpack
-from railtempo.sources.downloads import last_fetched, readable
-from railtempo.sources.feed import check_blobs, decode_entities
-from railtempo.sources.members import parse_texts, spread
+from railtempo.plans.conformance import agreement_rules, feed_rules, field_rules, file_rules, network_rules, trip_rules
+from railtempo.plans.conformance.findings import DOWNLOAD, combined
+from railtempo.plans.conformance.opened import Feeds, Timetables, open_archives, open_blobs
+from railtempo.plans.conformance.row_rules import ROW_RULES, check_rows
 from railtempo.sources.tables import read_tables
 from railtempo.storage.scratch import materialize
 
-_FINDING = ("source", "severity", "rule", "subject")
-
-
-def _open_archives(archives: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
-    """The checked archives, the pieces of their known members, and those tables as text."""
-    checked = materialize(check_archives(archives).withColumnRenamed("archive_id", "download_id"))
-    pieces = materialize(spread(unpack(readable(checked), *DOWNLOAD, "run_date", tables=GTFS_TABLES)))
-
-    def as_text(table: str) -> DataFrame:
-        return materialize(parse_texts(pieces.where(F.col("table_name") == table), GTFS_TABLES[table].names))
-
-    texts = together(archives.sparkSession, *(partial(as_text, table) for table in GTFS_TABLES))
-    return checked.drop("content"), pieces, dict(zip(GTFS_TABLES, texts))
-
-
-def _open_blobs(blobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The checked blobs and their entities."""
-    checked = materialize(check_blobs(blobs).withColumnRenamed("blob_id", "download_id"))
-    return checked.drop("content"), materialize(decode_entities(readable(checked), *DOWNLOAD, "run_date"))
-
-
-def _archives_in_force(blobs: DataFrame, archives: DataFrame) -> DataFrame:
-    exports = readable(last_fetched(archives, "download_id"))
-    ids = exports.select("network_id", F.col("run_date").alias("timetable_date"), F.col("download_id").alias("archive_id"))
-    return timetables_in_force(blobs, exports).join(ids, ["network_id", "timetable_date"])
+Check = Callable[[], DataFrame]
+
+_ARCHIVE_CHECKS = (
+    trip_rules.check_trips,
+    file_rules.check_files,
+    file_rules.check_headers,
+    file_rules.check_lines,
+    file_rules.check_composite_keys,
+    field_rules.check_values,
+    field_rules.check_ids,
+    network_rules.check_publishers,
+    network_rules.check_services,
+)
+# These run only if some archive holds their file.
+_FILE_CHECKS = {
+    "routes": network_rules.check_route_names,
+    "stops": network_rules.check_stations,
+    "transfers": network_rules.check_transfers,
+    "pathways": network_rules.check_pathways,
+    "shapes": trip_rules.check_shapes,
+    "frequencies": trip_rules.check_frequencies,
+    "timeframes": trip_rules.check_timeframes,
+}
+_FEED_CHECKS = (
+    feed_rules.check_headers,
+    feed_rules.check_succession,
+    feed_rules.check_entities,
+    feed_rules.check_repeats,
+    feed_rules.check_descriptors,
+    feed_rules.check_trip_updates,
+    feed_rules.check_stop_updates,
+    feed_rules.check_vehicles,
+    feed_rules.check_alerts,
+)
+_AGREEMENT_CHECKS = agreement_rules.check_mentions, agreement_rules.check_statements, agreement_rules.check_running_days
+
+# The files whose rows some rule reads whole. The rules on the others need only their single values.
+_READ_BY_ROW = {*ROW_RULES, *_FILE_CHECKS, "agency", "calendar_dates", "fare_attributes", "trips"}
+_FINDING = ("severity", "rule", "subject")
+
+
+def _timetable_checks(timetables: Timetables) -> list[Check]:
+    present = timetables.stored_tables
+    checks = [*_ARCHIVE_CHECKS, *(check for table, check in _FILE_CHECKS.items() if table in present)]
+    by_row = [partial(check_rows, timetables, table) for table in ROW_RULES if table in present]
+    return [partial(check, timetables) for check in checks] + by_row
+
+
+def _feed_checks(feeds: Feeds, timetables: Timetables) -> list[Check]:
+    in_force = materialize(agreement_rules.archives_in_force(feeds, timetables))
+    agreement = [partial(check, feeds, timetables, in_force) for check in _AGREEMENT_CHECKS]
+    return agreement + [partial(check, feeds) for check in _FEED_CHECKS]
+
+
+def _per_download(check: Check) -> DataFrame:
+    findings = check().groupBy(DOWNLOAD, *_FINDING)
+    return materialize(findings.agg(F.sum("occurrences").alias("occurrences"), F.min("example").alias("example")))
 
 
-def _per_download(source: str, find: Callable[[], DataFrame]) -> DataFrame:
-    findings = find().withColumn("source", F.lit(source)).groupBy(*DOWNLOAD, *_FINDING)
-    return materialize(findings.agg(F.sum("occurrences").alias("occurrences"), F.min("example").alias("example")))
+def _per_publisher(source: str, downloads: DataFrame, checks: list[Check]) -> DataFrame:
+    findings = combined(*together(downloads.sparkSession, *(partial(_per_download, check) for check in checks)))
+    totals = (
+        lookup(findings, downloads, DOWNLOAD)
+        .groupBy("network_id", *_FINDING)
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.count_distinct(DOWNLOAD).alias("downloads"),
+            F.min("run_date").alias("first_date"),
+            F.max(F.struct("run_date", "fetched_at", DOWNLOAD, "example")).alias("latest"),
+        )
+    )
+    checked = downloads.groupBy("network_id").agg(F.count("*").alias("checked_downloads"))
+    return lookup(totals, checked, "network_id").select(
+        "network_id",
+        F.lit(source).alias("source"),
+        *_FINDING,
+        "occurrences",
+        "downloads",
+        "checked_downloads",
+        "first_date",
+        F.col("latest.run_date").alias("last_date"),
+        F.col("latest")[DOWNLOAD].alias("last_download_id"),
+        "latest.example",
+    )
 
 
 def conformance_by_publisher(archives: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Per network, source and broken rule: the `downloads` that break it, how often they do, and an example.
+    """Per network, source and broken rule: how often it is broken, by how many `downloads`, and on which days.
 
-    Every download is checked, superseded ones too. `checked_downloads` tells out of how many.
+    Every download is checked, superseded ones too, and `checked_downloads` tells how many there are. The
+    `example` is from the last download that breaks the rule.
     """
     spark = archives.sparkSession
-    (archives, pieces, texts), (blobs, entities) = together(
-        spark, partial(_open_archives, archives), partial(_open_blobs, blobs)
-    )
-    checks = {
-        "timetable": [
-            partial(timetable_rules.check_files, archives),
-            partial(timetable_rules.check_headers, pieces),
-            *(partial(timetable_rules.check_values, rows, table) for table, rows in texts.items()),
-            partial(timetable_rules.check_keys, texts, archives),
-            partial(timetable_rules.check_call_order, texts),
-            partial(timetable_rules.check_usage, texts),
-        ],
-        "feed": [
-            partial(feed_rules.check_feed_headers, blobs),
-            partial(feed_rules.check_entities, entities),
-            partial(feed_rules.check_stop_updates, entities),
-            partial(feed_rules.check_against_timetable, entities, _archives_in_force(blobs, archives), texts),
-        ],
-    }
-    found = together(spark, *(partial(_per_download, source, find) for source in checks for find in checks[source]))
-    checked = (
-        archives.select("network_id", F.lit("timetable").alias("source"))
-        .union(blobs.select("network_id", F.lit("feed")))
-        .groupBy("network_id", "source")
-        .agg(F.count("*").alias("checked_downloads"))
-    )
-    return (
-        reduce(DataFrame.unionByName, found)
-        .groupBy("network_id", *_FINDING)
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count_distinct("download_id").alias("downloads"),
-            F.min("example").alias("example"),
+    timetables, feeds = together(spark, partial(open_archives, archives, _READ_BY_ROW), partial(open_blobs, blobs))
+    return combined(
+        *together(
+            spark,
+            lambda: _per_publisher("timetable", timetables.downloads, _timetable_checks(timetables)),
+            lambda: _per_publisher("feed", feeds.downloads, _feed_checks(feeds, timetables)),
         )
-        .join(checked, ["network_id", "source"])
-        .select("network_id", *_FINDING, "occurrences", "downloads", "checked_downloads", "example")
     )
 
 

@@ -1,6 +1,6 @@
 """Faults within and between the timetable's tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,37 +27,37 @@ FOREIGN_KEYS = {
 ORDER_FAULTS = ("malformed_rows", "unordered_rows", "negative_dwells", "backward_rows")
 
 
-def _value_counts(tables: Mapping[str, DataFrame], fields: Iterable[str], by: Sequence[str]) -> DataFrame:
+def _value_counts(tables: Mapping[str, DataFrame], fields: Iterable[str]) -> DataFrame:
     def values(field: str) -> DataFrame:
         table, column = field.split(".")
-        return tables[table].select(*by, F.lit(field).alias("field"), F.col(column).alias("value"))
+        return tables[table].select(F.lit(field).alias("field"), F.col(column).alias("value"))
 
     stacked = reduce(DataFrame.unionByName, map(values, fields)).where(F.col("value").isNotNull())
-    return stacked.groupBy(*by, "field", "value").agg(F.count("*").alias("row_count"))
+    return stacked.groupBy("field", "value").agg(F.count("*").alias("row_count"))
 
 
-def broken_keys(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """The ids that are `repeated` in their own table or `dangling` in another, within each group `by`.
+def broken_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids that are `repeated` in their own table or `dangling` in another.
 
     Rows are counted per value before any join, so a busy stop or a long trip is a single row in it.
     """
-    keys = _value_counts(tables, dict.fromkeys([*PRIMARY_KEYS, *FOREIGN_KEYS.values()]), by)
+    keys = _value_counts(tables, dict.fromkeys([*PRIMARY_KEYS, *FOREIGN_KEYS.values()]))
     repeated = keys.where(F.col("field").isin(*PRIMARY_KEYS) & (F.col("row_count") > 1))
     targets = F.create_map(*(F.lit(field) for pair in FOREIGN_KEYS.items() for field in pair))
     dangling = (
-        _value_counts(tables, FOREIGN_KEYS, by)
+        _value_counts(tables, FOREIGN_KEYS)
         .withColumn("target", targets[F.col("field")])
-        .join(keys.withColumnRenamed("field", "target"), [*by, "target", "value"], "left_anti")
+        .join(keys.withColumnRenamed("field", "target"), ["target", "value"], "left_anti")
     )
-    columns = [*by, "field", "value", "row_count"]
+    columns = ["field", "value", "row_count"]
     return repeated.select(F.lit("repeated").alias("problem"), *columns).unionByName(
         dangling.select(F.lit("dangling").alias("problem"), *columns)
     )
 
 
-def disordered_trips(stop_times: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def disordered_trips(stop_times: DataFrame) -> DataFrame:
     """The trips with malformed times, an ambiguous order or times that run backwards, and how many of each."""
-    trip, step = [*by, "trip_id"], [*by, "trip_id", "stop_sequence"]
+    trip, step = ["trip_id"], ["trip_id", "stop_sequence"]
     arrival, departure, sequence = F.col("arrival_s"), F.col("departure_s"), F.col("stop_sequence")
     rows = stop_times.where(F.col("trip_id").isNotNull()).withColumns(
         {"arrival_s": timetable_seconds("arrival_time"), "departure_s": timetable_seconds("departure_time")}

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 _BATCH_BYTES = 4 << 20
 
 
-def describe_content(describe: Callable[[bytes], tuple], schema: StructType) -> Column:
+def describe_content(describe: Callable[[bytes], tuple | dict], schema: StructType) -> Column:
     """A struct of `schema` with what `describe` finds in each row's content."""
     arrow_type = to_arrow_type(schema)
 

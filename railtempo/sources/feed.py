@@ -4,7 +4,7 @@ A blob is first cut into slices of whole entities without decoding them. Spark s
 feed of the largest network is decoded by many tasks, and flattens and types the nested result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,80 +14,43 @@ from railtempo.functions.clock import from_epoch
 from railtempo.schemas import BYTES, FEED_TRIP_UPDATE, INT, LONG, TEXT, struct
 from railtempo.sources.content import describe_content, explode_content
 from railtempo.sources.downloads import last_fetched, readable
+from railtempo.sources.messages import as_record, as_text, message_class, spark_type, try_parse
 
 SLICE_BYTES = 256 << 10
 
 # Schedule relationships of a trip and of a stop in the GTFS-realtime specification.
-TRIP_ADDED, TRIP_CANCELLED = 1, 3
+TRIP_CANCELLED = 3
 STOP_SKIPPED = 1
 
-# The fields of the GTFS-realtime specification that are read, as (name, number, type); a list is repeated.
-# Text is declared as bytes so that a stray invalid character doesn't cost the whole feed. An Envelope is a
-# Feed whose entities are left undecoded.
-_MESSAGES = {
-    "Feed": [("header", 1, "Header"), ("entity", 2, ["Entity"])],
-    "Envelope": [("header", 1, "Header"), ("entity", 2, ["bytes"])],
-    "Header": [("version", 1, "bytes"), ("timestamp", 3, "int64")],
-    "Entity": [("id", 1, "bytes"), ("trip_update", 3, "TripUpdate")],
-    "TripUpdate": [("trip", 1, "Trip"), ("stop_time_update", 2, ["StopUpdate"])],
-    "Trip": [("trip_id", 1, "bytes"), ("start_date", 3, "bytes"), ("schedule_relationship", 4, "int32")],
-    "StopUpdate": [
-        ("arrival", 2, "Event"),
-        ("departure", 3, "Event"),
-        ("stop_id", 4, "bytes"),
-        ("schedule_relationship", 5, "int32"),
-    ],
-    "Event": [("delay", 1, "int32"), ("time", 2, "int64")],
-}
-
-_FINDINGS = struct(problem=TEXT, version=TEXT, feed_ts=LONG, entities=LONG, trip_entities=LONG, stop_updates=LONG)
+_FINDINGS = struct(
+    problem=TEXT, version=TEXT, incrementality=INT, feed_ts=LONG, entities=LONG, trip_entities=LONG, stop_updates=LONG
+)
 _SLICE = struct(_slice=INT, content=BYTES)
 _ENTITY = struct(feed_ts=LONG, id=TEXT, trip_update=FEED_TRIP_UPDATE)
+_WHOLE_ENTITY = struct(feed_ts=LONG, incrementality=INT, entity=spark_type("Entity"))
 
 
-def _message_type(name: str) -> type:
-    """The class of one of `_MESSAGES`, declared in this process on first use."""
-    try:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-    except ImportError as error:
-        raise ImportError("reading feeds needs the protobuf package on the executors") from error
-
-    pool = descriptor_pool.Default()
-    try:
-        pool.FindFileByName("railtempo.proto")
-    except KeyError:
-        file = descriptor_pb2.FileDescriptorProto(name="railtempo.proto", package="railtempo")
-        for message_name, fields in _MESSAGES.items():
-            message = file.message_type.add(name=message_name)
-            for field_name, number, kind in fields:
-                label, kind = ("REPEATED", kind[0]) if isinstance(kind, list) else ("OPTIONAL", kind)
-                typing = {"type_name": f".railtempo.{kind}"} if kind in _MESSAGES else {"type": f"TYPE_{kind.upper()}"}
-                message.field.add(name=field_name, number=number, label=f"LABEL_{label}", **typing)
-        pool.Add(file)
-    return message_factory.GetMessageClass(pool.FindMessageTypeByName(f"railtempo.{name}"))
-
-
-def _text(value: bytes) -> str:
-    return value.decode(errors="replace")
-
-
-def _inspect(content: bytes) -> tuple:
-    feed = _message_type("Feed")()
-    from google.protobuf.message import DecodeError
-
-    try:
-        feed.ParseFromString(content)
-    except DecodeError:
-        return "malformed message", None, None, None, None, None
+def _inspect(content: bytes) -> dict:
+    feed = try_parse(message_class("Feed"), content)
+    if feed is None:
+        return {"problem": "malformed message"}
     if not feed.HasField("header"):
-        return "no header", None, None, None, None, None
+        return {"problem": "no header"}
+    header = as_record(feed.header)
     stops = [len(entity.trip_update.stop_time_update) for entity in feed.entity if entity.HasField("trip_update")]
-    return None, _text(feed.header.version), feed.header.timestamp, len(feed.entity), len(stops), sum(stops)
+    return {
+        "version": header.get("version"),
+        "incrementality": header.get("incrementality"),
+        "feed_ts": feed.header.timestamp,
+        "entities": len(feed.entity),
+        "trip_entities": len(stops),
+        "stop_updates": sum(stops),
+    }
 
 
 def _slice(content: bytes, slice_bytes: int) -> Iterator[tuple]:
     """Smaller feeds with the same header."""
-    envelope = _message_type("Envelope")
+    envelope = message_class("Envelope")
     whole = envelope.FromString(content)
     entities, size = [], 0
     for number, entity in enumerate(whole.entity, 1):
@@ -99,7 +62,7 @@ def _slice(content: bytes, slice_bytes: int) -> Iterator[tuple]:
 
 
 def _decode(content: bytes) -> Iterator[tuple]:
-    feed = _message_type("Feed").FromString(content)
+    feed = message_class("Feed").FromString(content)
     for entity in feed.entity:
         trip_update = None
         if entity.HasField("trip_update"):
@@ -107,9 +70,16 @@ def _decode(content: bytes) -> Iterator[tuple]:
             for stop in entity.trip_update.stop_time_update:
                 arrival, departure = stop.arrival, stop.departure
                 events = (arrival.time, arrival.delay), (departure.time, departure.delay)
-                stops.append((_text(stop.stop_id), *events, stop.schedule_relationship))
-            trip_update = (_text(trip.trip_id), _text(trip.start_date), trip.schedule_relationship), stops
-        yield feed.header.timestamp, _text(entity.id), trip_update
+                stops.append((as_text(stop.stop_id), *events, stop.schedule_relationship))
+            trip_update = (as_text(trip.trip_id), as_text(trip.start_date), trip.schedule_relationship), stops
+        yield feed.header.timestamp, as_text(entity.id), trip_update
+
+
+def _decode_whole(content: bytes) -> Iterator[tuple]:
+    feed, entity_type = message_class("Envelope").FromString(content), message_class("Entity", whole=True)
+    for encoded in feed.entity:
+        entity = try_parse(entity_type, encoded)
+        yield feed.header.timestamp, feed.header.incrementality, None if entity is None else as_record(entity)
 
 
 def check_blobs(blobs: DataFrame) -> DataFrame:
@@ -122,14 +92,24 @@ def daily_blobs(blobs: DataFrame) -> DataFrame:
     return readable(last_fetched(check_blobs(blobs), "blob_id"))
 
 
+def _spread_slices(blobs: DataFrame, keep: Sequence[str], slice_bytes: int) -> DataFrame:
+    slices = explode_content(blobs.select(*keep, "content"), partial(_slice, slice_bytes=slice_bytes), _SLICE)
+    # The kept columns are hashed too, or all deliveries of the same bytes would meet in one partition.
+    spread = slices.withColumn("_slice", F.xxhash64(*keep, "_slice", "content")).hint("rebalance", "_slice")
+    return spread.drop("_slice")
+
+
 def decode_entities(blobs: DataFrame, *keep: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """The nested entities of readable blobs, with the blobs' columns named in `keep`.
 
     Within a trip update, unset fields read as 0 or as empty text, as protocol buffers define it.
     """
-    slices = explode_content(blobs.select(*keep, "content"), partial(_slice, slice_bytes=slice_bytes), _SLICE)
-    spread = slices.withColumn("_slice", F.xxhash64("_slice", "content")).hint("rebalance", "_slice")
-    return explode_content(spread.drop("_slice"), _decode, _ENTITY)
+    return explode_content(_spread_slices(blobs, keep, slice_bytes), _decode, _ENTITY)
+
+
+def decode_whole_entities(blobs: DataFrame, *keep: str) -> DataFrame:
+    """Each `entity` of readable blobs, vehicles and alerts too. Unset fields are null, as is a malformed entity."""
+    return explode_content(_spread_slices(blobs, keep, SLICE_BYTES), _decode_whole, _WHOLE_ENTITY)
 
 
 def _event_columns(event: str) -> list[Column]:

@@ -1,6 +1,7 @@
 """Builders for made-up input: tables, zipped timetables and feeds."""
 
 import io
+import struct
 import zipfile
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, time, timedelta
@@ -63,12 +64,14 @@ def _varint(number: int) -> bytes:
     return bytes([*encoded, number])
 
 
-def field(number: int, value: int | str | bytes | None) -> bytes:
+def field(number: int, value: int | float | str | bytes | None) -> bytes:
     """One protocol buffers field; nothing for None."""
     if value is None:
         return b""
     if isinstance(value, int):
         return _varint(number << 3) + _varint(value)
+    if isinstance(value, float):
+        return _varint(number << 3 | 5) + struct.pack("<f", value)
     payload = value.encode() if isinstance(value, str) else value
     return _varint(number << 3 | 2) + _varint(len(payload)) + payload
 

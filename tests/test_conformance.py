@@ -1,72 +1,58 @@
-"""A correct publisher gets no finding, and each planted fault its own. All content is made up for the test."""
-
-from railtempo.plans.conformance.report import conformance_by_publisher, gtfs_conformance_report
-from tests.support.build import MONDAY, download, entity, frame, header, stop_update, unix_time, zipped
-from tests.support.compare import assert_rows
-from tests.support.plain import readable_archives, readable_blobs, table_rows
-
-NOW = unix_time(download(0, 0, MONDAY, b"")["fetched_at"])
-CORRECT = {
-    "agency.txt": "agency_id,agency_name,agency_url,agency_timezone\nO,Rail,https://rail.example,Europe/Paris\n",
-    "calendar_dates.txt": "service_id,date,exception_type\nS,20261026,1\n",
-    "feed_info.txt": "feed_publisher_name,feed_publisher_url,feed_lang\nRail,https://rail.example,fr\n",
-    "routes.txt": "route_id,agency_id,route_long_name,route_type\nR,O,North - South,2\n",
-    "stops.txt": "stop_id,stop_name,stop_lat,stop_lon\nN,North,48.5,2\nZ,South,48,2\n",
-    "trips.txt": "route_id,service_id,trip_id\nR,S,T\n",
-    "stop_times.txt": (
-        "trip_id,arrival_time,departure_time,stop_id,stop_sequence\nT,08:00:00,08:01:00,N,1\nT,09:00:00,09:01:00,Z,2\n"
-    ),
-}
+"""A correct publisher gets no finding, and each planted fault its own."""
 
+import re
+from pathlib import Path
 
-def archive(member="", old="", new=""):
-    assert not member or old in CORRECT[member]
-    return zipped({name: text.replace(old, new) if name == member else text for name, text in CORRECT.items()})
+import pytest
 
-
-def blob(trip="T", stop="N", arrival=(NOW, 0), departure=None, made=NOW, copies=1):
-    return header(made) + entity(trip, stop_update(stop, arrival, departure), descriptor=trip) * copies
+import railtempo.plans.conformance
+from railtempo.plans.conformance.report import conformance_by_publisher, gtfs_conformance_report
+from tests.conftest import AS_IF_LARGE, settings
+from tests.support import faulty_feeds, faulty_timetables
+from tests.support.build import MONDAY, download, frame
+from tests.support.plain import grouped, readable_archives, readable_blobs, table_rows
+
+# Per publisher: its archive, its feeds, and the findings they give.
+PUBLISHERS = [(archive, [], findings) for archive, *findings in faulty_timetables.CASES] + [
+    (faulty_timetables.archive(), blobs if isinstance(blobs, list) else [blobs], findings)
+    for blobs, *findings in faulty_feeds.CASES
+]
 
 
-# Per publisher: its archive, its feed, and the (rule, subject) pairs that they break.
-CASES = [
-    (archive(), blob(), []),
-    (archive()[:-9], blob()[:-1], [("unreadable_archive", "archive"), ("unreadable_feed", "feed")]),
-    (zipped({**CORRECT, "notes.md": ""}), blob(copies=0), [("unknown_file", "archive"), ("empty_feed", "feed")]),
-    (archive("agency.txt", "Europe/Paris", "Paris"), blob(), [("invalid_value", "agency.agency_timezone")]),
-    (archive("calendar_dates.txt", "20261026", "20260230"), blob(), [("invalid_value", "calendar_dates.date")]),
-    (archive("routes.txt", ",2\n", ",9\n"), blob(), [("unknown_code", "routes.route_type")]),
-    (archive("routes.txt", "North - South", ""), blob(), [("route_without_name", "routes")]),
-    (archive("stops.txt", "48.5", "98.5"), blob(), [("out_of_range", "stops.stop_lat")]),
-    (archive("trips.txt", "R,S,T\n", "R,S,T\n" * 2), blob(), [("repeated_key", "trips.trip_id")]),
-    (archive("trips.txt", ",S,", ",other,"), blob(), [("dangling_id", "trips.service_id")]),
-    (archive("stop_times.txt", "09:00:00", "07:00:00"), blob(), [("times_run_backwards", "stop_times")]),
-    (archive("stop_times.txt", "08:01:00", "07:59:00"), blob(), [("departure_before_arrival", "stop_times")]),
-    (archive(), blob(trip="ghost"), [("not_in_timetable", "entity.id")]),
-    (archive(), blob(stop="ghost"), [("not_in_timetable", "stop_time_update.stop_id")]),
-    (archive(), blob(copies=2), [("repeated_key", "entity.id")]),
-    (archive(), blob(made=NOW - 600), [("stale_feed", "header.timestamp")]),
-    (archive(), blob(made=None), [("missing_required_value", "header.timestamp")]),
-    (archive(), blob(arrival=(NOW, 86_400)), [("implausible_delay", "stop_time_update")]),
-    (archive(), blob(departure=(NOW - 1, 0)), [("departure_before_arrival", "stop_time_update")]),
-]
+@pytest.mark.parametrize("conf", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_each_publisher_gets_exactly_its_own_findings(spark, conf):
+    def downloads(table, fetched):
+        rows = [download(at, network, MONDAY, content, minute=0) for at, (network, content) in enumerate(fetched)]
+        return frame(spark, table, rows)
 
+    archives = downloads("timetable_archives", enumerate(archive for archive, _, _ in PUBLISHERS))
+    blobs = downloads("feed_blobs", [(at, blob) for at, (_, blobs, _) in enumerate(PUBLISHERS) for blob in blobs])
+    with settings(spark, conf):
+        report = conformance_by_publisher(archives, blobs).collect()
+    found = [(row.network_id, f"{row.rule} {row.subject}") for row in report]
+    expected = {(network, finding) for network, (_, _, findings) in enumerate(PUBLISHERS) for finding in findings}
+    assert set(found) == expected and len(found) == len(expected)
 
-def test_each_publisher_gets_exactly_its_own_findings(spark):
-    def downloads(table, place):
-        return frame(spark, table, [download(at, at, MONDAY, case[place], minute=0) for at, case in enumerate(CASES)])
 
-    report = conformance_by_publisher(downloads("timetable_archives", 0), downloads("feed_blobs", 1))
-    expected = [(network, *finding) for network, case in enumerate(CASES) for finding in case[2]]
-    assert_rows(report.select("network_id", "rule", "subject"), expected)
+def test_every_rule_has_a_planted_fault():
+    sources = "".join(file.read_text() for file in Path(railtempo.plans.conformance.__file__).parent.glob("*.py"))
+    planted = {finding.split()[0] for _, _, findings in PUBLISHERS for finding in findings}
+    assert set(re.findall(r'(?:error|warning)\(\s*"(\w+)"', sources)) == planted
 
 
-def test_every_unreadable_download_is_reported(spark, data_dir):
+def test_unreadable_downloads_are_summed_up_per_publisher(spark, data_dir):
     report = gtfs_conformance_report(spark, data_dir).collect()
-    for rule, table, readable in [
-        ("unreadable_archive", "timetable_archives", readable_archives),
-        ("unreadable_feed", "feed_blobs", readable_blobs),
-    ]:
-        unreadable = len(table_rows(data_dir, table)) - len(list(readable(data_dir)))
-        assert sum(row.downloads for row in report if row.rule == rule) == unreadable
     assert all(0 < row.downloads <= min(row.checked_downloads, row.occurrences) for row in report)
+    for rule, table, key, readable in [
+        ("unreadable_archive", "timetable_archives", "archive_id", readable_archives),
+        ("unreadable_feed", "feed_blobs", "blob_id", readable_blobs),
+    ]:
+        good, expected = {row[key] for row in readable(data_dir)}, {}
+        for network, fetched in grouped(table_rows(data_dir, table), lambda row: row["network_id"]).items():
+            if bad := sorted((row["run_date"], row["fetched_at"], row[key]) for row in fetched if row[key] not in good):
+                expected[network] = len(bad), len(fetched), bad[0][0], bad[-1][0], bad[-1][2]
+        assert expected == {
+            row.network_id: (row.downloads, row.checked_downloads, row.first_date, row.last_date, row.last_download_id)
+            for row in report
+            if row.rule == rule
+        }
