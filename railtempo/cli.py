@@ -9,20 +9,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtempo.jobs import backfill, daily, gold, journeys, planned_calls, refresh, route_tables, update_tables
+from railtempo.jobs import backfill, daily, gold, journeys, planned_calls, refresh, route_tables, silver, update_tables
 from railtempo.jobs.days import checked_days, day_range, today
 from railtempo.operators.data_tests import summarize
 from railtempo.plans.models import ROUTE_TESTS
 from railtempo.reports import all_reports
 from railtempo.schemas import GTFS_TABLES
 from railtempo.session import Settings, build_session
-from railtempo.sources.downloads import downloads_from_files
-from railtempo.sources.tables import read_table, stream_table
+from railtempo.sources.downloads import DOWNLOAD_FILES, downloads_from_files, stream_downloads
+from railtempo.sources.tables import batch_bytes, read_table, stream_table
 from railtempo.storage.catalog import attach, register
 from railtempo.storage.lake import GOLD_MODELS, Lake
 from railtempo.streaming import downloads, routes, trips
 
-_DOWNLOAD_FILES = {"timetable_archives": ("archive_id", "*.zip"), "feed_blobs": ("blob_id", "*.pb")}
+_PLAN = ("stop_times", "trips", "calendar_dates")
 
 
 class UsageError(Exception):
@@ -55,13 +55,16 @@ class Run:
 
     def table(self, name: str) -> DataFrame:
         """A table from the downloaded files or the input folder if given, else from the lake's silver layer."""
-        if self.options.downloads and name in _DOWNLOAD_FILES:
-            return downloads_from_files(self.spark, self.options.downloads, *_DOWNLOAD_FILES[name])
+        if self.options.downloads and name in DOWNLOAD_FILES:
+            return downloads_from_files(self.spark, self.options.downloads, name)
         if not self.options.input and (name == "trip_updates" or name in GTFS_TABLES):
             return gold.lake_sources(self.lake, self.days)(name)
         return read_table(self.spark, self.input, name)
 
     def stream(self, name: str) -> DataFrame:
+        """A stream of the downloaded files if given, else of the files that land in a table of the input folder."""
+        if self.options.downloads and name in DOWNLOAD_FILES:
+            return stream_downloads(self.spark, self.options.downloads, name, batch_bytes(self.spark))
         return stream_table(self.spark, self.input, name)
 
 
@@ -113,6 +116,12 @@ def _sketch_trips(run: Run) -> DataFrame:
     return update_tables.trips_per_stop(update_tables.trip_sketches(run.lake).read())
 
 
+def _report(run: Run) -> DataFrame:
+    if not (run.options.input or run.options.root):
+        raise UsageError("give the folder of input tables with --input, or a lake with --root")
+    return all_reports()[run.options.name](run.spark, run.options.input or run.options.root)
+
+
 def _daily(job: Callable[..., DataFrame], *tables: str) -> Callable[[Run], DataFrame]:
     return lambda run: job(run.lake, *map(run.table, tables), run.days)
 
@@ -124,8 +133,10 @@ def _streaming(job: Callable[..., DataFrame], source: str, *tables: str) -> Call
 COMMANDS: dict[str, tuple[str, Callable[[Run], DataFrame]]] = {
     "load-timetable": ("land archives and write the timetable", _daily(daily.load_timetable, "timetable_archives")),
     "load-feed": ("land feeds and write the trip updates", _daily(daily.load_feed, "feed_blobs")),
+    "load-entities": ("land feeds and write their nested entities", _daily(daily.load_entities, "feed_blobs")),
     "prepare": ("both loads, the dimensions and the fact", _daily(daily.prepare, "timetable_archives", "feed_blobs")),
     "refresh": ("rebuild and publish everything from the latest downloads", _refresh),
+    "table": ("read a timetable table as last refreshed", lambda run: silver.read_current(run.lake, run.options.name)),
     "gold": ("build and test the warehouse models", _gold),
     "test": ("run the data tests on the route dimension", _test),
     "ranking": ("rank the routes by delay, as the dashboard does", _ranking),
@@ -149,15 +160,11 @@ COMMANDS: dict[str, tuple[str, Callable[[Run], DataFrame]]] = {
     "sketch-trips": ("summarize which trips each stop saw", _sketch_trips),
     "planned-calls": (
         "expand the timetable into dated calls",
-        lambda run: planned_calls.write_planned_calls(
-            run.lake, *map(run.table, ["stop_times", "trips", "calendar_dates"])
-        ),
+        lambda run: planned_calls.write_planned_calls(run.lake, *map(run.table, _PLAN)),
     ),
     "journey-options": (
         "find the best journeys between all stations",
-        _daily(
-            journeys.write_journey_options, "stop_times", "trips", "calendar_dates", "trip_updates", "transfers", "stops"
-        ),
+        _daily(journeys.write_journey_options, *_PLAN, "trip_updates", "transfers", "stops"),
     ),
     "stream-feeds": ("append newly landed feeds", _streaming(downloads.append_feeds, "feed_blobs")),
     "stream-timetables": ("follow newly landed timetables", _streaming(downloads.refresh_trips, "timetable_archives")),
@@ -172,7 +179,7 @@ COMMANDS: dict[str, tuple[str, Callable[[Run], DataFrame]]] = {
     "stream-distinct": ("append updates not seen before", _streaming(trips.append_unseen_updates, "trip_updates")),
     "stream-alerts": ("open and close delay alerts", _streaming(trips.update_alerts, "trip_updates")),
     "stream-journeys": ("piece snapshots together into journeys", _streaming(trips.update_journeys, "trip_updates")),
-    "report": ("run a report on the input tables", lambda run: all_reports()[run.options.name](run.spark, run.input)),
+    "report": ("run a report on the input tables or on the lake", _report),
 }
 
 
@@ -194,6 +201,7 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
         command[name].add_argument("--database", default=settings.database, help="catalog database to publish in")
     command["backfill"].add_argument("--redo", action="store_true", help="also run the days that are finished")
     command["rewrite-fact"].add_argument("--drop-other-days", action="store_true", help="leave only this day")
+    command["table"].add_argument("name", help="the name of a member without .txt, such as stops or shapes")
     command["report"].add_argument("name", choices=all_reports(), metavar="name", help="one of %(choices)s")
     return parser
 

@@ -15,6 +15,9 @@ _VALUE = r'("[^"]*+(?:""[^"]*+)*+"(?=,)|[^,]*+),'
 _NUMBER_FORMS = {INT: r"^-?[0-9]+\z", LONG: r"^-?[0-9]+\z", DOUBLE: r"^-?[0-9]+(\.[0-9]+)?\z"}
 _DATE_FORM = r"^(?!0000)[0-9]{8}\z"
 
+# Types from the narrowest to the widest. A column without a declared type gets the narrowest that all its values fit.
+INFERRED_TYPES = (LONG, DOUBLE, TEXT)
+
 
 def _unquote(value: Column) -> Column:
     inner = F.substring(value, F.lit(2), F.length(value) - 2)
@@ -47,3 +50,8 @@ def typed_value(text: Column, kind: DataType) -> Column:
         dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
         return F.when(text.rlike(_DATE_FORM), dashed.try_cast(DATE))
     return F.when(text.rlike(_NUMBER_FORMS[kind]), text.try_cast(kind))
+
+
+def type_width(text: Column) -> Column:
+    """The place in `INFERRED_TYPES` of the narrowest type that a text fits; null for null."""
+    return F.coalesce(*(F.when(typed_value(text, kind).isNotNull(), at) for at, kind in enumerate(INFERRED_TYPES)))

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railtempo.functions.aggregates import set_fingerprint
 from railtempo.jobs.bronze import land_blobs, landed
 from railtempo.jobs.days import FIRST_DAY, checked_days, day_range, days_in, on_days
-from railtempo.jobs.silver import write_trip_updates
+from railtempo.jobs.silver import landed_updates
 from railtempo.operators.parallel import together
 from railtempo.plans.models import delay_fact, trip_dimension
 from railtempo.schemas import DATE, LONG, TEXT, struct
@@ -70,10 +70,10 @@ def _process(lake: Lake, blobs: DataFrame, history: DataFrame, trips: DataFrame,
         lake.spark, lambda: land_blobs(lake, blobs, days), lambda: days_in(on_days(history, days))
     )
     reloaded = days_in(landed(lake.blobs(), days))
-    if to_copy := set(in_history) - set(reloaded) - set(silver.days()):
-        silver.replace_partitions(on_days(history, to_copy))
-    if reloaded:
-        write_trip_updates(lake, reloaded)
+    to_copy = set(in_history) - set(reloaded) - set(silver.days())
+    if changed := to_copy.union(reloaded):
+        copied = on_days(history, to_copy).select(*silver.schema.names)
+        silver.replace_days(copied.unionByName(landed_updates(lake, reloaded)), changed)
     lake.fact().replace_days(delay_fact(silver.read(days), trip_dimension(trips)), days)
     return _outcome(lake, blobs, days, reloaded, in_history)
 
@@ -117,5 +117,5 @@ def backfill(
 def daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill from the first day of collection to the last day with any input."""
     blobs, history, trips = read_tables(spark, data_dir, "feed_blobs", "trip_updates", "trips")
-    last = max(days_in(blobs, history), default=date.min)
+    last = max(days_in(blobs, history), default=FIRST_DAY - timedelta(days=1))
     return backfill(Lake.temporary(spark), blobs, history, trips, FIRST_DAY, last)

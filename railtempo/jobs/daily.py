@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railtempo.jobs.bronze import land_archives, land_blobs
 from railtempo.jobs.days import FIRST_DAY, checked_days, days_in
 from railtempo.jobs.gold import lake_sources, run_models
-from railtempo.jobs.silver import timetable_audit, write_timetable, write_trip_updates
+from railtempo.jobs.silver import timetable_audit, write_feed_entities, write_timetable, write_trip_updates
 from railtempo.operators.data_tests import summarize
 from railtempo.operators.parallel import together
 from railtempo.plans.models import ROUTE_TESTS, delay_fact, route_dimension, trip_dimension
@@ -39,6 +39,14 @@ def load_feed(lake: Lake, blobs: DataFrame, days: Iterable[date]) -> DataFrame:
     return lake.silver("trip_updates").read(days)
 
 
+def load_entities(lake: Lake, blobs: DataFrame, days: Iterable[date]) -> DataFrame:
+    """Land the days' feeds and keep their entities, which unlike the trip updates also show cancellations."""
+    days = checked_days(days)
+    land_blobs(lake, blobs, days)
+    write_feed_entities(lake, days)
+    return lake.silver("feed_entities").read(days)
+
+
 def route_test_audit(lake: Lake) -> DailyTable:
     """The verdicts of the route tests on each day's timetable."""
     schema = struct(run_date=DATE, test_name=TEXT, failures=LONG, passed=BOOLEAN)
@@ -91,6 +99,12 @@ def feed_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_feed(Lake.temporary(spark), blobs, days_in(blobs, since=FIRST_DAY))
 
 
+def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed of every day and return its nested entities, with every unset field null."""
+    blobs = read_table(spark, data_dir, "feed_blobs")
+    return load_entities(Lake.temporary(spark), blobs, days_in(blobs, since=FIRST_DAY))
+
+
 def data_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare every day and return the delay fact."""
     archives, blobs = read_tables(spark, data_dir, "timetable_archives", "feed_blobs")

@@ -39,12 +39,7 @@ def folder_sources(spark: SparkSession, data_dir: str) -> Sources:
 
 def lake_sources(lake: Lake, days: Sequence[date]) -> Sources:
     """The lake's own silver tables: the days' trip updates, and the newest timetable loaded by their end."""
-
-    def read(name: str) -> DataFrame:
-        table = lake.silver(name)
-        return table.read(days if name == "trip_updates" else [day for day in table.days() if day <= max(days)][-1:])
-
-    return read
+    return lambda name: lake.silver(name).read(days) if name == "trip_updates" else lake.timetable(name, max(days))
 
 
 @dataclass(frozen=True)

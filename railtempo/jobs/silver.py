@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from railtempo.jobs.bronze import OTHER_SHELF, landed
 from railtempo.operators.parallel import together
 from railtempo.schemas import DATE, GTFS_TABLES, LONG, TEXT, struct
-from railtempo.sources.feed import read_stop_updates
-from railtempo.sources.members import parse_records, parse_table
+from railtempo.sources.feed import decode_entities, read_stop_updates
+from railtempo.sources.members import parse_records, parse_table, records_as_columns
 from railtempo.storage.lake import Lake
 from railtempo.storage.tables import DailyTable
 
@@ -80,6 +80,24 @@ def write_current_timetable(lake: Lake, day: date) -> None:
     together(lake.spark, write_extras, *(partial(write, table) for table in GTFS_TABLES))
 
 
+def read_current(lake: Lake, table: str) -> DataFrame:
+    """An undated table by its name. One that has no declared schema, such as `shapes`, gets inferred types."""
+    if table in GTFS_TABLES:
+        return lake.current(table).read()
+    return records_as_columns(lake.current_extras().read().where(F.col("table_name") == table), "network_id")
+
+
+def landed_updates(lake: Lake, days: Sequence[date]) -> DataFrame:
+    """The stop updates of the days' landed feeds."""
+    return read_stop_updates(landed(lake.blobs(), days), "run_date")
+
+
 def write_trip_updates(lake: Lake, days: Sequence[date]) -> None:
     """Replace the days in the trip updates by the stop updates of their landed feeds."""
-    lake.silver("trip_updates").replace_days(read_stop_updates(landed(lake.blobs(), days), "run_date"), days)
+    lake.silver("trip_updates").replace_days(landed_updates(lake, days), days)
+
+
+def write_feed_entities(lake: Lake, days: Sequence[date]) -> None:
+    """Replace the days in the feed entities by those of their landed feeds, still nested."""
+    entities = decode_entities(landed(lake.blobs(), days), "run_date", as_sent=True)
+    lake.silver("feed_entities").replace_days(entities, days)

@@ -24,7 +24,8 @@ SKETCH_SIZE_BITS = 13
 
 def screened_updates(lake: Lake) -> DailyTable:
     """All trip updates, each day in a folder of clean rows and one of quarantined rows with their `reason`."""
-    return lake.daily("silver/screened_updates", struct(TRIP_UPDATES, reason=TEXT, verdict=TEXT), ["run_date", "verdict"])
+    schema = struct(TRIP_UPDATES, reason=TEXT, verdict=TEXT)
+    return lake.daily("silver/screened_updates", schema, ["run_date", "verdict"])
 
 
 def screening_audit(lake: Lake) -> DailyTable:
@@ -132,8 +133,8 @@ def write_trip_sketches(lake: Lake, trip_updates: DataFrame, days: Iterable[date
     """Replace the days' summaries of which trips were reported at each stop."""
     days = list(days)
     # Ids are hashed first because a sketch would pass over an empty one.
-    trips = F.theta_sketch_agg(F.xxhash64("trip_id"), SKETCH_SIZE_BITS)
-    summaries = on_days(trip_updates, days).groupBy("run_date", "stop_id").agg(F.count("*").alias("updates"), trips.alias("trips"))
+    trips = F.theta_sketch_agg(F.xxhash64("trip_id"), SKETCH_SIZE_BITS).alias("trips")
+    summaries = on_days(trip_updates, days).groupBy("run_date", "stop_id").agg(F.count("*").alias("updates"), trips)
     trip_sketches(lake).replace_days(summaries, days)
 
 

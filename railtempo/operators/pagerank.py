@@ -1,6 +1,10 @@
-"""Weighted PageRank by power iteration."""
+"""Weighted PageRank by power iteration, sped up by reduced rank extrapolation (Sidi, 2008)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtempo.operators.joins import lookup
@@ -8,6 +12,36 @@ from railtempo.storage.scratch import materialize, materialize_measured
 
 STEPS_PER_CHECK = 8
 
+# The columns of a trail, which holds each node's value before and after each step, and SQL for what each step moved.
+_VALUES = [f"x{step}" for step in range(STEPS_PER_CHECK + 1)]
+_MOVES = [f"({after} - {before})" for before, after in pairwise(_VALUES)]
+
+
+def _trail(links: DataFrame, start: DataFrame) -> DataFrame:
+    trail = start.toDF("source", _VALUES[0])
+    for before, after in pairwise(_VALUES):
+        carried = (F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in trail.columns[1:])
+        handed = lookup(links, trail, "source").groupBy(F.col("target").alias("source"))
+        trail = handed.agg(*carried, F.expr(f"1 + sum(share * {before}) AS {after}"))
+    return trail
+
+
+def _blends(products: Sequence[float]) -> list[np.ndarray]:
+    """Weights for a trail's steps: the last step alone, and the blend whose moves cancel out best."""
+    gram, steps = np.reshape(products, (STEPS_PER_CHECK, -1)), np.eye(STEPS_PER_CHECK)
+    last, shifts = steps[-1], steps[:-1] - steps[-1]
+    amounts = np.linalg.lstsq(shifts @ gram @ shifts.T, -shifts @ gram @ last, rcond=None)[0]
+    return [last, last + amounts @ shifts]
+
+
+def _blended(weights: np.ndarray, terms: Sequence[str]) -> Column:
+    return sum(F.expr(term) * weight for term, weight in zip(terms, weights.tolist()) if weight)
+
+
+def _outcome(weights: np.ndarray) -> Column:
+    move, value = F.abs(_blended(weights, _MOVES)), _blended(weights, _VALUES[1:])
+    return F.struct(F.sum(move).alias("all_moves"), F.max(move).alias("greatest_move"), F.sum(value).alias("total"))
+
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relative_error: float = 1e-3) -> DataFrame:
     """Each `node` with its `score`, given `edges` of `source`, `target` and `weight` between different nodes.
@@ -16,28 +50,27 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relativ
     of `x = 1 + damping * received(x)` to a total of 1 therefore gives the scores, and no step needs a global
     sum. Once no `x` moves by more than `e` in a step, each is within a factor `1 ± e` of that solution, which
     is what bounds the error of every single score.
+
+    Steps are linear, so a blend of steps is a step too. The iteration goes on from the best blend if that moves
+    less in total than the last step, and so never converges more slowly than the damping guarantees.
     """
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     shares = lookup(edges, outgoing, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("total")).alias("share"), F.lit(False).alias("own")
     )
-    # An idle loop at each node keeps it in the result, and carries its previous value along.
+    # An idle loop at each node keeps it in the result, and carries its earlier values along.
     loops = nodes.select("node", "node", F.lit(0.0), F.lit(True))
-    links = materialize(shares.union(loops))
+    links, link_count = materialize_measured(shares.union(loops), F.count("*"))
+    values = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
+    if not link_count:
+        return values
 
-    values = nodes.select(F.col("node").alias("source"), F.lit(1 / (1 - damping)).alias("value"))
-    step_limit = relative_error / (2 + relative_error)
+    products = F.array(*(F.expr(f"sum({one} * {other})") for one in _MOVES for other in _MOVES))
     while True:
-        for _ in range(STEPS_PER_CHECK):
-            values = (
-                lookup(links, values.select("source", "value"), "source")
-                .groupBy(F.col("target").alias("source"))
-                .agg(
-                    (1 + F.sum(F.col("share") * F.col("value"))).alias("value"),
-                    F.max(F.when(F.col("own"), F.col("value"))).alias("previous"),
-                )
-            )
-        movement = F.max(F.abs(F.col("value") - F.col("previous")))
-        values, (moved, total) = materialize_measured(values, F.array(movement, F.sum("value")))
-        if moved is None or moved <= step_limit:
-            return values.select(F.col("source").alias("node"), (F.col("value") / F.lit(total)).alias("score"))
+        trail, measured = materialize_measured(_trail(links, values), products)
+        blends = _blends(measured)
+        outcomes = trail.agg(*map(_outcome, blends)).first()
+        outcome, weights = min(zip(outcomes, blends), key=lambda option: option[0].all_moves)
+        values = trail.select(F.col("source").alias("node"), _blended(weights, _VALUES[1:]).alias("score"))
+        if outcome.greatest_move <= relative_error / (2 + relative_error):
+            return values.withColumn("score", F.col("score") / outcome.total)

@@ -74,7 +74,6 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         salted_join(half_spelled, _side(copies, "b"), ["first_b"], "set_a")
         .where((F.col("first_a") != F.col("first_b")) | (F.col("set_a") < F.col("set_b")))
-        .select(
-            F.least("set_a", "set_b").alias("set_a"), F.greatest("set_a", "set_b").alias("set_b"), "shared", "similarity"
-        )
+        .withColumns({"set_a": F.least("set_a", "set_b"), "set_b": F.greatest("set_a", "set_b")})
+        .select("set_a", "set_b", "shared", "similarity")
     )

@@ -19,12 +19,11 @@ def check_publishers(timetables: Timetables) -> DataFrame:
     agencies = timetables.table("agency").groupBy(DOWNLOAD).agg(
         F.count("*").alias("agencies"), F.min("agency_timezone").alias("zone"), F.max("agency_timezone").alias("other")
     )
-    anonymous = combined(
-        *(
-            timetables.table(table).where("agency_id IS NULL").select(DOWNLOAD, F.lit(f"{table}.agency_id").alias("field"))
-            for table in ("agency", "routes", "fare_attributes")
-        )
-    )
+
+    def without_agency(table: str) -> DataFrame:
+        return timetables.table(table).where("agency_id IS NULL").select(DOWNLOAD, F.lit(f"{table}.agency_id"))
+
+    anonymous = combined(*map(without_agency, ["agency", "routes", "fare_attributes"])).toDF(DOWNLOAD, "field")
     records = timetables.table("feed_info").groupBy(DOWNLOAD).agg(F.count("*").alias("copies"))
     return combined(
         check(agencies, "agency.agency_timezone", error("time_zones_differ", "zone != other"), example="other"),

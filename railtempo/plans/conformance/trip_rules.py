@@ -108,8 +108,9 @@ def check_shapes(timetables: Timetables) -> DataFrame:
     """Shapes that are a single point, or along which the distance falls."""
     shape = [DOWNLOAD, "shape_id"]
     points = timetables.table("shapes").dropna(subset="shape_id")
-    measured = points.groupBy(*shape, "typed.shape_pt_sequence").agg(F.max("typed.shape_dist_traveled").alias("distance"))
-    along = fold_preceding(measured.dropna(), shape, ["shape_pt_sequence"], {"farthest": max_of(F.col("distance"))})
+    distance = F.max("typed.shape_dist_traveled").alias("distance")
+    measured = points.groupBy(*shape, "typed.shape_pt_sequence").agg(distance).dropna()
+    along = fold_preceding(measured, shape, ["shape_pt_sequence"], {"farthest": max_of(F.col("distance"))})
     sizes = points.groupBy(*shape).agg(F.count("*").alias("points"))
     return combined(
         check(along, "shapes", error("distance_does_not_grow", "distance < farthest"), example="shape_id"),

@@ -4,24 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtempo.operators.joins import lookup
+from railtempo.operators.ranks import exact_percentiles
 from railtempo.plans.observed import arrivals, is_late
 from railtempo.sources.tables import read_table, read_tables
 from railtempo.storage.scratch import materialize_measured
 
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-RANK_ACCURACY = 1000
+PERCENTS = (50, 90, 99)
 FREQUENT_PER_THOUSAND = 2
 
 
 def route_quantiles(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
-    """Median and tail arrival delay per route, each off by at most a thousandth of the route's rows in rank."""
-    quantiles = F.percentile_approx("arrival_delay", list(QUANTILES.values()), RANK_ACCURACY)
-    return (
-        lookup(arrivals(trip_updates), trips, "trip_id")
-        .groupBy("route_id")
-        .agg(F.count("*").alias("updates"), quantiles.alias("quantiles"))
-        .select("route_id", "updates", *(F.col("quantiles")[at].alias(name) for at, name in enumerate(QUANTILES)))
+    """Median and tail arrival delay per route.
+
+    A trip has few different delays, so they are counted before the join. That shuffles far less than feeding
+    every fact row to a sketch would, and leaves no error of rank.
+    """
+    per_trip = arrivals(trip_updates).groupBy("trip_id", "arrival_delay").count()
+    copies = trips.groupBy("trip_id", "route_id").agg(F.count("*").alias("copies"))
+    histogram = (
+        lookup(per_trip, copies, "trip_id")
+        .groupBy("route_id", "arrival_delay")
+        .agg(F.sum(F.col("count") * F.col("copies")).alias("updates"))
     )
+    return exact_percentiles(histogram, ["route_id"], "arrival_delay", "updates", PERCENTS)
 
 
 def frequent_late_stops(trip_updates: DataFrame, per_thousand: int = FREQUENT_PER_THOUSAND) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railtempo.functions.csv_values import split_line, text_value, typed_value
-from railtempo.schemas import DATE, DOUBLE, GTFS_TABLES, INT, LONG, TEXT
+from railtempo.functions.csv_values import INFERRED_TYPES, split_line, text_value, type_width, typed_value
+from railtempo.schemas import DATE, DOUBLE, GTFS_TABLES, INT, TEXT
 from railtempo.sources.archives import readable_archives, unpack_readable
 from railtempo.sources.exports import EXPORT, daily_exports
 from railtempo.sources.members import column_names, data_lines, read_member, spread
@@ -13,8 +13,6 @@ from railtempo.storage.scratch import materialize
 
 INFERENCE_ROWS = 10_000
 
-# Types from the narrowest to the widest. A column gets the narrowest that all its values fit.
-_INFERRED_TYPES = (LONG, DOUBLE, TEXT)
 _TYPED_COLUMNS = {
     table: typed
     for table, schema in GTFS_TABLES.items()
@@ -80,10 +78,7 @@ def inferred_types(pieces: DataFrame, *keep: str, sample_rows: int = INFERENCE_R
     is_header, text = F.col("part") == 0, text_value(F.col("value"))
     room = (sample_rows - F.col("rows_before")).cast("int")
     lines = F.when(is_header, F.array("header")).otherwise(F.slice(data_lines(), 1, room))
-    width = F.coalesce(
-        *(F.when(typed_value(F.col("text"), kind).isNotNull(), rank) for rank, kind in enumerate(_INFERRED_TYPES))
-    )
-    names = F.lit([kind.simpleString() for kind in _INFERRED_TYPES])
+    names = F.lit([kind.simpleString() for kind in INFERRED_TYPES])
     return (
         spread(pieces.where(F.col("rows_before") < sample_rows))
         .select(*keep, "table_name", "part", F.explode(lines).alias("line"))
@@ -91,7 +86,7 @@ def inferred_types(pieces: DataFrame, *keep: str, sample_rows: int = INFERENCE_R
         .withColumn("text", F.when(~is_header, text))
         # Counting the data values of a column apart from its name keeps the large aggregation hashed.
         .groupBy(*keep, "table_name", "place", F.when(is_header, F.col("value")).alias("name"))
-        .agg(F.max(width).alias("width"))
+        .agg(F.max(type_width(F.col("text"))).alias("width"))
         .groupBy(*keep, "table_name", (F.col("place") + 1).alias("position"))
         .agg(F.max("name").alias("column_name"), F.max("width").alias("width"))
         .where(F.col("column_name").isNotNull() | F.col("position").isNull())

@@ -17,7 +17,12 @@ from railtempo.storage.scratch import materialize, materialize_measured
 ROUTE_PRIOR_DAYS, WEEKDAY_PRIOR_DAYS = 4, 100
 
 # Local hours of each part of the day.
-DAY_BANDS = {"morning": range(4, 10), "midday": range(10, 15), "evening": range(15, 20), "night": [*range(20, 24), *range(4)]}
+DAY_BANDS = {
+    "morning": range(4, 10),
+    "midday": range(10, 15),
+    "evening": range(15, 20),
+    "night": [*range(20, 24), *range(4)],
+}
 CLUSTERS = 4
 _CLUSTERING_SEED = 7
 

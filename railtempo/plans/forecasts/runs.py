@@ -31,7 +31,8 @@ def _described(runs: DataFrame, trips: DataFrame, stop_times: DataFrame) -> Data
         F.log1p(F.count_distinct("stop_sequence")).alias("log_calls"),
         F.log1p((latest - earliest) / HOUR).alias("log_hours"),
     )
-    return lookup(with_route(runs, trips, "left"), plans, "trip_id", "left").withColumn("weekday", F.weekday("run_date"))
+    routed = with_route(runs.withColumn("weekday", F.weekday("run_date")), trips, "left")
+    return lookup(routed, plans, "trip_id", "left")
 
 
 def _with_features(runs: DataFrame, *given: Column) -> DataFrame:

@@ -61,7 +61,9 @@ def _ride(calls: DataFrame, waiting: DataFrame, split: bool) -> DataFrame:
         .where(F.col("departure_s") >= F.col("time"))
         .select("trip_id", "stop_sequence", "stop_id", "departure_s", F.lit(True).alias("boards"))
     )
-    exits = calls.where(F.col("arrival_s").isNotNull()).drop("departure_s").withColumn("boards", F.lit(False))
+    # Only the boarded trips are sorted, so a pass shuffles no more than its own part of the timetable.
+    on_board = lookup(calls, boardings.select("trip_id").distinct(), "trip_id", "left_semi")
+    exits = on_board.where(F.col("arrival_s").isNotNull()).drop("departure_s").withColumn("boards", F.lit(False))
     # Exits sort before the boardings of their own sequence number, and so see only those of lower ones.
     return (
         fold_preceding(
@@ -100,7 +102,9 @@ def earliest_arrivals(
 
     improved = int(origin is not None and service_date is not None)
     best = stop_times.sparkSession.range(improved).select(
-        F.lit(origin).cast("string").alias("stop_id"), F.lit(start_s).cast("bigint").alias("time"), F.lit(True).alias("new")
+        F.lit(origin).cast("string").alias("stop_id"),
+        F.lit(start_s).cast("bigint").alias("time"),
+        F.lit(True).alias("new"),
     )
     while improved:
         waiting = best.where("new").drop("new")
@@ -117,7 +121,7 @@ def earliest_arrivals(
         best, improved = materialize_measured(
             offers.groupBy("stop_id").agg(F.min("time").alias("time"), is_new.alias("new")), F.count_if("new")
         )
-    return best.select("stop_id", F.lit(service_date).cast("date").alias("service_date"), F.col("time").alias("arrival_s"))
+    return best.select("stop_id", F.lit(service_date).cast("date"), "time").toDF("stop_id", "service_date", "arrival_s")
 
 
 def fewest_trains_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,12 +43,14 @@ def rank_stations(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
 def bottleneck_stations(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """Each station's number of neighbours, and an estimate of the share of shortest paths through it."""
     stations, moves = _station_graph(stop_times, stops)
-    edges = moves.select("source", "target").union(moves.select("target", "source")).distinct().toDF("node", "neighbour")
+    both_ways = moves.select("source", "target").union(moves.select("target", "source"))
+    edges = both_ways.distinct().toDF("node", "neighbour")
     degrees = edges.groupBy("node").agg(F.count("*").alias("neighbours"))
     return (
         betweenness(stations, edges)
         .join(degrees, "node", "left")
-        .select(F.col("node").alias("station_id"), F.coalesce("neighbours", F.lit(0)).alias("neighbours"), "betweenness")
+        .fillna(0, "neighbours")
+        .select(F.col("node").alias("station_id"), "neighbours", "betweenness")
     )
 
 

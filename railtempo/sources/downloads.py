@@ -1,32 +1,52 @@
 """Downloads: one row per fetch of a network's archive or feed, with the bytes in `content`."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from railtempo.functions.clock import from_epoch
-from railtempo.schemas import BYTES, DATE, LONG, TEXT, struct
 
-_FILES = struct(
-    path=TEXT, modificationTime=TimestampType(), length=LONG, content=BYTES, run_date=DATE, network_id=LONG
-)
+# Each table of downloads with its id column and the names of its files.
+DOWNLOAD_FILES = {"timetable_archives": ("archive_id", "*.zip"), "feed_blobs": ("blob_id", "*.pb")}
 
 
-def downloads_from_files(spark: SparkSession, folder: str, id_column: str, pattern: str) -> DataFrame:
-    """Files under `<folder>/run_date=<day>/network_id=<n>/` whose name matches `pattern`, as downloads.
+def _files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=DOWNLOAD_FILES[table][1])
+    if not {"run_date", "date"} & set(files.columns) and files.inputFiles():
+        raise ValueError(f"the files in {folder} must lie in folders named run_date=<day> or date=<day>")
+    return files
+
+
+def _as_downloads(files: DataFrame, table: str) -> DataFrame:
+    def from_folders(*names: str, default: object) -> Column:
+        return next((F.col(name) for name in names if name in files.columns), F.lit(default))
 
-    A file's modification time stands for the time of the fetch, and a hash of its path for the id.
-    """
-    files = spark.read.format("binaryFile").schema(_FILES).option("pathGlobFilter", pattern).load(folder)
     return files.select(
-        F.xxhash64("path").alias(id_column),
-        "network_id",
-        "run_date",
+        F.xxhash64("path", "modificationTime").alias(DOWNLOAD_FILES[table][0]),
+        from_folders("network_id", default=0).cast("bigint").alias("network_id"),
+        from_folders("run_date", "date", default=None).cast("date").alias("run_date"),
         from_epoch(F.unix_seconds("modificationTime")).alias("fetched_at"),
         "content",
     )
 
 
+def downloads_from_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The files under `<folder>/run_date=<day>/network_id=<n>/` as `timetable_archives` or `feed_blobs`.
+
+    The day's folder may also be called `date=<day>`, and without folders for networks all files are network 0.
+    A file's modification time stands for the time of the fetch, so a file that is written anew is a new download.
+    """
+    return _as_downloads(_files(spark, folder, table), table)
+
+
+def stream_downloads(spark: SparkSession, folder: str, table: str, batch_bytes: int) -> DataFrame:
+    """Like `downloads_from_files`, as a stream of the files that land under new names. One must be there already."""
+    files = _files(spark, folder, table)
+    if files.select("path").isEmpty():
+        raise ValueError(f"{folder} holds no file yet that shows how its folders are named")
+    options = {"pathGlobFilter": DOWNLOAD_FILES[table][1], "maxBytesPerTrigger": batch_bytes}
+    return _as_downloads(spark.readStream.load(folder, "binaryFile", files.schema, **options), table)
+
+
 def last_fetched(checked: DataFrame, id_column: str) -> DataFrame:
     """Drop the readable downloads that a later one of the same network and day supersedes.
 

@@ -75,6 +75,12 @@ def _decode(content: bytes) -> Iterator[tuple]:
         yield feed.header.timestamp, as_text(entity.id), trip_update
 
 
+def _decode_as_sent(content: bytes) -> Iterator[tuple]:
+    feed = message_class("Feed").FromString(content)
+    for entity in feed.entity:
+        yield feed.header.timestamp, as_text(entity.id), as_record(entity).get("trip_update")
+
+
 def _decode_whole(content: bytes) -> Iterator[tuple]:
     feed, entity_type = message_class("Envelope").FromString(content), message_class("Entity", whole=True)
     for encoded in feed.entity:
@@ -99,12 +105,13 @@ def _spread_slices(blobs: DataFrame, keep: Sequence[str], slice_bytes: int) -> D
     return spread.drop("_slice")
 
 
-def decode_entities(blobs: DataFrame, *keep: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def decode_entities(blobs: DataFrame, *keep: str, as_sent: bool = False, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """The nested entities of readable blobs, with the blobs' columns named in `keep`.
 
-    Within a trip update, unset fields read as 0 or as empty text, as protocol buffers define it.
+    Within a trip update, unset fields read as 0 or as empty text, as protocol buffers define it. With `as_sent`
+    they are null instead, which takes longer.
     """
-    return explode_content(_spread_slices(blobs, keep, slice_bytes), _decode, _ENTITY)
+    return explode_content(_spread_slices(blobs, keep, slice_bytes), _decode_as_sent if as_sent else _decode, _ENTITY)
 
 
 def decode_whole_entities(blobs: DataFrame, *keep: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtempo.functions.csv_values import split_line, text_value, typed_value
-from railtempo.schemas import GTFS_TABLES
+from railtempo.functions.csv_values import INFERRED_TYPES, split_line, text_value, type_width, typed_value
+from railtempo.schemas import GTFS_TABLES, TEXT
 from railtempo.sources.archives import PIECE, unpack_readable
 
 
@@ -32,22 +32,22 @@ def parse_texts(pieces: DataFrame, columns: list[str]) -> DataFrame:
     """One row per data line with the named columns as text, each member bound by its own header."""
     origin = _origin_columns(pieces)
     # Places are looked up once per piece. An absent column has place -1, where `get` finds null.
-    places = [(F.array_position("_names", name) - 1).cast("int").alias(name) for name in columns]
+    places = [F.expr(f"int(array_position(_names, '{name}')) - 1 AS `{name}`") for name in columns]
     return (
         pieces.where(F.col("part") > 0)
         .withColumn("_names", column_names())
         .select(*origin, *places, data_lines().alias("_lines"))
-        .select(*origin, *columns, F.explode("_lines").alias("_line"))
-        .select(*origin, *columns, split_line(F.col("_line")).alias("_values"))
-        .select(*origin, *(text_value(F.get("_values", name)).alias(name) for name in columns))
+        .withColumn("_line", F.explode("_lines"))
+        .withColumn("_values", split_line(F.col("_line")))
+        .selectExpr(*origin, *(f"nullif(get(_values, `{name}`), '') AS `{name}`" for name in columns))
     )
 
 
 def parse_table(pieces: DataFrame, table: str) -> DataFrame:
     """The rows of a known table with its declared schema. What is absent, empty or unfit becomes null."""
     schema = GTFS_TABLES[table]
-    texts = parse_texts(pieces.where(F.col("table_name") == table), schema.names)
-    return texts.withColumns({field.name: typed_value(F.col(field.name), field.dataType) for field in schema})
+    typed = {field.name: typed_value(F.col(field.name), field.dataType) for field in schema if field.dataType != TEXT}
+    return parse_texts(pieces.where(F.col("table_name") == table), schema.names).withColumns(typed)
 
 
 def parse_records(pieces: DataFrame) -> DataFrame:
@@ -65,6 +65,14 @@ def parse_records(pieces: DataFrame) -> DataFrame:
     )
 
 
+def records_as_columns(records: DataFrame, *keep: str) -> DataFrame:
+    """The `parse_records` of one table with a column per name, of the narrowest type that all its values fit."""
+    widths = records.select(F.explode("record")).groupBy("key").agg(F.max(type_width(F.col("value"))))
+    kinds = {name: TEXT if width is None else INFERRED_TYPES[width] for name, width in sorted(widths.collect())}
+    columns = (typed_value(F.col("record")[name], kind).alias(name) for name, kind in kinds.items())
+    return records.select(*keep, *columns)
+
+
 def read_member(archives: DataFrame, table: str, *keep: str) -> DataFrame:
     """One known table out of those archives that are readable, with the archives' columns named in `keep`."""
     return parse_table(spread(unpack_readable(archives, *keep, tables=[table])), table)

@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtempo.schemas import INPUT_TABLES
 from railtempo.storage.files import Files, escape_glob
+from railtempo.storage.lake import Lake
 
 BYTES_PER_BATCH_SETTING = "spark.railtempo.maxBytesPerBatch"
 DEFAULT_BYTES_PER_BATCH = 64 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder `<data_dir>/<name>.parquet`, with its declared schema."""
-    schema = INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(*schema.names)
+    """The Parquet file or folder `<data_dir>/<name>.parquet`, with its declared schema.
+
+    `data_dir` may also be the root of a lake, and the table then is what the jobs have loaded into it.
+    """
+    schema, path = INPUT_TABLES[name], f"{data_dir}/{name}.parquet"
+    if not Files(spark, path).exists(path) and (lake := Lake(spark, data_dir)).exists():
+        return lake.loaded(name)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -20,11 +26,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that one streaming batch takes."""
+    return int(spark.conf.get(BYTES_PER_BATCH_SETTING, str(DEFAULT_BYTES_PER_BATCH)))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that land in it, taken in batches of bounded size."""
     schema, path = INPUT_TABLES[name], f"{data_dir}/{name}.parquet"
     if Files(spark, path).is_file(path):
         # A file stream reads folders and patterns only, so a single file is named by a pattern.
         path = f"{escape_glob(str(data_dir))}/{{{name}.parquet}}"
-    batch_bytes = spark.conf.get(BYTES_PER_BATCH_SETTING, str(DEFAULT_BYTES_PER_BATCH))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path)

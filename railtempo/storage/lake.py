@@ -1,12 +1,14 @@
 """Where each table lies under a storage root, and what it holds."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import MapType, StructType
 
-from railtempo.schemas import BYTES, DATE, DOUBLE, GTFS_TABLES, INSTANT, INT, LONG, TEXT, TRIP_UPDATES, struct
+from railtempo.schemas import BYTES, DATE, DOUBLE, GTFS_TABLES, INPUT_TABLES, INSTANT, INT, LONG, TEXT, struct
 from railtempo.sources.archives import PIECE
+from railtempo.storage.files import Files
 from railtempo.storage.scratch import scratch_path
 from railtempo.storage.snapshots import SnapshotTable
 from railtempo.storage.tables import DailyTable, PartitionedTable, Table
@@ -41,6 +43,23 @@ class Lake:
         """An empty lake in the shared scratch folder, for running a job only to see its result."""
         return cls(spark, scratch_path(spark))
 
+    def exists(self) -> bool:
+        """Whether anything has been loaded."""
+        return bool(Files(self.spark, self.root).matching(self.root, "{bronze,silver}"))
+
+    def loaded(self, name: str) -> DataFrame:
+        """One of the input tables as the lake holds it: all days of it, or the newest day of the timetable."""
+        columns = INPUT_TABLES[name].names
+        downloads = {"timetable_archives": self.archives, "feed_blobs": self.blobs}
+        if name in downloads:
+            return downloads[name]().read().withColumnRenamed("download_id", columns[0]).select(*columns)
+        return (self.timetable(name) if name in GTFS_TABLES else self.silver(name).read()).select(*columns)
+
+    def timetable(self, name: str, as_of: date = date.max) -> DataFrame:
+        """The newest day of a timetable table that is not after `as_of`."""
+        table = self.silver(name)
+        return table.read([day for day in table.days() if day <= as_of][-1:])
+
     def archives(self) -> DailyTable:
         """Each network's archive of the day, and the unreadable ones under their own `status`."""
         return self.daily("bronze/raw", DOWNLOAD, ["run_date", "status"])
@@ -55,9 +74,9 @@ class Lake:
         return self.daily("bronze/theory", schema, ["run_date", "shelf"])
 
     def silver(self, table: str) -> DailyTable:
-        """`trip_updates` or a timetable table, by day."""
-        if table == "trip_updates":
-            return self.daily("silver/trip_updates", TRIP_UPDATES)
+        """`trip_updates`, `feed_entities` or a timetable table, by day."""
+        if table not in GTFS_TABLES:
+            return self.daily(f"silver/{table}", INPUT_TABLES[table])
         return self.daily(f"silver/{table}", struct(GTFS_TABLES[table], network_id=LONG, run_date=DATE))
 
     def current(self, table: str) -> Table:

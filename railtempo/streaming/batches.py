@@ -16,7 +16,9 @@ def for_each_batch(lake: Lake, name: str, stream: DataFrame, apply: Callable[[Da
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def upsert_days(table: DailyTable, batch_id: int, days: Sequence[date], merge: Callable[[DataFrame], DataFrame]) -> None:
+def upsert_days(
+    table: DailyTable, batch_id: int, days: Sequence[date], merge: Callable[[DataFrame], DataFrame]
+) -> None:
     """Replace some days of a table by what `merge` makes of them, once per batch.
 
     Replacing several days is no single step. So the merged rows are first committed beside the table, and a

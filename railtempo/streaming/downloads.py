@@ -38,7 +38,8 @@ def live_trips(lake: Lake) -> PartitionedTable:
 
 
 def _exports_in_force(lake: Lake) -> SnapshotTable:
-    return lake.snapshots("gold/live_exports", struct(network_id=LONG, run_date=DATE, fetched_at=INSTANT, archive_id=LONG))
+    schema = struct(network_id=LONG, run_date=DATE, fetched_at=INSTANT, archive_id=LONG)
+    return lake.snapshots("gold/live_exports", schema)
 
 
 def _unreadable(checked: DataFrame, batch_id: int) -> DataFrame:

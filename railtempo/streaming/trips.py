@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railtempo.functions.clock import HOUR, MINUTE, slot
 from railtempo.jobs.days import days_in
 from railtempo.operators.joins import lookup
+from railtempo.operators.parallel import together
 from railtempo.operators.sessions import with_session_start
 from railtempo.plans.observed import RUN, arrivals, has_feed_time, last_report
 from railtempo.schemas import DATE, INSTANT, LONG, STOP_UPDATE, TEXT, struct
@@ -95,8 +96,11 @@ def update_alerts(lake: Lake, trip_updates: DataFrame) -> DataFrame:
         levels = materialize(batch.groupBy(*RUN, "recuperation_date").agg(F.max("arrival_delay").alias("level")))
         days = days_in(levels)
         earlier = log.read(days).where(F.col("batch_id") < batch_id).drop("batch_id")
-        alerts.replace_days(alerts_from_levels(earlier.unionByName(levels)), days)
-        log.replace_partitions(levels.withColumn("batch_id", F.lit(batch_id)))
+        together(
+            batch.sparkSession,
+            lambda: alerts.replace_days(alerts_from_levels(earlier.unionByName(levels)), days),
+            lambda: log.replace_partitions(levels.withColumn("batch_id", F.lit(batch_id))),
+        )
 
     timed = arrivals(trip_updates).where(has_feed_time()).select(*RUN, "recuperation_date", "arrival_delay")
     for_each_batch(lake, "delay_alerts", timed, apply)

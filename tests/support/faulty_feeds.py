@@ -34,7 +34,7 @@ def _vehicle(position=(48.5, 2.0), vehicle_id="unit", stop=None, name="V"):
 
 def _alert(informed=_message("O"), period=None, texts=(_message("Works"),)):
     text = _message(list(texts))
-    return _message("A", None, None, None, _message(period, None, None, None, informed) + field(10, text) + field(11, text))
+    return field(1, "A") + field(5, field(1, period) + field(5, informed) + field(10, text) + field(11, text))
 
 
 def blob(*entities, version="2.0", incrementality=0, made=NOW):

@@ -133,7 +133,11 @@ CASES = [
     (_changed("stop_times", 1, stop_id=""), "call_without_place stop_times", "stop_without_calls stops"),
     (_changed("stop_times", location_id="Y"), "call_with_several_places stop_times", "zone_without_window stop_times"),
     (_changed("stop_times", arrival_time=""), "only_one_time stop_times"),
-    (_changed("stop_times", **_UNTIMED, timepoint=1), "timepoint_without_times stop_times", "trip_end_without_time trips"),
+    (
+        _changed("stop_times", **_UNTIMED, timepoint=1),
+        "timepoint_without_times stop_times",
+        "trip_end_without_time trips",
+    ),
     (_changed("stop_times", departure_time="07:59:00"), "departure_before_arrival stop_times"),
     (_changed("stop_times", **_WINDOW, **_ON_DEMAND), "window_with_times stop_times"),
     (_changed("stop_times", **_WINDOW, **_UNTIMED), "window_with_regular_service stop_times"),

@@ -21,9 +21,10 @@ STATIONS = [f"S{number}" for number in range(9)]
 PLATFORMS = [f"P{number}" for number in range(10)]
 DELAYS = [-60, 0, 0, 0, 60, 61, 299, 300, 301, 301, 600, 899, 900, 1800]
 WILD_DELAYS = [-86400, -21601, -21600, 21600, 21601, 86400]
-PLACE_NAMES = ["Évry", "EVRY", unicodedata.normalize("NFD", "Évry"), "St-Lô", "st  lo.", "Cœur", "Coeur", "?!", " Nîmes 2"]
+SPELLINGS = ["Évry", "EVRY", unicodedata.normalize("NFD", "Évry")]
+PLACE_NAMES = [*SPELLINGS, "St-Lô", "st  lo.", "Cœur", "Coeur", "?!", " Nîmes 2"]
 BAD_TIMES = [None, "", "8:5:00", "08:60:00", "100:00:00", " 08:00:00", "08:00:00\n", "٠٨:00:00", "-1:00:00"]
-BAD_NUMBERS = ["+1", " 1", "1.5", "1.", ".5", "1e3", "NaN", "2147483648", "9223372036854775808", "-0", "007", "-", "１"]
+BAD_NUMBERS = ["+1", " 1", "1.5", "1.", ".5", "1e3", "NaN", str(2**31), str(2**63), "-0", "007", "-", "１"]
 BAD_DATES = ["20260230", "2026-10-12", "2026101", "00000101", "20240229", "202610120"]
 BAD_TEXTS = ['a "b", c', '"', '""', ",", " ", "back\\", "null", "#1"]
 
@@ -142,7 +143,8 @@ def _trip_updates(draw: random.Random, plans: dict) -> list[dict]:
             calls = plans.get(trip) or plans[draw.choice(TRIPS)]
             usual = draw.choice([0, 0, 0, 600]) if trip != "T0" else 600
             for _ in range(draw.randint(1, 4)):
-                taken = day_start + timedelta(seconds=calls[0][1] + 1800 * draw.choice([-8, -3, -1, 0, 1, 2, 3, 4, 12, 13]))
+                half_hours = draw.choice([-8, -3, -1, 0, 1, 2, 3, 4, 12, 13])
+                taken = day_start + timedelta(seconds=calls[0][1] + 1800 * half_hours)
                 taken = EPOCH if draw.random() < 0.04 else taken
                 for stop, second in calls:
                     row = {"trip_id": trip, "stop_id": "" if draw.random() < 0.03 else stop}
@@ -158,15 +160,18 @@ def _trip_updates(draw: random.Random, plans: dict) -> list[dict]:
 
 def _feed_entities(draw: random.Random) -> list[dict]:
     def event() -> dict | None:
-        values = {"time": _maybe(draw, draw.choice([0, 1792890000, 1774747800]), 0.2), "delay": _maybe(draw, draw.choice(DELAYS), 0.2)}
+        second = _maybe(draw, draw.choice([0, 1792890000, 1774747800]), 0.2)
+        values = {"time": second, "delay": _maybe(draw, draw.choice(DELAYS), 0.2)}
         return _maybe(draw, values, 0.2)
 
     def stop() -> dict:
         kind = draw.choice([None, 0, 0, 1])
-        return {"stop_id": _maybe(draw, draw.choice(PLATFORMS)), "arrival": event(), "departure": event(), "schedule_relationship": kind}
+        stop_id = _maybe(draw, draw.choice(PLATFORMS))
+        return {"stop_id": stop_id, "arrival": event(), "departure": event(), "schedule_relationship": kind}
 
     def trip_update() -> dict:
-        trip = {"trip_id": "T0", "start_date": draw.choice([None, "20261012", ""]), "schedule_relationship": draw.choice([None, 0, 1, 3])}
+        start, kind = draw.choice([None, "20261012", ""]), draw.choice([None, 0, 1, 3])
+        trip = {"trip_id": "T0", "start_date": start, "schedule_relationship": kind}
         stops = [stop() for _ in range(draw.randrange(4))]
         return {"trip": _maybe(draw, trip, 0.1), "stop_time_update": _maybe(draw, stops, 0.1)}
 
@@ -223,8 +228,10 @@ def _blob(draw: random.Random, day: date) -> bytes:
     def stops() -> list[bytes]:
         return [stop_update(_maybe(draw, draw.choice(PLATFORMS)), event(), event()) for _ in range(draw.randrange(4))]
 
-    parts = [entity(_maybe(draw, trip), *stops()) for trip in draw.choices(TRIPS + UNKNOWN_TRIPS, k=draw.choice([0, 9, 14]))]
-    parts += [header(draw.choice([noon, noon, 0, None])), field(2, field(1, "alert") + field(5, b"\x08\x01")), field(9, 1)]
+    trips = draw.choices(TRIPS + UNKNOWN_TRIPS, k=draw.choice([0, 9, 14]))
+    parts = [entity(_maybe(draw, trip), *stops()) for trip in trips]
+    parts += [header(draw.choice([noon, noon, 0, None]))]
+    parts += [field(2, field(1, "alert") + field(5, b"\x08\x01")), field(9, 1)]
     draw.shuffle(parts)
     return b"".join(parts)
 
@@ -237,7 +244,8 @@ def _downloads(draw: random.Random, make: object, first_day: date) -> list[dict]
             for _ in range(draw.choice([0, 1, 1, 2, 3])):
                 content = make(network, day)
                 spoiled = [b"", b"<html>busy</html>", content[:-3], fetches[-1][2] if fetches else b""]
-                fetches.append((network, day, draw.choice(spoiled) if draw.random() < 0.25 else content, draw.randrange(2)))
+                content = draw.choice(spoiled) if draw.random() < 0.25 else content
+                fetches.append((network, day, content, draw.randrange(2)))
     draw.shuffle(fetches)
     return [download(number, *fetch) for number, fetch in enumerate(fetches)]
 

@@ -1,11 +1,14 @@
 """The command line, from fetched files to the dashboard."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
 from railtempo.cli import COMMANDS, main
 from railtempo.session import Settings
 from tests.support.build import MONDAY, TUESDAY, feed, timetable
+from tests.support.compare import assert_rows
 
 
 @pytest.fixture
@@ -38,7 +41,54 @@ def test_fetched_files_reach_the_dashboard(call, tmp_path):
     assert call("gold", "--day", TUESDAY, "--mode", "build") == 0
 
 
-@pytest.mark.parametrize("command", [name for name in COMMANDS if name not in ("prepare", "gold", "test", "report")])
+def test_reports_run_on_what_the_jobs_loaded(call, tmp_path):
+    def report(name, *columns):
+        assert call("report", name, "--output", tmp_path / name) == 0
+        return [tuple(row.values()) for row in pq.read_table(tmp_path / name, columns=list(columns)).to_pylist()]
+
+    downloads = tmp_path / "downloads"
+    fetch(downloads, MONDAY, 1, timetable("A", "B"), feed(A=60, B=120))
+    fetch(downloads, TUESDAY, 1, timetable("A"), feed(A=600))
+    for command in ("prepare", "load-entities"):
+        assert call(command, "--downloads", downloads, "--day", MONDAY, "--until", TUESDAY) == 0
+    assert_rows(report("route_daily_punctuality", "run_date", "max_final_delay"), [(MONDAY, 60), (TUESDAY, 600)])
+    assert_rows(report("cancellation_rates", "route_id", "runs"), [("R", 2), (None, 1)])
+    assert_rows(report("download_health", "run_date", "stop_updates"), [(MONDAY, 2), (TUESDAY, 1)])
+
+
+def test_refresh_makes_a_typed_table_of_every_member(call, tmp_path):
+    shapes = "shape_id,point,km,note\nH,1,0,\n7,02,1.5,\n"
+    fetch(tmp_path / "downloads", MONDAY, 1, timetable("A", shapes=shapes), feed(A=60))
+    assert call("refresh", "--downloads", tmp_path / "downloads") == 0
+    for name in ("shapes", "trips"):
+        assert call("table", name, "--output", tmp_path / name) == 0
+    table = pq.read_table(tmp_path / "shapes").sort_by("point")
+    assert table.to_pydict() == dict(network_id=[1, 1], km=[0, 1.5], note=[None] * 2, point=[1, 2], shape_id=["H", "7"])
+    assert list(map(str, table.schema.types)) == ["int64", "double", "string", "int64", "string"]
+    assert pq.read_table(tmp_path / "trips")["trip_id"].to_pylist() == ["A"]
+
+
+def test_streams_take_each_fetched_file_once(call, tmp_path):
+    downloads = tmp_path / "downloads"
+    for day, trip in [(MONDAY, "A"), (TUESDAY, "B")]:
+        fetch(downloads, day, 1, timetable(trip), feed(**{trip: 60}))
+        for command in ("stream-feeds", "stream-timetables"):
+            assert call(command, "--downloads", downloads, "--output", tmp_path / trip / command) == 0
+    assert sorted(pq.read_table(tmp_path / "B/stream-feeds")["trip_id"].to_pylist()) == ["A", "B"]
+    assert pq.read_table(tmp_path / "B/stream-timetables")["trip_id"].to_pylist() == ["B"]
+
+
+def test_backfill_notices_a_file_that_is_fetched_again_under_its_name(call, lake, tmp_path):
+    file = tmp_path / "downloads" / f"date={MONDAY}" / "feed.pb"
+    file.parent.mkdir(parents=True)
+    for delay in (60, 120):
+        file.write_bytes(feed(A=delay))
+        os.utime(file, (delay, delay))
+        assert call("backfill", "--downloads", tmp_path / "downloads", "--day", MONDAY) == 0
+        assert_rows(lake.silver("trip_updates").read().select("arrival_delay"), [(delay,)])
+
+
+@pytest.mark.parametrize("command", sorted(set(COMMANDS) - {"prepare", "gold", "test", "report", "table"}))
 def test_command_runs_on_an_empty_lake(call, odd_dir, command):
     assert call(command, "--input", odd_dir, "--day", "2026-10-13", "--until", "2026-10-14") == 0
 

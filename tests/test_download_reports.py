@@ -8,7 +8,7 @@ from statistics import fmean
 
 from railtempo.jobs.backfill import daily_backfill
 from railtempo.jobs.bronze import bronze_landing
-from railtempo.jobs.daily import data_preparation, feed_daily_load, timetable_daily_load
+from railtempo.jobs.daily import data_preparation, feed_daily_load, feed_decode, timetable_daily_load
 from railtempo.jobs.days import FIRST_DAY, day_range
 from railtempo.jobs.refresh import one_shot_refresh
 from railtempo.jobs.route_tables import dq_gated_publish, route_history, routes_upsert
@@ -20,7 +20,9 @@ from railtempo.plans.downloads.archives import (
 )
 from railtempo.plans.downloads.changes import timetable_trip_changes
 from railtempo.plans.downloads.feeds import fact_asof_timetable, feed_blob_audit
+from railtempo.plans.downloads.health import download_health
 from railtempo.schemas import GTFS_TABLES
+from railtempo.sources.feed import flatten_entities
 from railtempo.streaming.downloads import feed_stream, stream_timetable_refresh
 from tests.support import plain
 from tests.support.build import EPOCH
@@ -263,3 +265,29 @@ def test_timetable_stream_ends_with_the_newest_trips(spark, data_dir):
         for trip in records(archive, "trips")
     ]
     assert_rows(stream_timetable_refresh(spark, data_dir), expected)
+
+
+def test_decoded_entities_flatten_to_the_stop_updates(spark, data_dir):
+    blobs, entities = daily(readable_blobs(data_dir), FIRST_DAY), feed_decode(spark, data_dir)
+    assert entities.count() == sum(blob["entities"] for blob in blobs)
+    expected = [(*update, day_of(blob)) for blob in blobs for update in blob["updates"]]
+    assert_rows(flatten_entities(entities, "run_date"), expected)
+
+
+def test_download_health(spark, data_dir):
+    def by_day(downloads):
+        return grouped(downloads, lambda download: (network_of(download), day_of(download)))
+
+    archives, blobs = (by_day(plain.table_rows(data_dir, table)) for table in ("timetable_archives", "feed_blobs"))
+    good_archives, good_blobs = by_day(readable_archives(data_dir)), by_day(readable_blobs(data_dir))
+    fetched, expected = sorted(archives.keys() | blobs.keys()), []
+    for network, keys in grouped(fetched, lambda key: key[0]).items():
+        for day in day_range(keys[0][1], max(day for _, day in fetched)):
+            counts = [len(table.get((network, day), [])) for table in (archives, good_archives, blobs, good_blobs)]
+            ages = [(day - then).days for other, then in good_archives if other == network and then <= day]
+            content = None, None
+            for blob in daily(good_blobs.get((network, day), [])):
+                lag = int((blob["fetched_at"] - EPOCH).total_seconds() - blob["stamp"])
+                content = len(blob["updates"]), lag if blob["stamp"] else None
+            expected.append((network, day, *counts, min(ages, default=None), *content))
+    assert_rows(download_health(spark, data_dir), expected)

@@ -46,9 +46,10 @@ def test_a_delay_breaks_the_connection_and_leaves_the_slow_train(spark, tmp_path
     unaffected = [("B", "C", "08:40", "09:00", 0), ("A", "C", "08:00", "10:00", 0)]
     planned = [*unaffected, ("A", "B", "08:00", "08:30", 0), ("A", "C", "08:00", "09:00", 1)]
     as_run = [*unaffected, ("A", "B", "08:06", "08:36", 0)]
+    days = [(MONDAY, "planned", planned), (TUESDAY, "planned", planned), (MONDAY, "as_run", as_run)]
     expected = [
         (day, basis, start, end, utc(leaves, day), utc(arrives, day), changes)
-        for day, basis, rows in [(MONDAY, "planned", planned), (TUESDAY, "planned", planned), (MONDAY, "as_run", as_run)]
+        for day, basis, rows in days
         for start, end, leaves, arrives, changes in rows
     ]
     assert_rows(journey_options(spark, tables), expected)
@@ -68,7 +69,8 @@ def every_journey(events, transfers):
         rows = transfers.get((stop, other), [])
         if (rows or stop == other) and all(row["transfer_type"] != 3 for row in rows):
             times = [max(row["min_transfer_time"], 0) for row in rows if row["min_transfer_time"] is not None]
-            onward[stop] += [(leaves - min(times, default=0), end, arrives) for _, end, leaves, arrives in leaving[other]]
+            needed = min(times, default=0)
+            onward[stop] += [(leaves - needed, end, arrives) for _, end, leaves, arrives in leaving[other]]
 
     known, found, changes = {}, set(rides), 0
     while found:

@@ -3,7 +3,7 @@
 import heapq
 import re
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -79,11 +79,11 @@ def test_earliest_arrivals_match_dijkstra(spark, data_dir):
     day, running = busiest_day(data_dir)
     rides = defaultdict(list)
     for calls in (trips[trip] for trip in running & trips.keys()):
-        for start in calls:
-            for end in calls:
-                leaves, arrives = second_of(start, "departure_time", "pickup_type"), second_of(end, "arrival_time", "drop_off_type")
-                if start["stop_sequence"] < end["stop_sequence"] and None not in (leaves, arrives) and leaves <= arrives:
-                    rides[start["stop_id"]].append((leaves, arrives, end["stop_id"]))
+        for start, end in product(calls, calls):
+            leaves = second_of(start, "departure_time", "pickup_type")
+            arrives = second_of(end, "arrival_time", "drop_off_type")
+            if start["stop_sequence"] < end["stop_sequence"] and None not in (leaves, arrives) and leaves <= arrives:
+                rides[start["stop_id"]].append((leaves, arrives, end["stop_id"]))
     walks = defaultdict(list)
     transfers = grouped(table_rows(data_dir, "transfers"), lambda row: (row["from_stop_id"], row["to_stop_id"]))
     for (start, end), rows in transfers.items():

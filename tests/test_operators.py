@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from railtempo.operators.components import connected_components
 from railtempo.operators.forest import find_roots
 from railtempo.operators.joins import ROWS_PER_SALT, lookup, salted_join
 from railtempo.operators.ordered import fold_preceding, last_of, max_of, min_of, sum_of
+from railtempo.operators.pagerank import page_rank
 from railtempo.operators.ranks import rank_descending
 from railtempo.operators.similar_sets import similar_sets
 from tests.conftest import AS_IF_LARGE, settings
@@ -34,7 +36,8 @@ def test_folds_see_exactly_the_preceding_rows(spark, either_size):
     expected = []
     for row in rows:
         before = [other for key, at, other in rows if key == row[0] and at < row[1] and other is not None]
-        expected.append((*row, *((before[-1], sum(before), max(before), min(before)) if before else (None, 0, None, None))))
+        folded = (before[-1], sum(before), max(before), min(before)) if before else (None, 0, None, None)
+        expected.append((*row, *folded))
     table = spark.createDataFrame(rows, "key string, at int, value long")
     assert_rows(fold_preceding(table, ["key"], ["at"], folds), expected)
 
@@ -93,6 +96,19 @@ def test_roots_of_a_deep_chain_and_a_wide_star(spark):
     assert_rows(find_roots(parents), expected)
 
 
+@pytest.mark.parametrize("links", [[], [(0, 1), (1, 0)], [*pairwise(range(40)), (39, 30), (45, 0), (46, 0)]])
+def test_pagerank_holds_its_bound_where_extrapolation_helps_least(spark, links):
+    size = 50
+    moves = np.zeros((size, size))
+    for link in links:
+        moves[link] = 1
+    moves[moves.sum(axis=1) == 0] = 1 / size
+    exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
+    edges = spark.createDataFrame([(*link, 1) for link in links], "source long, target long, weight long")
+    scores = page_rank(spark.range(size).toDF("node"), edges)
+    assert dict(rows_of(scores)) == pytest.approx(dict(enumerate(exact)), rel=1e-3)
+
+
 def random_graph(spark, size, shortcuts):
     """A random tree with some more edges, beside a node that has none."""
     draw = random.Random(size)
@@ -122,7 +138,9 @@ def test_sampled_betweenness_keeps_its_bounds(spark):
 def test_similar_sets_are_all_found(spark, either_size):
     draw = random.Random(4)
     bases = [{"hub", *map(str, draw.sample(range(25), draw.randint(0, 12)))} for _ in range(12)]
-    sets = {f"{n:02}": draw.choice(bases) | set(map(str, draw.sample(range(25), draw.randint(0, 2)))) for n in range(70)}
+    sets = {
+        f"{n:02}": draw.choice(bases) | set(map(str, draw.sample(range(25), draw.randint(0, 2)))) for n in range(70)
+    }
     overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
     expected = [(a, b, shared, shared / either) for a, b, shared, either in overlaps if 10 * shared >= 7 * either]
     members = spark.createDataFrame([(name, item) for name in sets for item in sets[name]], "set string, item string")

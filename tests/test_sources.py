@@ -32,7 +32,8 @@ def test_any_text_survives_csv_zip_and_small_pieces(spark):
     contents = []
     for quoting, line_end in [(csv.QUOTE_MINIMAL, "\n"), (csv.QUOTE_ALL, "\r\n")]:
         text = io.StringIO()
-        csv.writer(text, quoting=quoting, lineterminator=line_end).writerows([["zone_id", "stop_name", "stop_id"], *rows])
+        writer = csv.writer(text, quoting=quoting, lineterminator=line_end)
+        writer.writerows([["zone_id", "stop_name", "stop_id"], *rows])
         contents.append(text.getvalue().encode("utf-8-sig"))
     exports = archives(spark, *(zipped({"in/stops.txt": content}) for content in contents))
     pieces = unpack(exports, "archive_id", piece_bytes=200)
@@ -45,7 +46,8 @@ def test_any_text_survives_csv_zip_and_small_pieces(spark):
 
 
 def test_short_long_and_unfit_rows_all_stay(spark):
-    text = "\nstop_sequence,trip_id,trip_id,arrival_time\n\n1,007,other,25:10:00,surplus\n 2\n2147483648,\"\"\r\n\r\n,,,"
+    text = "\nstop_sequence,trip_id,trip_id,arrival_time\n"
+    text += "\n1,007,other,25:10:00,surplus\n 2\n2147483648,\"\"\r\n\r\n,,,"
     rows = read_member(archives(spark, zipped({"stop_times.txt": text})), "stop_times")
     expected = [(1, "007", "25:10:00", None)] + [(None, None, None, None)] * 3
     assert_rows(rows.select("stop_sequence", "trip_id", "arrival_time", "stop_id"), expected)
@@ -83,6 +85,13 @@ def test_unset_times_are_null_and_unset_delays_zero(spark, zone):
         )
 
 
+def test_entities_as_sent_tell_unset_from_zero(spark):
+    content = header(7) + entity("A", stop_update(None, arrival=(None, 0))) + field(2, b"")
+    update, hollow = decode_entities(blobs(spark, content), as_sent=True).orderBy(F.desc("id")).collect()
+    assert update == (7, "A", (("described", None, None), [(None, (None, 0), None, None)]))
+    assert hollow == (7, "", None)
+
+
 def test_every_slice_of_a_feed_has_its_header(spark):
     content = b"".join(entity(f"T{n}", stop_update("P", (1, n - 99))) for n in range(200)) + header(86_400)
     updates = flatten_entities(decode_entities(blobs(spark, content), slice_bytes=100))

@@ -9,10 +9,9 @@ from tests.support.compare import assert_rows
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark, tmp_path):
-    as_on_a_cluster = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", SHARED_FOLDER_SETTING: str(tmp_path)}
     session = spark.newSession()
-    for name, value in as_on_a_cluster.items():
-        session.conf.set(name, value)
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
     stored = materialize(session.range(3))
     assert_rows(stored, [(0,), (1,), (2,)])
     assert all(file.startswith(tmp_path.as_uri()) for file in stored.inputFiles())

@@ -56,7 +56,8 @@ def test_unreadable_blobs_are_set_aside_once(spark, lake, odd_dir):
     for _ in range(2):
         downloads.append_feeds(lake, stream_table(spark, odd_dir, "feed_blobs"))
     readable = {blob["blob_id"] for blob in readable_blobs(odd_dir)}
-    unreadable = [(b["blob_id"], b["content"]) for b in table_rows(odd_dir, "feed_blobs") if b["blob_id"] not in readable]
+    blobs = table_rows(odd_dir, "feed_blobs")
+    unreadable = [(blob["blob_id"], blob["content"]) for blob in blobs if blob["blob_id"] not in readable]
     assert unreadable
     assert_rows(downloads.set_aside(lake, "feed_blobs").read().select("blob_id", "content"), unreadable)
 
