@@ -11,6 +11,7 @@ from railtempo.plans.conformance.specification import WEEKDAYS
 from railtempo.plans.conformance.values import parsed
 from railtempo.plans.downloads.feeds import timetables_in_force
 from railtempo.sources.downloads import last_fetched, readable
+from railtempo.storage.scratch import materialize
 
 _ARCHIVE = "archive_id"
 _TRIP = (_ARCHIVE, "trip_id")
@@ -64,9 +65,9 @@ def check_mentions(feeds: Feeds, timetables: Timetables, in_force: DataFrame) ->
     )
 
 
-def _trip_statements(trips: DataFrame) -> DataFrame:
+def _trip_statements(trips: DataFrame, origin: str) -> DataFrame:
     facts = "stack(2, 'trip.route_id', route_id, 'trip.direction_id', string(direction_id)) AS (field, value)"
-    return trips.selectExpr(DOWNLOAD, "trip_id", facts)
+    return trips.selectExpr(origin, "trip_id", facts)
 
 
 def _call(sequence: Column | None, stop: Column | None) -> Column:
@@ -84,16 +85,17 @@ def check_statements(feeds: Feeds, timetables: Timetables, in_force: DataFrame)
         .where(sequence.isNotNull() | stop.isNotNull())
         .select(DOWNLOAD, "trip_id", field, _call(sequence, stop))
     )
-    claims = _counted(_trip_statements(trip_descriptors(feeds)).union(reported_calls), in_force)
+    trips, stop_times = (_planned(timetables.table(name)) for name in ("trips", "stop_times"))
+    claims = _counted(_trip_statements(trip_descriptors(feeds), DOWNLOAD).union(reported_calls), in_force)
+    claims = materialize(lookup(claims, trips.select(*_TRIP).distinct(), _TRIP, "left_semi"))
 
-    trips = timetables.table("trips")
     # An update may name its call by sequence number, by stop or by both.
+    sequence = F.col("typed.stop_sequence")
     ways = F.explode(F.array(_call(sequence, stop), _call(sequence, None), _call(None, stop)))
-    stop_times = timetables.table("stop_times").withColumn("stop_sequence", F.col("typed.stop_sequence"))
-    facts = _planned(_trip_statements(trips).union(stop_times.select(DOWNLOAD, "trip_id", field, ways)))
-    about_planned = lookup(claims, _planned(trips).select(*_TRIP).distinct(), _TRIP, "left_semi")
+    calls = lookup(stop_times, claims.select(*_TRIP).distinct(), _TRIP, "left_semi").select(*_TRIP, field, ways)
+    facts = _trip_statements(trips, _ARCHIVE).union(calls).distinct()
     return check(
-        lookup(about_planned, facts.distinct(), facts.columns, "left_anti"),
+        lookup(claims, facts, facts.columns, "left_anti"),
         F.col("field"),
         error("unlike_planned_trip", "true"),
         example="trip_id || ': ' || value",

@@ -21,14 +21,16 @@ def _field() -> Column:
 def check_values(timetables: Timetables) -> DataFrame:
     """Values that are missing, of the wrong kind, out of range or badly written."""
     unfit = F.coalesce(*(F.when(F.col("kind") == kind, parsed(F.col("value"), kind).isNull()) for kind in KINDS))
+    # A cast that fails is slow, so only the values that look like numbers are cast.
+    number = F.when(F.isnotnull("least_value"), parsed(F.col("value"), "number"))
     return check(
-        timetables.values.withColumn("unfit", unfit),
+        timetables.values.withColumns({"unfit": unfit, "number": number}),
         _field(),
         error("missing_required_value", "is_required AND value IS NULL"),
         error("invalid_value", "value IS NOT NULL AND unfit"),
-        error("out_of_range", "NOT unfit AND try_cast(value AS double) NOT BETWEEN least_value AND greatest_value"),
+        error("out_of_range", "number NOT BETWEEN least_value AND greatest_value"),
         error("unknown_code", "NOT array_contains(codes, value)"),
-        error("control_character", r"value RLIKE r'\p{Cntrl}'"),
+        error("control_character", r"kind = 'text' AND value RLIKE r'\p{Cntrl}'"),
         error("markup_in_value", r"kind = 'text' AND id_name IS NULL AND value RLIKE r'</?[a-zA-Z][^<>]*+>|&#?\w++;'"),
         warning("surrounding_spaces", "kind = 'text' AND codes IS NULL AND value != trim(value)"),
         warning("id_not_ascii", r"defines AND value RLIKE r'\P{ASCII}'"),

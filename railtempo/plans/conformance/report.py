@@ -1,22 +1,21 @@
 """All findings, summed up per publisher."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtempo.operators.joins import lookup
-from railtempo.operators.parallel import together
+from railtempo.operators.parallel import side_by_side
 from railtempo.plans.conformance import agreement_rules, feed_rules, field_rules, file_rules, network_rules, trip_rules
 from railtempo.plans.conformance.findings import DOWNLOAD, combined
-from railtempo.plans.conformance.opened import Feeds, Timetables, open_archives, open_blobs
+from railtempo.plans.conformance.opened import open_archives, open_blobs
 from railtempo.plans.conformance.row_rules import ROW_RULES, check_rows
 from railtempo.sources.tables import read_tables
 from railtempo.storage.scratch import materialize
 
-Check = Callable[[], DataFrame]
-
 _ARCHIVE_CHECKS = (
     trip_rules.check_trips,
     file_rules.check_files,
@@ -56,26 +55,13 @@ _READ_BY_ROW = {*ROW_RULES, *_FILE_CHECKS, "agency", "calendar_dates", "fare_att
 _FINDING = ("severity", "rule", "subject")
 
 
-def _timetable_checks(timetables: Timetables) -> list[Check]:
-    present = timetables.stored_tables
-    checks = [*_ARCHIVE_CHECKS, *(check for table, check in _FILE_CHECKS.items() if table in present)]
-    by_row = [partial(check_rows, timetables, table) for table in ROW_RULES if table in present]
-    return [partial(check, timetables) for check in checks] + by_row
-
-
-def _feed_checks(feeds: Feeds, timetables: Timetables) -> list[Check]:
-    in_force = materialize(agreement_rules.archives_in_force(feeds, timetables))
-    agreement = [partial(check, feeds, timetables, in_force) for check in _AGREEMENT_CHECKS]
-    return agreement + [partial(check, feeds) for check in _FEED_CHECKS]
-
-
-def _per_download(check: Check) -> DataFrame:
-    findings = check().groupBy(DOWNLOAD, *_FINDING)
+def _per_download(check: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    findings = check(*arguments).groupBy(DOWNLOAD, *_FINDING)
     return materialize(findings.agg(F.sum("occurrences").alias("occurrences"), F.min("example").alias("example")))
 
 
-def _per_publisher(source: str, downloads: DataFrame, checks: list[Check]) -> DataFrame:
-    findings = combined(*together(downloads.sparkSession, *(partial(_per_download, check) for check in checks)))
+def _per_publisher(source: str, downloads: DataFrame, checks: Iterable[Future]) -> DataFrame:
+    findings = combined(*(check.result() for check in checks))
     totals = (
         lookup(findings, downloads, DOWNLOAD)
         .groupBy("network_id", *_FINDING)
@@ -107,15 +93,24 @@ def conformance_by_publisher(archives: DataFrame, blobs: DataFrame) -> DataFrame
     Every download is checked, superseded ones too, and `checked_downloads` tells how many there are. The
     `example` is from the last download that breaks the rule.
     """
-    spark = archives.sparkSession
-    timetables, feeds = together(spark, partial(open_archives, archives, _READ_BY_ROW), partial(open_blobs, blobs))
-    return combined(
-        *together(
-            spark,
-            lambda: _per_publisher("timetable", timetables.downloads, _timetable_checks(timetables)),
-            lambda: _per_publisher("feed", feeds.downloads, _feed_checks(feeds, timetables)),
-        )
-    )
+    with side_by_side(archives.sparkSession) as start:
+        run = partial(start, _per_download)
+        opening = start(open_archives, archives, _READ_BY_ROW)
+        feeds = open_blobs(blobs)
+        on_feeds = [run(check, feeds) for check in _FEED_CHECKS]
+
+        timetables = opening.result()
+        in_force = materialize(agreement_rules.archives_in_force(feeds, timetables))
+        on_feeds += [run(check, feeds, timetables, in_force) for check in _AGREEMENT_CHECKS]
+
+        present = timetables.stored_tables
+        on_timetables = [
+            *(run(check, timetables) for check in _ARCHIVE_CHECKS),
+            *(run(check, timetables) for table, check in _FILE_CHECKS.items() if table in present),
+            *(run(check_rows, timetables, table) for table in ROW_RULES if table in present),
+        ]
+    of_timetables = _per_publisher("timetable", timetables.downloads, on_timetables)
+    return of_timetables.union(_per_publisher("feed", feeds.downloads, on_feeds))
 
 
 def gtfs_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,13 +56,13 @@ def fewest_trains(stop_times: DataFrame, stops: DataFrame, origin: str | None =
 
 def _ride(calls: DataFrame, waiting: DataFrame, split: bool) -> DataFrame:
     """Where and when one can get off, having boarded at a stop of `waiting` no earlier than its `time`."""
-    boardings = (
+    boardings = materialize(
         lookup(calls, waiting, "stop_id")
         .where(F.col("departure_s") >= F.col("time"))
         .select("trip_id", "stop_sequence", "stop_id", "departure_s", F.lit(True).alias("boards"))
     )
-    # Only the boarded trips are sorted, so a pass shuffles no more than its own part of the timetable.
-    on_board = lookup(calls, boardings.select("trip_id").distinct(), "trip_id", "left_semi")
+    # Stored boardings have a known size. While they are few, a pass shuffles only the calls of their trips.
+    on_board = lookup(calls, boardings.select("trip_id"), "trip_id", "left_semi")
     exits = on_board.where(F.col("arrival_s").isNotNull()).drop("departure_s").withColumn("boards", F.lit(False))
     # Exits sort before the boardings of their own sequence number, and so see only those of lower ones.
     return (

@@ -9,9 +9,10 @@ from pyspark.sql.types import BinaryType, StructType
 
 from railtempo.storage.files import Files
 
-# Parquet looks at the size of a row group only every hundred rows, too seldom for rows that are whole files.
+# A row group is the least that a task reads, so small ones let many tasks parse the pieces of one large file.
+# Parquet looks at their size only every hundred rows, too seldom for rows that hold the bytes of files.
 _LARGE_ROWS = {
-    "parquet.block.size": str(32 << 20),
+    "parquet.block.size": str(4 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "8",
 }

@@ -1,10 +1,15 @@
 """Scratch tables, and tables that change in single steps."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from railtempo.jobs.bronze import land_archives
 from railtempo.schemas import LONG, struct
 from railtempo.storage.scratch import SHARED_FOLDER_SETTING, materialize
+from tests.conftest import settings
+from tests.support.build import MONDAY, download, frame, zipped
 from tests.support.compare import assert_rows
 
 
@@ -26,3 +31,11 @@ def test_a_failed_commit_leaves_the_last_version_readable(spark, lake):
         table.commit(table.read().withColumn("id", F.raise_error("on purpose").cast("long")), covers=6)
     assert_rows(table.read(), [(version,) for version in range(1, 6)])
     assert table.notes() == {"covers": 5}
+
+
+def test_one_large_member_is_read_back_by_several_tasks(spark, lake):
+    # Random bytes, made up for this test, stay large when they are compressed.
+    archive = zipped({"stop_times.txt": b"trip_id\n" + random.Random(1).randbytes(20 << 20)})
+    land_archives(lake, frame(spark, "timetable_archives", [download(1, 1, MONDAY, archive)]), [MONDAY])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        assert lake.members().read().select(F.spark_partition_id()).distinct().count() >= 3
