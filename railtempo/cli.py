@@ -16,7 +16,7 @@ from railtempo.plans.models import ROUTE_TESTS
 from railtempo.reports import all_reports
 from railtempo.schemas import GTFS_TABLES
 from railtempo.session import Settings, build_session
-from railtempo.sources.downloads import DOWNLOAD_FILES, downloads_from_files, stream_downloads
+from railtempo.sources.downloads import DOWNLOAD_FILES, LayoutError, downloads_from_files, stream_downloads
 from railtempo.sources.tables import batch_bytes, read_table, stream_table
 from railtempo.storage.catalog import attach, register
 from railtempo.storage.lake import GOLD_MODELS, Lake
@@ -229,7 +229,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result = COMMANDS[options.command][1](Run(spark or build_session(settings), options, days))
     except DataTestsFailed as failure:
         result, status = failure.args[0], 1
-    except UsageError as error:
+    except (UsageError, LayoutError) as error:
         parser.error(str(error))
     if options.output:
         result.write.parquet(options.output)

@@ -9,10 +9,14 @@ from railtempo.functions.clock import from_epoch
 DOWNLOAD_FILES = {"timetable_archives": ("archive_id", "*.zip"), "feed_blobs": ("blob_id", "*.pb")}
 
 
+class LayoutError(ValueError):
+    """A folder of fetched files doesn't show which day they belong to."""
+
+
 def _files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=DOWNLOAD_FILES[table][1])
     if not {"run_date", "date"} & set(files.columns) and files.inputFiles():
-        raise ValueError(f"the files in {folder} must lie in folders named run_date=<day> or date=<day>")
+        raise LayoutError(f"the files in {folder} must lie in folders named run_date=<day> or date=<day>")
     return files
 
 
@@ -42,7 +46,7 @@ def stream_downloads(spark: SparkSession, folder: str, table: str, batch_bytes:
     """Like `downloads_from_files`, as a stream of the files that land under new names. One must be there already."""
     files = _files(spark, folder, table)
     if files.select("path").isEmpty():
-        raise ValueError(f"{folder} holds no file yet that shows how its folders are named")
+        raise LayoutError(f"{folder} holds no file yet that shows how its folders are named")
     options = {"pathGlobFilter": DOWNLOAD_FILES[table][1], "maxBytesPerTrigger": batch_bytes}
     return _as_downloads(spark.readStream.load(folder, "binaryFile", files.schema, **options), table)
 

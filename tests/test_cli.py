@@ -109,6 +109,14 @@ def test_wrong_usage_exits_with_2(call, arguments):
     assert stop.value.code == 2
 
 
+@pytest.mark.parametrize("command", ["load-feed", "stream-feeds", "stream-timetables"])
+def test_files_outside_day_folders_are_refused(call, tmp_path, command):
+    (tmp_path / "feed.pb").write_bytes(feed(A=0))
+    with pytest.raises(SystemExit) as stop:
+        call(command, "--downloads", tmp_path, "--day", MONDAY)
+    assert stop.value.code == 2
+
+
 def test_object_store_settings_come_from_the_environment():
     # The address and the keys are made up for this test.
     made_up = {"ENDPOINT": "http://store.example:9000", "ACCESS_KEY": "made-up-id", "SECRET_KEY": "made-up-secret"}
