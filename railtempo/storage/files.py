@@ -23,6 +23,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, for libraries that don't know Spark's default file system."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def matching(self, folder: str, pattern: str) -> list[str]:
         """Paths, relative to `folder`, that match a glob pattern."""
         found = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
