@@ -88,8 +88,9 @@ class _BlockReader(HTMLParser):
 
     def _path_below(self, outer: _Open, tag: str, names: str, words: set[str], attributes: dict) -> TagPath:
         outer.children[tag] += 1
-        # Layout boxes without any name can be told apart only by their place.
-        place = outer.children[tag] if tag in CONTAINERS and not names and not outer.path.in_article else 0
+        # Layout boxes and lists without any name can be told apart only by their place.
+        is_box = tag in CONTAINERS or tag in ("ol", "ul")
+        place = outer.children[tag] if is_box and not names and (tag != "div" or not outer.path.in_article) else 0
         key = (outer.path, tag, re.sub(r"[-_]\d+\b", "", names), place)
         if key not in self.paths:
             hints = frozenset(words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS)

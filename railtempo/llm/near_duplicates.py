@@ -166,7 +166,7 @@ def _grouped(documents: DataFrame, similarity: Similarity, tile_rows: int) -> Da
 def near_duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Per row its `doc_id`, `n_shingles`, `component_id` (the least id that links reach) and whether it is that, `kept`.
+    """Per row its `doc_id`, `n_shingles`, `component_id` (the least id that links reach) and `kept` (it is that).
 
     A text that is null or has no words is linked with nothing. Each row is a document whatever its id, so repeats
     get equal results. A null id is never the least, unless its whole group has no other. Other columns are ignored.
