@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "one",
     "  two\n\nWORDS  ",
     "no\xa0break and\x85other \x1c spaces\xa0 \nhere",
-    "Ünïcode É é é ΟΔΟΣ İ 日本語のテキスト。 🙂👩‍🔬 \x00 � ﻿",
+    "Ünïcode É é e\u0301 ΟΔΟΣ İ 日本語のテキスト。 🙂👩\u200d🔬 \x00 \ufffd \ufeff",
     "it's <|endoftext|> <s> ▁marked ▁ ▁▁ # $1,000.50, a.b,c",
     "a" * 3000,
     " " * 100 + "x" + " " * 37,

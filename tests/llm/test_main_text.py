@@ -58,7 +58,7 @@ def test_the_article_is_found_in_any_layout(layout, paragraph_words):
         (f"<div class=x>{line(1, 40)}</div><article><p>Hi</p></article>", "Hi"),
         ("<p>1 < 2 <![odd]> holds</p><p>cut off <a href='", "1 < 2 holds\n\ncut off"),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"),
-        ("<p>&#" + "9" * 5000 + ";</p>", "�"),
+        ("<p>&#" + "9" * 5000 + ";</p>", "\ufffd"),
     ],
     ids=range(8),
 )

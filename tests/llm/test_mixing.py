@@ -52,7 +52,7 @@ def test_the_sample_sources_come_near_their_targets(spark, sample_dir):
 
 
 def test_odd_rows_and_sources_are_mixed_alike_however_they_are_partitioned(spark):
-    sources = ["a", "a", "a", "B", "é", "\U0001f600", "￿", "", None]
+    sources = ["a", "a", "a", "B", "é", "\U0001f600", "\uffff", "", None]
     given = [(n, prose(n, 5 + 7 * n), "en", sources[n % 9]) for n in range(150)]
     rows = with_clashing_columns(documents(spark, [*given, *odd_rows(), (500, None, None, "no words")]))
     weights = cycling_weights(rows, (3, 1, 2))
