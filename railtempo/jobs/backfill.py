@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtempo.functions.aggregates import set_fingerprint
-from railtempo.jobs.bronze import land_blobs, landed
+from railtempo.jobs.bronze import land_blobs, landed_days
 from railtempo.jobs.days import FIRST_DAY, checked_days, day_range, days_in, on_days
 from railtempo.jobs.silver import landed_updates
 from railtempo.operators.parallel import together
-from railtempo.plans.models import delay_fact, trip_dimension
+from railtempo.plans.models import delay_fact
 from railtempo.schemas import DATE, LONG, TEXT, struct
+from railtempo.sources.loaded import days_with_timetable, timetable_by_day
 from railtempo.sources.tables import read_tables
 from railtempo.storage.lake import Lake
 from railtempo.storage.snapshots import SnapshotTable
@@ -64,25 +65,29 @@ def _outcome(
     )
 
 
-def _process(lake: Lake, blobs: DataFrame, history: DataFrame, trips: DataFrame, days: Sequence[date]) -> DataFrame:
-    silver = lake.silver("trip_updates")
-    _, in_history = together(
-        lake.spark, lambda: land_blobs(lake, blobs, days), lambda: days_in(on_days(history, days))
-    )
-    reloaded = days_in(landed(lake.blobs(), days))
-    to_copy = set(in_history) - set(reloaded) - set(silver.days())
-    if changed := to_copy.union(reloaded):
-        copied = on_days(history, to_copy).select(*silver.schema.names)
-        silver.replace_days(copied.unionByName(landed_updates(lake, reloaded)), changed)
-    lake.fact().replace_days(delay_fact(silver.read(days), trip_dimension(trips)), days)
+def _process(
+    lake: Lake, blobs: DataFrame, history: DataFrame | None, trips: DataFrame | None, days: Sequence[date]
+) -> DataFrame:
+    silver = lake.trip_updates()
+    known = silver.read(days) if history is None else history
+    _, in_history = together(lake.spark, lambda: land_blobs(lake, blobs, days), lambda: days_in(on_days(known, days)))
+    reloaded = landed_days(lake.blobs(), days)
+    to_copy = set() if history is None else set(in_history) - set(reloaded)
+    copied = on_days(known, to_copy).select(*silver.schema.names)
+    silver.load_days(copied.unionByName(landed_updates(lake, reloaded)), to_copy.union(reloaded))
+    built = set(days).intersection(silver.days())
+    if trips is None:
+        built.intersection_update(days_with_timetable(lake, "trips", days))
+        trips = timetable_by_day(lake, "trips", built)
+    lake.fact().load_days(delay_fact(silver.read(built), trips), built)
     return _outcome(lake, blobs, days, reloaded, in_history)
 
 
 def backfill(
     lake: Lake,
     blobs: DataFrame,
-    history: DataFrame,
-    trips: DataFrame,
+    history: DataFrame | None,
+    trips: DataFrame | None,
     first: date,
     last: date,
     *,
@@ -92,8 +97,9 @@ def backfill(
     """Bring the lake's trip updates and fact up to date from `first` to `last`, and report each day.
 
     A day with a readable feed is loaded from it and counts as `replaced` if `history`, the trip updates
-    collected so far, has rows for it, else as `added`. Any other day is `kept` as it is, being copied from
-    `history` if the lake lacks it, or is `missing`.
+    collected so far, has rows for it, else as `added`. Any other day is `kept` as `history` has it, or is
+    `missing` and changes nothing. Without a `history`, it is what the lake holds. Without `trips`, each day's
+    updates meet the lake's timetable that was in force on that day.
 
     The days of a step are processed in the same Spark jobs and then entered in the ledger, so after a stop
     only the unfinished steps run. `redo` first strikes the range from the ledger.

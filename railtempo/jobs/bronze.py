@@ -1,20 +1,21 @@
 """Landing downloads in the bronze layer, byte for byte."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railtempo.jobs.days import days_in, on_days
 from railtempo.operators.parallel import together
 from railtempo.schemas import GTFS_TABLES
 from railtempo.sources.archives import check_archives, unpack
-from railtempo.sources.downloads import last_fetched
+from railtempo.sources.downloads import last_fetched, with_content
 from railtempo.sources.feed import check_blobs
-from railtempo.sources.tables import read_tables
-from railtempo.storage.lake import Lake
+from railtempo.sources.tables import read_table, read_tables
+from railtempo.storage.lake import Lake, MissingInput
+from railtempo.storage.scratch import materialize_measured
 from railtempo.storage.tables import DailyTable
 
 log = logging.getLogger(__name__)
@@ -22,19 +23,45 @@ log = logging.getLogger(__name__)
 READABLE, UNREADABLE = "readable", "unreadable"
 OTHER_SHELF = "other"
 ARCHIVE_NAME, BLOB_NAME = "gtfs.zip", "trip_update.pb"
+# So many neighbouring network ids share a folder of each day, and a landing rewrites only its own folders.
+NETWORKS_PER_GROUP = 32
 
+_MEMBER = ["network_id", "run_date", "member"]
 
-def _land(table: DailyTable, checked: DataFrame, days: Sequence[date]) -> None:
+
+def _network_group() -> Column:
+    return F.expr(f"network_id DIV {NETWORKS_PER_GROUP} AS network_group")
+
+
+def _folder() -> Column:
+    return F.expr("concat('run_date=', string(run_date), '/network_group=', string(network_group))")
+
+
+def _land(
+    table: DailyTable, downloads: DataFrame, check: Callable[[DataFrame], DataFrame], days: Sequence[date]
+) -> None:
     """Keep the last readable download of each network and day, and set the unreadable ones aside.
 
     What has landed before competes too. So a call may bring the downloads of a single network, and an old
-    download that turns up late replaces nothing.
+    download that turns up late replaces nothing. The contest is held without the bytes, and only the folders with
+    a new winner are written.
     """
-    stored = table.read(days).drop("status")
-    kept = last_fetched(stored.unionByName(checked.select(*stored.columns)), "download_id")
-    status = F.when(F.col("problem").isNull(), READABLE).otherwise(UNREADABLE)
-    table.replace_partitions(kept.withColumn("status", status), clustered=len(days) == 1)
-    if unreadable := landed(table, days, UNREADABLE).count():
+    downloads, stored = on_days(downloads, days), table.read(days)
+    facts = ["download_id", "network_id", "run_date", "fetched_at", "problem"]
+    offered = check(downloads).select(*facts, _network_group(), F.lit(True).alias("is_new"))
+    rivals = offered.union(stored.select(*facts, "network_group", F.lit(False)))
+    same_folder = Window.partitionBy("run_date", "network_group")
+    winners = last_fetched(rivals, "download_id", "is_new").withColumn("changes", F.bool_or("is_new").over(same_folder))
+    winners, (new, unreadable) = materialize_measured(
+        winners, F.struct(F.count_if("is_new"), F.count_if(F.col("problem").isNotNull()))
+    )
+    if new:
+        objects = with_content(winners.where("is_new"), downloads, "download_id").union(
+            with_content(winners.where("changes AND NOT is_new"), stored, "download_id")
+        )
+        status = F.when(F.col("problem").isNull(), READABLE).otherwise(UNREADABLE)
+        table.replace_partitions(objects.withColumn("status", status), clustered=True)
+    if unreadable:
         log.warning("%d unreadable downloads are set aside in %s", unreadable, table.path)
 
 
@@ -43,39 +70,67 @@ def landed(table: DailyTable, days: Sequence[date] | None, status: str = READABL
     return table.read(days).where(F.col("status") == status)
 
 
+def landed_days(table: DailyTable, days: Sequence[date]) -> list[date]:
+    """Those of the days for which a bronze table holds a readable download."""
+    return sorted(set(days).intersection(table.days(below=f"*/status={READABLE}")))
+
+
 def land_archives(lake: Lake, archives: DataFrame, days: Sequence[date]) -> None:
     """Store the days' timetable archives, and each of their members unpacked."""
-    checked = check_archives(on_days(archives, days)).withColumnRenamed("archive_id", "download_id")
-    _land(lake.archives(), checked, days)
-    pieces = unpack(landed(lake.archives(), days), "network_id", "run_date")
+    archives = archives.withColumnRenamed("archive_id", "download_id")
+    # Members are unpacked again even if their archive had landed, since a run may have stopped between the two.
+    offered = on_days(archives, days).select("run_date", _network_group()).select(_folder()).distinct()
+    _, folders = together(
+        lake.spark,
+        lambda: _land(lake.archives(), archives, check_archives, days),
+        lambda: [folder for (folder,) in offered.collect()],
+    )
+    touched = landed(lake.archives(), days).where(_folder().isin(folders))
+    pieces = unpack(touched, "network_id", "run_date", "network_group")
     shelf = F.when(F.col("table_name").isin(*GTFS_TABLES), F.col("table_name")).otherwise(OTHER_SHELF)
-    lake.members().replace_days(pieces.withColumn("shelf", shelf), days, clustered=True)
+    lake.members().replace_folders(pieces.withColumn("shelf", shelf), folders, clustered=True)
 
 
 def land_blobs(lake: Lake, blobs: DataFrame, days: Sequence[date]) -> None:
     """Store the days' real-time feeds."""
-    _land(lake.blobs(), check_blobs(on_days(blobs, days)).withColumnRenamed("blob_id", "download_id"), days)
+    _land(lake.blobs(), blobs.withColumnRenamed("blob_id", "download_id"), check_blobs, days)
+
+
+def whole_members(pieces: DataFrame) -> DataFrame:
+    """Each member of some stored pieces byte for byte, in one row. Like a download, it must be under 2 GB."""
+    content = F.coalesce(F.expr("listagg(content) WITHIN GROUP (ORDER BY part)"), F.lit(b""))
+    joined = pieces.groupBy(*_MEMBER).agg(content.alias("content"))
+    return joined.select(*_MEMBER, F.length("content").cast("bigint").alias("size_bytes"), "content")
+
+
+def landed_member(lake: Lake, network_id: int, day: date, member: str) -> DataFrame:
+    """One of the `whole_members`, by its full name in the archive. It is an error if it never landed."""
+    if day not in lake.members().days():
+        raise MissingInput(f"no timetable has landed for {day}")
+    pieces = lake.members().read([day]).where((F.col("network_id") == network_id) & (F.col("member") == member))
+    if pieces.isEmpty():
+        raise MissingInput(f"no member {member!r} of network {network_id} has landed for {day}")
+    return whole_members(pieces)
 
 
 def stored_objects(lake: Lake) -> DataFrame:
-    """Every readable object in bronze, with its size and SHA-256 digest."""
+    """Every readable object in bronze, with its size and SHA-256 digest.
+
+    A member's digest was taken while unpacking, so that its pieces need not meet. It is null if the stored pieces
+    no longer add up to the checksum that was noted with it.
+    """
     size = F.length("content").cast("bigint")
 
-    def describe(objects: DataFrame, source: str, name: Column, size_bytes: Column, digest: Column) -> DataFrame:
-        details = {"source": F.lit(source), "member": name, "size_bytes": size_bytes, "sha256": digest}
+    def described(objects: DataFrame, source: str, name: str) -> DataFrame:
+        details = {"source": F.lit(source), "member": F.lit(name), "size_bytes": size, "sha256": F.sha2("content", 256)}
         return objects.select("network_id", "run_date", *(value.alias(key) for key, value in details.items()))
 
-    members = (
-        lake.members()
-        .read()
-        .groupBy("network_id", "run_date", "member")
-        .agg(F.sum(size).alias("size_bytes"), F.max("sha256").alias("sha256"))
-    )
-    digest = F.sha2("content", 256)
+    intact = F.sum((F.col("part") + 1) * F.crc32("content")) == F.max("checksum")
+    totals = F.sum(size).alias("size_bytes"), F.when(intact, F.max("sha256")).alias("sha256")
     return (
-        describe(landed(lake.archives(), None), "raw", F.lit(ARCHIVE_NAME), size, digest)
-        .unionByName(members.withColumn("source", F.lit("theory")))
-        .unionByName(describe(landed(lake.blobs(), None), "continue", F.lit(BLOB_NAME), size, digest))
+        described(landed(lake.archives(), None), "raw", ARCHIVE_NAME)
+        .unionByName(lake.members().read().groupBy(*_MEMBER).agg(*totals).withColumn("source", F.lit("theory")))
+        .unionByName(described(landed(lake.blobs(), None), "continue", BLOB_NAME))
     )
 
 
@@ -89,3 +144,10 @@ def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: land_blobs(lake, blobs, days_in(blobs)),
     )
     return stored_objects(lake)
+
+
+def bronze_member_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all timetables, and read every member back out of bronze."""
+    archives, lake = read_table(spark, data_dir, "timetable_archives"), Lake.temporary(spark)
+    land_archives(lake, archives, days_in(archives))
+    return whole_members(lake.members().read())

@@ -3,18 +3,20 @@
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtempo.jobs import silver
 from railtempo.jobs.bronze import land_archives, land_blobs
 from railtempo.jobs.days import FIRST_DAY, checked_days, days_in
-from railtempo.jobs.gold import lake_sources, run_models
-from railtempo.jobs.silver import timetable_audit, write_feed_entities, write_timetable, write_trip_updates
+from railtempo.jobs.gold import run_models
 from railtempo.operators.data_tests import summarize
 from railtempo.operators.parallel import together
-from railtempo.plans.models import ROUTE_TESTS, delay_fact, route_dimension, trip_dimension
+from railtempo.plans.models import ROUTE_TESTS, delay_fact, route_dimension
 from railtempo.schemas import BOOLEAN, DATE, LONG, TEXT, struct
+from railtempo.sources.loaded import timetable_in_force
 from railtempo.sources.tables import read_table, read_tables
 from railtempo.storage.catalog import attach
 from railtempo.storage.lake import Lake
@@ -27,23 +29,30 @@ def load_timetable(lake: Lake, archives: DataFrame, days: Iterable[date]) -> Dat
     """Land the days' archives and turn them into silver tables. Returns the rows written per day and table."""
     days = checked_days(days)
     land_archives(lake, archives, days)
-    write_timetable(lake, days)
-    return timetable_audit(lake).read(days)
+    silver.write_timetable(lake, days)
+    return silver.timetable_audit(lake).read(days)
+
+
+def load_other_tables(lake: Lake, archives: DataFrame, days: Iterable[date]) -> DataFrame:
+    """Land the days' archives and make a typed table of each member outside the known ones. Returns their columns."""
+    land_archives(lake, archives, sorted(set(days)))
+    silver.write_other_tables(lake)
+    return silver.other_tables(lake).catalog.read().orderBy("table_name", "position")
 
 
 def load_feed(lake: Lake, blobs: DataFrame, days: Iterable[date]) -> DataFrame:
     """Land the days' feeds and turn them into silver trip updates, which are returned."""
     days = checked_days(days)
     land_blobs(lake, blobs, days)
-    write_trip_updates(lake, days)
+    silver.write_trip_updates(lake, days)
     return lake.silver("trip_updates").read(days)
 
 
 def load_entities(lake: Lake, blobs: DataFrame, days: Iterable[date]) -> DataFrame:
     """Land the days' feeds and keep their entities, which unlike the trip updates also show cancellations."""
-    days = checked_days(days)
+    days = sorted(set(days))
     land_blobs(lake, blobs, days)
-    write_feed_entities(lake, days)
+    silver.write_feed_entities(lake, days)
     return lake.silver("feed_entities").read(days)
 
 
@@ -63,13 +72,16 @@ def _test_routes(lake: Lake, days: Sequence[date]) -> None:
 
 def _write_dimensions(lake: Lake) -> None:
     """The dimensions show the newest timetable in the lake, so redoing an old day doesn't set them back."""
-    run_models(lake, lake_sources(lake, [date.max]), None, test=False, only=["dim_trips", "dim_routes"])
+    if lake.exports().days():
+        run_models(lake, partial(timetable_in_force, lake), None, test=False, only=["dim_trips", "dim_routes"])
 
 
 def _write_fact(lake: Lake, days: Sequence[date]) -> None:
-    trips_by_day = trip_dimension(lake.silver("trips").read(days), "run_date")
-    updates = lake.silver("trip_updates").read(days)
-    lake.fact().replace_days(delay_fact(updates, trips_by_day, on=["trip_id", "run_date"]), days)
+    complete = set(days) & set(lake.exports().days()) & set(lake.trip_updates().days())
+    if lacking := sorted(set(days) - complete):
+        log.warning("the fact stays as it is for %s: no timetable or no feed was loaded", ", ".join(map(str, lacking)))
+    trips_by_day = lake.silver("trips").read(complete)
+    lake.fact().load_days(delay_fact(lake.trip_updates().read(complete), trips_by_day), complete)
     attach(lake, ["fact_train_trips"])
 
 
@@ -93,6 +105,22 @@ def timetable_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_timetable(Lake.temporary(spark), archives, days_in(archives, since=FIRST_DAY)).drop("path")
 
 
+def gtfs_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the timetable of every day and return what silver holds of the columns that it doesn't declare."""
+    archives, lake = read_table(spark, data_dir, "timetable_archives"), Lake.temporary(spark)
+    days = days_in(archives)
+    land_archives(lake, archives, days)
+    silver.write_timetable(lake, days)
+    return silver.extra_values(lake)
+
+
+def gtfs_unknown_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make typed tables of the members outside the known ones, such as shapes, and return each stored value."""
+    archives, lake = read_table(spark, data_dir, "timetable_archives"), Lake.temporary(spark)
+    load_other_tables(lake, archives, days_in(archives))
+    return silver.other_tables(lake).values()
+
+
 def feed_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed of every day and return the silver trip updates."""
     blobs = read_table(spark, data_dir, "feed_blobs")
@@ -102,7 +130,7 @@ def feed_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed of every day and return its nested entities, with every unset field null."""
     blobs = read_table(spark, data_dir, "feed_blobs")
-    return load_entities(Lake.temporary(spark), blobs, days_in(blobs, since=FIRST_DAY))
+    return load_entities(Lake.temporary(spark), blobs, days_in(blobs))
 
 
 def data_preparation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from railtempo.plans.models import (
 )
 from railtempo.sources.tables import read_table, read_tables
 from railtempo.storage.catalog import attach
-from railtempo.storage.lake import GOLD_MODELS, Lake
+from railtempo.storage.lake import GOLD_MODELS, Lake, MissingInput
 from railtempo.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -37,11 +37,6 @@ def folder_sources(spark: SparkSession, data_dir: str) -> Sources:
     return lambda name: read_table(spark, data_dir, name)
 
 
-def lake_sources(lake: Lake, days: Sequence[date]) -> Sources:
-    """The lake's own silver tables: the days' trip updates, and the newest timetable loaded by their end."""
-    return lambda name: lake.silver(name).read(days) if name == "trip_updates" else lake.timetable(name, max(days))
-
-
 @dataclass(frozen=True)
 class Model:
     name: str
@@ -74,7 +69,7 @@ def _write(lake: Lake, model: str, rows: DataFrame, days: Sequence[date] | None)
     elif days is None:
         lake.fact().replace_partitions(rows)
     else:
-        lake.fact().replace_days(rows, days)
+        lake.fact().load_days(rows, days)
 
 
 def _failed_tests(lake: Lake, model: Model) -> int:
@@ -143,6 +138,8 @@ def dashboard_ranking(spark: SparkSession) -> DataFrame:
 def rewrite_fact_day(lake: Lake, day: date, keep_other_days: bool = True) -> None:
     """Write one day of the fact again without its repeated rows, optionally as the table's only day."""
     fact = lake.fact()
+    if day not in fact.days():
+        raise MissingInput(f"the fact has no day {day}")
     rows = fact.read([day]).distinct()
     if keep_other_days:
         fact.replace_days(rows, [day])

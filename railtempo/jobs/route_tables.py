@@ -79,27 +79,29 @@ def _verdicts(exports: DataFrame, candidates: DataFrame) -> DataFrame:
 def publish_tested_routes(lake: Lake, archives: DataFrame, days: Iterable[date]) -> DataFrame:
     """Test each day's route dimension out of sight, and serve the newest that passes.
 
-    Returns the verdicts of all days so far, each with the day that was being served after it.
+    Returns the verdicts of all days so far, each with the day that was being served after it. A day that passed
+    and then fails on a second fetch is no longer `published`, but its first version goes on being served.
     """
     days = list(days)
     exports = daily_exports(on_days(archives, days), ["routes"])
     candidates = materialize(route_dimension(exports.rows("routes"), "run_date"))
     verdicts, passed = materialize_measured(
-        _verdicts(exports.listing, candidates), F.max(F.when(F.col("published"), F.col("run_date")))
+        _verdicts(exports.listing, candidates), F.collect_set(F.when(F.col("published"), F.col("run_date")))
     )
-    verdict_log, served = lake.daily("audit/route_verdicts", _VERDICT), served_routes(lake)
+    verdict_log, served = lake.daily("audit/route_verdicts", struct(_VERDICT, has_passed=BOOLEAN)), served_routes(lake)
+    serving = [date.fromisoformat(served.notes()["day"])] if served.version() else []
+    ever_passed = {*passed, *serving, *days_in(verdict_log.read().where("published OR has_passed"))}
 
     def serve() -> None:
-        if passed and passed.isoformat() >= served.notes().get("day", ""):
-            served.commit(on_days(candidates, [passed]), day=passed)
+        if passed and max(passed) == max([*passed, *serving]):
+            served.commit(on_days(candidates, [max(passed)]), day=max(passed))
 
     failing = failing_rows(candidates, ROUTE_TESTS, by=["run_date"])
     together(lake.spark, serve, lambda: failed_routes(lake).replace_days(failing, days))
-    verdict_log.replace_days(verdicts, days)
+    verdict_log.replace_days(verdicts.withColumn("has_passed", F.col("run_date").isin(ever_passed)), days)
 
-    published = sorted(days_in(verdict_log.read().where("published")))
-    so_far = F.filter(F.lit(published).cast("array<date>"), lambda day: day <= F.col("run_date"))
-    return verdict_log.read().withColumn("serving_date", F.array_max(so_far))
+    so_far = F.filter(F.lit(sorted(ever_passed)).cast("array<date>"), lambda day: day <= F.col("run_date"))
+    return verdict_log.read().drop("has_passed").withColumn("serving_date", F.array_max(so_far))
 
 
 def _standing(routes: DataFrame, keys: list[str], *precedence: str) -> DataFrame:

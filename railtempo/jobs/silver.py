@@ -8,17 +8,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtempo.jobs.bronze import OTHER_SHELF, landed
+from railtempo.jobs.bronze import OTHER_SHELF, landed, landed_days
+from railtempo.jobs.inferred_tables import InferredTables
 from railtempo.operators.parallel import together
-from railtempo.schemas import DATE, GTFS_TABLES, LONG, TEXT, struct
+from railtempo.schemas import DATE, GTFS_KEYS, GTFS_TABLES, LONG, TEXT, struct
 from railtempo.sources.feed import decode_entities, read_stop_updates
-from railtempo.sources.members import parse_records, parse_table, records_as_columns
+from railtempo.sources.members import parse_table
 from railtempo.storage.lake import Lake
 from railtempo.storage.tables import DailyTable
 
 log = logging.getLogger(__name__)
 
 _NAMES_IN_WARNING = 20
+_RECORD_IDS = {table: key[0] if key else "feed_publisher_name" for table, key in GTFS_KEYS.items()}
 
 
 def timetable_audit(lake: Lake) -> DailyTable:
@@ -28,7 +30,7 @@ def timetable_audit(lake: Lake) -> DailyTable:
 
 
 def _shelf(pieces: DataFrame, shelf: str) -> DataFrame:
-    return pieces.where(F.col("shelf") == shelf).drop("shelf")
+    return pieces.where(F.col("shelf") == shelf).drop("shelf", "network_group")
 
 
 def _warn_of_skipped(pieces: DataFrame) -> None:
@@ -37,13 +39,9 @@ def _warn_of_skipped(pieces: DataFrame) -> None:
         log.warning("members that are no known table stay in bronze and are not loaded, such as %s", shown)
 
 
-def _count_rows(lake: Lake, pieces: DataFrame, days: Sequence[date]) -> DataFrame:
+def _count_rows(lake: Lake, exports: DataFrame, days: Sequence[date]) -> DataFrame:
     """Audit rows for the tables that have a member. Counting Parquet rows reads no column."""
-    supplied = (
-        pieces.where((F.col("shelf") != OTHER_SHELF) & (F.col("part") == 0))
-        .groupBy("run_date", "table_name")
-        .agg(F.count_distinct("network_id").alias("networks"))
-    )
+    supplied = exports.groupBy("run_date", "table_name").agg(F.count("*").alias("networks"))
     tables = {name: lake.silver(name) for name in GTFS_TABLES}
     rows = [table.read(days).select("run_date", F.lit(name).alias("table_name")) for name, table in tables.items()]
     written = reduce(DataFrame.unionByName, rows).groupBy("run_date", "table_name").count()
@@ -61,30 +59,60 @@ def write_timetable(lake: Lake, days: Sequence[date]) -> None:
     pieces = lake.members().read(days)
 
     def write(table: str) -> None:
-        lake.silver(table).replace_days(parse_table(_shelf(pieces, table), table), days, clustered=True)
+        lake.silver(table).replace_days(parse_table(_shelf(pieces, table), table, extras=True), days, clustered=True)
 
     together(lake.spark, partial(_warn_of_skipped, pieces), *(partial(write, table) for table in GTFS_TABLES))
-    timetable_audit(lake).replace_days(_count_rows(lake, pieces, days), days)
+    exports = pieces.where((F.col("shelf") != OTHER_SHELF) & (F.col("part") == 0))
+    together(
+        lake.spark,
+        lambda: lake.exports().replace_days(exports, days),
+        lambda: timetable_audit(lake).replace_days(_count_rows(lake, exports, days), days),
+    )
+
+
+def extra_values(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
+    """One row per value that the timetable tables hold for a column they don't declare, with its record's id."""
+
+    def of_table(table: str) -> DataFrame:
+        stop_sequence = F.col("stop_sequence") if table == "stop_times" else F.lit(None).cast("int")
+        record = F.lit(table).alias("table_name"), F.col(_RECORD_IDS[table]).alias("record_id")
+        values = stop_sequence.alias("stop_sequence"), F.explode("extras").alias("column_name", "value")
+        return lake.silver(table).read(days).select("network_id", "run_date", *record, *values)
+
+    return reduce(DataFrame.union, map(of_table, GTFS_TABLES))
+
+
+def other_tables(lake: Lake) -> InferredTables:
+    """The members outside the eight known tables, of all days."""
+    return InferredTables(lake, "silver/other")
+
+
+def current_other_tables(lake: Lake) -> InferredTables:
+    """The undated copies of the members outside the eight known tables."""
+    return InferredTables(lake, "silver/current/other")
+
+
+def write_other_tables(lake: Lake) -> None:
+    """Rebuild the `other_tables` from all landed days, since a new day may widen the type of any column."""
+    other_tables(lake).replace(_shelf(lake.members().read(), OTHER_SHELF))
 
 
 def write_current_timetable(lake: Lake, day: date) -> None:
     """Replace the undated tables by the day's landed members, whether their tables are known or not."""
-    pieces = lake.members().read([day]).drop("run_date")
+    pieces = lake.members().read([day])
 
     def write(table: str) -> None:
-        lake.current(table).replace(parse_table(_shelf(pieces, table), table))
-
-    def write_extras() -> None:
-        lake.current_extras().replace(parse_records(_shelf(pieces, OTHER_SHELF)))
+        lake.current(table).replace(parse_table(_shelf(pieces, table), table, extras=True))
 
-    together(lake.spark, write_extras, *(partial(write, table) for table in GTFS_TABLES))
+    write_others = partial(current_other_tables(lake).replace, _shelf(pieces, OTHER_SHELF))
+    together(lake.spark, write_others, *(partial(write, table) for table in GTFS_TABLES))
 
 
 def read_current(lake: Lake, table: str) -> DataFrame:
-    """An undated table by its name. One that has no declared schema, such as `shapes`, gets inferred types."""
-    if table in GTFS_TABLES:
+    """An undated table by its name, which need not be a known one. It is an error if it was never written."""
+    if table in GTFS_TABLES and lake.current(table).exists():
         return lake.current(table).read()
-    return records_as_columns(lake.current_extras().read().where(F.col("table_name") == table), "network_id")
+    return current_other_tables(lake).read(table)
 
 
 def landed_updates(lake: Lake, days: Sequence[date]) -> DataFrame:
@@ -93,11 +121,11 @@ def landed_updates(lake: Lake, days: Sequence[date]) -> DataFrame:
 
 
 def write_trip_updates(lake: Lake, days: Sequence[date]) -> None:
-    """Replace the days in the trip updates by the stop updates of their landed feeds."""
-    lake.silver("trip_updates").replace_days(landed_updates(lake, days), days)
+    """Replace the days in the trip updates by the stop updates of their landed feeds. Days without any stay."""
+    lake.trip_updates().load_days(landed_updates(lake, days), landed_days(lake.blobs(), days))
 
 
 def write_feed_entities(lake: Lake, days: Sequence[date]) -> None:
-    """Replace the days in the feed entities by those of their landed feeds, still nested."""
+    """Replace the days in the feed entities by those of their landed feeds, still nested. Days without any stay."""
     entities = decode_entities(landed(lake.blobs(), days), "run_date", as_sent=True)
-    lake.silver("feed_entities").replace_days(entities, days)
+    lake.silver("feed_entities").load_days(entities, landed_days(lake.blobs(), days))

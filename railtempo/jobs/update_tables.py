@@ -12,7 +12,7 @@ from railtempo.plans.observed import CALL, arrivals, has_feed_time, is_plausible
 from railtempo.schemas import BYTES, DATE, INSTANT, LONG, STOP_UPDATE, TEXT, TRIP_UPDATES, struct
 from railtempo.sources.tables import read_table, read_tables
 from railtempo.storage.lake import Lake
-from railtempo.storage.snapshots import SnapshotTable
+from railtempo.storage.merged import MergedTable
 from railtempo.storage.tables import DailyTable
 
 CLEAN, QUARANTINED = "clean", "quarantined"
@@ -32,9 +32,10 @@ def screening_audit(lake: Lake) -> DailyTable:
     return lake.daily("audit/screening", struct(run_date=DATE, clean_rows=LONG, quarantined_rows=LONG))
 
 
-def stop_state(lake: Lake) -> SnapshotTable:
-    """The newest report of every trip at every stop. The note `days` lists the days merged into it."""
-    return lake.snapshots("gold/stop_state", struct(STOP_UPDATE, first_run_date=DATE))
+def stop_state(lake: Lake) -> MergedTable:
+    """The newest report of every trip at every stop. The note `days` has a digest of each day merged into it."""
+    schema = struct(STOP_UPDATE, first_run_date=DATE)
+    return MergedTable(lake.spark, f"{lake.root}/gold/stop_state", schema, newest_reports)
 
 
 def change_log(lake: Lake) -> DailyTable:
@@ -91,21 +92,27 @@ def newest_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def _day_digests(trip_updates: DataFrame) -> dict[str, str]:
+    row_hash = F.xxhash64(*STOP_UPDATE.names, F.isnull("arrival_time")).cast("decimal(20)")
+    digest = F.concat_ws(":", F.count("*"), F.sum(row_hash))
+    return {str(day): found for day, found in trip_updates.groupBy("run_date").agg(digest).collect()}
+
+
 def merge_stop_state(
     lake: Lake, trip_updates: DataFrame, days: Iterable[date], days_per_merge: int = DAYS_PER_MERGE
 ) -> DataFrame:
-    """Merge those of the days that the state doesn't hold yet, and return it.
+    """Merge those of the days that are new to the state, or whose rows have changed, and return it.
 
     The state and its list of days change together, so after a stop a day is either wholly in it or not at all.
     """
     table = stop_state(lake)
-    merged = set(map(date.fromisoformat, table.notes().get("days", [])))
-    pending = sorted(set(days) - merged)
+    merged, offered = table.notes().get("days", {}), _day_digests(on_days(trip_updates, days))
+    pending = sorted(day for day, digest in offered.items() if merged.get(day) != digest)
     for start in range(0, len(pending), days_per_merge):
         step = pending[start : start + days_per_merge]
-        merged.update(step)
-        reports = on_days(trip_updates, step).withColumnRenamed("run_date", "first_run_date")
-        table.commit(newest_reports(table.read().unionByName(reports)), days=sorted(merged))
+        merged |= {day: offered[day] for day in step}
+        reports = on_days(trip_updates, map(date.fromisoformat, step)).withColumnRenamed("run_date", "first_run_date")
+        table.merge(reports, days=dict(sorted(merged.items())))
     return table.read()
 
 

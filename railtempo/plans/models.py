@@ -1,7 +1,5 @@
 """The four warehouse models and the dashboard's query."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +34,12 @@ def route_dimension(routes: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def delay_fact(trip_updates: DataFrame, dim_trips: DataFrame, on: Sequence[str] = ("trip_id",)) -> DataFrame:
+def delay_fact(trip_updates: DataFrame, dim_trips: DataFrame) -> DataFrame:
     """Every stop update of a known trip, with its route. A trip listed twice gives its updates twice.
 
-    `date` is the day of processing. Add `run_date` to `on` if each day has its own trips.
+    `date` is the day of processing. If the trips have a `run_date`, each day's updates meet only that day's trips.
     """
+    on = ["trip_id", "run_date"] if "run_date" in dim_trips.columns else ["trip_id"]
     return lookup(trip_updates, dim_trips.select(*on, "route_id"), on).select(
         "trip_id",
         "route_id",

@@ -83,6 +83,18 @@ GTFS_TABLES = {
     ),
 }
 
+# The columns that should identify a row of each table, in an order in which tables refer only to earlier ones.
+GTFS_KEYS = {
+    "feed_info": (),
+    "agency": ("agency_id",),
+    "routes": ("route_id",),
+    "calendar_dates": ("service_id", "date"),
+    "stops": ("stop_id",),
+    "trips": ("trip_id",),
+    "stop_times": ("trip_id", "stop_sequence"),
+    "transfers": ("from_stop_id", "to_stop_id"),
+}
+
 STOP_UPDATE = struct(
     trip_id=TEXT,
     stop_id=TEXT,

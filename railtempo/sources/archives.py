@@ -24,11 +24,14 @@ from railtempo.sources.content import describe_content, explode_content
 from railtempo.sources.downloads import readable
 
 PIECE_BYTES = 1 << 20
+# A piece goes on to the end of its last line, but no further than this: a member need not have line ends at all.
+MAX_LINE_BYTES = 16 << 20
 
-# Piece 0 of a member ends with its header line and carries the digest of the whole member. The later pieces
-# hold the data lines. Joined in order of `part`, the contents are the member byte for byte.
+# Piece 0 of a member ends with its header line. It carries the digest of the whole member, and a `checksum` of all
+# pieces: the sum of their CRC-32s, each times its `part` plus one. The later pieces hold the data lines. Joined in
+# order of `part`, the contents are the member byte for byte.
 PIECE = struct(
-    member=TEXT, table_name=TEXT, part=INT, header=TEXT, rows_before=LONG, content=BYTES, sha256=TEXT
+    member=TEXT, table_name=TEXT, part=INT, header=TEXT, rows_before=LONG, content=BYTES, sha256=TEXT, checksum=LONG
 )
 _FINDINGS = struct(problem=TEXT, members=ArrayType(struct(member=TEXT, table_name=TEXT)))
 
@@ -65,21 +68,22 @@ def _inspect(content: bytes) -> tuple:
 
 
 def _cut(stream: IO[bytes], piece_bytes: int) -> Iterator[tuple]:
-    opening = line = stream.readline()
+    opening = line = stream.readline(MAX_LINE_BYTES)
     line = line.removeprefix(codecs.BOM_UTF8)
     while line in (b"\n", b"\r\n"):
-        line = stream.readline()
+        line = stream.readline(MAX_LINE_BYTES)
         opening += line
     header = line.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace") or None
 
-    digest, part, rows_before = hashlib.sha256(opening), 0, 0
-    while piece := stream.read(piece_bytes) + stream.readline():
+    digest, checksum, part, rows_before = hashlib.sha256(opening), zlib.crc32(opening), 0, 0
+    while piece := stream.read(piece_bytes) + stream.readline(MAX_LINE_BYTES):
         part += 1
-        yield part, header, rows_before, piece, None
+        yield part, header, rows_before, piece, None, None
         digest.update(piece)
+        checksum += (part + 1) * zlib.crc32(piece)
         lines = piece.split(b"\n")
         rows_before += len(lines) - lines.count(b"") - lines.count(b"\r")
-    yield 0, header, 0, opening, digest.hexdigest()
+    yield 0, header, 0, opening, digest.hexdigest(), checksum
 
 
 def _unpack(content: bytes, tables: Collection[str] | None, piece_bytes: int) -> Iterator[tuple]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railtempo.functions.clock import from_epoch
+from railtempo.operators.joins import lookup
 
 # Each table of downloads with its id column and the names of its files.
 DOWNLOAD_FILES = {"timetable_archives": ("archive_id", "*.zip"), "feed_blobs": ("blob_id", "*.pb")}
@@ -51,23 +52,31 @@ def stream_downloads(spark: SparkSession, folder: str, table: str, batch_bytes:
     return _as_downloads(spark.readStream.load(folder, "binaryFile", files.schema, **options), table)
 
 
-def last_fetched(checked: DataFrame, id_column: str) -> DataFrame:
-    """Drop the readable downloads that a later one of the same network and day supersedes.
+def last_fetched(checked: DataFrame, id_column: str, *ties: str) -> DataFrame:
+    """Drop the readable downloads that a later one of the same network and day supersedes, and the `content` of all.
 
-    Unreadable downloads, those with a `problem`, each stay once. Spark takes the first row of each window
-    before the shuffle too, so a network that was fetched very often burdens no single task.
+    Unreadable downloads, those with a `problem`, each stay once. Of rows with one id, the least by `ties` stays.
+    Spark takes the first row of each window before the shuffle too, so a network that was fetched very often
+    burdens no single task.
     """
     rivals = Window.partitionBy("network_id", "run_date", "_alone").orderBy(
-        F.desc("fetched_at"), F.desc(id_column)
+        F.desc("fetched_at"), F.desc(id_column), *ties
     )
     return (
-        checked.withColumn("_alone", F.when(F.col("problem").isNotNull(), F.col(id_column)))
+        checked.drop("content")
+        .withColumn("_alone", F.when(F.col("problem").isNotNull(), F.col(id_column)))
         .withColumn("_place", F.row_number().over(rivals))
         .where(F.col("_place") == 1)
         .drop("_alone", "_place")
     )
 
 
+def with_content(chosen: DataFrame, downloads: DataFrame, id_column: str) -> DataFrame:
+    """Add their bytes to some downloads. If these are stored, Spark knows them to be few and moves no bytes."""
+    keys = [id_column, "network_id", "run_date"]
+    return lookup(downloads.select(*keys, "content"), chosen, keys)
+
+
 def readable(checked: DataFrame) -> DataFrame:
     """The downloads without a `problem`."""
     return checked.where(F.col("problem").isNull()).drop("problem")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from railtempo.functions.clock import from_epoch
 from railtempo.schemas import BYTES, FEED_TRIP_UPDATE, INT, LONG, TEXT, struct
 from railtempo.sources.content import describe_content, explode_content
-from railtempo.sources.downloads import last_fetched, readable
+from railtempo.sources.downloads import last_fetched, readable, with_content
 from railtempo.sources.messages import as_record, as_text, message_class, spark_type, try_parse
+from railtempo.storage.scratch import materialize
 
 SLICE_BYTES = 256 << 10
 
@@ -95,7 +96,7 @@ def check_blobs(blobs: DataFrame) -> DataFrame:
 
 def daily_blobs(blobs: DataFrame) -> DataFrame:
     """The blob that counts for each network and day: the last fetched readable one."""
-    return readable(last_fetched(check_blobs(blobs), "blob_id"))
+    return with_content(materialize(readable(last_fetched(check_blobs(blobs), "blob_id"))), blobs, "blob_id")
 
 
 def _spread_slices(blobs: DataFrame, keep: Sequence[str], slice_bytes: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtempo.functions.csv_values import INFERRED_TYPES, split_line, text_value, type_width, typed_value
+from railtempo.functions.csv_values import split_line, typed_value
 from railtempo.schemas import GTFS_TABLES, TEXT
 from railtempo.sources.archives import PIECE, unpack_readable
 
@@ -28,49 +28,42 @@ def data_lines() -> Column:
     return F.when(F.col("part") > 0, F.array_remove(F.split(text, "\n"), ""))
 
 
-def parse_texts(pieces: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per data line with the named columns as text, each member bound by its own header."""
+def named_places(names: Column, *known: str) -> Column:
+    """Each `name` of a header that is neither empty nor `known`, with the `place` where it first stands."""
+    return F.transform(
+        F.array_except(names, F.lit(["", *known])),
+        lambda name: F.struct(name.alias("name"), (F.array_position(names, name) - 1).cast("int").alias("place")),
+    )
+
+
+def parse_texts(pieces: DataFrame, columns: list[str], extras: bool = False) -> DataFrame:
+    """One row per data line with the named columns as text, each member bound by its own header.
+
+    With `extras`, a map of that name holds the values of all other columns. It is null for a member without any.
+    """
     origin = _origin_columns(pieces)
     # Places are looked up once per piece. An absent column has place -1, where `get` finds null.
     places = [F.expr(f"int(array_position(_names, '{name}')) - 1 AS `{name}`") for name in columns]
+    values = [f"nullif(get(_values, `{name}`), '') AS `{name}`" for name in columns]
+    if extras:
+        places.append(named_places(F.col("_names"), *columns).alias("_others"))
+        entries = "transform(_others, other -> struct(other.name, get(_values, other.place) AS text))"
+        values.append(f"if(size(_others) > 0, map_from_entries(filter({entries}, e -> e.text != '')), NULL) AS extras")
     return (
         pieces.where(F.col("part") > 0)
         .withColumn("_names", column_names())
         .select(*origin, *places, data_lines().alias("_lines"))
         .withColumn("_line", F.explode("_lines"))
         .withColumn("_values", split_line(F.col("_line")))
-        .selectExpr(*origin, *(f"nullif(get(_values, `{name}`), '') AS `{name}`" for name in columns))
+        .selectExpr(*origin, *values)
     )
 
 
-def parse_table(pieces: DataFrame, table: str) -> DataFrame:
+def parse_table(pieces: DataFrame, table: str, extras: bool = False) -> DataFrame:
     """The rows of a known table with its declared schema. What is absent, empty or unfit becomes null."""
     schema = GTFS_TABLES[table]
     typed = {field.name: typed_value(F.col(field.name), field.dataType) for field in schema if field.dataType != TEXT}
-    return parse_texts(pieces.where(F.col("table_name") == table), schema.names).withColumns(typed)
-
-
-def parse_records(pieces: DataFrame) -> DataFrame:
-    """The rows of tables without a declared schema: `table_name` and a `record` map from name to text."""
-    origin = [*_origin_columns(pieces), "table_name"]
-    names = F.array_distinct("_names")
-    texts = F.transform(
-        names, lambda name: text_value(F.get("_values", (F.array_position("_names", name) - 1).cast("int")))
-    )
-    return (
-        pieces.select(*origin, column_names().alias("_names"), data_lines().alias("_lines"))
-        .select(*origin, "_names", F.explode("_lines").alias("_line"))
-        .withColumn("_values", split_line(F.col("_line")))
-        .select(*origin, F.map_from_arrays(names, texts).alias("record"))
-    )
-
-
-def records_as_columns(records: DataFrame, *keep: str) -> DataFrame:
-    """The `parse_records` of one table with a column per name, of the narrowest type that all its values fit."""
-    widths = records.select(F.explode("record")).groupBy("key").agg(F.max(type_width(F.col("value"))))
-    kinds = {name: TEXT if width is None else INFERRED_TYPES[width] for name, width in sorted(widths.collect())}
-    columns = (typed_value(F.col("record")[name], kind).alias(name) for name, kind in kinds.items())
-    return records.select(*keep, *columns)
+    return parse_texts(pieces.where(F.col("table_name") == table), schema.names, extras).withColumns(typed)
 
 
 def read_member(archives: DataFrame, table: str, *keep: str) -> DataFrame:

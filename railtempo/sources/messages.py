@@ -19,9 +19,9 @@ WHOLE: Messages = {
         "trip_update": (3, "TripUpdate"),
         "vehicle": (4, "VehiclePosition"),
         "alert": (5, "Alert"),
-        "shape": (6, "Identified"),
-        "stop": (7, "Identified"),
-        "trip_modifications": (8, "bytes"),
+        "shape": (6, "Shape"),
+        "stop": (7, "Stop"),
+        "trip_modifications": (8, "TripModifications"),
     },
     "Identified": {"id": (1, "bytes")},
     "TripUpdate": {"trip": (1, "Trip"), "stop_time_update": (2, ["StopUpdate"]), "timestamp": (4, "int64")},
@@ -71,6 +71,17 @@ WHOLE: Messages = {
     },
     "Translated": {"translation": (1, ["Translation"])},
     "Translation": {"text": (1, "bytes"), "language": (2, "bytes")},
+    "Shape": {"id": (1, "bytes"), "encoded_polyline": (2, "bytes")},
+    "Stop": {"id": (1, "bytes"), "stop_name": (3, "Translated"), "stop_lat": (6, "float"), "stop_lon": (7, "float")},
+    "TripModifications": {
+        "selected_trips": (1, ["SelectedTrips"]),
+        "service_dates": (3, ["bytes"]),
+        "modifications": (4, ["Modification"]),
+    },
+    "SelectedTrips": {"trip_ids": (1, ["bytes"])},
+    "Modification": {"start_stop_selector": (1, "StopSelector"), "replacement_stops": (4, ["ReplacementStop"])},
+    "StopSelector": {"stop_sequence": (1, "int64"), "stop_id": (2, "bytes")},
+    "ReplacementStop": {"travel_time_to_stop": (1, "int32"), "stop_id": (2, "bytes")},
 }
 
 # What the loads read. They pass over other kinds of entity, so a damaged alert costs no trip update. An Envelope
@@ -127,7 +138,9 @@ def as_record(message: object) -> dict:
     for field, value in message.ListFields():
         if field.message_type:
             value = as_record(value) if hasattr(value, "ListFields") else list(map(as_record, value))
-        record[field.name] = as_text(value) if isinstance(value, bytes) else value
+        elif field.type == field.TYPE_BYTES:
+            value = as_text(value) if isinstance(value, bytes) else list(map(as_text, value))
+        record[field.name] = value
     return record
 
 

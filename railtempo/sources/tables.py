@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railtempo.schemas import INPUT_TABLES
+from railtempo.sources.loaded import loaded_table
 from railtempo.storage.files import Files, escape_glob
 from railtempo.storage.lake import Lake
 
@@ -13,11 +14,12 @@ DEFAULT_BYTES_PER_BATCH = 64 << 30
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder `<data_dir>/<name>.parquet`, with its declared schema.
 
-    `data_dir` may also be the root of a lake, and the table then is what the jobs have loaded into it.
+    `data_dir` may also be the root of a lake, and the table then is what the jobs have loaded into it. Either
+    way it is an error if the table is absent.
     """
     schema, path = INPUT_TABLES[name], f"{data_dir}/{name}.parquet"
     if not Files(spark, path).exists(path) and (lake := Lake(spark, data_dir)).exists():
-        return lake.loaded(name)
+        return loaded_table(lake, name)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

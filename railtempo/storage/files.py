@@ -29,10 +29,16 @@ class Files:
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """Paths, relative to `folder`, that match a glob pattern."""
-        found = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
-        depth = pattern.count("/") + 1
+        found, depth = self._statuses(folder, pattern), pattern.count("/") + 1
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def sizes(self, folder: str, pattern: str) -> list[int]:
+        """The bytes of each file that matches a glob pattern within `folder`."""
+        return [status.getLen() for status in self._statuses(folder, pattern)]
+
+    def _statuses(self, folder: str, pattern: str) -> list:
+        return list(self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or [])
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

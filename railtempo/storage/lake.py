@@ -1,21 +1,19 @@
 """Where each table lies under a storage root, and what it holds."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import MapType, StructType
 
 from railtempo.schemas import BYTES, DATE, DOUBLE, GTFS_TABLES, INPUT_TABLES, INSTANT, INT, LONG, TEXT, struct
 from railtempo.sources.archives import PIECE
+from railtempo.storage.compaction import CompactableTable
 from railtempo.storage.files import Files
 from railtempo.storage.scratch import scratch_path
 from railtempo.storage.snapshots import SnapshotTable
-from railtempo.storage.tables import DailyTable, PartitionedTable, Table
+from railtempo.storage.tables import DailyTable, Table
 
-DOWNLOAD = struct(
-    download_id=LONG, network_id=LONG, fetched_at=INSTANT, content=BYTES, problem=TEXT, run_date=DATE, status=TEXT
-)
+DOWNLOAD = struct(download_id=LONG, network_id=LONG, fetched_at=INSTANT, content=BYTES, problem=TEXT, run_date=DATE)
 GOLD_MODELS = {
     "dim_trips": struct(trip_id=TEXT, route_id=TEXT, direction_id=INT),
     "dim_routes": struct(
@@ -32,6 +30,15 @@ GOLD_MODELS = {
 }
 
 
+class MissingInput(LookupError):
+    """Something that a job or report needs was never loaded."""
+
+
+def _timetable_schema(table: str) -> StructType:
+    """A table's declared columns, and in `extras` each row's values of any further columns that its file has."""
+    return struct(GTFS_TABLES[table], extras=MapType(TEXT, TEXT), network_id=LONG)
+
+
 class Lake:
     """The tables under one root, which may be any path or URI that Spark can write to."""
 
@@ -47,47 +54,38 @@ class Lake:
         """Whether anything has been loaded."""
         return bool(Files(self.spark, self.root).matching(self.root, "{bronze,silver}"))
 
-    def loaded(self, name: str) -> DataFrame:
-        """One of the input tables as the lake holds it: all days of it, or the newest day of the timetable."""
-        columns = INPUT_TABLES[name].names
-        downloads = {"timetable_archives": self.archives, "feed_blobs": self.blobs}
-        if name in downloads:
-            return downloads[name]().read().withColumnRenamed("download_id", columns[0]).select(*columns)
-        return (self.timetable(name) if name in GTFS_TABLES else self.silver(name).read()).select(*columns)
-
-    def timetable(self, name: str, as_of: date = date.max) -> DataFrame:
-        """The newest day of a timetable table that is not after `as_of`."""
-        table = self.silver(name)
-        return table.read([day for day in table.days() if day <= as_of][-1:])
-
     def archives(self) -> DailyTable:
         """Each network's archive of the day, and the unreadable ones under their own `status`."""
-        return self.daily("bronze/raw", DOWNLOAD, ["run_date", "status"])
+        return self._bronze("raw", DOWNLOAD, "status")
 
     def blobs(self) -> DailyTable:
         """Each network's feed of the day, and the unreadable ones under their own `status`."""
-        return self.daily("bronze/continue", DOWNLOAD, ["run_date", "status"])
+        return self._bronze("continue", DOWNLOAD, "status")
 
     def members(self) -> DailyTable:
         """The unpacked members in pieces, on one `shelf` per known table and one for all others."""
-        schema = struct(PIECE, network_id=LONG, run_date=DATE, shelf=TEXT)
-        return self.daily("bronze/theory", schema, ["run_date", "shelf"])
+        return self._bronze("theory", struct(PIECE, network_id=LONG, run_date=DATE), "shelf")
+
+    def _bronze(self, source: str, schema: StructType, kind: str) -> DailyTable:
+        schema = struct(schema, network_group=LONG, **{kind: TEXT})
+        return self.daily(f"bronze/{source}", schema, ["run_date", "network_group", kind])
 
     def silver(self, table: str) -> DailyTable:
         """`trip_updates`, `feed_entities` or a timetable table, by day."""
-        if table not in GTFS_TABLES:
-            return self.daily(f"silver/{table}", INPUT_TABLES[table])
-        return self.daily(f"silver/{table}", struct(GTFS_TABLES[table], network_id=LONG, run_date=DATE))
+        if table in GTFS_TABLES:
+            return self.daily(f"silver/{table}", struct(_timetable_schema(table), run_date=DATE))
+        return self.trip_updates() if table == "trip_updates" else self.daily(f"silver/{table}", INPUT_TABLES[table])
+
+    def trip_updates(self) -> CompactableTable:
+        return CompactableTable(self.spark, f"{self.root}/silver/trip_updates", INPUT_TABLES["trip_updates"])
+
+    def exports(self) -> DailyTable:
+        """Which timetable tables each network supplied on each day, be it without rows."""
+        return self.daily("silver/exports", struct(network_id=LONG, table_name=TEXT, run_date=DATE))
 
     def current(self, table: str) -> Table:
         """The undated copy of a timetable table that the one-shot refresh keeps."""
-        schema = struct(GTFS_TABLES[table], network_id=LONG)
-        return Table(self.spark, f"{self.root}/silver/current/{table}.parquet", schema)
-
-    def current_extras(self) -> PartitionedTable:
-        """The undated copies of the members without a declared schema, one folder per `table_name`."""
-        schema = struct(network_id=LONG, record=MapType(TEXT, TEXT), table_name=TEXT)
-        return PartitionedTable(self.spark, f"{self.root}/silver/current/extras", schema, ["table_name"])
+        return Table(self.spark, f"{self.root}/silver/current/{table}.parquet", _timetable_schema(table))
 
     def gold(self, model: str) -> Table:
         if model == "fact_train_trips":

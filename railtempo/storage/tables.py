@@ -1,6 +1,6 @@
 """Parquet tables that are replaced whole or by partition. Repeating a write never doubles a row."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -44,13 +44,16 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's only content."""
-        self._writer(rows.select(*self.schema.names)).parquet(self.path)
+        self._writer(rows.select(*self._columns())).parquet(self.path)
+
+    def _columns(self) -> list[str]:
+        return ["`" + name.replace("`", "``") + "`" for name in self.schema.names]
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*folders).select(*self._columns())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return parquet_writer(rows).mode("overwrite")
@@ -73,12 +76,27 @@ class PartitionedTable(Table):
         """
         self._write(rows, "dynamic", clustered)
 
+    def replace_folders(self, rows: DataFrame, folders: Collection[str], clustered: bool = False) -> None:
+        """Make `rows` all that lies below some folders of equal depth. Partitions there without rows become empty."""
+        before = self._data_files(folders)
+        self.replace_partitions(rows, clustered)
+        # Every write names its files anew, so a file that is still there is in a partition without new rows.
+        for folder, file in {file.rpartition("/")[0]: file for file in before}.items():
+            if self.files.exists(f"{self.path}/{file}"):
+                self.empty_partition(folder)
+
+    def _data_files(self, folders: Collection[str]) -> list[str]:
+        if not folders or not self.exists():
+            return []
+        below = "*/" * (len(self.partition_by) - 1 - next(iter(folders)).count("/")) + "*.parquet"
+        return [file for folder in folders for file in self.files.matching(self.path, f"{folder}/{below}")]
+
     def empty_partition(self, folder: str) -> None:
         """Leave no rows in one partition, named by its folder relative to the table."""
         self._writer(no_rows(self.spark, self.schema).drop(*self.partition_by)).parquet(f"{self.path}/{folder}")
 
     def _write(self, rows: DataFrame, mode: str, clustered: bool) -> None:
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*self._columns())
         if not clustered:
             # Rebalancing gives a small partition one file, and cuts a large one into as many tasks as it needs.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -92,10 +110,10 @@ class DailyTable(PartitionedTable):
     def day_column(self) -> str:
         return self.partition_by[0]
 
-    def days(self) -> list[date]:
-        """The days that have a folder, in order."""
-        folders = self.files.matching(self.path, f"{self.day_column}=????-??-??")
-        return [date.fromisoformat(folder.partition("=")[2]) for folder in folders]
+    def days(self, below: str = "") -> list[date]:
+        """The days that have a folder, in order. It must hold a match of the pattern `below`, if one is given."""
+        found = self.files.matching(self.path, f"{self.day_column}=????-??-??/{below}".rstrip("/"))
+        return sorted({date.fromisoformat(path.partition("/")[0].partition("=")[2]) for path in found})
 
     def day_path(self, day: date) -> str:
         return f"{self.path}/{self.day_column}={day}"
@@ -108,16 +126,12 @@ class DailyTable(PartitionedTable):
 
     def replace_days(self, rows: DataFrame, days: Iterable[date], clustered: bool = False) -> None:
         """Make `rows` the content of `days`. A day for which there are no rows becomes empty."""
-        days = set(days)
-        stored = sorted(days.intersection(self.days()))
-        before = self._data_files(stored)
-        self.replace_partitions(rows, clustered or len(days) == 1)
-        # Every write names its files anew, so a file that is still there is in a partition without new rows.
-        for folder in {file.rpartition("/")[0] for file in before & self._data_files(stored)}:
-            self.empty_partition(folder)
-
-    def _data_files(self, days: Sequence[date]) -> set[str]:
-        below = "*/" * (len(self.partition_by) - 1) + "*.parquet"
-        return {
-            file for day in days for file in self.files.matching(self.path, f"{self.day_column}={day}/{below}")
-        }
+        folders = {f"{self.day_column}={day}" for day in days}
+        self.replace_folders(rows, folders, clustered or len(folders) == 1)
+
+    def load_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Like `replace_days`, but a day without rows gets a folder too, which tells it from one never loaded."""
+        if days:
+            self.replace_days(rows, days)
+        for day in set(days) - set(self.days()):
+            self.empty_partition(f"{self.day_column}={day}")
