@@ -1,4 +1,4 @@
-"""Array arithmetic shared by the searches that run inside tasks."""
+"""Array arithmetic for the work that runs inside tasks."""
 
 import numpy as np
 

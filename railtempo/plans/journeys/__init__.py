@@ -1,6 +1,4 @@
-"""The best journeys between all stations, for every time of departure.
+"""Journeys with changes, for the pairs of stations and times that a table asks about.
 
-A journey is among the best if no other leaves as late, arrives as early and has as few changes. It stays within
-the trips of one service day. Both searches take one more train per pass (Delling, Pajor and Werneck, 2012), for
-many origins and all departures at once, and go on until a pass finds nothing.
+`search` answers any number of such demands at once. `demands` derives them from cancelled trains and from routes.
 """
