@@ -3,20 +3,13 @@
 import math
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtempo.operators.arrays import ranges
-from railtempo.operators.joins import lookup, shuffle_partitions
+from railtempo.operators.joins import lookup
 from railtempo.storage.scratch import materialize, materialize_measured
 
 ABSOLUTE_ERROR, RELATIVE_ERROR, FAILURE_CHANCE = 0.02, 0.1, 0.001
-MAX_COPIED_EDGES = 1_000_000
-
-_MAX_COPIES = 256
-_CELLS_PER_SWEEP = 1 << 19
 
 
 def sources_needed(nodes: int) -> int:
@@ -30,55 +23,7 @@ def sources_needed(nodes: int) -> int:
     return min(nodes, math.ceil(math.log(2 * max(nodes, 1) / FAILURE_CHANCE) / decay))
 
 
-def _sweep(offsets: np.ndarray, neighbours: np.ndarray, sources: np.ndarray) -> np.ndarray:
-    """Total dependency of some sources on each node. A cell is a node as seen from one source."""
-    nodes = len(offsets) - 1
-    starts = frontier = np.arange(len(sources)) * nodes + sources
-    paths, dependency = np.zeros((2, len(sources) * nodes))
-    paths[starts] = 1
-    levels = []
-    while len(frontier):
-        node = frontier % nodes
-        degree = offsets[node + 1] - offsets[node]
-        within = ranges(offsets[node], degree)
-        tail, head = np.repeat(frontier, degree), np.repeat(frontier - node, degree) + neighbours[within]
-        unseen = paths[head] == 0
-        tail, head = tail[unseen], head[unseen]
-        np.add.at(paths, head, paths[tail])
-        levels.append((tail, head))
-        frontier = np.unique(head)
-    for tail, head in reversed(levels[1:]):
-        np.add.at(dependency, tail, paths[tail] / paths[head] * (1 + dependency[head]))
-    return dependency.reshape(-1, nodes).sum(axis=0)
-
-
-def _dependencies_in_copy(edges: pd.DataFrame) -> pd.DataFrame:
-    tails, names = pd.factorize(edges["node"], sort=True)
-    neighbours = names.get_indexer(edges["neighbour"])[np.argsort(tails, kind="stable")]
-    offsets = np.concatenate([[0], np.bincount(tails).cumsum()])
-    sources = np.unique(tails[edges["is_source"].to_numpy()])
-    batch = max(_CELLS_PER_SWEEP // len(names), 1)
-    total = np.zeros(len(names))
-    for start in range(0, len(sources), batch):
-        total += _sweep(offsets, neighbours, sources[start : start + batch])
-    return pd.DataFrame({"node": names, "dependency": total})
-
-
-def _by_copies(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Share the sources out among tasks that each search their own copy of a small graph."""
-    copies = min(shuffle_partitions(edges.sparkSession), _MAX_COPIES)
-    homes = sources.withColumn("home", F.pmod(F.hash("node"), F.lit(copies)))
-    return (
-        lookup(edges, homes, "node", "left")
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        .select("copy", "node", "neighbour", F.col("home").eqNullSafe(F.col("copy")).alias("is_source"))
-        .repartitionById(copies, "copy")
-        .groupBy("copy")
-        .applyInPandas(_dependencies_in_copy, "node string, dependency double")
-    )
-
-
-def _by_levels(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def _dependencies(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Search from all sources at once, one join per distance out and one per distance back."""
     cell = ["source", "node"]
 
@@ -103,23 +48,18 @@ def _by_levels(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, done)
 
 
-def betweenness(
-    nodes: DataFrame, edges: DataFrame, source_count: int | None = None, max_copied_edges: int = MAX_COPIED_EDGES
-) -> DataFrame:
-    """Each text `node` with the share of shortest paths between other nodes that pass through it.
+def betweenness(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `node` with the share of shortest paths between other nodes that pass through it.
 
-    `edges` holds every edge once in each direction, as `node` and `neighbour`. A graph of at most
-    `max_copied_edges` is copied to the tasks, and a larger one stays distributed.
+    `edges` holds every edge once in each direction, as `node` and `neighbour`. The search starts from a random
+    sample of as many nodes as the error bounds ask for.
     """
     nodes, node_count = materialize_measured(nodes.select("node"), F.count("*"))
-    edges, edge_count = materialize_measured(edges, F.count("*"))
     if node_count < 3:
         return nodes.withColumn("betweenness", F.lit(0.0))
-    source_count = min(source_count or sources_needed(node_count), node_count)
-    sources = nodes if source_count == node_count else nodes.orderBy(F.xxhash64("node"), "node").limit(source_count)
-
-    search = _by_copies if edge_count <= max_copied_edges else _by_levels
-    totals = search(edges, sources).groupBy("node").agg(F.sum("dependency").alias("dependency"))
+    source_count = sources_needed(node_count)
+    sources = materialize(nodes.orderBy(F.xxhash64("node"), "node").limit(source_count))
+    totals = _dependencies(materialize(edges), sources).groupBy("node").agg(F.sum("dependency").alias("dependency"))
     scale = node_count / source_count / ((node_count - 1) * (node_count - 2))
     estimate = F.least(F.coalesce("dependency", F.lit(0.0)) * scale, F.lit(1.0))
     return nodes.join(totals, "node", "left").select("node", estimate.alias("betweenness"))
