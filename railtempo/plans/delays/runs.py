@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from railtempo.functions.aggregates import share
 from railtempo.functions.clock import MINUTE, from_epoch, local_time, microsecond, seconds, slot, whole_seconds
-from railtempo.operators.joins import lookup
+from railtempo.operators.joins import lookup, shuffle_partitions
 from railtempo.plans.models import latest_arrivals
 from railtempo.plans.observed import CALL, RUN, arrivals, final_calls, final_runs, has_feed_time, is_late
 from railtempo.plans.planned import attribute, with_route
@@ -16,6 +16,8 @@ MIN_STREAK_RUNS = 3
 QUARTER_HOUR = 15 * MINUTE
 LAST_HORIZON_MINUTES = 180
 
+_QUARTERS_PER_STRETCH = 4096
+
 
 def trip_latest_arrivals(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
     """Each known trip's latest arrival, the fact rows at that time, and their mean delay."""
@@ -100,8 +102,12 @@ def network_load(trip_updates: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("runs"), F.count_if("last.delayed").alias("delayed_runs"))
         .where(F.col("first") <= F.col("final"))
     )
+    # One wild time makes a span of centuries, so spans are first cut into stretches, and those dealt out.
+    stretches = spans.withColumn("first", F.explode(F.sequence("first", "final", F.lit(_QUARTERS_PER_STRETCH))))
+    stretch_end = F.least("final", F.col("first") + _QUARTERS_PER_STRETCH - 1)
     return (
-        spans.withColumn("quarter", F.explode(F.sequence("first", "final")))
+        stretches.repartition(shuffle_partitions(trip_updates.sparkSession), "first", "final")
+        .withColumn("quarter", F.explode(F.sequence("first", stretch_end)))
         .groupBy(from_epoch(F.col("quarter") * QUARTER_HOUR).alias("instant"))
         .agg(F.sum("runs").alias("runs"), F.sum("delayed_runs").alias("delayed_runs"))
     )

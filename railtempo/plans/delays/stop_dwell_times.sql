@@ -7,7 +7,8 @@ WITH reports AS (
 calls AS (
     SELECT * FROM reports
     QUALIFY row_number() OVER (
-        PARTITION BY run_date, trip_id, stop_id ORDER BY recuperation_date DESC, dwell DESC, overrun DESC) = 1
+        PARTITION BY trip_id, stop_id, arrival_time - to_seconds(arrival_delay)
+        ORDER BY recuperation_date DESC, dwell DESC, overrun DESC) = 1
 )
 SELECT stop_id, count(*) AS calls, avg(dwell - overrun) AS planned_dwell_s, avg(dwell) AS real_dwell_s,
     count(*) FILTER (overrun >= 60) / count(*) AS overrun_share

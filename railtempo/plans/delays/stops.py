@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from railtempo.functions.clock import HOUR, slot
 from railtempo.operators.joins import lookup
-from railtempo.operators.ordered import fold_preceding, has_large_group, last_of
+from railtempo.operators.ordered import fold_preceding, last_of
 from railtempo.operators.ranks import exact_percentiles
 from railtempo.operators.sessions import with_session_start
 from railtempo.plans.observed import RUN, final_calls, late_calls
@@ -44,7 +44,7 @@ def gains_between_stops(trip_updates: DataFrame) -> DataFrame:
     before = {"before": last_of(F.struct("stop_id", "departure_time", "departure_delay"))}
     gain = F.col("arrival_delay") - F.col("before.departure_delay")
     return (
-        fold_preceding(rows, RUN, order, before, split=has_large_group(trip_updates, RUN))
+        fold_preceding(rows, RUN, order, before)
         .where(F.col("before.departure_time").isNotNull() & F.col("arrival_time").isNotNull())
         .where(F.col("before.stop_id") != F.col("stop_id"))
         .groupBy(F.col("before.stop_id").alias("from_stop"), F.col("stop_id").alias("to_stop"))

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtempo.functions.aggregates import share
-from railtempo.functions.clock import MINUTE, slot, whole_seconds
+from railtempo.functions.clock import MINUTE, local_time, seconds, slot, whole_seconds
 from railtempo.operators.joins import lookup
 from railtempo.operators.ordered import fold_preceding, last_of
-from railtempo.plans.observed import CALL, is_plausible, last_report
+from railtempo.plans.observed import is_plausible, last_report
 from railtempo.sources.tables import read_table, read_tables
 
 OVERRUN_SECONDS = MINUTE
@@ -18,14 +18,15 @@ _SERVICE = ["route_id", "direction_id", "stop_id"]
 def measure_dwells(trip_updates: DataFrame) -> DataFrame:
     """Per stop, how long trains were planned to stand and really stood, and how often that was a minute longer.
 
-    A call counts by its last report that has both times, in the right order and with plausible delays.
+    A call is known by its trip, stop and planned arrival, whenever it was filed. It counts by its last report that
+    has both times, in the right order and with plausible delays.
     """
     dwell = whole_seconds(F.col("departure_time") - F.col("arrival_time")).alias("dwell")
     overrun = (F.col("departure_delay") - F.col("arrival_delay")).alias("overrun")
     calls = (
         trip_updates.where(is_plausible("arrival_delay") & is_plausible("departure_delay"))
         .where((F.col("stop_id") != "") & (F.col("departure_time") >= F.col("arrival_time")))
-        .groupBy(*CALL)
+        .groupBy("trip_id", "stop_id", F.col("arrival_time") - seconds("arrival_delay"))
         .agg(F.max(F.struct("recuperation_date", dwell, overrun)).alias("last"))
         .select("stop_id", "last.*")
     )
@@ -42,21 +43,20 @@ def measure_waits(trip_updates: DataFrame, trips: DataFrame) -> DataFrame:
 
     A headway of `h` seconds gathers passengers in proportion to `h`, and they wait `h / 2`. So trains that bunch
     lengthen the wait, and trains that are all equally late don't. Both means are over the same reported
-    departures, day by day, so that gaps in the feed count as no excess.
+    departures, day by day, so that gaps in the feed count as no excess. A departure is known by its trip, stop and
+    planned instant, and belongs to the local day of that instant, whenever and however often it was filed.
     """
-    report = last_report("departure")
-    real = slot(report["departure_time"], 1)
-    both = F.create_map(F.lit("planned"), real - report["departure_delay"], F.lit("real"), real)
+    due = F.col("departure_time") - seconds("departure_delay")
     calls = (
         trip_updates.where(F.isnotnull("departure_time") & is_plausible("departure_delay") & (F.col("stop_id") != ""))
-        .groupBy(*CALL)
-        .agg(both.alias("seconds"))
+        .groupBy("trip_id", "stop_id", due.alias("due"))
+        .agg(last_report("departure")["departure_time"].alias("left"))
     )
     lines = trips.select("trip_id", "route_id", "direction_id").dropna(subset="route_id").distinct()
-    either_time = F.explode("seconds").alias("basis", "at")
-    departures = lookup(calls, lines, "trip_id").select(*_SERVICE, "run_date", either_time).distinct()
-    previous = {"previous": last_of(F.col("at"))}
-    headways = fold_preceding(departures, [*_SERVICE, "run_date", "basis"], ["at"], previous)
+    both = F.create_map(F.lit("planned"), slot("due", 1), F.lit("real"), slot("left", 1))
+    day = local_time("due").cast("date").alias("day")
+    departures = lookup(calls, lines, "trip_id").select(*_SERVICE, day, F.explode(both).alias("basis", "at")).distinct()
+    headways = fold_preceding(departures, [*_SERVICE, "day", "basis"], ["at"], {"previous": last_of(F.col("at"))})
 
     def mean_wait(basis: str) -> Column:
         headway = F.when(F.col("basis") == basis, F.col("at") - F.col("previous")).cast("double")

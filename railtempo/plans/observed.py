@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtempo.functions.clock import HOUR, MINUTE, epoch
-from railtempo.operators.joins import lookup
 
 RUN = ("run_date", "trip_id")
 CALL = (*RUN, "stop_id")
@@ -97,7 +96,7 @@ def fact_totals(
     }
     totals = trip_updates.groupBy("trip_id", *by).agg(*(value.alias(name) for name, value in measures.items()))
     copies = trips.groupBy("trip_id", *trip_columns).agg(F.count("*").alias("copies"))
-    return lookup(copies, totals, "trip_id").select(
+    return copies.join(totals, "trip_id").select(
         "trip_id", *trip_columns, *by, *((F.col(name) * F.col("copies")).alias(name) for name in measures)
     )
 

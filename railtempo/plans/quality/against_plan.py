@@ -14,7 +14,7 @@ from railtempo.functions.clock import (
     whole_seconds,
 )
 from railtempo.operators.asof import asof_join
-from railtempo.operators.joins import lookup
+from railtempo.operators.joins import lookup, salted_join
 from railtempo.plans.observed import RUN, arrivals, is_plausible
 from railtempo.plans.planned import arrival_calls, planned_arrivals
 from railtempo.sources.tables import read_tables
@@ -92,13 +92,15 @@ def _shared_marks(marks: DataFrame, planned: DataFrame) -> DataFrame:
 
     A match needs two marks, so each run's most crowded one is left out when candidates are found, and only
     looked up for them afterwards. A rush at a hub thus pairs no run with all the trips that call there.
+    Where runs share a second crowded mark, its pairs are salted over many tasks.
     """
     crowds = planned.groupBy(*_MARK).agg(F.count("*").alias("crowd"))
     marks = lookup(marks, crowds, _MARK)
     spared = marks.groupBy(*RUN).agg(F.max(F.struct("crowd", *_MARK)).alias("spared"))
     others = lookup(marks, spared, RUN).where(F.struct("crowd", *_MARK) != F.col("spared"))
+    others = materialize(others.withColumn("run", F.xxhash64(*RUN)))
     candidates = (
-        lookup(others, planned, _MARK)
+        salted_join(others, planned, _MARK, "run")
         .groupBy(*RUN, "planned_id", *(F.col("spared")[name].alias(f"spared_{name}") for name in _MARK))
         .count()
         .withColumnsRenamed({f"spared_{name}": name for name in _MARK})

@@ -1,40 +1,55 @@
 """Pairs of stations: joined by a train, or within walking distance."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtempo.functions.geo import cartesian_m, distance_m, position
-from railtempo.operators.joins import salted_join
+from railtempo.operators.joins import lookup, salted_join
+from railtempo.plans.patterns import timed_patterns
 from railtempo.plans.planned import STATION, attribute, passenger_calls, with_station
 from railtempo.sources.tables import read_tables
 from railtempo.storage.scratch import materialize
 
 WALKING_METRES = 1000
 
+_CALLS_PER_LIST = 32
+
 
 def direct_rides(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """Each pair of stations that a train joins without a change, with the trips that do and the best time.
 
-    The result is made of pairs of calls of one trip, so the join that finds them is salted for long trips, and
-    each trip's pairs are reduced where they arise.
+    Trips of one timed pattern are paired only once. A pattern's calls at one station travel as lists of bounded
+    length, so the join that pairs them grows with its stations and not with its calls. It is salted for long trips.
     """
-    calls = materialize(with_station(passenger_calls(stop_times), stops))
-
-    def end(side: str, second: str) -> DataFrame:
-        columns = {"station_id": f"{side}_station", "stop_sequence": f"{side}_sequence"}
-        return calls.select("trip_id", *columns, second).dropna().withColumnsRenamed(columns)
-
-    duration = F.col("arrival_s") - F.col("departure_s")
-    rides = salted_join(end("from", "departure_s"), end("to", "arrival_s"), ["trip_id"], "from_station").where(
-        (F.col("from_sequence") < F.col("to_sequence"))
-        & (F.col("from_station") != F.col("to_station"))
-        & (duration >= 0)
+    patterns = timed_patterns(with_station(passenger_calls(stop_times), stops))
+
+    def visits(side: str, second: str) -> DataFrame:
+        calls = patterns.calls.dropna(subset=second)
+        sizes = calls.groupBy("pattern", "station_id").agg(F.ceil(F.count("*") / _CALLS_PER_LIST).alias("lists"))
+        listed = lookup(calls, sizes, ["pattern", "station_id"]).groupBy(
+            "pattern", "station_id", F.pmod(F.xxhash64("stop_sequence", second), "lists")
+        )
+        listed = listed.agg(F.collect_list(F.struct("stop_sequence", second)).alias(f"{side}_calls"))
+        return materialize(listed.select("pattern", F.col("station_id").alias(f"{side}_station"), f"{side}_calls"))
+
+    def fastest_from(start: Column) -> Column:
+        def duration(end: Column) -> Column:
+            is_ride = (start["stop_sequence"] < end["stop_sequence"]) & (start["departure_s"] <= end["arrival_s"])
+            return F.when(is_ride, end["arrival_s"] - start["departure_s"])
+
+        return F.array_min(F.transform("to_calls", duration))
+
+    rides = (
+        salted_join(visits("from", "departure_s"), visits("to", "arrival_s"), ["pattern"], "from_calls")
+        .where(F.col("from_station") != F.col("to_station"))
+        .groupBy("pattern", "from_station", "to_station")
+        .agg(F.min(F.array_min(F.transform("from_calls", fastest_from))).alias("duration"))
+        .dropna()
     )
     return (
-        rides.groupBy("trip_id", "salt", "from_station", "to_station")
-        .agg(F.min(duration).alias("duration"))
+        lookup(rides, patterns.trips.groupBy("pattern").count(), "pattern")
         .groupBy("from_station", "to_station")
-        .agg(F.count("*").alias("trip_count"), F.min("duration").alias("fastest_s"))
+        .agg(F.sum("count").alias("trip_count"), F.min("duration").alias("fastest_s"))
     )
 
 
