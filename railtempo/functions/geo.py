@@ -20,6 +20,19 @@ def distance_m(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+def distance_to_segment_m(place: Column, start: Column, end: Column) -> Column:
+    """Distance from a position to the straight line between two others, on a flat map centred on the first."""
+
+    def offset(other: Column) -> tuple[Column, Column]:
+        east = F.pmod(other["lon"] - place["lon"] + 180, F.lit(360)) - 180
+        return F.radians(east) * F.cos(F.radians(place["lat"])), F.radians(other["lat"] - place["lat"])
+
+    (x, y), (end_x, end_y) = offset(start), offset(end)
+    dx, dy = end_x - x, end_y - y
+    along = F.least(F.greatest(F.try_divide(-(x * dx + y * dy), dx * dx + dy * dy), F.lit(0)), F.lit(1))
+    return EARTH_RADIUS_M * F.hypot(x + along * dx, y + along * dy)
+
+
 def cartesian_m(place: Column) -> dict[str, Column]:
     """Metres from the centre of the globe along three axes, which have no seam at a pole or at 180°."""
     lat, lon = F.radians(place["lat"]), F.radians(place["lon"])

@@ -231,3 +231,34 @@ def check_alerts(feeds: Feeds) -> DataFrame:
         error("unknown_code", "cause NOT BETWEEN 1 AND 13 OR effect NOT BETWEEN 1 AND 11"),
         example="id",
     )
+
+
+def check_additions(feeds: Feeds) -> DataFrame:
+    """Shapes, stops and detours that a feed adds to the timetable but doesn't describe in full."""
+    detour = "trip_modifications"
+    # A polyline is a latitude and a longitude per point, each a run of characters that a low one ends.
+    is_line = "shape.encoded_polyline RLIKE '^(?:[_-~]*+[?-^][_-~]*+[?-^]){2,}+$'"
+    is_placed = "abs(stop.stop_lat) <= 90 AND abs(stop.stop_lon) <= 180 AND stop.stop_name.translation IS NOT NULL"
+    no_start = "one.start_stop_selector.stop_sequence IS NULL AND one.start_stop_selector.stop_id IS NULL"
+    travel_times = "array_compact(one.replacement_stops.travel_time_to_stop)"
+    days = F.transform(f"{detour}.service_dates", lambda day: parsed(day, "date"))
+    return check(
+        feeds.entities.where(f"{how_many_set('shape', 'stop', detour)} > 0").withColumn("days", days),
+        "entity",
+        error("incomplete_shape", f"shape IS NOT NULL AND (shape.id IS NOT NULL AND {is_line}) IS NOT TRUE"),
+        error("incomplete_stop", f"stop IS NOT NULL AND (stop.id IS NOT NULL AND {is_placed}) IS NOT TRUE"),
+        error(
+            "detour_without_trips",
+            f"{detour} IS NOT NULL AND forall({detour}.selected_trips, one -> one.trip_ids IS NOT NULL) IS NOT TRUE",
+        ),
+        error("detour_without_valid_days", f"{detour} IS NOT NULL AND exists(days, day -> day IS NULL) IS NOT FALSE"),
+        error(
+            "detour_without_start",
+            f"{detour} IS NOT NULL AND exists({detour}.modifications, one -> {no_start}) IS NOT FALSE",
+        ),
+        error(
+            "times_run_backwards",
+            f"exists({detour}.modifications, one -> {travel_times} != sort_array({travel_times}))",
+        ),
+        example="id",
+    )

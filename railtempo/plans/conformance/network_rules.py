@@ -8,7 +8,7 @@ from railtempo.operators.joins import lookup
 from railtempo.plans.conformance.findings import DOWNLOAD, check, combined, error, warning
 from railtempo.plans.conformance.opened import Timetables
 from railtempo.plans.conformance.row_rules import BOARDING_AREA, ENTRANCE, MIN_DAYS_AHEAD, NODE, PLATFORM, STATION
-from railtempo.plans.conformance.specification import WEEKDAYS
+from railtempo.plans.conformance.specification import FILES, WEEKDAYS
 
 MAX_METRES_FROM_PARENT = 1_000
 MAX_TRANSFER_METRES = 10_000
@@ -98,6 +98,28 @@ def check_pathways(timetables: Timetables) -> DataFrame:
     )
 
 
+def check_translations(timetables: Timetables) -> DataFrame:
+    """Translations of a field that the specification doesn't have, or of a record or value that isn't there."""
+    fields = [f"{table}.{column}" for table, file in FILES.items() for column in file.columns]
+    keys = F.create_map(*(F.lit(part) for table, file in FILES.items() if file.key for part in (table, file.key[0])))
+    by_id, field = F.col("record_id").isNotNull(), F.concat("table_name", F.lit("."), "field_name")
+    targets = timetables.table("translations").withColumns(
+        {
+            "is_field": F.find_in_set(field, F.lit(",".join(fields))) > 0,
+            "column_name": F.when(by_id, keys[F.col("table_name")]).otherwise(F.col("field_name")),
+            "value": F.coalesce("record_id", "field_value"),
+        }
+    )
+    named = [DOWNLOAD, "table_name", "column_name", "value"]
+    return check(
+        lookup(targets, timetables.values.select(*named, "copies"), named, "left"),
+        "translations",
+        warning("translation_of_unknown_field", "NOT is_field"),
+        error("translation_of_nothing", "is_field AND value IS NOT NULL AND copies IS NULL"),
+        example="concat_ws(' ', table_name, field_name, value)",
+    )
+
+
 def check_services(timetables: Timetables) -> DataFrame:
     """Services that never run or have ended, and timetables that don't cover the week after their fetch."""
     service = [DOWNLOAD, "run_date", "service_id"]

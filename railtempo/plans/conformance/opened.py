@@ -12,10 +12,10 @@ from railtempo.functions.csv_values import split_line, text_value
 from railtempo.functions.geo import position
 from railtempo.operators.parallel import together
 from railtempo.plans.conformance.findings import DOWNLOAD
-from railtempo.plans.conformance.specification import FILES, codes_of, fields, kind_of
+from railtempo.plans.conformance.specification import FILES, ZONES_FILE, codes_of, fields, kind_of
 from railtempo.plans.conformance.values import TYPED_KINDS, parsed
 from railtempo.sources.archives import check_archives, unpack
-from railtempo.sources.downloads import readable
+from railtempo.sources.downloads import readable, with_content
 from railtempo.sources.feed import check_blobs, decode_whole_entities
 from railtempo.sources.members import column_names, data_lines, parse_texts, spread
 from railtempo.storage.scratch import materialize, materialize_measured
@@ -25,12 +25,14 @@ from railtempo.storage.scratch import materialize, materialize_measured
 class Timetables:
     """All fetched archives.
 
-    `downloads` has one checked row for each, and `pieces` the content of their standard files. `values` counts each
-    value per download and column, beside what the specification says about that column.
+    `downloads` has one checked row for each, `pieces` the content of their standard CSV files, and `zones` that of
+    their GeoJSON files, if any. `values` counts each value per download and column, beside what the specification
+    says about that column.
     """
 
     downloads: DataFrame
     pieces: DataFrame
+    zones: DataFrame | None
     values: DataFrame
     stored_tables: Mapping[str, DataFrame]
 
@@ -95,10 +97,13 @@ def _rows(pieces: DataFrame, table: str) -> DataFrame:
 
 def open_archives(archives: DataFrame, tables: Collection[str]) -> Timetables:
     """Check and unpack the archives, and store the rows of those `tables` that any of them holds."""
-    checked = materialize(check_archives(archives).withColumnRenamed("archive_id", DOWNLOAD))
-    pieces, present = materialize_measured(
-        spread(unpack(readable(checked), DOWNLOAD, "run_date", tables=FILES)), F.collect_set("table_name")
-    )
+    archives = archives.withColumnRenamed("archive_id", DOWNLOAD)
+    checked = materialize(check_archives(archives).drop("content"))
+    sound = with_content(readable(checked), archives, DOWNLOAD)
+    opened = unpack(sound, DOWNLOAD, "run_date", tables=[*FILES, ZONES_FILE])
+    opened, present = materialize_measured(spread(opened), F.collect_set("table_name"))
+    pieces = opened.where(F.col("table_name") != ZONES_FILE)
+    zones = opened.where(F.col("table_name") == ZONES_FILE) if ZONES_FILE in present else None
 
     def store(table: str) -> DataFrame:
         return materialize(_rows(pieces, table))
@@ -107,14 +112,14 @@ def open_archives(archives: DataFrame, tables: Collection[str]) -> Timetables:
     values, *rows = together(
         archives.sparkSession, lambda: materialize(_value_counts(pieces)), *(partial(store, table) for table in wanted)
     )
-    return Timetables(checked.drop("content"), pieces, values, dict(zip(wanted, rows)))
+    return Timetables(checked, pieces, zones, values, dict(zip(wanted, rows)))
 
 
 def open_blobs(blobs: DataFrame) -> Feeds:
     """Check the blobs and decode the readable ones. An entity that doesn't decode is marked `malformed`."""
-    checked = check_blobs(blobs).withColumnRenamed("blob_id", DOWNLOAD).withColumn("digest", F.sha2("content", 256))
-    checked = materialize(checked)
-    entities = decode_whole_entities(readable(checked), DOWNLOAD).select(
+    blobs = blobs.withColumnRenamed("blob_id", DOWNLOAD)
+    checked = materialize(check_blobs(blobs).withColumn("digest", F.sha2("content", 256)).drop("content"))
+    entities = decode_whole_entities(with_content(readable(checked), blobs, DOWNLOAD), DOWNLOAD).select(
         DOWNLOAD, "feed_ts", "incrementality", F.isnull("entity").alias("malformed"), "entity.*"
     )
-    return Feeds(checked.drop("content"), materialize(entities))
+    return Feeds(checked, materialize(entities))

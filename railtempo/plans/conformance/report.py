@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 
 from railtempo.operators.joins import lookup
 from railtempo.operators.parallel import side_by_side
-from railtempo.plans.conformance import agreement_rules, feed_rules, field_rules, file_rules, network_rules, trip_rules
+from railtempo.plans.conformance import (
+    agreement_rules,
+    feed_rules,
+    field_rules,
+    file_rules,
+    geometry_rules,
+    network_rules,
+    trip_rules,
+)
 from railtempo.plans.conformance.findings import DOWNLOAD, combined
 from railtempo.plans.conformance.opened import open_archives, open_blobs
 from railtempo.plans.conformance.row_rules import ROW_RULES, check_rows
 from railtempo.sources.tables import read_tables
 from railtempo.storage.scratch import materialize
 
+NO_FINDINGS = "no_findings"
+
 _ARCHIVE_CHECKS = (
     trip_rules.check_trips,
     file_rules.check_files,
@@ -29,13 +39,14 @@ _ARCHIVE_CHECKS = (
 )
 # These run only if some archive holds their file.
 _FILE_CHECKS = {
-    "routes": network_rules.check_route_names,
-    "stops": network_rules.check_stations,
-    "transfers": network_rules.check_transfers,
-    "pathways": network_rules.check_pathways,
-    "shapes": trip_rules.check_shapes,
-    "frequencies": trip_rules.check_frequencies,
-    "timeframes": trip_rules.check_timeframes,
+    "routes": [network_rules.check_route_names],
+    "stops": [network_rules.check_stations],
+    "transfers": [network_rules.check_transfers],
+    "pathways": [network_rules.check_pathways, geometry_rules.check_platform_access],
+    "shapes": [trip_rules.check_shapes, geometry_rules.check_stops_on_shapes],
+    "frequencies": [trip_rules.check_frequencies],
+    "timeframes": [trip_rules.check_timeframes],
+    "translations": [network_rules.check_translations],
 }
 _FEED_CHECKS = (
     feed_rules.check_headers,
@@ -47,6 +58,7 @@ _FEED_CHECKS = (
     feed_rules.check_stop_updates,
     feed_rules.check_vehicles,
     feed_rules.check_alerts,
+    feed_rules.check_additions,
 )
 _AGREEMENT_CHECKS = agreement_rules.check_mentions, agreement_rules.check_statements, agreement_rules.check_running_days
 
@@ -73,7 +85,8 @@ def _per_publisher(source: str, downloads: DataFrame, checks: Iterable[Future])
         )
     )
     checked = downloads.groupBy("network_id").agg(F.count("*").alias("checked_downloads"))
-    return lookup(totals, checked, "network_id").select(
+    clean = {"severity": "ok", "rule": NO_FINDINGS, "subject": source, "occurrences": 0, "downloads": 0}
+    return checked.join(totals, "network_id", "left").fillna(clean).select(
         "network_id",
         F.lit(source).alias("source"),
         *_FINDING,
@@ -91,7 +104,7 @@ def conformance_by_publisher(archives: DataFrame, blobs: DataFrame) -> DataFrame
     """Per network, source and broken rule: how often it is broken, by how many `downloads`, and on which days.
 
     Every download is checked, superseded ones too, and `checked_downloads` tells how many there are. The
-    `example` is from the last download that breaks the rule.
+    `example` is from the last download that breaks the rule. A source that breaks none has the one row `no_findings`.
     """
     with side_by_side(archives.sparkSession) as start:
         run = partial(start, _per_download)
@@ -106,9 +119,11 @@ def conformance_by_publisher(archives: DataFrame, blobs: DataFrame) -> DataFrame
         present = timetables.stored_tables
         on_timetables = [
             *(run(check, timetables) for check in _ARCHIVE_CHECKS),
-            *(run(check, timetables) for table, check in _FILE_CHECKS.items() if table in present),
+            *(run(check, timetables) for table in present for check in _FILE_CHECKS.get(table, [])),
             *(run(check_rows, timetables, table) for table in ROW_RULES if table in present),
         ]
+        if timetables.zones is not None:
+            on_timetables.append(run(geometry_rules.check_zones, timetables))
     of_timetables = _per_publisher("timetable", timetables.downloads, on_timetables)
     return of_timetables.union(_per_publisher("feed", feeds.downloads, on_feeds))
 
