@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railtempo.operators.parallel import together
 from railtempo.schemas import DATE, INPUT_TABLES, INSTANT, INT, LONG, TEXT, TRIP_UPDATES, struct
 from railtempo.sources.archives import check_archives, has_table
-from railtempo.sources.downloads import readable
+from railtempo.sources.downloads import readable, with_content
 from railtempo.sources.feed import check_blobs, read_stop_updates
 from railtempo.sources.members import read_member
 from railtempo.sources.tables import stream_table
@@ -32,7 +32,10 @@ def set_aside(lake: Lake, source: str) -> DailyTable:
 
 
 def live_trips(lake: Lake) -> PartitionedTable:
-    """The trips of each network's newest export, one folder per network."""
+    """The trips of each network's newest export, one folder per network.
+
+    An export that lists no trip leaves a single row without a `run_date`, which replaces its predecessor's folder.
+    """
     schema = struct(network_id=LONG, run_date=DATE, trip_id=TEXT, route_id=TEXT, direction_id=INT)
     return PartitionedTable(lake.spark, f"{lake.root}/gold/live_trips", schema, ["network_id"])
 
@@ -42,20 +45,21 @@ def _exports_in_force(lake: Lake) -> SnapshotTable:
     return lake.snapshots("gold/live_exports", schema)
 
 
-def _unreadable(checked: DataFrame, batch_id: int) -> DataFrame:
-    return checked.where(F.col("problem").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+def _unreadable(checked: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    unreadable = checked.where(F.col("problem").isNotNull())
+    return with_content(unreadable, batch, batch.columns[0]).withColumn("batch_id", F.lit(batch_id))
 
 
 def append_feeds(lake: Lake, blobs: DataFrame) -> DataFrame:
     """Decode the newly landed blobs and append their stop updates exactly once. Returns the whole table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(check_blobs(batch))
-        updates = read_stop_updates(readable(checked), "blob_id", "run_date").withColumn("batch_id", F.lit(batch_id))
+        checked = materialize(check_blobs(batch).drop("content"))
+        updates = read_stop_updates(with_content(readable(checked), batch, "blob_id"), "blob_id", "run_date")
         together(
             batch.sparkSession,
-            lambda: streamed_updates(lake).replace_partitions(updates),
-            lambda: set_aside(lake, "feed_blobs").replace_partitions(_unreadable(checked, batch_id)),
+            lambda: streamed_updates(lake).replace_partitions(updates.withColumn("batch_id", F.lit(batch_id))),
+            lambda: set_aside(lake, "feed_blobs").replace_partitions(_unreadable(checked, batch, batch_id)),
         )
 
     for_each_batch(lake, "feeds", blobs, apply)
@@ -63,22 +67,18 @@ def append_feeds(lake: Lake, blobs: DataFrame) -> DataFrame:
 
 
 def _newest_per_network(exports: DataFrame) -> DataFrame:
-    by_recency = Window.partitionBy("network_id").orderBy(*map(F.desc, _RECENCY))
+    by_recency = Window.partitionBy("network_id").orderBy(*map(F.desc, _RECENCY), "is_new")
     return exports.withColumn("place", F.row_number().over(by_recency)).where(F.col("place") == 1).drop("place")
 
 
-def _replace_networks(lake: Lake, checked: DataFrame) -> None:
-    in_force, dimension = _exports_in_force(lake), live_trips(lake)
-    offered = readable(checked).where(has_table("trips")).select(*in_force.schema.names, "content")
-    # The exports in force compete without their content, so they win by replacing nothing.
-    newest = materialize(_newest_per_network(in_force.read().unionByName(offered, allowMissingColumns=True)))
-    fresh = newest.where(F.col("content").isNotNull())
-    trips = materialize(read_member(fresh, "trips", "network_id", "run_date").select(*dimension.schema.names))
-    dimension.replace_partitions(trips)
-    # An export that lists no trip writes no folder, which would leave that of its predecessor in place.
+def _replace_networks(lake: Lake, checked: DataFrame, batch: DataFrame) -> None:
+    in_force = _exports_in_force(lake)
+    offered = readable(checked).where(has_table("trips")).select(*in_force.schema.names, F.lit(True).alias("is_new"))
+    newest = materialize(_newest_per_network(offered.union(in_force.read().withColumn("is_new", F.lit(False)))))
+    fresh = newest.where("is_new")
+    trips = materialize(read_member(with_content(fresh, batch, "archive_id"), "trips", "network_id", "run_date"))
     emptied = fresh.select("network_id").subtract(trips.select("network_id").distinct())
-    for network in emptied.toLocalIterator():
-        dimension.empty_partition(f"network_id={network.network_id}")
+    live_trips(lake).replace_partitions(trips.unionByName(emptied, allowMissingColumns=True))
     in_force.commit(newest)
 
 
@@ -86,15 +86,15 @@ def refresh_trips(lake: Lake, archives: DataFrame) -> DataFrame:
     """Let each newly landed export replace its network's trips, unless a newer one has. Returns the dimension."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(check_archives(batch))
+        checked = materialize(check_archives(batch).drop("content"))
         together(
             batch.sparkSession,
-            lambda: _replace_networks(lake, checked),
-            lambda: set_aside(lake, "timetable_archives").replace_partitions(_unreadable(checked, batch_id)),
+            lambda: _replace_networks(lake, checked, batch),
+            lambda: set_aside(lake, "timetable_archives").replace_partitions(_unreadable(checked, batch, batch_id)),
         )
 
     for_each_batch(lake, "timetables", archives, apply)
-    return live_trips(lake).read()
+    return live_trips(lake).read().dropna(subset="run_date")
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:

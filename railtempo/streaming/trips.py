@@ -1,6 +1,6 @@
 """Following single trains through the stream of trip updates."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,6 +121,17 @@ def _joined(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _touched_days(stored: DataFrame, pieces: DataFrame) -> list[date]:
+    """The days of the stored journeys that a piece may join, and those on which a piece ends."""
+
+    def slots(rows: DataFrame, margin: int) -> DataFrame:
+        first, last = (slot(instant, JOURNEY_GAP_SECONDS) for instant in ("first_seen", "last_seen"))
+        return rows.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))
+
+    near = slots(stored, 0).join(slots(pieces, 1), ["trip_id", "slot"], "left_semi")
+    return days_in(near, pieces.select(F.col("last_seen").cast("date").alias("last_date")), column="last_date")
+
+
 def update_journeys(lake: Lake, trip_updates: DataFrame) -> DataFrame:
     """Add the new updates to the journeys, which a pause of over six hours ends, and return them all."""
     table = journeys(lake)
@@ -136,7 +147,8 @@ def update_journeys(lake: Lake, trip_updates: DataFrame) -> DataFrame:
         if earliest is None:
             return
         # Only journeys last seen at most one pause before the batch begins can be touched by it.
-        days = [day for day in table.days() if day >= earliest - timedelta(days=1)]
+        recent = table.read(day for day in table.days() if day >= earliest - timedelta(days=1))
+        days = _touched_days(recent, pieces)
         upsert_days(table, batch_id, days, lambda stored: _joined(stored.drop("last_date").unionByName(pieces)))
 
     dated = trip_updates.where(has_feed_time()).select("trip_id", "recuperation_date", "arrival_time", "arrival_delay")
