@@ -5,24 +5,44 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtempo.jobs import backfill, daily, gold, journeys, planned_calls, refresh, route_tables, silver, update_tables
-from railtempo.jobs.days import checked_days, day_range, today
+from railtempo.jobs import (
+    as_run,
+    backfill,
+    bronze,
+    compaction,
+    daily,
+    export,
+    gated_gold,
+    gold,
+    planned_calls,
+    refresh,
+    route_tables,
+    silver,
+    update_tables,
+)
+from railtempo.jobs.days import checked_days, day_range, days_in, on_days, today
 from railtempo.operators.data_tests import summarize
 from railtempo.plans.models import ROUTE_TESTS
 from railtempo.reports import all_reports
 from railtempo.schemas import GTFS_TABLES
 from railtempo.session import Settings, build_session
 from railtempo.sources.downloads import DOWNLOAD_FILES, LayoutError, downloads_from_files, stream_downloads
+from railtempo.sources.loaded import loaded_table, timetable_in_force
 from railtempo.sources.tables import batch_bytes, read_table, stream_table
 from railtempo.storage.catalog import attach, register
-from railtempo.storage.lake import GOLD_MODELS, Lake
+from railtempo.storage.lake import GOLD_MODELS, Lake, MissingInput
 from railtempo.streaming import downloads, routes, trips
 
+log = logging.getLogger(__name__)
+
 _PLAN = ("stop_times", "trips", "calendar_dates")
+# These only keep or show what was fetched, so they also take days before collection began.
+_ANY_DAY = ("load-entities", "load-other-tables", "member")
 
 
 class UsageError(Exception):
@@ -53,12 +73,12 @@ class Run:
             raise UsageError("give the folder of input tables with --input")
         return self.options.input
 
-    def table(self, name: str) -> DataFrame:
-        """A table from the downloaded files or the input folder if given, else from the lake's silver layer."""
+    def table(self, name: str, all_days: bool = False) -> DataFrame:
+        """A table from the downloaded files or the input folder if given, else what the lake holds for the days."""
         if self.options.downloads and name in DOWNLOAD_FILES:
             return downloads_from_files(self.spark, self.options.downloads, name)
         if not self.options.input and (name == "trip_updates" or name in GTFS_TABLES):
-            return gold.lake_sources(self.lake, self.days)(name)
+            return loaded_table(self.lake, name, None if all_days else self.days)
         return read_table(self.spark, self.input, name)
 
     def stream(self, name: str) -> DataFrame:
@@ -68,19 +88,37 @@ class Run:
         return stream_table(self.spark, self.input, name)
 
 
+def _built_from_input(run: Run, test: bool) -> gated_gold.Outcome:
+    reported = days_in(on_days(run.table("trip_updates"), run.days))
+    statuses = {day: gated_gold.BUILT if day in reported else gated_gold.NO_FEED for day in run.days}
+    failures = gold.run_models(run.lake, run.table, reported, test=test, only=run.options.models) if reported else {}
+    return gated_gold.Outcome(statuses, failures)
+
+
 def _gold(run: Run) -> DataFrame:
-    mode = run.options.mode
-    failures = gold.run_models(
-        run.lake, run.table, run.days, build=mode != "test", test=mode != "build", only=run.options.models
-    )
-    if run.options.database:
-        register(run.lake, run.options.database, failures)
-    report = gold.model_report(run.lake, run.days[-1], failures)
-    if any(failures.values()):
+    mode, models = run.options.mode, run.options.models
+    if mode == "test":
+        _require_models(run.lake, *models)
+        outcome = gated_gold.Outcome({}, gold.run_models(run.lake, run.table, run.days, build=False, only=models))
+    elif run.options.input:
+        outcome = _built_from_input(run, test=mode == "both")
+    else:
+        outcome = gated_gold.build_days(run.lake, run.days, test=mode == "both", only=models)
+    if run.options.database and outcome.failures:
+        register(run.lake, run.options.database, outcome.failures)
+    if outcome.lacking():
+        raise MissingInput(outcome.lacking())
+    report = gold.model_report(run.lake, run.days[-1], outcome.failures)
+    if any(outcome.failures.values()):
         raise DataTestsFailed(report)
     return report
 
 
+def _require_models(lake: Lake, *models: str) -> None:
+    if absent := [model for model in models if not lake.gold(model).exists()]:
+        raise MissingInput(f"{', '.join(absent)} has not been built")
+
+
 def _test(run: Run) -> DataFrame:
     if not run.lake.gold("dim_routes").exists():
         raise UsageError("dim_routes has not been built")
@@ -91,6 +129,7 @@ def _test(run: Run) -> DataFrame:
 
 
 def _ranking(run: Run) -> DataFrame:
+    _require_models(run.lake, "fact_train_trips", "dim_routes")
     attach(run.lake)
     return gold.dashboard_ranking(run.spark)
 
@@ -102,7 +141,8 @@ def _refresh(run: Run) -> DataFrame:
 
 
 def _backfill(run: Run) -> DataFrame:
-    inputs = map(run.table, ["feed_blobs", "trip_updates", "trips"])
+    history, trips = (run.table(name) if run.options.input else None for name in ("trip_updates", "trips"))
+    inputs = run.table("feed_blobs"), history, trips
     return backfill.backfill(run.lake, *inputs, run.days[0], run.days[-1], redo=run.options.redo).orderBy("date")
 
 
@@ -116,6 +156,21 @@ def _sketch_trips(run: Run) -> DataFrame:
     return update_tables.trips_per_stop(update_tables.trip_sketches(run.lake).read())
 
 
+def _member(run: Run) -> DataFrame:
+    member = bronze.landed_member(run.lake, run.options.network, run.days[0], run.options.name)
+    if run.options.save:
+        with open(run.options.save, "xb") as file:
+            file.write(member.first().content)
+    return member
+
+
+def _export(run: Run) -> DataFrame:
+    if not run.options.input and not any(day <= run.days[-1] for day in run.lake.exports().days()):
+        raise MissingInput(f"no timetable has been loaded by {run.days[-1]}")
+    in_force = partial(timetable_in_force, run.lake, day=run.days[-1])
+    return export.export_timetable(run.lake, run.table if run.options.input else in_force).groupBy("member").count()
+
+
 def _report(run: Run) -> DataFrame:
     if not (run.options.input or run.options.root):
         raise UsageError("give the folder of input tables with --input, or a lake with --root")
@@ -126,6 +181,10 @@ def _daily(job: Callable[..., DataFrame], *tables: str) -> Callable[[Run], DataF
     return lambda run: job(run.lake, *map(run.table, tables), run.days)
 
 
+def _undated(job: Callable[..., DataFrame], *tables: str) -> Callable[[Run], DataFrame]:
+    return lambda run: job(run.lake, *(run.table(name, all_days=True) for name in tables))
+
+
 def _streaming(job: Callable[..., DataFrame], source: str, *tables: str) -> Callable[[Run], DataFrame]:
     return lambda run: job(run.lake, run.stream(source), *map(run.table, tables))
 
@@ -134,6 +193,11 @@ COMMANDS: dict[str, tuple[str, Callable[[Run], DataFrame]]] = {
     "load-timetable": ("land archives and write the timetable", _daily(daily.load_timetable, "timetable_archives")),
     "load-feed": ("land feeds and write the trip updates", _daily(daily.load_feed, "feed_blobs")),
     "load-entities": ("land feeds and write their nested entities", _daily(daily.load_entities, "feed_blobs")),
+    "load-other-tables": (
+        "land archives and make typed tables of their other members",
+        _daily(daily.load_other_tables, "timetable_archives"),
+    ),
+    "member": ("read a landed timetable file back", _member),
     "prepare": ("both loads, the dimensions and the fact", _daily(daily.prepare, "timetable_archives", "feed_blobs")),
     "refresh": ("rebuild and publish everything from the latest downloads", _refresh),
     "table": ("read a timetable table as last refreshed", lambda run: silver.read_current(run.lake, run.options.name)),
@@ -158,14 +222,10 @@ COMMANDS: dict[str, tuple[str, Callable[[Run], DataFrame]]] = {
     "stop-state": ("merge updates into the newest state", _daily(update_tables.merge_stop_state, "trip_updates")),
     "change-log": ("log the changes of announced delays", _daily(update_tables.write_change_log, "trip_updates")),
     "sketch-trips": ("summarize which trips each stop saw", _sketch_trips),
-    "planned-calls": (
-        "expand the timetable into dated calls",
-        lambda run: planned_calls.write_planned_calls(run.lake, *map(run.table, _PLAN)),
-    ),
-    "journey-options": (
-        "find the best journeys between all stations",
-        _daily(journeys.write_journey_options, *_PLAN, "trip_updates", "transfers", "stops"),
-    ),
+    "compact": ("merge the small files of the updates", lambda run: compaction.compact_updates(run.lake, run.days)),
+    "planned-calls": ("expand the timetable into dated calls", _undated(planned_calls.write_planned_calls, *_PLAN)),
+    "as-run": ("store the timetable as really run", _undated(as_run.write_events_as_run, "trip_updates", *_PLAN)),
+    "export": ("publish the timetable as clean GTFS files", _export),
     "stream-feeds": ("append newly landed feeds", _streaming(downloads.append_feeds, "feed_blobs")),
     "stream-timetables": ("follow newly landed timetables", _streaming(downloads.refresh_trips, "timetable_archives")),
     "stream-route-means": (
@@ -202,14 +262,18 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
     command["backfill"].add_argument("--redo", action="store_true", help="also run the days that are finished")
     command["rewrite-fact"].add_argument("--drop-other-days", action="store_true", help="leave only this day")
     command["table"].add_argument("name", help="the name of a member without .txt, such as stops or shapes")
+    command["member"].add_argument("name", help="the member's full name in its archive")
+    command["member"].add_argument("--network", type=int, default=0, help="the network that published it")
+    command["member"].add_argument("--save", help="also write its bytes to this new local file")
     command["report"].add_argument("name", choices=all_reports(), metavar="name", help="one of %(choices)s")
     return parser
 
 
 def _days(options: argparse.Namespace) -> list[date]:
     first = options.day or today()
+    days = day_range(first, options.until or first)
     try:
-        days = checked_days(day_range(first, options.until or first))
+        days = days if options.command in _ANY_DAY else checked_days(days)
     except ValueError as error:
         raise UsageError(str(error)) from error
     if not days:
@@ -218,7 +282,7 @@ def _days(options: argparse.Namespace) -> list[date]:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command. The exit status is 0 on success, 1 if a data test failed and 2 on wrong usage."""
+    """Run a command. The exit status is 0 on success, 1 if a data test failed, 2 on wrong usage, 3 if input lacks."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     settings = Settings.from_environment()
     parser = _parser(settings)
@@ -229,6 +293,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result = COMMANDS[options.command][1](Run(spark or build_session(settings), options, days))
     except DataTestsFailed as failure:
         result, status = failure.args[0], 1
+    except MissingInput as error:
+        log.error("%s", error)
+        return 3
     except (UsageError, LayoutError) as error:
         parser.error(str(error))
     if options.output:
