@@ -37,6 +37,19 @@ def _alert(informed=_message("O"), period=None, texts=(_message("Works"),)):
     return field(1, "A") + field(5, field(1, period) + field(5, informed) + field(10, text) + field(11, text))
 
 
+def _shape(polyline="_p~iF~ps|U_ulLnnqC"):
+    return field(1, "H") + field(6, _message("round", polyline))
+
+
+def _new_stop(latitude=48.2):
+    return field(1, "P") + field(7, _message("halt", None, _message(_message("Halt")), None, None, latitude, 2.1))
+
+
+def _detour(trips=("T",), day="20261026", start=_message(1), travel_times=(60, 120)):
+    change = _message(start, None, None, [_message(seconds, "halt") for seconds in travel_times])
+    return field(1, "D") + field(8, _message(_message(list(trips)), None, day, change))
+
+
 def blob(*entities, version="2.0", incrementality=0, made=NOW):
     return _message(_message(version, incrementality, made), list(entities))
 
@@ -109,6 +122,14 @@ CASES = [
     (blob(_alert(texts=[_message("Works"), _message("Travaux")])), "translation_without_language alert"),
     (blob(_alert(period=b"")), "period_without_bounds alert"),
     (blob(_alert(period=_message(NOW, NOW - 1))), "period_reversed alert"),
+    # Additions to the timetable.
+    (blob(_shape(), _new_stop(), _detour()),),
+    (blob(_shape("_p~iF~ps|U")), "incomplete_shape entity"),
+    (blob(_new_stop(None)), "incomplete_stop entity"),
+    (blob(_detour(trips=())), "detour_without_trips entity"),
+    (blob(_detour(day="Monday")), "detour_without_valid_days entity"),
+    (blob(_detour(start=None)), "detour_without_start entity"),
+    (blob(_detour(travel_times=(60, 30))), "times_run_backwards entity"),
     # Agreement with the timetable.
     (_with_trip(trip_id="ghost"), "not_in_timetable trip.trip_id"),
     (_with_stop(stop_id="ghost"), "not_in_timetable stop_time_update.stop_id", "unlike_planned_trip stop_time_update"),

@@ -1,5 +1,7 @@
 """A correct timetable, and copies of it with one fault each. All of it is made up for the tests."""
 
+import json
+
 from tests.support.build import zipped
 
 _WEEK = dict(monday=1, tuesday=0, wednesday=0, thursday=0, friday=0, saturday=0, sunday=0)
@@ -54,7 +56,8 @@ def _csv(rows: list[dict]) -> str:
 def archive(**files: list[dict] | str | bytes | None) -> bytes:
     """The correct timetable, with some files given as other rows or text, or left out."""
     files = {name: rows for name, rows in {**CORRECT, **files}.items() if rows is not None}
-    return zipped({f"{name}.txt": _csv(rows) if isinstance(rows, list) else rows for name, rows in files.items()})
+    texts = {name: _csv(rows) if isinstance(rows, list) else rows for name, rows in files.items()}
+    return zipped({name if "." in name else f"{name}.txt": text for name, text in texts.items()})
 
 
 def _changed(table: str, place: int = 0, **values: object) -> bytes:
@@ -70,9 +73,21 @@ def _second_trip(*calls: dict) -> bytes:
     return archive(trips=trips, stop_times=[*CORRECT["stop_times"], *calls])
 
 
+def _zone(name: str | None = "Y", kind: str = "Polygon", last: tuple = (2, 48)) -> dict:
+    rings = [[(2, 48), (3, 48), (3, 49.5), last]]
+    geometry = {"type": kind, "coordinates": [rings] if kind == "MultiPolygon" else rings}
+    return {"type": "Feature", "id": name, "properties": {}, "geometry": geometry}
+
+
+def _with_zones(*zones: dict, **files: list[dict]) -> bytes:
+    collection = json.dumps({"type": "FeatureCollection", "features": zones}, indent=1)
+    return archive(**{"locations.geojson": collection}, **files)
+
+
 _UNTIMED = dict(arrival_time="", departure_time="")
 _WINDOW = dict(start_pickup_drop_off_window="7:00:00", end_pickup_drop_off_window="8:00:00")
 _ON_DEMAND = dict(pickup_type=2, drop_off_type=2)
+_IN_ZONE = [dict(trip_id="T", stop_sequence=0, location_id="Y", **_WINDOW, **_ON_DEMAND), *CORRECT["stop_times"]]
 
 # Each archive with the findings it gives, as rule and subject.
 CASES = [
@@ -124,7 +139,12 @@ CASES = [
     (_changed("stops", 2, parent_station=""), "location_without_parent stops"),
     (_changed("stops", stop_access=1), "forbidden_stop_access stops"),
     (_changed("stops", 2, stop_lat=0, stop_lon=0), "position_near_origin stops", "far_from_parent stops"),
-    (_changed("stops", stop_lat=89.5), "position_near_pole stops", "implausible_speed stop_times"),
+    (
+        _changed("stops", stop_lat=89.5),
+        "position_near_pole stops",
+        "implausible_speed stop_times",
+        "stop_far_from_shape shapes",
+    ),
     (_changed("stops", stop_desc="south"), "description_repeats_name stops"),
     (_changed("routes", route_long_name=""), "route_without_name routes"),
     (_changed("routes", route_short_name="The coast express"), "short_name_too_long routes"),
@@ -147,7 +167,7 @@ CASES = [
     (_changed("transfers", transfer_type=4), "transfer_without_trips transfers"),
     (_changed("transfers", min_transfer_time=""), "transfer_without_time transfers"),
     (_changed("pathways", pathway_mode=7), "two_way_exit_gate pathways"),
-    (_changed("pathways", to_stop_id="E"), "pathway_to_itself pathways"),
+    (_changed("pathways", to_stop_id="E"), "pathway_to_itself pathways", "platform_out_of_reach pathways"),
     (_changed("fare_transfer_rules", duration_limit=60), "incomplete_duration_limit fare_transfer_rules"),
     (_changed("fare_transfer_rules", transfer_count=""), "misplaced_transfer_count fare_transfer_rules"),
     (_changed("fare_transfer_rules", transfer_count=0), "invalid_transfer_count fare_transfer_rules"),
@@ -182,7 +202,22 @@ CASES = [
     (_copied("stops", 3, stop_id="empty"), "station_without_stops stops"),
     (_changed("transfers", to_stop_id="E"), "wrong_kind_of_stop transfers"),
     (_changed("transfers", to_stop_id="Z"), "transfer_too_far transfers"),
-    (_changed("pathways", to_stop_id="NS"), "wrong_kind_of_stop pathways"),
+    (_changed("pathways", to_stop_id="NS"), "wrong_kind_of_stop pathways", "platform_out_of_reach pathways"),
     (_changed("calendar", monday=0), "service_never_runs calendar"),
     (_changed("calendar", end_date=20261025), "service_expired calendar", "all_service_ends_soon calendar"),
+    (_changed("translations", record_id="", field_value="South"),),
+    (_changed("translations", record_id="ghost"), "translation_of_nothing translations"),
+    (_changed("translations", field_name="stop_size"), "translation_of_unknown_field translations"),
+    # Where things lie.
+    (_changed("stops", stop_lat=48.1, stop_lon=2.0013),),
+    (_changed("stops", stop_lat=48.1, stop_lon=2.0014), "stop_far_from_shape shapes"),
+    (_changed("pathways", is_bidirectional=0), "platform_out_of_reach pathways"),
+    (_with_zones(_zone(), _zone("X", "MultiPolygon"), stop_times=_IN_ZONE),),
+    (archive(**{"locations.geojson": '{"type": '}), "malformed_zones locations.geojson"),
+    (_with_zones(_zone(None)), "zone_without_id locations.geojson"),
+    (_with_zones(_zone(kind="MultiLineString")), "zone_without_area locations.geojson"),
+    (_with_zones(_zone(last=(2, 49))), "invalid_ring locations.geojson"),
+    (_with_zones(_zone(), _zone()), "repeated_key locations.geojson"),
+    (_with_zones(_zone("Z")), "id_shared_with_zone stops.stop_id"),
+    (_with_zones(_zone("X"), stop_times=_IN_ZONE), "dangling_id stop_times.location_id"),
 ]

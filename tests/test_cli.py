@@ -1,13 +1,14 @@
 """The command line, from fetched files to the dashboard."""
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from railtempo.cli import COMMANDS, main
 from railtempo.session import Settings
-from tests.support.build import MONDAY, TUESDAY, feed, timetable
+from tests.support.build import MONDAY, TUESDAY, WEDNESDAY, feed, timetable
 from tests.support.compare import assert_rows
 
 
@@ -51,8 +52,8 @@ def test_reports_run_on_what_the_jobs_loaded(call, tmp_path):
     fetch(downloads, TUESDAY, 1, timetable("A"), feed(A=600))
     for command in ("prepare", "load-entities"):
         assert call(command, "--downloads", downloads, "--day", MONDAY, "--until", TUESDAY) == 0
-    assert_rows(report("route_daily_punctuality", "run_date", "max_final_delay"), [(MONDAY, 60), (TUESDAY, 600)])
-    assert_rows(report("cancellation_rates", "route_id", "runs"), [("R", 2), (None, 1)])
+    assert_rows(report("route_daily_punctuality", "run_date", "max_final_delay"), [(MONDAY, 120), (TUESDAY, 600)])
+    assert_rows(report("cancellation_rates", "route_id", "runs"), [("R", 3)])
     assert_rows(report("download_health", "run_date", "stop_updates"), [(MONDAY, 2), (TUESDAY, 1)])
 
 
@@ -63,8 +64,11 @@ def test_refresh_makes_a_typed_table_of_every_member(call, tmp_path):
     for name in ("shapes", "trips"):
         assert call("table", name, "--output", tmp_path / name) == 0
     table = pq.read_table(tmp_path / "shapes").sort_by("point")
-    assert table.to_pydict() == dict(network_id=[1, 1], km=[0, 1.5], note=[None] * 2, point=[1, 2], shape_id=["H", "7"])
-    assert list(map(str, table.schema.types)) == ["int64", "double", "string", "int64", "string"]
+    assert table.column_names == ["network_id", "run_date", "row_no", "shape_id", "point", "km", "note"]
+    assert list(map(str, table.schema.types[3:])) == ["string", "int64", "double", "string"]
+    rows = [(1, MONDAY, 1, "H", 1, 0, None), (1, MONDAY, 2, "7", 2, 1.5, None)]
+    assert [tuple(row.values()) for row in table.to_pylist()] == rows
+    assert call("table", "levels") == 3
     assert pq.read_table(tmp_path / "trips")["trip_id"].to_pylist() == ["A"]
 
 
@@ -88,7 +92,63 @@ def test_backfill_notices_a_file_that_is_fetched_again_under_its_name(call, lake
         assert_rows(lake.silver("trip_updates").read().select("arrival_delay"), [(delay,)])
 
 
-@pytest.mark.parametrize("command", sorted(set(COMMANDS) - {"prepare", "gold", "test", "report", "table"}))
+def test_no_day_loses_its_fact_to_a_later_timetable(call, lake, tmp_path):
+    downloads, days = tmp_path / "downloads", ["--day", MONDAY, "--until", TUESDAY]
+    fetch(downloads, MONDAY, 1, timetable("A"), feed(A=1))
+    fetch(downloads, TUESDAY, 1, timetable("B"), feed(A=999, B=2))
+    fetch(downloads, MONDAY, 2, timetable("C"), feed(B=999, C=3))
+    # Cut off on purpose: the second network's timetable of Tuesday is unreadable.
+    fetch(downloads, TUESDAY, 2, timetable("D")[:-9], feed(C=4, D=999))
+    assert call("prepare", "--downloads", downloads, *days) == 0
+    expected = [(MONDAY, "A", 1), (TUESDAY, "B", 2), (MONDAY, "C", 3), (TUESDAY, "C", 4)]
+    for command in (["gold", "--mode", "build"], ["backfill", "--downloads", downloads]):
+        assert call(*command, *days) == 0
+        assert_rows(lake.fact().read().select("date", "trip_id", "trip_delay"), expected)
+    assert call("gold", "--mode", "build", "--day", MONDAY) == 0
+    assert_rows(lake.gold("dim_trips").read().select("trip_id"), [("B",), ("C",)])
+    assert_rows(lake.gold("train_delay").read(), [("R", 3.0)])
+
+
+def test_a_day_without_input_fails_and_changes_nothing(call, lake, tmp_path, caplog):
+    def gold_files():
+        return sorted(Path(lake.root, "gold").rglob("*.parquet"))
+
+    downloads = tmp_path / "downloads"
+    fetch(downloads, TUESDAY, 1, timetable("A"), feed(A=60))
+    for command in ("load-timetable", "load-feed"):
+        assert call(command, "--downloads", downloads, "--day", MONDAY, "--until", WEDNESDAY) == 0
+    assert call("gold", "--day", MONDAY, "--until", WEDNESDAY) == 3
+    assert f"no timetable is loaded for {MONDAY}; no feed is loaded for {WEDNESDAY}" in caplog.text
+    assert_rows(lake.gold("train_delay").read(), [("R", 60.0)])
+    before = gold_files()
+    assert call("gold", "--day", WEDNESDAY) == 3 and gold_files() == before
+
+    fetch(downloads, WEDNESDAY, 1, timetable("A"), feed())
+    assert call("load-feed", "--downloads", downloads, "--day", WEDNESDAY) == 0
+    assert call("gold", "--day", WEDNESDAY) == 0
+    assert lake.gold("train_delay").read().isEmpty() and lake.fact().read().count() == 1
+    assert call("report", "cancellation_rates") == 3
+
+
+def test_a_member_is_saved_byte_for_byte(call, tmp_path):
+    text = "\ufeffnote\r\n\nno last line end"
+    fetch(tmp_path / "downloads", MONDAY, 7, timetable("A", **{"sub/à lire": text}), feed())
+    assert call("load-other-tables", "--downloads", tmp_path / "downloads", "--day", MONDAY) == 0
+    assert call("member", "sub/à lire.txt", "--network", 7, "--day", MONDAY, "--save", tmp_path / "saved") == 0
+    assert (tmp_path / "saved").read_bytes() == text.encode()
+    assert call("member", "à lire.txt", "--network", 7, "--day", MONDAY) == 3
+    assert call("member", "trips.txt", "--network", 7, "--day", TUESDAY) == 3
+
+
+@pytest.mark.parametrize("command", ["gold", "ranking", "rewrite-fact", "change-log", "planned-calls", "export"])
+def test_command_that_needs_the_lake_fails_on_an_empty_one(call, lake, command):
+    assert call(command, "--day", MONDAY) == 3 and not Path(lake.root).exists()
+
+
+TESTED_ABOVE = {"prepare", "gold", "test", "report", "table", "member", "ranking", "rewrite-fact"}
+
+
+@pytest.mark.parametrize("command", sorted(set(COMMANDS) - TESTED_ABOVE))
 def test_command_runs_on_an_empty_lake(call, odd_dir, command):
     assert call(command, "--input", odd_dir, "--day", "2026-10-13", "--until", "2026-10-14") == 0
 

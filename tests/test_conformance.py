@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 import railtempo.plans.conformance
-from railtempo.plans.conformance.report import conformance_by_publisher, gtfs_conformance_report
+from railtempo.plans.conformance.report import NO_FINDINGS, conformance_by_publisher, gtfs_conformance_report
 from tests.conftest import AS_IF_LARGE, settings
 from tests.support import faulty_feeds, faulty_timetables
 from tests.support.build import MONDAY, download, frame
@@ -29,9 +29,12 @@ def test_each_publisher_gets_exactly_its_own_findings(spark, conf):
     blobs = downloads("feed_blobs", [(at, blob) for at, (_, blobs, _) in enumerate(PUBLISHERS) for blob in blobs])
     with settings(spark, conf):
         report = conformance_by_publisher(archives, blobs).collect()
-    found = [(row.network_id, f"{row.rule} {row.subject}") for row in report]
+    found = [(row.network_id, f"{row.rule} {row.subject}") for row in report if row.rule != NO_FINDINGS]
     expected = {(network, finding) for network, (_, _, findings) in enumerate(PUBLISHERS) for finding in findings}
     assert set(found) == expected and len(found) == len(expected)
+    [clean] = [row for row in report if row.network_id == 0]
+    assert clean[1:8] == ("timetable", "ok", NO_FINDINGS, "timetable", 0, 0, 1)
+    assert {row.network_id for row in report} == set(range(len(PUBLISHERS)))
 
 
 def test_every_rule_has_a_planted_fault():
@@ -41,7 +44,7 @@ def test_every_rule_has_a_planted_fault():
 
 
 def test_unreadable_downloads_are_summed_up_per_publisher(spark, data_dir):
-    report = gtfs_conformance_report(spark, data_dir).collect()
+    report = [row for row in gtfs_conformance_report(spark, data_dir).collect() if row.rule != NO_FINDINGS]
     assert all(0 < row.downloads <= min(row.checked_downloads, row.occurrences) for row in report)
     for rule, table, key, readable in [
         ("unreadable_archive", "timetable_archives", "archive_id", readable_archives),

@@ -268,7 +268,8 @@ def test_timetable_stream_ends_with_the_newest_trips(spark, data_dir):
 
 
 def test_decoded_entities_flatten_to_the_stop_updates(spark, data_dir):
-    blobs, entities = daily(readable_blobs(data_dir), FIRST_DAY), feed_decode(spark, data_dir)
+    blobs, entities = daily(readable_blobs(data_dir)), feed_decode(spark, data_dir)
+    assert min(map(day_of, blobs)) < FIRST_DAY
     assert entities.count() == sum(blob["entities"] for blob in blobs)
     expected = [(*update, day_of(blob)) for blob in blobs for update in blob["updates"]]
     assert_rows(flatten_entities(entities, "run_date"), expected)

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from railtempo.jobs import backfill, bronze, daily, gold, refresh, route_tables, update_tables
+from railtempo.jobs import backfill, bronze, daily, gold, refresh, route_tables, silver, update_tables
 from railtempo.jobs.days import FIRST_DAY, days_in
 from railtempo.operators.data_tests import DataTest
 from railtempo.schemas import TRIP_UPDATES
@@ -76,7 +76,8 @@ def test_preparation_survives_stops_and_failing_route_tests(lake, archives, blob
 
     fact = lake.fact().read().select("date", "trip_id", "trip_delay")
     assert_rows(fact, [(MONDAY, "A", 60), (MONDAY, "B", -30), (TUESDAY, "B", 2)])
-    assert_rows(lake.gold("dim_trips").read().select("trip_id"), [("B",)])
+    # The second network has no archive on Tuesday, and keeps its trip of Monday.
+    assert_rows(lake.gold("dim_trips").read().select("trip_id"), [("B",), ("B",)])
     failed = daily.route_test_audit(lake).read().where("NOT passed")
     assert_rows(failed, [(MONDAY, "unique_route_id", 1, False)])
 
@@ -85,11 +86,11 @@ def test_refresh_publishes_for_other_sessions(spark, lake, archives, blobs):
     fetched = archives((1, 1, MONDAY, timetable("A", shapes="shape_id,km\nS,\n")), (2, 1, TUESDAY, timetable("A")))
     feeds = blobs((1, 1, MONDAY, feed(A=60)), (2, 1, TUESDAY, ERROR_PAGE))
     assert refresh.refresh(lake, fetched, feeds, database="published") == MONDAY
-    assert lake.current_extras().read().collect() == [(1, {"shape_id": "S", "km": None}, "shapes")]
+    assert silver.read_current(lake, "shapes").collect() == [(1, MONDAY, 1, "S", None)]
     assert_rows(spark.newSession().table("published.train_delay"), [("R", 60.0)])
 
     assert refresh.refresh(lake, fetched, blobs((3, 1, TUESDAY, feed(A=120))), database="published") == TUESDAY
-    assert lake.current_extras().read().isEmpty()
+    assert silver.current_other_tables(lake).values().isEmpty()
     reader = spark.newSession()
     assert_rows(reader.table("published.fact_train_trips").select("date", "trip_delay"), [(MONDAY, 60), (TUESDAY, 120)])
     attach(Lake(reader, lake.root))
@@ -137,6 +138,10 @@ def test_a_failing_day_leaves_the_served_routes_alone(lake, archives):
     assert_rows(verdicts.select("run_date", "serving_date"), served)
     assert_rows(route_tables.failed_routes(lake).read(), [(None, None, "B", "B", "", "not_null_route_id", WEDNESDAY)])
 
+    again = route_tables.publish_tested_routes(lake, archives((4, 1, TUESDAY, routes("1,C", "1,D"))), [TUESDAY])
+    assert_rows(again.where("NOT published").select("run_date", "serving_date"), served[1:])
+    assert_rows(route_tables.served_routes(lake).read(), [("1", None, "A", "A", "")])
+
 
 def test_routes_merge_alike_in_any_order_and_despite_stops(spark, lake, odd_dir):
     routes, fetched = read_tables(spark, odd_dir, "routes", "timetable_archives")
@@ -168,6 +173,19 @@ def test_stop_state_merges_alike_in_any_grouping_and_despite_stops(spark, lake,
     assert list(map(date.fromisoformat, update_tables.stop_state(lake).notes()["days"])) == days
 
 
+def test_a_day_with_new_rows_reaches_the_stop_state_and_a_redone_backfill(spark, lake, blobs):
+    first = [update("A", "P", MONDAY, NOON, 5)]
+    corrected = [*first, update("A", "P", MONDAY, NOON, 7, recuperation_date=NOON + timedelta(hours=1))]
+    trips = frame(spark, "trips", [{"trip_id": "A", "route_id": "R"}])
+    for rows in (first, corrected):
+        history = frame(spark, "trip_updates", rows)
+        update_tables.merge_stop_state(lake, history, [MONDAY])
+        report = backfill.backfill(lake, blobs(), history, trips, MONDAY, MONDAY, redo=True)
+    assert_rows(report, [(MONDAY, "kept", 2, 2, 12)])
+    assert_rows(update_tables.merge_stop_state(lake, history, [MONDAY]).select("arrival_delay"), [(7,)])
+    assert update_tables.stop_state(lake).journal.version() == 2
+
+
 def test_screening_keeps_and_counts_every_update(spark, lake, odd_dir):
     updates, stops = read_tables(spark, odd_dir, "trip_updates", "stops")
     days = days_in(updates)

@@ -1,114 +1,90 @@
-"""The best journeys, on a hand-made network and against trying every way."""
+"""Earliest journeys, on hand-made networks and against trying every ride."""
 
-from collections import defaultdict
-from datetime import datetime, time, timedelta, timezone
-from itertools import product
-from zoneinfo import ZoneInfo
+import random
+from datetime import timedelta
+from itertools import combinations
 
-import pytest
-
-from railtempo.plans.journeys.events import timed_events
-from railtempo.plans.journeys.options import best_journeys, journey_options
-from railtempo.sources.tables import read_tables
+from railtempo.plans.journeys.demands import cancellation_alternatives, route_end_journeys
 from tests.conftest import AS_IF_LARGE, settings
-from tests.support.build import MONDAY, TUESDAY, update, write_tables
+from tests.support.build import MONDAY, TUESDAY, WEDNESDAY, write_tables
+from tests.support.by_hand import at, on_routes, planned, reported
 from tests.support.compare import assert_rows
-from tests.support.plain import grouped, table_rows
-
-
-def utc(clock, day=MONDAY):
-    """The instant of a local time in winter."""
-    return datetime.combine(day, time.fromisoformat(clock)) - timedelta(hours=1)
 
 
-def test_a_delay_breaks_the_connection_and_leaves_the_slow_train(spark, tmp_path):
+def test_stranded_passengers_change_at_night_pass_a_mistyped_time_and_get_through_a_hub(spark, tmp_path):
     plans = {
-        "feeder": {"A": "08:00", "B1": "08:30"},
-        "express": {"B2": "08:40", "C": "09:00"},
-        "slow": {"A": "08:00", "C": "10:00"},
-        "slower": {"A": "07:00", "C": "11:00"},
+        "night": "A 23:00, C 24:00",
+        "late": "A 23:00, B1 24:30",
+        "too soon": "B2 00:34, C 01:00",
+        "next day": "B2 00:35, C 01:30",
+        "typo": "D 08:00, G 09:00",
+        "mistyped": "D 08:00, E 18:30, F 09:00, G 09:30",
+        "via hub": "H 06:00, S7 07:00",
+        "feeder": "H 06:00, hub 06:30",
+        **{f"spoke {n}": f"hub {6 + n // 60}:{n % 60:02}, S{n % 20} {8 + n // 60}:{n % 60:02}" for n in range(600)},
+        "only": "X 08:00, Y 09:00",
+        "round": "X 10:00, Z 11:00, X 12:00",
     }
-    late_start = {"departure_time": utc("08:06"), "departure_delay": 360}
-    taken_back = {"departure_time": utc("09:00"), "departure_delay": 3600, "recuperation_date": utc("06:00")}
+    entities = [reported(trip, 1, 3) for trip in ("night", "typo", "via hub", "only", "round", "late")]
     tables = write_tables(
         tmp_path,
-        stop_times=[
-            dict(trip_id=trip, stop_id=stop, stop_sequence=place, arrival_time=f"{at}:00", departure_time=f"{at}:00")
-            for trip, calls in plans.items()
-            for place, (stop, at) in enumerate(calls.items())
-        ],
-        trips=[{"trip_id": trip, "service_id": "S"} for trip in plans],
-        calendar_dates=[{"service_id": "S", "date": day, "exception_type": 1} for day in (MONDAY, TUESDAY)],
+        feed_entities=[*entities, reported("late", 2), reported("feeder", 1, 3, start_date="20261231")],
         stops=[{"stop_id": platform, "parent_station": "B"} for platform in ("B1", "B2")],
-        transfers=[{"from_stop_id": "B1", "to_stop_id": "B2", "transfer_type": 2, "min_transfer_time": 300}],
-        trip_updates=[update("feeder", "A", MONDAY, None, **report) for report in (late_start, taken_back)],
+        **planned(MONDAY, TUESDAY, **plans),
     )
-    unaffected = [("B", "C", "08:40", "09:00", 0), ("A", "C", "08:00", "10:00", 0)]
-    planned = [*unaffected, ("A", "B", "08:00", "08:30", 0), ("A", "C", "08:00", "09:00", 1)]
-    as_run = [*unaffected, ("A", "B", "08:06", "08:36", 0)]
-    days = [(MONDAY, "planned", planned), (TUESDAY, "planned", planned), (MONDAY, "as_run", as_run)]
     expected = [
-        (day, basis, start, end, utc(leaves, day), utc(arrives, day), changes)
-        for day, basis, rows in days
-        for start, end, leaves, arrives, changes in rows
+        ("night", MONDAY, "A", "C", at("23:00"), at("00:30", TUESDAY), 2),
+        ("typo", MONDAY, "D", "G", at("08:00"), at("08:30"), 1),
+        ("via hub", MONDAY, "H", "S7", at("06:00"), at("07:47"), 2),
+        ("only", MONDAY, "X", "Y", at("08:00"), None, None),
     ]
-    assert_rows(journey_options(spark, tables), expected)
+    assert_rows(cancellation_alternatives(spark, tables), expected)
 
 
-def every_journey(events, transfers):
-    """The fewest changes for each first stop, last stop, departure and arrival that any chain of rides has."""
-    rides = [
-        (start.stop_id, end.stop_id, start.second, end.second)
-        for calls in grouped(events, lambda event: event.trip_id).values()
-        for start, end in product(calls, calls)
-        if start.departs and not end.departs and start.stop_sequence < end.stop_sequence
+def test_a_slow_route_is_overtaken_with_the_fewest_rides(spark, tmp_path):
+    plans = dict(slow="A 08:00, C 12:00", one="A 08:10, B 09:00", two="B 09:05, C 10:00", twin="A 09:00, C 10:00")
+    tables = planned(TUESDAY, MONDAY, **plans) | {"trips": on_routes(slow="R", one="Q", two=None, twin=None)}
+    expected = [
+        ("R", None, "slow", "A", "C", at("07:00"), at("11:00"), at("09:00"), 1, 7200),
+        ("Q", None, "one", "A", "B", at("07:10"), at("08:00"), at("08:00"), 1, 0),
     ]
-    leaving = grouped(rides, lambda ride: ride[0])
-    onward = defaultdict(list)
-    for stop, other in product({ride[1] for ride in rides}, leaving):
-        rows = transfers.get((stop, other), [])
-        if (rows or stop == other) and all(row["transfer_type"] != 3 for row in rows):
-            times = [max(row["min_transfer_time"], 0) for row in rows if row["min_transfer_time"] is not None]
-            needed = min(times, default=0)
-            onward[stop] += [(leaves - needed, end, arrives) for _, end, leaves, arrives in leaving[other]]
+    assert_rows(route_end_journeys(spark, write_tables(tmp_path, **tables)), expected)
 
-    known, found, changes = {}, set(rides), 0
-    while found:
-        known.update(dict.fromkeys(found, changes))
-        found = {
-            (origin, end, left, arrives)
-            for origin, stop, left, at in found
-            for by, end, arrives in onward[stop]
-            if at <= by
-        } - known.keys()
-        changes += 1
-    return known
 
+def test_a_random_network_gives_what_trying_every_ride_gives(spark, tmp_path):
+    draw, trips, days = random.Random(2), {}, [MONDAY, TUESDAY, WEDNESDAY]
+    for line in range(30):
+        stops = [(f"s{draw.randrange(22)}", 35 * n + draw.choice([0] * 9 + [200])) for n in range(draw.randint(2, 6))]
+        rules = [{name: int(draw.random() < 0.1) for name in ("pickup_type", "drop_off_type")} for _ in stops]
+        for start in draw.sample(range(0, 1500, 5), 4):
+            trips[f"{line}/{start}"] = [(stop, start + minute, rule) for (stop, minute), rule in zip(stops, rules)]
+    plans = {trip: ", ".join(f"{stop} {m // 60}:{m % 60:02}" for stop, m, _ in own) for trip, own in trips.items()}
+    tables, cancelled = planned(*days, **plans), draw.sample(sorted(trips), 30)
+    tables["stop_times"] = [call | trips[call["trip_id"]][call["stop_sequence"]][2] for call in tables["stop_times"]]
 
-@pytest.mark.parametrize("limits", [{"cells_per_share": 500}, {"max_copied_rows": 20}], ids=["in_tasks", "by_joins"])
-def test_no_journey_beats_those_found_and_none_is_missing(spark, odd_dir, limits):
-    parents = grouped((s for s in table_rows(odd_dir, "stops") if s["parent_station"]), lambda stop: stop["stop_id"])
-    transfers = grouped(table_rows(odd_dir, "transfers"), lambda row: (row["from_stop_id"], row["to_stop_id"]))
+    rides = [
+        (start, leaves + 1440 * day, end, arrives + 1440 * day)
+        for trip, own in trips.items()
+        for (start, leaves, board), (end, arrives, alight) in combinations(own, 2)
+        for day in range(trip in cancelled, len(days))
+        if arrives >= leaves and not board["pickup_type"] and not alight["drop_off_type"]
+    ]
 
-    def station(stop):
-        return min((row["parent_station"] for row in parents.get(stop, [])), default=stop)
-
-    with settings(spark, AS_IF_LARGE):
-        events = timed_events(*read_tables(spark, odd_dir, "stop_times", "trips", "calendar_dates", "trip_updates"))
-        journeys = best_journeys(events, *read_tables(spark, odd_dir, "transfers", "stops"), **limits)
+    def instant(minute):
+        return at("00:00") + timedelta(minutes=minute - 60)
 
     expected = []
-    for (day, as_run), of_day in grouped(events.collect(), lambda event: (event.service_date, event.as_run)).items():
-        noon = datetime.combine(day, time(12), ZoneInfo("Europe/Paris")).astimezone(timezone.utc).replace(tzinfo=None)
-        options = defaultdict(set)
-        for (start, end, left, at), changes in every_journey(of_day, transfers).items():
-            if station(start) != station(end):
-                options[station(start), station(end)].add((-left, at, changes))
-        for pair, costs in options.items():
-            for cost in costs:
-                if not any(other != cost and all(a <= b for a, b in zip(other, cost)) for other in costs):
-                    times = (noon + timedelta(hours=-12, seconds=second) for second in (-cost[0], cost[1]))
-                    expected.append((day, "as_run" if as_run else "planned", *pair, *times, cost[2]))
-    assert {row[1] for row in expected} == {"planned", "as_run"} and max(row[-1] for row in expected) >= 2
-    assert all(row[4] <= row[5] for row in expected)
-    assert_rows(journeys, expected)
+    for trip in cancelled:
+        (origin, start, _), (goal, end, _) = trips[trip][0], trips[trip][-1]
+        reached, best = {origin: start - 5}, []
+        for count in range(1, 22):
+            offers = [(b, to) for a, since, b, to in rides if a in reached and since >= reached[a] + 5]
+            for stop, by in offers:
+                reached[stop] = min(by, reached.get(stop, by))
+            best += [(instant(by), count) for stop, by in offers if stop == goal and by <= start + 1440]
+        if origin != goal:
+            expected.append((trip, MONDAY, origin, goal, instant(end), *min(best, default=(None, None))))
+    assert {None, 1, 2, 3} <= {row[-1] for row in expected}
+    folder = write_tables(tmp_path, feed_entities=[reported(trip, 1, 3) for trip in cancelled], **tables)
+    with settings(spark, AS_IF_LARGE):
+        assert_rows(cancellation_alternatives(spark, folder), expected)

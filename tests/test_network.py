@@ -8,8 +8,11 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from railtempo.operators.betweenness import sources_needed
 from railtempo.plans.network.reach import earliest_arrival_from_hub
 from railtempo.plans.network.structure import approx_station_betweenness, station_pagerank
+from tests.support import by_hand
+from tests.support.build import write_tables
 from tests.support.compare import assert_rows, rows_of
 from tests.support.graphs import exact_betweenness
 from tests.support.plain import grouped, table_rows
@@ -55,6 +58,17 @@ def test_betweenness_of_a_small_network_is_exact(spark, data_dir):
     assert_rows(approx_station_betweenness(spark, data_dir), expected)
 
 
+def test_betweenness_keeps_its_bounds_in_a_network_large_enough_to_be_sampled(spark, tmp_path):
+    # Two stars of 600 stations joined at their centres, among many pairs of stations that lead nowhere.
+    plans = {f"ray {n}": f"centre{n % 2}, end{n}" for n in range(1200)} | {"link": "centre0, centre1"}
+    plans |= {f"pair {n}": f"a{n}, b{n}" for n in range(2399)}
+    estimates = rows_of(approx_station_betweenness(spark, write_tables(tmp_path, stop_times=by_hand.calls(**plans))))
+    assert sources_needed(len(estimates)) < len(estimates) == 6000
+    of_centre = (600 * 599 / 2 + 600 * 601) / (5999 * 5998 / 2)
+    for station, _, estimate in estimates:
+        assert estimate == (pytest.approx(of_centre, rel=0.1) if station.startswith("centre") else 0)
+
+
 def second_of(call, time, permission):
     parts = re.fullmatch(r"([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])", call[time] or "")
     return int(parts[1]) * 3600 + int(parts[2]) * 60 + int(parts[3]) if parts and call[permission] != 1 else None

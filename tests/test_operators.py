@@ -122,16 +122,9 @@ def random_graph(spark, size, shortcuts):
     return nodes, spark.createDataFrame(edges, "node string, neighbour string"), exact_betweenness(neighbours)
 
 
-@pytest.mark.parametrize("max_copied_edges", [0, 1000])
-def test_betweenness_is_the_same_copied_or_distributed(spark, max_copied_edges):
+def test_betweenness_from_all_sources_is_exact(spark):
     nodes, edges, exact = random_graph(spark, 40, 15)
-    assert_rows(betweenness(nodes, edges, max_copied_edges=max_copied_edges), exact.items())
-
-
-def test_sampled_betweenness_keeps_its_bounds(spark):
-    nodes, edges, exact = random_graph(spark, 900, 60)
-    estimates = dict(rows_of(betweenness(nodes, edges, source_count=600)))
-    assert all(abs(estimates[node] - value) <= (0.02 + value / 10 if value else 0) for node, value in exact.items())
+    assert_rows(betweenness(nodes, edges), exact.items())
     assert sources_needed(10**9) < 10_000
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railtempo.jobs.bronze import land_archives
 from railtempo.schemas import LONG, struct
+from railtempo.storage.merged import MERGES_PER_COMPACTION, MergedTable
 from railtempo.storage.scratch import SHARED_FOLDER_SETTING, materialize
 from tests.conftest import settings
 from tests.support.build import MONDAY, download, frame, zipped
@@ -33,6 +34,15 @@ def test_a_failed_commit_leaves_the_last_version_readable(spark, lake):
     assert table.notes() == {"covers": 5}
 
 
+def test_merges_write_deltas_that_are_folded_into_the_base_now_and_then(spark, lake):
+    table = MergedTable(spark, f"{lake.root}/numbers", struct(id=LONG), lambda rows: rows.distinct())
+    merges = 2 * MERGES_PER_COMPACTION + 2
+    for merge in range(merges):
+        table.merge(spark.range(merge, merge + 2, numPartitions=1), last=merge)
+    assert_rows(table.read(), [(number,) for number in range(merges + 1)])
+    assert table.base.version() == 2 and table.notes() == {"last": merges - 1}
+
+
 def test_one_large_member_is_read_back_by_several_tasks(spark, lake):
     # Random bytes, made up for this test, stay large when they are compressed.
     archive = zipped({"stop_times.txt": b"trip_id\n" + random.Random(1).randbytes(20 << 20)})

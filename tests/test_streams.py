@@ -11,6 +11,7 @@ from railtempo.sources.tables import BYTES_PER_BATCH_SETTING, read_tables, strea
 from railtempo.streaming import downloads, routes, trips
 from tests.conftest import settings
 from tests.support.build import MONDAY, TUESDAY, arrow_table, download, zipped
+from tests.support.by_hand import arrives, later
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.plain import readable_blobs, table_rows
 from tests.support.stops import despite_stops
@@ -72,3 +73,14 @@ def test_an_export_without_rows_empties_only_its_network(spark, lake, tmp_path):
     assert_rows(refresh(download(1, 1, MONDAY, one_trip), download(2, 2, MONDAY, one_trip)), [(1, "A"), (2, "A")])
     assert_rows(refresh(download(3, 1, TUESDAY, no_trip)), [(2, "A")])
     assert_rows(refresh(download(4, 1, MONDAY, one_trip)), [(2, "A")])
+
+
+def test_a_late_row_rewrites_only_the_days_it_touches(spark, lake, tmp_path):
+    def follow(*updates):
+        land(tmp_path, "trip_updates", updates)
+        return trips.update_journeys(lake, stream_table(spark, str(tmp_path), "trip_updates")).select("updates")
+
+    follow(arrives("T", "A", None, seen="20:00"), *(arrives("T", "A", None, 0, "07:00", later(n)) for n in (1, 2, 3)))
+    untouched = trips.journeys(lake).read([later(2), later(3)]).inputFiles()
+    assert_rows(follow(arrives("T", "A", None, 0, "01:30", TUESDAY)), [(3,), (1,), (1,)])
+    assert trips.journeys(lake).read([later(2), later(3)]).inputFiles() == untouched
