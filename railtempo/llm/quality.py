@@ -14,7 +14,7 @@ from math import log, log1p
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtempo.llm.tables import carrying, stored, unpacked
+from railtempo.llm.tables import carrying, document_key, stored, unpacked
 from railtempo.llm.words import WORD, words_of
 from railtempo.operators.joins import lookup
 
@@ -201,7 +201,10 @@ def judge(
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The rows that the rules keep after calibrating them on `labels`, unchanged."""
-    rows = carrying(documents, doc_id=F.col("doc_id"), text=F.col("text"), stratum=F.col(stratum))
-    measured = stored(measure(rows).drop("text"))
-    return unpacked(judge(measured, calibrate(measured, labels, "stratum"), "stratum").where("kept"))
+    """The rows that the rules keep after calibrating them on `labels`, unchanged. Each text is measured once."""
+    rows = carrying(documents, **document_key(), stratum=F.col(stratum))
+    identity = rows.columns[1:]
+    measured = stored(measure(rows.select(*identity, "row.doc_id", "row.text")).drop("text"))
+    judged = judge(measured, calibrate(measured, labels, "stratum"), "stratum")
+    rejected = stored(judged.where(~F.col("kept")).select(*identity).distinct())
+    return unpacked(lookup(rows, rejected, identity, "left_anti", null_safe=True))
