@@ -17,6 +17,8 @@ from railtempo.storage.scratch import materialize_measured
 
 # Moves between two shards are granted in so many lots, which bounds the rows that the quotas sort.
 _LOTS = 64
+# Documents without links are poured in tiers, cut at these shares of a shard, so that small ones level out the large.
+_TIER_SHARES = (1 / 16, 1 / 64)
 
 
 def text_bytes(text: Column | str = "text") -> Column:
@@ -89,25 +91,21 @@ def _granted(moves: DataFrame, room: list[float]) -> DataFrame:
     return fitting.select("shard", "target", "lot")
 
 
-def _propagate(
-    placed: DataFrame, edges: DataFrame, shards: int, capacity: float, passes: int
-) -> tuple[DataFrame, list[int]]:
-    """The nodes in their shards, and the shards' loads, once no wish is left or granted."""
-    loads = _loads(placed, shards)
+def _propagate(placed: DataFrame, edges: DataFrame, shards: int, capacity: float, passes: int) -> DataFrame:
+    """The nodes in their shards once no wish is left or granted, or after the last pass."""
     for turn in range(passes):
         wishes, wished = materialize_measured(_wishes(placed, edges, turn), F.count("*"))
         if not wished:
             break
         moves = stored(_unopposed(wishes, edges))
-        granted = _granted(moves, [max(capacity - load, 0.0) for load in loads])
+        granted = _granted(moves, [max(capacity - load, 0.0) for load in _loads(placed, shards)])
         moves = lookup(moves, granted, granted.columns).select("node", "target")
         after = placed.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
         after, moved = materialize_measured(after, F.count("target"))
         if not moved:
             break
         placed = after.drop("target")
-        loads = _loads(placed, shards)
-    return placed, loads
+    return placed
 
 
 def assign_shards(
@@ -137,16 +135,18 @@ def assign_shards(
 
     nodes = rows.groupBy("node").agg(F.sum("size").alias("size"))
     nodes = nodes.join(edges.select("node", F.lit(True).alias("linked")).distinct(), "node", "left")
-    nodes, (total, linked) = materialize_measured(
-        nodes.fillna(False, "linked").withColumn("place", F.xxhash64("node")),
-        F.struct(F.sum("size"), F.sum(F.col("size") * F.col("linked").cast("int"))),
-    )
-    total, linked = total or 0, linked or 0
-    nodes = stored(fold_preceding(nodes, ["linked"], ["place", "node"], {"before": sum_of(F.col("size"))}, split=True))
-
-    seeds = stored(_poured(nodes.where("linked"), linked, [0] * shards))
-    placed, loads = _propagate(seeds, edges, shards, (1 + slack) * total / shards, passes)
-    placed = placed.union(_poured(nodes.where(~F.col("linked")), total - linked, loads))
+    nodes, total = materialize_measured(nodes.withColumn("place", F.xxhash64("node")), F.sum("size"))
+    mean = (total or 0) / shards
+    limits = F.lit([share * mean for share in _TIER_SHARES])
+    tier = F.when(F.col("linked"), 0).otherwise(1 + F.size(F.filter(limits, lambda limit: F.col("size") <= limit)))
+    before = {"before": sum_of(F.col("size"))}
+    nodes = stored(fold_preceding(nodes.withColumn("tier", tier), ["tier"], ["place", "node"], before, split=True))
+    amounts = dict(nodes.groupBy("tier").sum("size").collect())
+
+    seeds = stored(_poured(nodes.where("tier = 0"), amounts.pop(0, 0), [0] * shards))
+    placed = _propagate(seeds, edges, shards, (1 + slack) * mean, passes)
+    for number, amount in sorted(amounts.items()):
+        placed = placed.union(_poured(nodes.where(F.col("tier") == number), amount, _loads(placed, shards)))
     return unpacked(lookup(rows, placed.drop("size"), "node", null_safe=True), "size", "shard")
 
 
