@@ -45,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     edges = links.where(F.col("high") != F.col("low"))
     while moved:
-        edges, moved = materialize_measured(_small_star(_large_star(edges)), F.count_if("moved"))
+        edges, moved = materialize_measured(_small_star(_large_star(edges)), F.count_if("moved"), replacing=edges)
     nodes = links.select(F.explode(F.array("high", "low")).alias("node")).distinct()
     return nodes.join(edges.select(F.col("high").alias("node"), "low"), "node", "left").select(
         "node", F.coalesce("low", "node").alias("component")

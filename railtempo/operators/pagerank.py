@@ -66,8 +66,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relativ
         return values
 
     products = F.array(*(F.expr(f"sum({one} * {other})") for one in _MOVES for other in _MOVES))
+    trail = None
     while True:
-        trail, measured = materialize_measured(_trail(links, values), products)
+        trail, measured = materialize_measured(_trail(links, values), products, replacing=trail)
         blends = _blends(measured)
         outcomes = trail.agg(*map(_outcome, blends)).first()
         outcome, weights = min(zip(outcomes, blends), key=lambda option: option[0].all_moves)

@@ -90,7 +90,7 @@ def _reached_from_entrances(ways: DataFrame, stops: DataFrame) -> DataFrame:
         further = further.select(DOWNLOAD, "next_id", "inwards", "is_new")
         both = reached.withColumn("is_new", F.lit(False)).union(further)
         merged = both.groupBy(*_STOP, "inwards").agg(F.bool_and("is_new").alias("is_new"))
-        reached, found = materialize_measured(merged, F.count_if("is_new"))
+        reached, found = materialize_measured(merged, F.count_if("is_new"), replacing=reached)
         if not found:
             return reached
 

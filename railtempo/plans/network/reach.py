@@ -49,7 +49,7 @@ def fewest_trains(stop_times: DataFrame, stops: DataFrame, origin: str | None =
         reached = lookup(visits, boarded, "trip_id").where(F.col("last_call") > F.col("boarded_at"))
         merged = known.union(reached.select("station_id", F.lit(trains))).groupBy("station_id")
         known, found = materialize_measured(
-            merged.agg(F.min("trains").alias("trains")), F.count_if(F.col("trains") == trains)
+            merged.agg(F.min("trains").alias("trains")), F.count_if(F.col("trains") == trains), replacing=known
         )
     return known
 
@@ -118,9 +118,8 @@ def earliest_arrivals(
         )
         offers = on_foot.dropna().withColumn("before", F.lit(None)).union(best.select("stop_id", "time", "time"))
         is_new = ~F.min("time").eqNullSafe(F.min("before"))
-        best, improved = materialize_measured(
-            offers.groupBy("stop_id").agg(F.min("time").alias("time"), is_new.alias("new")), F.count_if("new")
-        )
+        merged = offers.groupBy("stop_id").agg(F.min("time").alias("time"), is_new.alias("new"))
+        best, improved = materialize_measured(merged, F.count_if("new"), replacing=best)
     return best.select("stop_id", F.lit(service_date).cast("date"), "time").toDF("stop_id", "service_date", "arrival_s")
 
 

@@ -63,3 +63,7 @@ class Files:
             raise FileExistsError(path)
         self._system.mkdirs(self._path(path))
         self._system.deleteOnExit(self._path(path))
+
+    def remove_scratch(self, path: str) -> None:
+        """Remove a table that this run wrote into its own temporary folder."""
+        self._system.delete(self._path(path), True)

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,6 +14,11 @@ from railtempo.storage.tables import parquet_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_PROPERTY = "railtempo.scratchScope"
+
+# Only paths that this module has made up in this run are ever noted here, and only those are ever removed.
+_scopes: dict[str, list[str]] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _application_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
 
@@ -29,8 +37,26 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, valid until the application ends."""
-    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
+    """An unused path in the shared folder, valid until the application or the enclosing `scratch_scope` ends."""
+    path = f"{_application_folder(spark)}/{uuid.uuid4().hex}"
+    if _scopes and (scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)) in _scopes:
+        _scopes[scope].append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that a block and its side steps write, as soon as it has succeeded."""
+    context, scope = spark.sparkContext, uuid.uuid4().hex
+    outer, _scopes[scope] = context.getLocalProperty(_SCOPE_PROPERTY), []
+    context.setLocalProperty(_SCOPE_PROPERTY, scope)
+    try:
+        yield
+        for path in _scopes[scope]:
+            Files(spark, path).remove_scratch(path)
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        del _scopes[scope]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,11 +67,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession)
     parquet_writer(rows).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
 
+def release(table: DataFrame) -> None:
+    """Free a table that `materialize` returned and that nothing will read again. Any other DataFrame is left alone."""
+    if path := _table_paths.pop(table, None):
+        Files(table.sparkSession, path).remove_scratch(path)
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-    """Like `materialize`, also returning an aggregate that is taken during the same pass."""
+
+def materialize_measured(
+    rows: DataFrame, measure: Column, replacing: DataFrame | None = None
+) -> tuple[DataFrame, object]:
+    """Like `materialize`, also returning an aggregate that is taken during the same pass.
+
+    A loop names the table of its last pass as the one it is `replacing`, which is then released.
+    """
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")))
+    if replacing is not None:
+        release(replacing)
     return stored, observation.get["value"]

@@ -6,13 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from railtempo.storage.lake import Lake
+from railtempo.storage.scratch import scratch_scope
 from railtempo.storage.snapshots import SnapshotTable
 from railtempo.storage.tables import DailyTable
 
 
 def for_each_batch(lake: Lake, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
     """Hand everything that is new in the stream to `apply`, batch by batch, and return when it is through."""
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", lake.stream_checkpoint(name))
+
+    def in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(in_scope).option("checkpointLocation", lake.stream_checkpoint(name))
     writer.trigger(availableNow=True).start().awaitTermination()
 
 

@@ -1,14 +1,17 @@
 """Scratch tables, and tables that change in single steps."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from railtempo.jobs.bronze import land_archives
+from railtempo.operators.parallel import together
 from railtempo.schemas import LONG, struct
 from railtempo.storage.merged import MERGES_PER_COMPACTION, MergedTable
-from railtempo.storage.scratch import SHARED_FOLDER_SETTING, materialize
+from railtempo.storage.scratch import SHARED_FOLDER_SETTING, materialize, release, scratch_scope
 from tests.conftest import settings
 from tests.support.build import MONDAY, download, frame, zipped
 from tests.support.compare import assert_rows
@@ -23,6 +26,20 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, tmp_path):
     assert all(file.startswith(tmp_path.as_uri()) for file in stored.inputFiles())
 
 
+def test_only_scratch_tables_of_a_scope_or_released_ones_are_freed(spark, tmp_path):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    spark.range(1).write.parquet(str(tmp_path / "own"))
+    own, outside = spark.read.parquet(str(tmp_path / "own")), materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = [materialize(outside), *together(spark, lambda: materialize(own))]
+    assert exists(outside) and not any(map(exists, inside))
+    release(own)
+    release(outside)
+    assert exists(own) and not exists(outside)
+
+
 def test_a_failed_commit_leaves_the_last_version_readable(spark, lake):
     table = lake.snapshots("counter", struct(id=LONG))
     assert table.read().isEmpty() and table.notes() == {}
