@@ -17,6 +17,7 @@ from railtempo.llm.sentence_pieces import encode_pieces
 from railtempo.llm.substrings import remove_repeated_passages
 from railtempo.llm.tables import COLUMNS, read_corpus_table, stored
 from railtempo.llm.vocabularies import tokenizer_file
+from railtempo.storage.scratch import release
 
 DOCUMENT = COLUMNS["documents"]
 
@@ -62,5 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read from there."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        given, docs = docs, stored(stage(spark, docs, sf_dir))
+        release(given)
     return docs
