@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railtempo.storage.files import Files
 from railtempo.storage.scratch import materialize
 
 COLUMNS = {
@@ -12,12 +13,20 @@ COLUMNS = {
     "pages": ["page_id", "url", "html"],
 }
 
+_ROW_GROUP_BYTES = 128 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The known columns of the Parquet file or folder `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*COLUMNS[name])
+    """The known columns of the Parquet file or folder `<data_dir>/<name>.parquet`.
+
+    A single small file may be one row group, which only one task could read, so its rows are dealt out to all cores.
+    """
+    path, files = f"{data_dir}/{name}.parquet", Files(spark, data_dir)
+    rows = spark.read.parquet(path).select(*COLUMNS[name])
+    if files.is_file(path) and sum(files.sizes(data_dir, f"{name}.parquet")) <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def stored(rows: DataFrame) -> DataFrame:
