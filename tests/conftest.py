@@ -34,6 +34,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         # Neither UTC nor the local zone of the trains, so that any dependence on it shows.
@@ -61,6 +64,15 @@ def large_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def dirty_dir() -> str:
+    """The copy of the sample tables with nulls, repeated rows and repeated keys, where one lies beside them."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("there is no folder `odd` beside the samples")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))

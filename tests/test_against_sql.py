@@ -18,3 +18,8 @@ def test_report_matches_its_sql(spark, data_dir, sql_file):
     assert expected, "the tables give this report nothing to find"
     assert result.columns == columns
     assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
+def test_report_matches_its_sql_on_the_dirty_sample(spark, dirty_dir, sql_file):
+    assert_rows(all_reports()[sql_file.stem](spark, dirty_dir), run_sql(sql_file, dirty_dir)[1])
