@@ -36,6 +36,10 @@ _FURNITURE_WORDS = frozenset(
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _INLINE_FURNITURE_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# The hints of an article's own header, of which the headings are content.
+TITLE_BOX = frozenset(["title"])
+
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CUT_OFF_TAG = re.compile(r"<(?:[A-Za-z/!?]|$)")
@@ -94,6 +98,8 @@ class _BlockReader(HTMLParser):
         key = (outer.path, tag, re.sub(r"[-_]\d+\b", "", names), place)
         if key not in self.paths:
             hints = frozenset(words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS)
+            if hints == {"header"} and (outer.path.in_article or words & _ARTICLE_WORDS):
+                hints = TITLE_BOX
             marked = {tag, attributes.get("role"), attributes.get("itemprop")} & {"article", "main", "articleBody"}
             self.paths[key] = TagPath(outer.path, tag, hints, bool(marked), bool(marked) or outer.path.in_article)
         self.paths[key].elements += 1

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtempo.llm.batches import pieces
-from railtempo.llm.html_blocks import HEADINGS, PROSE, Block, TagPath, read_blocks
+from railtempo.llm.html_blocks import HEADINGS, PROSE, TITLE_BOX, Block, TagPath, read_blocks
 from railtempo.llm.words import valid_text
 
 THRESHOLD = 0.6
@@ -56,7 +56,7 @@ def _without_furniture(paths: list[TagPath], blocks: list[Block]) -> list[Block]
         return is_box and landmarks[path] > 0 and paragraphs[path] > 0 and 2 * chars[path] > chars[paths[0]]
 
     marked = {path for path in paths if path.hints and not wraps_page(path)}
-    title_boxes = {path for path in marked if path.hints == {"header"} and path.in_article}
+    title_boxes = {path for path in marked if path.hints == TITLE_BOX}
     dropped, titles_only = _with_descendants(paths, marked - title_boxes), _with_descendants(paths, title_boxes)
     dropped |= {path for path in titles_only if path.tag not in HEADINGS}
     return [block for block in blocks if block.path not in dropped]

@@ -28,6 +28,8 @@ LAYOUTS = {
     "meaningless names": '<div class="x1">{menu}</div><div class="x2"><p>{note}</p></div><div class="x3">'
     '<div class="x4">{title}{body}</div><div class="x5">{remarks}</div>'
     '<div class="x6">{teasers}<p>{ad}</p></div></div>',
+    "boxed title": "<div id=header><h1>Site</h1></div><div class=post><div class=post-header>{title}<p>By me</p></div>"
+    "<div class=post-body>{body}</div></div>",
     "no names": "<div>{menu}</div><div>{title}{body}</div><div><p>{note}</p></div><div>{ad}</div>",
     "table": "<table><tr><td colspan=2>{ad}<tr><td>{menu}<td>{title}{body}</table><center>{note}</center>",
     "flat": "{menu}{title}{body}<div>{note}</div><form><p>{note}</p><input><button>Send</button></form>",
