@@ -10,6 +10,7 @@ from railtempo.jobs.backfill import daily_backfill
 from railtempo.jobs.bronze import bronze_landing
 from railtempo.jobs.daily import data_preparation, feed_daily_load, feed_decode, timetable_daily_load
 from railtempo.jobs.days import FIRST_DAY, day_range
+from railtempo.jobs.gated_gold import input_gated_gold
 from railtempo.jobs.refresh import one_shot_refresh
 from railtempo.jobs.route_tables import dq_gated_publish, route_history, routes_upsert
 from railtempo.plans.downloads.archives import (
@@ -94,6 +95,22 @@ def test_preparation_joins_each_day_with_its_own_trips(spark, data_dir):
     assert_rows(data_preparation(spark, data_dir), expected)
 
 
+def test_gated_gold_builds_each_day_with_the_trips_in_force(spark, data_dir):
+    archives, blobs = (daily(read(data_dir), FIRST_DAY) for read in (readable_archives, readable_blobs))
+    fetched = [row for table in ("timetable_archives", "feed_blobs") for row in plain.table_rows(data_dir, table)]
+    in_force, served, expected = {}, (None, 0), []
+    for day in day_range(FIRST_DAY, max(map(day_of, fetched))):
+        for archive in (archive for archive in archives if day_of(archive) == day):
+            if "trips" in map(plain.table_of, plain.unzip(archive["content"])):
+                in_force[network_of(archive)] = archive
+        feeds = [blob for blob in blobs if day_of(blob) == day]
+        status, fact = "built" if feeds else "no_feed", fact_rows(list(in_force.values()), feeds)
+        if in_force and feeds:
+            served = day, len({row[1] for row in fact if row[2]})
+        expected.append((day, status if in_force else "no_timetable", len(fact), *served))
+    assert_rows(input_gated_gold(spark, data_dir), expected)
+
+
 def test_refresh_publishes_the_latest_complete_day(spark, data_dir):
     archives, blobs = (grouped(daily(read(data_dir)), day_of) for read in (readable_archives, readable_blobs))
     day = max(archives.keys() & blobs.keys())
