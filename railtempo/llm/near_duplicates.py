@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from railtempo.llm.batches import as_matrix, bounds_of, pieces, rows_as_lists
 from railtempo.llm.odd_sketches import ShingleSets, Similarity, band_keys, estimate, odd_sketches
-from railtempo.llm.tables import carrying, document_key, stored, unpacked
+from railtempo.llm.tables import carrying, document_key, per_document, stored, unpacked
 from railtempo.llm.tiles import by_tile, in_tiles, least_reachable, unite
 from railtempo.operators.arrays import ranges
 from railtempo.operators.joins import lookup, salted_join
@@ -182,4 +182,4 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     chosen = least.groupBy("component", F.when(F.col("component").isNull(), key)).agg(F.min(key).alias("chosen"))
     copy = F.row_number().over(Window.partitionBy(*_KEY).orderBy(*_KEY))
     rows = carrying(documents, **document_key()).withColumn("copy", copy).where("copy = 1")
-    return unpacked(rows.join(stored(chosen.select("chosen.*")), _KEY, "left_semi"))
+    return unpacked(rows.join(per_document(chosen.select("chosen.*")), _KEY, "left_semi"))

@@ -14,7 +14,7 @@ from math import log, log1p
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtempo.llm.tables import carrying, document_key, stored, unpacked
+from railtempo.llm.tables import carrying, document_key, per_document, stored, unpacked
 from railtempo.llm.words import WORD, words_of
 from railtempo.operators.joins import lookup
 
@@ -206,5 +206,5 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame, stratum: str =
     identity = rows.columns[1:]
     measured = stored(measure(rows.select(*identity, "row.doc_id", "row.text")).drop("text"))
     judged = judge(measured, calibrate(measured, labels, "stratum"), "stratum")
-    rejected = stored(judged.where(~F.col("kept")).select(*identity).distinct())
+    rejected = per_document(judged.where(~F.col("kept")).select(*identity).distinct())
     return unpacked(lookup(rows, rejected, identity, "left_anti", null_safe=True))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtempo.llm.batches import as_lists, pieces
-from railtempo.llm.tables import carrying, document_key, stored, unpacked
+from railtempo.llm.tables import carrying, document_key, per_document, unpacked
 from railtempo.llm.words import Words
 from railtempo.operators.arrays import ranges
 from railtempo.operators.joins import lookup, shuffle_partitions
@@ -113,7 +113,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35) -> Da
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    spans = stored(_maximal_spans(_repeated_windows(documents.select("doc_id", "text"), window_words)))
+    spans = per_document(_maximal_spans(_repeated_windows(documents.select("doc_id", "text"), window_words)))
 
     @F.arrow_udf("binary")
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:

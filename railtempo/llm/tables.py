@@ -40,6 +40,14 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Store findings that will be joined back to the texts.
+
+    They grow with the corpus, so they are never broadcast. They are hashed by partition, so the texts aren't sorted.
+    """
+    return stored(findings).hint("shuffle_hash")
+
+
 def document_key() -> dict[str, Column]:
     """Two columns, never null, that tell documents apart even where `doc_id` is null or names several texts."""
     return {"key": F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), "version": F.hash("text")}
