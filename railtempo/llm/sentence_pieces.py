@@ -7,6 +7,7 @@ back when none fits (van Antwerpen and Neubeck, 2024).
 """
 
 import re
+from collections.abc import Iterator
 from itertools import groupby
 from math import inf
 
@@ -162,14 +163,11 @@ def encode_pieces(documents: DataFrame, model_file: str, decode: bool = False) -
     """
     model = once_per_worker(documents.sparkSession, model_file, PieceModel)
 
-    def encode_piece(texts: pa.Array) -> pa.Array:
-        ids = model().encode(texts)
-        decoded = model().decode(ids) if decode else pa.nulls(len(ids), pa.string())
-        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
-
     @F.arrow_udf("ids array<int>, decoded string")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encode_piece(texts[rows]) for rows in pieces(texts)])
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in (model().encode(texts[rows]) for texts in batches for rows in pieces(texts)):
+            decoded = model().decode(ids) if decode else pa.nulls(len(ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     rows = carrying(documents, encoded=encoded(valid_text("text"))).select("row", "encoded.*")
     return unpacked(rows, "ids", "decoded") if decode else unpacked(rows, "ids")

@@ -89,4 +89,6 @@ class SegmentEncoder:
             places[places < 0] = len(self._known) + np.arange(len(new))
             self._ids = pa.concat_arrays([self._ids, self._encode_segments(new.cast(pa.large_string()).to_pylist())])
             self._known = pa.concat_arrays([self._known, new])
+            # The arrays only grow, so the allocator could never reuse the blocks that they have left.
+            pa.default_memory_pool().release_unused()
         return places
