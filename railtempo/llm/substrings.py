@@ -21,14 +21,19 @@ from railtempo.operators.joins import lookup, shuffle_partitions
 _KEY = ["key", "version"]
 _PACKED = "bucket int, hash array<long>, key array<long>, version array<int>, start array<int>, repeats array<int>"
 _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
+# A task remembers 2**20 windows that it has seen repeated, in 8 MB.
+_SLOT_BITS = 20
 
 
-def _windows(documents: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
+def _windows(documents: pa.RecordBatch, width: int, buckets: int, remembered: np.ndarray) -> pa.RecordBatch:
     """The windows of some documents, packed into one row of arrays per bucket.
 
     A window that repeats within these documents is sent only once, so a passage that a third of the corpus shares
     doesn't flood its bucket. Its places go as runs instead: entries that need no counting, because `repeats` says
     how many windows from `start` on are known to repeat, and that get hashes of their own to spread them.
+
+    Such a window is then `remembered`, in the slot that its other hash names, and the task's later documents don't
+    send it at all. One that loses its slot is merely sent again.
     """
     words = Words(documents["text"])
     counts = np.maximum(words.counts - width + 1, 0)
@@ -37,8 +42,11 @@ def _windows(documents: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBa
     keys, versions = documents["key"].to_numpy(), documents["version"].to_numpy()
 
     distinct = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    repeated = np.bincount(distinct)[distinct] > 1
-    firsts = np.flatnonzero(np.diff(np.maximum.accumulate(distinct), prepend=-1))
+    slots = (routes >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
+    known = remembered[slots] == hashes
+    repeated = known | (np.bincount(distinct)[distinct] > 1)
+    remembered[slots[repeated]] = hashes[repeated]
+    firsts = np.flatnonzero((np.diff(np.maximum.accumulate(distinct), prepend=-1) > 0) & ~known)
     goes_on = repeated & np.roll(repeated, 1) & (starts > 0)
     opens, closes = np.flatnonzero(repeated & ~goes_on), np.flatnonzero(repeated & ~np.roll(goes_on, -1))
     own = ((keys[owners[opens]].view(np.uint64) ^ hashes[opens]) + starts[opens].view(np.uint64)) * _SCRAMBLE
@@ -64,7 +72,10 @@ def _repeated_windows(documents: DataFrame, width: int) -> DataFrame:
     buckets = shuffle_partitions(documents.sparkSession)
 
     def hash_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_windows(batch[rows], width, buckets) for batch in batches for rows in pieces(batch["text"]))
+        remembered = np.zeros(1 << _SLOT_BITS, np.uint64)
+        for batch in batches:
+            for rows in pieces(batch["text"]):
+                yield _windows(batch[rows], width, buckets, remembered)
 
     packed = documents.withColumns(document_key()).select(*_KEY, "text").mapInArrow(hash_windows, _PACKED)
     entries = packed.repartitionById(buckets, "bucket").select("bucket", F.inline(F.arrays_zip(*packed.columns[1:])))

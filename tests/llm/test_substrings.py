@@ -42,6 +42,15 @@ def test_chance_repeats_and_odd_rows_match_plain_counting(spark, width):
     assert_passed_through(result, "n_removed")
 
 
+def test_a_passage_that_many_batches_of_a_task_share_goes_everywhere(spark):
+    common, rare = "all of these texts say so", "only three say this"
+    texts = [f"a{n} {common if n % 3 else ''} b{n} {rare if n in (5, 100, 299) else ''} c{n}" for n in range(300)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        result = remove_repeated_passages(documents(spark, enumerate(texts)), 4).collect()
+    expected = [(n, *kept) for n, kept in enumerate(kept_words(texts, 4))]
+    assert_rows([(row.doc_id, words(row.text), row.n_removed) for row in result], expected)
+
+
 def test_spans_are_maximal_and_the_rest_keeps_its_white_space(spark):
     given = [" start\na b c\td e f  middle\n\nend ", "x  a b c y\nd e f\n", "a b", "z z z z", None]
     result = remove_repeated_passages(documents(spark, enumerate(given)), 3).orderBy("doc_id").collect()
