@@ -7,7 +7,7 @@ are tested in order, which needs no correction, and the error rate is divided am
 Everything is done by Spark expressions.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log, log1p
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtempo.llm.tables import carrying, document_key, per_document, stored, unpacked
-from railtempo.llm.words import WORD, words_of
+from railtempo.llm.words import WORD, let, words_of
 from railtempo.operators.joins import lookup
 
 SYMBOLS = "#*$%&|<>"
@@ -56,11 +56,6 @@ RULES = (
 )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of a value that is computed once. Named inside a lambda, it would be computed for every element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def symbol_count(text: Column | str) -> Column:
     """How many characters of a text are among `SYMBOLS`."""
     return F.coalesce(F.regexp_count(text, F.lit(f"[{SYMBOLS}]")), F.lit(0)).cast("long")
@@ -84,7 +79,7 @@ def _repeat_words(words: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(3)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    return _let(_let(F.sort_array(windows), repeated), covered)
+    return let(let(F.sort_array(windows), repeated), covered)
 
 
 def measure(documents: DataFrame) -> DataFrame:
@@ -104,7 +99,7 @@ def measure(documents: DataFrame) -> DataFrame:
         return F.array(F.size(lines), F.size(lines) - F.size(F.array_distinct(lines)))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counts = F.concat(_let(words_of(text), of_words), _let(lines, of_lines), F.array(symbol_count(text)))
+    counts = F.concat(let(words_of(text), of_words), let(lines, of_lines), F.array(symbol_count(text)))
     # Exploding one element keeps the optimizer from copying the whole expression to each place that uses it.
     rows = carrying(documents, counts=F.explode(F.array(counts)), text_hash=F.xxhash64(text))
     names = ["n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", "n_symbols"]

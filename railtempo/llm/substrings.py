@@ -9,12 +9,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtempo.llm.batches import as_lists, pieces
 from railtempo.llm.tables import carrying, document_key, per_document, unpacked
-from railtempo.llm.words import Words
+from railtempo.llm.words import SPACE_CHARACTERS, WORD, Words, let
 from railtempo.operators.arrays import ranges
 from railtempo.operators.joins import lookup, shuffle_partitions
 
@@ -76,6 +76,7 @@ def _repeated_windows(documents: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for rows in pieces(batch["text"]):
                 yield _windows(batch[rows], width, buckets, remembered)
+                pa.default_memory_pool().release_unused()
 
     packed = documents.withColumns(document_key()).select(*_KEY, "text").mapInArrow(hash_windows, _PACKED)
     entries = packed.repartitionById(buckets, "bucket").select("bucket", F.inline(F.arrays_zip(*packed.columns[1:])))
@@ -98,18 +99,21 @@ def _maximal_spans(windows: DataFrame) -> DataFrame:
     )
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> Iterator[bytes]:
+def _cut(text: Column, spans: Column) -> Column:
     """Each span goes with the white space after it, or with that before it if it ends the text."""
-    words = Words(texts)
-    for row, removed in enumerate(spans.to_pylist()):
-        first, (since, until), kept = words.bounds[row], words.text_bounds[row : row + 2], []
-        for span in removed or []:
-            if span["end"] < words.counts[row]:
-                kept.append(words.data[since : words.starts[first + span["start"]]])
-                since = words.starts[first + span["end"]]
-            else:
-                until = words.ends[first + span["start"] - 1] if span["start"] else since
-        yield b"".join([*kept, words.data[since:until]])
+
+    def marks_up_to(span: Column, at: Column) -> Column:
+        gap = span["start"] - F.coalesce(F.get(spans, at - 1)["end"], F.lit(0))
+        return F.concat(F.array_repeat(F.lit(False), gap), F.array_repeat(F.lit(True), span["end"] - span["start"]))
+
+    def rest(words: Column) -> Column:
+        marks = F.flatten(F.transform(spans, marks_up_to))
+        kept = F.zip_with(words, marks, lambda word, gone: F.when(gone, None).otherwise(word))
+        joined = F.concat_ws("", F.regexp_extract(text, f"[{SPACE_CHARACTERS}]*", 0), kept)
+        ends_text = F.element_at(spans, -1)["end"] >= F.size(words)
+        return F.when(ends_text, F.rtrim(joined, F.lit(SPACE_CHARACTERS))).otherwise(joined)
+
+    return let(F.regexp_extract_all(text, F.lit(f"{WORD}[{SPACE_CHARACTERS}]*"), 0), rest)
 
 
 def remove_repeated_passages(documents: DataFrame, window_words: int = 35) -> DataFrame:
@@ -120,21 +124,15 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 35) -> Da
 
     Every row is returned. A text that is null or shorter than a window stays as it is. Each row is a document
     whatever its `doc_id`, so a repeated row repeats all its windows. Other columns pass through, except that the
-    added ones replace any of their name.
+    added ones replace any of their name. In a text that is cut, bytes that aren't UTF-8 become U+FFFD.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     spans = per_document(_maximal_spans(_repeated_windows(documents.select("doc_id", "text"), window_words)))
-
-    @F.arrow_udf("binary")
-    def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array([text for rows in pieces(texts) for text in _cut(texts[rows], removed[rows])], pa.binary())
-
     touched, text = F.col("n_removed").isNotNull(), F.col("row.text")
-    shortened = cut(F.when(touched, text), "removed_spans").cast("string")
     rows = lookup(carrying(documents, **document_key()), spans, _KEY, "left").select(
         "row",
-        F.when(touched, shortened).otherwise(text).alias("text"),
+        F.when(touched, _cut(text, F.col("removed_spans"))).otherwise(text).alias("text"),
         F.coalesce("removed_spans", F.array()).alias("removed_spans"),
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
     )

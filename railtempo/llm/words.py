@@ -1,5 +1,7 @@
 """Words, which are runs of anything but ASCII white space: as Spark expressions, and as hashed arrays in tasks."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -11,11 +13,17 @@ from railtempo.operators.arrays import ranges
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
+SPACE_CHARACTERS = " \t\n\v\f\r"
 
 # Odd numbers, so that they have inverses modulo 2**64: one for each of two independent hashes.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once. Named inside a lambda, it would be computed for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def words_of(text: Column | str) -> Column:
     """The words of a text in order. A null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")

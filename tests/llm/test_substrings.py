@@ -58,5 +58,13 @@ def test_spans_are_maximal_and_the_rest_keeps_its_white_space(spark):
     assert [row.removed_spans for row in result] == [[(1, 7)], [(1, 4), (5, 8)], [], [(0, 4)], []]
 
 
+def test_a_long_text_with_very_many_spans_is_cut_by_spark_alone(spark):
+    own = [f"é{n}\x0b" for n in range(30_000)]
+    shortened = remove_repeated_passages(documents(spark, [(1, "\f" + "a b c ".join([*own, ""]))]), 3)
+    assert "EvalPython" not in shortened._jdf.queryExecution().executedPlan().toString()
+    [row] = shortened.collect()
+    assert row.text == "\f" + "".join(own).rstrip() and len(row.removed_spans) == len(own)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
