@@ -220,6 +220,7 @@ COMMANDS: dict[str, tuple[str, Callable[[Run], DataFrame]]] = {
     ),
     "screen-updates": ("quarantine implausible updates", _daily(update_tables.screen_updates, "trip_updates", "stops")),
     "stop-state": ("merge updates into the newest state", _daily(update_tables.merge_stop_state, "trip_updates")),
+    "final-calls": ("store the last report of every loaded call", _daily(update_tables.write_final_calls)),
     "change-log": ("log the changes of announced delays", _daily(update_tables.write_change_log, "trip_updates")),
     "sketch-trips": ("summarize which trips each stop saw", _sketch_trips),
     "compact": ("merge the small files of the updates", lambda run: compaction.compact_updates(run.lake, run.days)),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from railtempo.jobs.days import days_in, on_days
 from railtempo.operators.joins import lookup
-from railtempo.plans.observed import CALL, arrivals, has_feed_time, is_plausible
+from railtempo.plans.observed import CALL, arrivals, has_feed_time, is_plausible, stored_final_calls
 from railtempo.schemas import BYTES, DATE, INSTANT, LONG, STOP_UPDATE, TEXT, TRIP_UPDATES, struct
 from railtempo.sources.tables import read_table, read_tables
-from railtempo.storage.lake import Lake
+from railtempo.storage.lake import Lake, MissingInput
 from railtempo.storage.merged import MergedTable
 from railtempo.storage.tables import DailyTable
 
@@ -116,6 +116,15 @@ def merge_stop_state(
     return table.read()
 
 
+def write_final_calls(lake: Lake, days: Iterable[date]) -> DataFrame:
+    """Store the last report of every call of the loaded days, for the punctuality reports to start from."""
+    days, table = list(days), stored_final_calls(lake)
+    if set(days).isdisjoint(lake.trip_updates().days()):
+        raise MissingInput(f"trip_updates has not been loaded for {', '.join(map(str, days))}")
+    table.renew(days)
+    return table.read(days)
+
+
 def announced_changes(trip_updates: DataFrame) -> DataFrame:
     """Each call's first announced arrival delay and every change to it, with how long it stood."""
     by_snapshot = Window.partitionBy(*CALL).orderBy("recuperation_date")

@@ -9,7 +9,7 @@ from railtempo.operators.asof import asof_join
 from railtempo.operators.forest import find_roots
 from railtempo.operators.joins import lookup
 from railtempo.operators.ordered import fold_preceding, has_large_group, last_of
-from railtempo.plans.observed import CALL, RUN, last_report, late_calls
+from railtempo.plans.observed import CALL, RUN, last_report, late_calls, read_last_arrivals
 from railtempo.plans.planned import possible_transfers
 from railtempo.sources.tables import read_table, read_tables
 from railtempo.storage.scratch import materialize
@@ -114,4 +114,4 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knock_on_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every late train traced back to the one that began its chain."""
-    return trace_late_runs(read_table(spark, data_dir, "trip_updates"))
+    return trace_late_runs(read_last_arrivals(spark, data_dir))

@@ -7,7 +7,16 @@ from railtempo.functions.aggregates import share
 from railtempo.functions.clock import MINUTE, from_epoch, local_time, microsecond, seconds, slot, whole_seconds
 from railtempo.operators.joins import lookup, shuffle_partitions
 from railtempo.plans.models import latest_arrivals
-from railtempo.plans.observed import CALL, RUN, arrivals, final_calls, final_runs, has_feed_time, is_late
+from railtempo.plans.observed import (
+    CALL,
+    RUN,
+    arrivals,
+    final_calls,
+    final_runs,
+    has_feed_time,
+    is_late,
+    read_last_arrivals,
+)
 from railtempo.plans.planned import attribute, with_route
 from railtempo.sources.tables import read_table, read_tables
 
@@ -140,17 +149,17 @@ def latest_arrival_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_runs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most delayed trains of every day, with their routes."""
-    return worst_runs(*read_tables(spark, data_dir, "trip_updates", "trips", "routes"))
+    return worst_runs(read_last_arrivals(spark, data_dir), *read_tables(spark, data_dir, "trips", "routes"))
 
 
 def late_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chronically late trains."""
-    return find_late_streaks(read_table(spark, data_dir, "trip_updates"))
+    return find_late_streaks(read_last_arrivals(spark, data_dir))
 
 
 def delay_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week trains are late."""
-    return delays_by_hour(read_table(spark, data_dir, "trip_updates"))
+    return delays_by_hour(read_last_arrivals(spark, data_dir))
 
 
 def trains_under_way(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from railtempo.operators.joins import lookup
 from railtempo.operators.ordered import fold_preceding, last_of
 from railtempo.operators.ranks import exact_percentiles
 from railtempo.operators.sessions import with_session_start
-from railtempo.plans.observed import RUN, final_calls, late_calls
+from railtempo.plans.observed import RUN, final_calls, late_calls, read_last_arrivals
 from railtempo.plans.planned import attribute
-from railtempo.sources.tables import read_table, read_tables
+from railtempo.sources.tables import read_table
 from railtempo.storage.scratch import materialize
 
 PERCENTS = (50, 90, 99)
@@ -77,7 +77,7 @@ def disruption_episodes(trip_updates: DataFrame, gap: int = EPISODE_GAP_SECONDS)
 
 def station_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail arrival delays of every station."""
-    return station_percentiles(*read_tables(spark, data_dir, "trip_updates", "stops"))
+    return station_percentiles(read_last_arrivals(spark, data_dir), read_table(spark, data_dir, "stops"))
 
 
 def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +87,4 @@ def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disruptions at every platform."""
-    return disruption_episodes(read_table(spark, data_dir, "trip_updates"))
+    return disruption_episodes(read_last_arrivals(spark, data_dir))

@@ -6,10 +6,13 @@ first as a forecast and then as it happened, so most reports first reduce each t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtempo.functions.clock import HOUR, MINUTE, epoch
+from railtempo.sources.tables import lake_holding, read_table
+from railtempo.storage.derived import DerivedDays
+from railtempo.storage.lake import Lake
 
 RUN = ("run_date", "trip_id")
 CALL = (*RUN, "stop_id")
@@ -48,6 +51,22 @@ def final_calls(trip_updates: DataFrame) -> DataFrame:
     return arrivals(trip_updates).groupBy(*CALL).agg(last_report().alias("last")).select(*CALL, "last.*")
 
 
+def stored_final_calls(lake: Lake) -> DerivedDays:
+    """The `final_calls` of a lake's updates, by day."""
+    return DerivedDays(lake.trip_updates(), f"{lake.root}/gold/final_calls", final_calls)
+
+
+def read_last_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates that have the same `final_calls`, `late_calls` and `final_runs` as all updates in `data_dir`.
+
+    A lake gives only each call's last report, and doesn't read the snapshots of the days for which it has stored these.
+    """
+    lake = lake_holding(spark, data_dir, "trip_updates")
+    if lake and lake.trip_updates().days():
+        return stored_final_calls(lake).read()
+    return read_table(spark, data_dir, "trip_updates")
+
+
 def late_calls(trip_updates: DataFrame) -> DataFrame:
     """The calls at a named stop that ended up late."""
     return final_calls(trip_updates.where(F.col("stop_id") != "")).where(is_late())

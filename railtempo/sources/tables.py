@@ -11,6 +11,12 @@ BYTES_PER_BATCH_SETTING = "spark.railtempo.maxBytesPerBatch"
 DEFAULT_BYTES_PER_BATCH = 64 << 30
 
 
+def lake_holding(spark: SparkSession, data_dir: str, name: str) -> Lake | None:
+    """The lake whose root is `data_dir`, unless there is none or an input table of that name lies there."""
+    path, lake = f"{data_dir}/{name}.parquet", Lake(spark, data_dir)
+    return lake if not Files(spark, path).exists(path) and lake.exists() else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder `<data_dir>/<name>.parquet`, with its declared schema.
 
@@ -18,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     way it is an error if the table is absent.
     """
     schema, path = INPUT_TABLES[name], f"{data_dir}/{name}.parquet"
-    if not Files(spark, path).exists(path) and (lake := Lake(spark, data_dir)).exists():
+    if lake := lake_holding(spark, data_dir, name):
         return loaded_table(lake, name)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from railtempo.cli import COMMANDS, main
+from railtempo.plans.delays.routes import route_daily_punctuality
 from railtempo.session import Settings
 from tests.support.build import MONDAY, TUESDAY, WEDNESDAY, feed, timetable
 from tests.support.compare import assert_rows
@@ -57,6 +58,26 @@ def test_reports_run_on_what_the_jobs_loaded(call, tmp_path):
     assert_rows(report("download_health", "run_date", "stop_updates"), [(MONDAY, 2), (TUESDAY, 1)])
 
 
+def test_reports_take_stored_final_calls_until_their_day_is_loaded_again(spark, call, lake, tmp_path):
+    def assert_report(delays, days_of_snapshots):
+        report = route_daily_punctuality(spark, lake.root)
+        assert_rows(report.select("run_date", "max_final_delay"), zip([MONDAY, TUESDAY], delays))
+        read = {Path(file).parent.name for file in report.inputFiles() if "/silver/trip_updates/" in file}
+        assert read == {f"run_date={day}" for day in days_of_snapshots}
+
+    days = ["--day", MONDAY, "--until", TUESDAY]
+    for day in (MONDAY, TUESDAY):
+        fetch(tmp_path / "first", day, 1, timetable("A"), feed(A=60))
+    assert call("prepare", "--downloads", tmp_path / "first", *days) == 0
+    assert call("final-calls", *days) == 0
+    assert_report([60, 60], [])
+    fetch(tmp_path / "second", TUESDAY, 1, timetable("A"), feed(A=600))
+    assert call("load-feed", "--downloads", tmp_path / "second", "--day", TUESDAY) == 0
+    assert_report([60, 600], [TUESDAY])
+    assert call("final-calls", *days) == 0
+    assert_report([60, 600], [])
+
+
 def test_refresh_makes_a_typed_table_of_every_member(call, tmp_path):
     shapes = "shape_id,point,km,note\nH,1,0,\n7,02,1.5,\n"
     fetch(tmp_path / "downloads", MONDAY, 1, timetable("A", shapes=shapes), feed(A=60))
@@ -140,12 +161,14 @@ def test_a_member_is_saved_byte_for_byte(call, tmp_path):
     assert call("member", "trips.txt", "--network", 7, "--day", TUESDAY) == 3
 
 
-@pytest.mark.parametrize("command", ["gold", "ranking", "rewrite-fact", "change-log", "planned-calls", "export"])
+@pytest.mark.parametrize(
+    "command", ["gold", "ranking", "rewrite-fact", "change-log", "planned-calls", "export", "final-calls"]
+)
 def test_command_that_needs_the_lake_fails_on_an_empty_one(call, lake, command):
     assert call(command, "--day", MONDAY) == 3 and not Path(lake.root).exists()
 
 
-TESTED_ABOVE = {"prepare", "gold", "test", "report", "table", "member", "ranking", "rewrite-fact"}
+TESTED_ABOVE = {"prepare", "gold", "test", "report", "table", "member", "ranking", "rewrite-fact", "final-calls"}
 
 
 @pytest.mark.parametrize("command", sorted(set(COMMANDS) - TESTED_ABOVE))
