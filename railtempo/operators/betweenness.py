@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtempo.operators.joins import lookup
-from railtempo.storage.scratch import materialize, materialize_measured
+from railtempo.storage.scratch import keeping_only_result, materialize, materialize_measured
 
 ABSOLUTE_ERROR, RELATIVE_ERROR, FAILURE_CHANCE = 0.02, 0.1, 0.001
 
@@ -48,6 +48,7 @@ def _dependencies(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, done)
 
 
+@keeping_only_result
 def betweenness(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with the share of shortest paths between other nodes that pass through it.
 

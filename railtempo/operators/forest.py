@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtempo.operators.joins import lookup
-from railtempo.storage.scratch import materialize_measured
+from railtempo.storage.scratch import keeping_only_result, materialize_measured
 
 
+@keeping_only_result
 def find_roots(parents: DataFrame) -> DataFrame:
     """Each `node` with its `root` and `depth`, given its `parent` or null. The links must form no cycle.
 

@@ -15,7 +15,7 @@ from railtempo.operators.asof import asof_join
 from railtempo.operators.joins import lookup, shuffle_partitions
 from railtempo.plans.patterns import timed_patterns
 from railtempo.plans.planned import passenger_calls, placed, with_station
-from railtempo.storage.scratch import materialize, materialize_measured
+from railtempo.storage.scratch import keeping_only_result, materialize, materialize_measured
 
 CHANGE_SECONDS = 5 * MINUTE
 HORIZON_SECONDS = DAY
@@ -56,6 +56,7 @@ def _improved(labels: DataFrame, offers: DataFrame) -> DataFrame:
     return both.agg(best, F.min("deadline").alias("deadline")).select("*", "best.*").select(*labels.columns)
 
 
+@keeping_only_result
 def earliest_journeys(
     demands: DataFrame,
     stop_times: DataFrame,

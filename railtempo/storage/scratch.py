@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -65,13 +66,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table, unlike an RDD checkpoint, tells the optimizer its real size and lets later steps read
     only the columns they need.
     """
-    path = scratch_path(rows.sparkSession)
+    return _written(rows, scratch_path(rows.sparkSession))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     parquet_writer(rows).parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     return table
 
 
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator on DataFrames store its result, and then free the scratch tables that led to it."""
+
+    @wraps(operator)
+    def run(*arguments: object, **options: object) -> DataFrame:
+        spark = next(given.sparkSession for given in (*arguments, *options.values()) if isinstance(given, DataFrame))
+        path = scratch_path(spark)
+        with scratch_scope(spark):
+            return _written(operator(*arguments, **options), path)
+
+    return run
+
+
 def release(table: DataFrame) -> None:
     """Free a table that `materialize` returned and that nothing will read again. Any other DataFrame is left alone."""
     if path := _table_paths.pop(table, None):

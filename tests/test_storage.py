@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtempo.jobs.bronze import land_archives
+from railtempo.operators.forest import find_roots
 from railtempo.operators.parallel import together
 from railtempo.schemas import LONG, struct
 from railtempo.storage.merged import MERGES_PER_COMPACTION, MergedTable
-from railtempo.storage.scratch import SHARED_FOLDER_SETTING, materialize, release, scratch_scope
+from railtempo.storage.scratch import SHARED_FOLDER_SETTING, materialize, release, scratch_path, scratch_scope
 from tests.conftest import settings
 from tests.support.build import MONDAY, download, frame, zipped
 from tests.support.compare import assert_rows
@@ -40,6 +41,14 @@ def test_only_scratch_tables_of_a_scope_or_released_ones_are_freed(spark, tmp_pa
     assert exists(own) and not exists(outside)
 
 
+def test_a_loop_leaves_only_its_result_and_its_input(spark):
+    chain = materialize(spark.range(9).selectExpr("id AS node", "nullif(id - 1, -1) AS parent"))
+    folder = Path(scratch_path(spark)).parent
+    before = set(folder.iterdir())
+    assert_rows(find_roots(parents=chain), [(node, 0, node) for node in range(9)])
+    assert len(set(folder.iterdir()) - before) == 1 and chain.count() == 9
+
+
 def test_a_failed_commit_leaves_the_last_version_readable(spark, lake):
     table = lake.snapshots("counter", struct(id=LONG))
     assert table.read().isEmpty() and table.notes() == {}
