@@ -15,9 +15,9 @@ from railtempo.llm.quality import keep_good_documents
 from railtempo.llm.queries import BUDGET_SHARE, MAX_EPOCHS, PIECE_MODEL, SOURCE_WEIGHTS, WINDOW_WORDS
 from railtempo.llm.sentence_pieces import encode_pieces
 from railtempo.llm.substrings import remove_repeated_passages
-from railtempo.llm.tables import COLUMNS, read_corpus_table, stored
+from railtempo.llm.tables import COLUMNS, freeing_shuffles, read_corpus_table
 from railtempo.llm.vocabularies import tokenizer_file
-from railtempo.storage.scratch import release
+from railtempo.storage.scratch import keeping_only_result, release
 
 DOCUMENT = COLUMNS["documents"]
 
@@ -60,9 +60,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read from there."""
+    """Apply all stages to `documents`.
+
+    Each result is written as Parquet to the shared folder and read from there. The stage's working tables and the
+    result before it are then freed, so the folder never holds more than one stage needs.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        given, docs = docs, stored(stage(spark, docs, sf_dir))
-        release(given)
+    with freeing_shuffles(spark):
+        for _, stage in STAGES:
+            given, docs = docs, keeping_only_result(stage)(spark, docs, sf_dir)
+            release(given)
     return docs

@@ -1,5 +1,8 @@
 """The corpus tables, and how operators carry their rows."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +32,21 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return rows
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but Spark frees the shuffles behind the table at once. They can be as large as the corpus."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of each action in a block as it ends. They can be as large as the corpus."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but the shuffles behind the table are freed at once."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def per_document(findings: DataFrame) -> DataFrame:

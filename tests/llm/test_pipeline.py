@@ -1,6 +1,7 @@
 """Every stage's decisions reach the next, and clean documents come through untouched."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -9,6 +10,7 @@ import corpus_pipeline
 from railtempo.llm.queries import PIECE_MODEL
 from railtempo.llm.tables import stored
 from railtempo.llm.vocabularies import tokenizer_file
+from railtempo.storage.scratch import scratch_path
 from tests.llm.corpus import DOCUMENT, documents, odd_rows, prose, with_clashing_columns, words
 
 
@@ -53,5 +55,13 @@ def test_each_stage_takes_odd_rows(spark, corpus, at, rows):
     assert len(result) in (rows if isinstance(rows, range) else [rows])
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, sample_dir):
+    folder = Path(scratch_path(spark)).parent
+    before = set(folder.iterdir())
+    result = corpus_pipeline.run(spark, sample_dir)
+    assert len(set(folder.iterdir()) - before) == 1
+    assert set(Counter(row.doc_id for row in result.where("n_tokens > 0").collect()).values()) == {1, 2}
+
+
 def test_an_empty_corpus_gives_no_rows(spark, corpus):
     assert corpus_pipeline.run(spark, corpus).isEmpty()
