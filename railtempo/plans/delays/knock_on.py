@@ -114,4 +114,4 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knock_on_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every late train traced back to the one that began its chain."""
-    return trace_late_runs(read_last_arrivals(spark, data_dir))
+    return trace_late_runs(*read_last_arrivals(spark, data_dir))

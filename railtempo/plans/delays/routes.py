@@ -10,7 +10,7 @@ from railtempo.plans.models import route_dimension
 from railtempo.plans.observed import fact_totals, final_runs, is_late, mean_of_totals, read_last_arrivals
 from railtempo.plans.planned import attribute, with_route
 from railtempo.sources.feed import STOP_SKIPPED, TRIP_CANCELLED
-from railtempo.sources.tables import read_table, read_tables
+from railtempo.sources.tables import read_tables
 
 MIN_DAYS_FOR_USUAL_LEVEL = 10
 MIN_SPREAD_SECONDS = MINUTE
@@ -145,12 +145,12 @@ def count_cancellations(feed_entities: DataFrame, trips: DataFrame) -> DataFrame
 
 def route_daily_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily punctuality of every route."""
-    return daily_punctuality(read_last_arrivals(spark, data_dir), read_table(spark, data_dir, "trips"))
+    return daily_punctuality(*read_last_arrivals(spark, data_dir, "trips"))
 
 
 def route_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a route ran far later than it usually does."""
-    return unusual_days(read_last_arrivals(spark, data_dir), read_table(spark, data_dir, "trips"))
+    return unusual_days(*read_last_arrivals(spark, data_dir, "trips"))
 
 
 def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,17 +149,17 @@ def latest_arrival_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_runs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most delayed trains of every day, with their routes."""
-    return worst_runs(read_last_arrivals(spark, data_dir), *read_tables(spark, data_dir, "trips", "routes"))
+    return worst_runs(*read_last_arrivals(spark, data_dir, "trips", "routes"))
 
 
 def late_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chronically late trains."""
-    return find_late_streaks(read_last_arrivals(spark, data_dir))
+    return find_late_streaks(*read_last_arrivals(spark, data_dir))
 
 
 def delay_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the week trains are late."""
-    return delays_by_hour(read_last_arrivals(spark, data_dir))
+    return delays_by_hour(*read_last_arrivals(spark, data_dir))
 
 
 def trains_under_way(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def disruption_episodes(trip_updates: DataFrame, gap: int = EPISODE_GAP_SECONDS)
 
 def station_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail arrival delays of every station."""
-    return station_percentiles(read_last_arrivals(spark, data_dir), read_table(spark, data_dir, "stops"))
+    return station_percentiles(*read_last_arrivals(spark, data_dir, "stops"))
 
 
 def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +87,4 @@ def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disruptions at every platform."""
-    return disruption_episodes(read_last_arrivals(spark, data_dir))
+    return disruption_episodes(*read_last_arrivals(spark, data_dir))

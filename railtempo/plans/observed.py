@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtempo.functions.clock import HOUR, MINUTE, epoch
-from railtempo.sources.tables import lake_holding, read_table
+from railtempo.sources.tables import lake_holding, read_tables
 from railtempo.storage.derived import DerivedDays
 from railtempo.storage.lake import Lake
 
@@ -56,15 +56,15 @@ def stored_final_calls(lake: Lake) -> DerivedDays:
     return DerivedDays(lake.trip_updates(), f"{lake.root}/gold/final_calls", final_calls)
 
 
-def read_last_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Updates that have the same `final_calls`, `late_calls` and `final_runs` as all updates in `data_dir`.
+def read_last_arrivals(spark: SparkSession, data_dir: str, *others: str) -> list[DataFrame]:
+    """Updates with the same `final_calls`, `late_calls` and `final_runs` as all, followed by the other tables named.
 
     A lake gives only each call's last report, and doesn't read the snapshots of the days for which it has stored these.
     """
     lake = lake_holding(spark, data_dir, "trip_updates")
     if lake and lake.trip_updates().days():
-        return stored_final_calls(lake).read()
-    return read_table(spark, data_dir, "trip_updates")
+        return [stored_final_calls(lake).read(), *read_tables(spark, data_dir, *others)]
+    return read_tables(spark, data_dir, "trip_updates", *others)
 
 
 def late_calls(trip_updates: DataFrame) -> DataFrame:
