@@ -7,6 +7,7 @@ those and a neighbour whose boundary it may have moved, and mends the sums above
 
 import base64
 import re
+import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
@@ -30,8 +31,12 @@ EDITS_PER_PASS = 10_000
 # How byte-level BPE rank files split a text into pre-tokens.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A pre-token always ends between a visible character and white space, whatever stands further away.
-_LEAF = re.compile(rf".{{{LEAF_CHARS - 1},}}?\S(?=[ \t\r\n])|.+", re.DOTALL)
+# Digits, and the Latin, Thai, kana and Han characters that every version of Unicode takes for letters.
+_LETTER_OR_DIGIT = r"[0-9A-Za-z\u0e01-\u0e2e\u3041-\u3094\u30a1-\u30fa\u4e00-\u9fa5]"
+_PUNCTUATION = f"[{re.escape(string.punctuation)}、。「」！（），：；？]"
+# Whatever stands further away, a pre-token ends between a visible character and white space, and between a letter or
+# digit and punctuation. The latter cuts texts that have no spaces, such as Chinese or minified code.
+_LEAF = re.compile(rf".{{{LEAF_CHARS - 1},}}?(?:\S(?=[ \t\r\n])|{_LETTER_OR_DIGIT}(?={_PUNCTUATION}))|.+", re.DOTALL)
 _TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
 _COUNTED = "text string, tree struct<chars array<int>, tokens array<int>>, n_tokens long, n_encoded_chars long"
 _RESULTS = ["text", "tree", "n_tokens", "n_encoded_chars"]

@@ -14,7 +14,10 @@ from tests.support.compare import assert_rows
 
 RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
 EDIT = "doc_id long, revision long, start long, length long, replacement string"
-FRAGMENTS = st.lists(st.sampled_from([*" \n\xa0'sé7.🙂", "the", prose(0, 50)]), max_size=25)
+UNSPACED = ["列車は遅れています。次の駅まで、あと五分（予定）。", '{"stop":"it\'s","delay":-12.5,"ids":[3,4]},']
+FRAGMENTS = st.lists(
+    st.sampled_from([*" \n\xa0'sé7.🙂駅。", "the", prose(0, 50), *(9 * text for text in UNSPACED)]), max_size=25
+)
 
 
 @pytest.fixture(scope="module")
@@ -37,11 +40,13 @@ def test_edits_at_and_around_leaf_boundaries_keep_the_count_exact(count, fragmen
         assert (counted.text, counted.chars[1], counted.tokens[1]) == (text, len(text), count(text))
 
 
-def test_an_edit_encodes_only_its_surroundings(count):
-    counted = CountedText.of(prose(1, 50_000), count)
+@pytest.mark.parametrize("text", [prose(1, 50_000), *(9000 * text for text in UNSPACED)], ids=range(3))
+def test_an_edit_encodes_only_its_surroundings(count, text):
+    counted = CountedText.of(text, count)
     before = counted.encoded_chars
     counted.edit(100_000, 3, "new words", count)
     assert counted.encoded_chars - before < 3 * LEAF_CHARS
+    assert counted.tokens[1] == count(counted.text)
 
 
 def test_stored_trees_follow_odd_edits_in_several_passes(spark, tmp_path):
