@@ -67,9 +67,12 @@ def _windows(documents: pa.RecordBatch, width: int, buckets: int, remembered: np
     return pa.record_batch({"bucket": bucket[bounds[:-1]], **lists})
 
 
-def _repeated_windows(documents: DataFrame, width: int) -> DataFrame:
-    """The words, from `start` to before `end`, of each window that also stands elsewhere, or of a run of such."""
-    buckets = shuffle_partitions(documents.sparkSession)
+def _packed_windows(documents: DataFrame, width: int, buckets: int) -> DataFrame:
+    """The `_windows` of all documents.
+
+    What a task sends for a document depends on those before it, and after a lost executor some buckets hear from its
+    first attempt and some from its second. So it takes its documents in a fixed order, whatever order they arrive in.
+    """
 
     def hash_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered = np.zeros(1 << _SLOT_BITS, np.uint64)
@@ -78,7 +81,14 @@ def _repeated_windows(documents: DataFrame, width: int) -> DataFrame:
                 yield _windows(batch[rows], width, buckets, remembered)
                 pa.default_memory_pool().release_unused()
 
-    packed = documents.withColumns(document_key()).select(*_KEY, "text").mapInArrow(hash_windows, _PACKED)
+    texts = documents.withColumns(document_key()).select(*_KEY, "text")
+    return texts.sortWithinPartitions(*_KEY).mapInArrow(hash_windows, _PACKED)
+
+
+def _repeated_windows(documents: DataFrame, width: int) -> DataFrame:
+    """The words, from `start` to before `end`, of each window that also stands elsewhere, or of a run of such."""
+    buckets = shuffle_partitions(documents.sparkSession)
+    packed = _packed_windows(documents, width, buckets)
     entries = packed.repartitionById(buckets, "bucket").select("bucket", F.inline(F.arrays_zip(*packed.columns[1:])))
     counted = entries.withColumn("places", F.count("*").over(Window.partitionBy("hash", "bucket")))
     return counted.where((F.col("places") > 1) | (F.col("repeats") > 0)).select(
