@@ -1,9 +1,9 @@
 """Betweenness centrality from a sample of sources (Brandes, 2001; Brandes and Pich, 2007)."""
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtempo.operators.joins import lookup
@@ -24,27 +24,29 @@ def sources_needed(nodes: int) -> int:
 
 
 def _dependencies(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Search from all sources at once, one join per distance out and one per distance back."""
-    cell = ["source", "node"]
+    """Search from all sources at once, with one shuffle per distance out and one per distance back."""
 
-    def step(level: DataFrame, value: str) -> DataFrame:
-        crossed = lookup(level, edges, "node")
-        return crossed.groupBy("source", F.col("neighbour").alias("node")).agg(F.sum(value).alias(value))
+    def step(level: DataFrame, value: Column, *known: DataFrame) -> DataFrame:
+        """What each node has `received` from its neighbours in a level, with its `paths` if a `known` level has it."""
+        sent = lookup(level, edges, "node").select("source", F.col("neighbour").alias("node"), value.alias("received"))
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), known, sent)
+        return rows.groupBy("source", "node").agg(F.sum("received").alias("received"), F.max("paths").alias("paths"))
 
+    paths, received = F.col("paths"), F.col("received")
     levels = [sources.select(F.col("node").alias("source"), "node", F.lit(1.0).alias("paths"))]
     while True:
         # In an undirected graph, a neighbour that is not new lies in one of the last two levels.
-        seen = reduce(DataFrame.unionByName, levels[-2:])
-        level, size = materialize_measured(step(levels[-1], "paths").join(seen, cell, "left_anti"), F.count("*"))
+        new = step(levels[-1], paths, *levels[-2:]).where(paths.isNull())
+        level, size = materialize_measured(new.select("source", "node", received.alias("paths")), F.count("*"))
         if not size:
             break
         levels.append(level)
 
     done = [levels[-1].withColumn("dependency", F.lit(0.0))]
     for level in reversed(levels[1:-1]):
-        pull = step(done[-1].withColumn("pull", (1 + F.col("dependency")) / F.col("paths")), "pull")
-        dependency = F.col("paths") * F.coalesce("pull", F.lit(0.0))
-        done.append(materialize(level.join(pull, cell, "left").select(*level.columns, dependency.alias("dependency"))))
+        pulled = step(done[-1], (1 + F.col("dependency")) / paths, level).where(paths.isNotNull())
+        dependency = paths * F.coalesce(received, F.lit(0.0))
+        done.append(materialize(pulled.select(*level.columns, dependency.alias("dependency"))))
     return reduce(DataFrame.unionByName, done)
 
 
@@ -52,15 +54,19 @@ def _dependencies(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def betweenness(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with the share of shortest paths between other nodes that pass through it.
 
-    `edges` holds every edge once in each direction, as `node` and `neighbour`. The search starts from a random
-    sample of as many nodes as the error bounds ask for.
+    `edges` holds every edge between `nodes` once in each direction, as `node` and `neighbour`. The search starts from
+    a random sample of as many nodes as the error bounds ask for. It carries numbers in place of the nodes' names.
     """
-    nodes, node_count = materialize_measured(nodes.select("node"), F.count("*"))
+    numbered = nodes.select(F.col("node").alias("name"), F.monotonically_increasing_id().alias("node"))
+    numbered, node_count = materialize_measured(numbered, F.count("*"))
     if node_count < 3:
-        return nodes.withColumn("betweenness", F.lit(0.0))
+        return numbered.select("name", F.lit(0.0)).toDF("node", "betweenness")
+    for end in ("node", "neighbour"):
+        edges = lookup(edges.withColumnRenamed(end, "name"), numbered.toDF("name", end), "name").drop("name")
+
     source_count = sources_needed(node_count)
-    sources = materialize(nodes.orderBy(F.xxhash64("node"), "node").limit(source_count))
+    sources = materialize(numbered.orderBy(F.xxhash64("name"), "name").limit(source_count))
     totals = _dependencies(materialize(edges), sources).groupBy("node").agg(F.sum("dependency").alias("dependency"))
     scale = node_count / source_count / ((node_count - 1) * (node_count - 2))
     estimate = F.least(F.coalesce("dependency", F.lit(0.0)) * scale, F.lit(1.0))
-    return nodes.join(totals, "node", "left").select("node", estimate.alias("betweenness"))
+    return numbered.join(totals, "node", "left").select("name", estimate).toDF("node", "betweenness")
