@@ -16,6 +16,10 @@ MAX_METRES_FROM_SHAPE = 100
 
 _ZONES = "type string, features array<struct<type string, id string, geometry struct<type string, coordinates string>>>"
 _POLYGON = "array<array<array<double>>>"
+_OFF_GLOBE = "exists(ring, point -> (abs(get(point, 0)) <= 180 AND abs(get(point, 1)) <= 90) IS NOT TRUE)"
+_LEAST_BAND_DEGREES = 1e-9
+# In square degrees, and above what rounding makes of points that lie on one line.
+_LEAST_TURN = 1e-12
 _STOP = [DOWNLOAD, "stop_id"]
 
 
@@ -25,6 +29,34 @@ def _rings(geometry: Column) -> Column:
     return F.when(geometry["type"] == "Polygon", one).when(geometry["type"] == "MultiPolygon", F.flatten(several))
 
 
+def _sides_in_bands(zones: DataFrame) -> DataFrame:
+    """Each `side` of a zone's rings, once per `band` of latitude that it touches. Bands are as high as a mean side."""
+    rings = zones.select(DOWNLOAD, "id", F.explode("rings").alias("ring")).where(f"size(ring) > 4 AND NOT {_OFF_GLOBE}")
+    ends = F.slice("ring", 2, F.size("ring"))
+    sides = F.transform(ends, lambda end, at: F.struct(F.col("ring")[at].alias("start"), end.alias("end")))
+    rise = F.aggregate(sides, F.lit(0.0), lambda total, side: total + F.abs(side["end"][1] - side["start"][1]))
+    height = F.greatest(rise / F.size(ends), F.lit(_LEAST_BAND_DEGREES))
+    rings = rings.withColumns({"ring_id": F.xxhash64("ring"), "height": height, "sides": sides})
+    bands = F.sequence(*(F.floor(F.col("side")[end][1] / F.col("height")) for end in ("start", "end")))
+    each_side = rings.withColumn("side", F.explode("sides"))
+    return each_side.select(DOWNLOAD, "id", "ring_id", "side", F.explode(bands).alias("band")).distinct()
+
+
+def _ring_crossings(zones: DataFrame) -> DataFrame:
+    """Each ring with whether two of its sides have `crossed`. Only sides that share a band are compared."""
+
+    def parts(line: Column, other: Column) -> Column:
+        """Whether the ends of the other side lie on opposite sides of a line."""
+        (x, y), (to_x, to_y) = ((line[end][0], line[end][1]) for end in ("start", "end"))
+        turns = [(to_x - x) * (other[end][1] - y) - (to_y - y) * (other[end][0] - x) for end in ("start", "end")]
+        return (F.least(*turns) < -_LEAST_TURN) & (F.greatest(*turns) > _LEAST_TURN)
+
+    band, sides = [DOWNLOAD, "ring_id", "band"], materialize(_sides_in_bands(zones))
+    pairs = salted_join(sides, sides.select(*band, F.col("side").alias("other")).distinct(), band, "side")
+    cross = parts(F.col("side"), F.col("other")) & parts(F.col("other"), F.col("side"))
+    return pairs.groupBy(DOWNLOAD, "id", "ring_id").agg(F.bool_or(cross).alias("crossed"))
+
+
 def check_zones(timetables: Timetables) -> DataFrame:
     """A zones file that is no GeoJSON feature collection, zones without a proper id or area, and calls in no zone."""
     text = F.expr("string(listagg(content) WITHIN GROUP (ORDER BY part))")
@@ -33,7 +65,6 @@ def check_zones(timetables: Timetables) -> DataFrame:
     ids = zones.dropna(subset="id").groupBy(DOWNLOAD, F.col("id").alias("value")).agg(F.count("*").alias("zones"))
     names = "column_name = 'location_id' OR defines AND id_name IN ('stop_id', 'location_group_id')"
     named = lookup(timetables.values.where(names), files.select(DOWNLOAD), DOWNLOAD, "left_semi")
-    off_globe = "exists(ring, point -> (abs(get(point, 0)) <= 180 AND abs(get(point, 1)) <= 90) IS NOT TRUE)"
     no_collection = "NOT file.type <=> 'FeatureCollection' OR file.features IS NULL"
     is_open = "size(ring) < 4 OR get(ring, 0) != try_element_at(ring, -1)"
     return combined(
@@ -43,9 +74,10 @@ def check_zones(timetables: Timetables) -> DataFrame:
             ZONES_FILE,
             error("zone_without_id", "coalesce(id, '') = ''"),
             error("zone_without_area", "NOT type <=> 'Feature' OR (size(rings) > 0) IS NOT TRUE"),
-            error("invalid_ring", f"exists(rings, ring -> {is_open} OR {off_globe})"),
+            error("invalid_ring", f"exists(rings, ring -> {is_open} OR {_OFF_GLOBE})"),
             example="id",
         ),
+        check(_ring_crossings(zones), ZONES_FILE, error("ring_crosses_itself", "crossed"), example="id"),
         check(ids, ZONES_FILE, error("repeated_key", "zones > 1"), example="value", weight="zones"),
         check(
             lookup(named, ids, [DOWNLOAD, "value"], "left"),

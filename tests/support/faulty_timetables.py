@@ -79,11 +79,16 @@ def _zone(name: str | None = "Y", kind: str = "Polygon", last: tuple = (2, 48))
     return {"type": "Feature", "id": name, "properties": {}, "geometry": geometry}
 
 
+def _outlined(*corners: tuple[float, float]) -> dict:
+    return _zone() | {"geometry": {"type": "Polygon", "coordinates": [[*corners, corners[0]]]}}
+
+
 def _with_zones(*zones: dict, **files: list[dict]) -> bytes:
     collection = json.dumps({"type": "FeatureCollection", "features": zones}, indent=1)
     return archive(**{"locations.geojson": collection}, **files)
 
 
+_TEETH = [(2 + at % 2 / 10, 48 + at / 1000) for at in range(600)]
 _UNTIMED = dict(arrival_time="", departure_time="")
 _WINDOW = dict(start_pickup_drop_off_window="7:00:00", end_pickup_drop_off_window="8:00:00")
 _ON_DEMAND = dict(pickup_type=2, drop_off_type=2)
@@ -217,6 +222,10 @@ CASES = [
     (_with_zones(_zone(None)), "zone_without_id locations.geojson"),
     (_with_zones(_zone(kind="MultiLineString")), "zone_without_area locations.geojson"),
     (_with_zones(_zone(last=(2, 49))), "invalid_ring locations.geojson"),
+    (_with_zones(_outlined((2, 48), (3, 49), (3, 48), (2, 49))), "ring_crosses_itself locations.geojson"),
+    (_with_zones(_outlined(*_TEETH, (1, 49), (1, 48))),),
+    (_with_zones(_outlined(*_TEETH, (2.05, 49), (2.05, 47))), "ring_crosses_itself locations.geojson"),
+    (_with_zones(_outlined((2, 48), (3, 49), (3,), (2, 49))), "invalid_ring locations.geojson"),
     (_with_zones(_zone(), _zone()), "repeated_key locations.geojson"),
     (_with_zones(_zone("Z")), "id_shared_with_zone stops.stop_id"),
     (_with_zones(_zone("X"), stop_times=_IN_ZONE), "dangling_id stop_times.location_id"),
