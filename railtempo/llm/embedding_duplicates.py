@@ -72,14 +72,14 @@ def reachable_cells(offsets: np.ndarray, depths: np.ndarray, reach: float) -> tu
     """Each vector's own cell, and the pairs of a row and a cell, not above its own, within squared distance `reach`.
 
     A cell is named by the signs of the first `depths` offsets from the centre, and crossing to the other sign
-    costs the offset's square.
+    costs the offset's square. A row's cells don't depend on the other rows, so that all batches number them alike.
     """
     rows = np.arange(len(offsets))
     homes, cells, spent = np.zeros_like(rows), np.zeros_like(rows), np.zeros(len(rows))
     for axis in range(depths.max(initial=0)):
         splits = axis < depths
-        homes = 2 * homes + (splits & (offsets[:, axis] > 0))
-        cells = 2 * cells + homes[rows] % 2
+        homes = np.where(splits, 2 * homes + (offsets[:, axis] > 0), homes)
+        cells = np.where(splits[rows], 2 * cells + homes[rows] % 2, cells)
         crossed = spent + offsets[rows, axis] ** 2
         goes = splits[rows] & (crossed <= reach) & (cells ^ 1 < homes[rows])
         rows, cells = np.append(rows, rows[goes]), np.append(cells, cells[goes] ^ 1)

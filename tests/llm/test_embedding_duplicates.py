@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from railtempo.llm.embedding_duplicates import embedding_groups, reachable_cells
+from tests.conftest import settings
 from tests.llm.corpus import assert_passed_through, least_ids, with_clashing_columns
 from tests.support.compare import assert_rows
 
@@ -51,6 +52,24 @@ def test_links_and_groups_are_exact(spark, length, threshold, tile_rows):
     assert len({row[1] for row in expected}) > 20
 
 
+def test_labels_of_unlike_size_keep_all_their_links(spark):
+    rng = np.random.default_rng(1)
+    labels = [0] * 300 + [1] * 1100
+    rows = [(at, rng.normal(size=4).tolist(), label) for at, label in enumerate(labels)]
+    # The labels are split once and three times, and some batches hold rows of the smaller one only.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        result = embedding_groups(spark.createDataFrame(rows, SCHEMA), 0.98, tile_rows=200).collect()
+    assert_rows([(row.vec_id, row.n_links, row.component_id, row.kept) for row in result], by_all_pairs(rows, 0.98))
+
+
+def test_the_cells_of_a_vector_do_not_depend_on_the_depths_of_others():
+    offsets, depths = np.random.default_rng(0).normal(scale=1 / 8, size=(60, 4)), np.tile([-1, 0, 1, 2, 4], 12)
+    homes, rows, cells = reachable_cells(offsets, depths, 0.04)
+    for row in range(60):
+        (home,), _, alone = reachable_cells(offsets[[row]], depths[[row]], 0.04)
+        assert (homes[row], sorted(cells[rows == row])) == (home, sorted(alone))
+
+
 def test_a_vector_visits_exactly_the_lower_cells_within_its_reach():
     offsets = np.random.default_rng(0).normal(scale=1 / 8, size=(50, 10))
     homes, rows, cells = reachable_cells(offsets, np.full(50, 10), 0.04)
