@@ -22,7 +22,8 @@ MAX_LINK_SHARE = 0.65
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？؟،।]")
 # What is left of a score that passes between two separate parts of the page, and into a box within one part.
 _ACROSS_PARTS, _INTO_BOX, _INTO_BOX_OF_ARTICLE = 0.25, 0.7, 0.9
-_OUTSIDE_ARTICLE, _BESIDE_TITLE = 1e-6, 4
+# Moderate weights, so that a far longer, punctuated text wins wherever it stands.
+_OUTSIDE_ARTICLE, _BESIDE_TITLE = 0.25, 4
 
 
 def _totals_below(paths: list[TagPath], own: Counter) -> Counter:
@@ -75,16 +76,20 @@ def _fused_scores(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, fl
     title_box = next((block.path for block in blocks if block.path.tag == "h1"), paths[0])
     while title_box.parent and nodes_below[title_box] < 2 and not title_box.is_article:
         title_box = title_box.parent
-    beside_title, has_article = _with_descendants(paths, {title_box}), any(path.in_article for path in nodes)
+    beside_title = _with_descendants(paths, {title_box})
 
     scores = {}
     for path in nodes:
         if links[path] <= MAX_LINK_SHARE * chars[path] or path.tag == "h1":
             boxes, plain = (path.parent or path).elements, chars[path] - links[path] + 1
             score = (plain / nodes[path] * plain / boxes * (1 + marks[path] / boxes)) ** (1 / 3)
-            score *= _OUTSIDE_ARTICLE if has_article and not path.in_article else 1
             scores[path] = score * (_BESIDE_TITLE if path in beside_title else 1)
-    return scores
+
+    best_in_article = max((path for path in scores if path.in_article), key=scores.get, default=None)
+    # An article that is already favoured for holding the title isn't favoured twice.
+    if best_in_article is None or (title_box.in_article and best_in_article in beside_title):
+        return scores
+    return {path: score * (1 if path.in_article else _OUTSIDE_ARTICLE) for path, score in scores.items()}
 
 
 def _kept_outwards(path: TagPath) -> float:

@@ -50,6 +50,28 @@ def test_the_article_is_found_in_any_layout(layout, paragraph_words):
     assert main_text(page).split("\n\n") == blocks
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{story}<article>{teaser}</article>",
+        "<main>{teaser}</main>{story}",
+        "<article><h1>Elsewhere</h1>{teaser}</article>{story}",
+    ],
+)
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_a_long_story_outscores_a_teaser_marked_as_article(layout, heading):
+    paragraphs = [line(seed, 60) for seed in "abc"]
+    story = f"<div class=post><{heading}>Title</{heading}><p>{'<p>'.join(paragraphs)}</div>"
+    page = layout.format(story=story, teaser=f"<p>{line('teaser', 12)}.</p>")
+    assert main_text(page).split("\n\n") == ["Title", *paragraphs]
+
+
+@pytest.mark.parametrize("title", ["", "<h1>Title</h1>"])
+def test_an_article_outscores_a_somewhat_longer_text_outside(title):
+    page = f"<div class=x>{line(1, 40)}</div><article>{title}<p>{line(2, 25)}</p></article>"
+    assert main_text(page) == ("Title\n\n" if title else "") + line(2, 25)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -57,7 +79,7 @@ def test_the_article_is_found_in_any_layout(layout, paragraph_words):
         ("<p> a &amp;lt; b &lt;i&gt;\n&#233;&#x1F642;&nbsp;<b>c</b>d<br>e </p>", "a &lt; b <i> é🙂 cd e"),
         ('<script>x="</p><p>no"</script><style>p{}</style><!-- <p>no --><p>yes<p>too</i></div>', "yes\n\ntoo"),
         (f"<nav>{MENU}</nav><div class=ad>Buy, now!</div><article><h1></h1></article><footer>Us.</footer>", ""),
-        (f"<div class=x>{line(1, 40)}</div><article><p>Hi</p></article>", "Hi"),
+        (f"<div class=x>{line(1, 40)}</div><article><p>Hi</p></article>", line(1, 40)),
         ("<p>1 < 2 <![odd]> holds</p><p>cut off <a href='", "1 < 2 holds\n\ncut off"),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"),
         ("<p>&#" + "9" * 5000 + ";</p>", "\ufffd"),
