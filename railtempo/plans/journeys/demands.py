@@ -68,7 +68,8 @@ def journeys_along_routes(
 ) -> DataFrame:
     """Per route and direction, the best journey between the end stations of its first planned train, leaving with it.
 
-    `gain_s` is how much sooner than that train one can arrive, by any trains and changes.
+    `gain_s` is how much sooner than that train one can arrive, by any trains and changes. A journey may take any
+    time, so the gain can be negative where that train takes no passengers from end to end.
     """
     runs = materialize(running_days(trips, calendar_dates))
     first_runs = end_to_end(runs.groupBy("trip_id").agg(F.min("service_date").alias("service_date")), stop_times, stops)
@@ -76,7 +77,7 @@ def journeys_along_routes(
     first = F.min(F.struct("start", "trip_id", "from_station", "to_station", "end")).alias("first")
     demands = lookup(lines, first_runs, "trip_id").groupBy("route_id", "direction_id").agg(first)
     demands = materialize(demands.select("route_id", "direction_id", "first.*"))
-    return earliest_journeys(demands, stop_times, stops, runs).select(
+    return earliest_journeys(demands, stop_times, stops, runs, horizon_s=None).select(
         "route_id",
         "direction_id",
         "trip_id",

@@ -7,7 +7,7 @@ it. Each pass starts only from the stations that the last one improved.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtempo.functions.clock import DAY, MINUTE, service_day_start, slot, timetable_seconds
@@ -21,6 +21,7 @@ CHANGE_SECONDS = 5 * MINUTE
 HORIZON_SECONDS = DAY
 
 _DEMAND = ["from_station", "to_station", "start"]
+_NEVER = 2**63 - 1
 
 
 def timed_stop_times(stop_times: DataFrame) -> DataFrame:
@@ -29,6 +30,10 @@ def timed_stop_times(stop_times: DataFrame) -> DataFrame:
     return placed(stop_times).withColumns(seconds).dropna(subset=list(seconds))
 
 
+def _deadline(start: Column, horizon_s: int | None) -> Column:
+    return F.lit(_NEVER) if horizon_s is None else start + horizon_s
+
+
 def _ride(front: DataFrame, calls: DataFrame, trains: DataFrame, change_s: int) -> DataFrame:
     """The stations that one more train reaches from the front by each search's `deadline`, with the `arrival`."""
     departures = calls.select("pattern", "station_id", F.col("stop_sequence").alias("boarded_at"), "departure_s")
@@ -63,14 +68,14 @@ def earliest_journeys(
     stops: DataFrame,
     runs: DataFrame,
     change_s: int = CHANGE_SECONDS,
-    horizon_s: int = HORIZON_SECONDS,
+    horizon_s: int | None = HORIZON_SECONDS,
 ) -> DataFrame:
     """Add to demands (from_station, to_station, start) the earliest `arrival` and the fewest `rides` that achieve it.
 
-    Both are null if no journey arrives within `horizon_s` of the start. `runs` (trip_id, service_date) lists the
-    trains. A ride joins any two calls of one train, in the order of their sequence, whose arrival is not before the
-    departure, so a mistyped time spoils only the rides from and to its own call. Changes are unlimited, stay within
-    a station and take `change_s` at least.
+    Both are null if no journey arrives within `horizon_s` of the start or, if that is None, at all. `runs` (trip_id,
+    service_date) lists the trains. A ride joins any two calls of one train, in the order of their sequence, whose
+    arrival is not before the departure, so a mistyped time spoils only the rides from and to its own call. Changes
+    are unlimited, stay within a station and take `change_s` at least.
     """
     searches, (earliest, latest) = materialize_measured(
         demands.select(*_DEMAND).distinct().withColumn("search", F.monotonically_increasing_id()),
@@ -80,7 +85,7 @@ def earliest_journeys(
     lengths = patterns.calls.groupBy("pattern").agg(F.max("departure_s").alias("last_s"))
     train = slot(service_day_start("service_date"), 1) + F.col("start_s")
     trains = lookup(runs, lookup(patterns.trips, lengths, "pattern"), "trip_id")
-    trains = trains.where(train.between(F.lit(earliest) - F.col("last_s"), F.lit(latest) + horizon_s))
+    trains = trains.where(train.between(F.lit(earliest) - F.col("last_s"), _deadline(F.lit(latest), horizon_s)))
     trains = materialize(trains.select("pattern", (-train).alias("at")).distinct())
 
     labels = searches.select(
@@ -89,7 +94,7 @@ def earliest_journeys(
         F.col("from_station").alias("station_id"),
         (F.col("start") - change_s).alias("arrival"),
         F.lit(0).alias("rides"),
-        (F.col("start") + horizon_s).alias("deadline"),
+        _deadline(F.col("start"), horizon_s).alias("deadline"),
     )
     arrived = F.col("station_id") == F.col("to_station")
     found = [searches.where("from_station = to_station").selectExpr("search", "start AS arrival", "0 AS rides")]

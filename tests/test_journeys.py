@@ -51,6 +51,27 @@ def test_a_slow_route_is_overtaken_with_the_fewest_rides(spark, tmp_path):
     assert_rows(route_end_journeys(spark, write_tables(tmp_path, **tables)), expected)
 
 
+def test_journeys_along_routes_may_take_more_than_a_day(spark, tmp_path):
+    plans = {
+        "closed": "D 08:00, E 09:00",
+        "next day": "D 07:30, E 10:00",
+        "alone": "X 08:00, Y 58:00",
+        "slow": "A 08:00, C 40:00",
+        "one": "A 09:00, B 20:00",
+        "two": "B 09:00, C 12:00",
+    }
+    routes = dict.fromkeys(plans) | {"closed": "P", "alone": "Q", "slow": "R"}
+    tables = planned(MONDAY, TUESDAY, **plans) | {"trips": on_routes(**routes)}
+    # Nobody may board the first train of P, so the best journey ends long after that train's own.
+    tables["stop_times"][0]["pickup_type"] = 1
+    expected = [
+        ("P", None, "closed", "D", "E", at("07:00"), at("08:00"), at("09:00", TUESDAY), 1, -25 * 3600),
+        ("Q", None, "alone", "X", "Y", at("07:00"), at("09:00", WEDNESDAY), at("09:00", WEDNESDAY), 1, 0),
+        ("R", None, "slow", "A", "C", at("07:00"), at("15:00", TUESDAY), at("11:00", TUESDAY), 2, 4 * 3600),
+    ]
+    assert_rows(route_end_journeys(spark, write_tables(tmp_path, **tables)), expected)
+
+
 def test_a_random_network_gives_what_trying_every_ride_gives(spark, tmp_path):
     draw, trips, days = random.Random(2), {}, [MONDAY, TUESDAY, WEDNESDAY]
     for line in range(30):
