@@ -1,27 +1,35 @@
-"""Earliest arrivals for many demands at once, taking one more train per pass (Delling, Pajor and Werneck, 2012).
+"""Earliest arrivals for many demands at once, each searched from both ends until its two sides meet.
 
-Times are Unix seconds, so a journey crosses service days like any other hour. A passenger at a station is never
-paired with all its departures: of the trains of one timed pattern only the next matters, and an as-of join finds
-it. Each pass starts only from the stations that the last one improved.
-"""
+Times are Unix seconds, so a journey crosses service days like any other hour. A forward label says `at` what time
+one can board at a station after so many `rides`. A backward label says, negated, by when one must have got there to
+make an `arrival` at the goal in so many rides. A label is `open` until the rides from it have been looked up.
 
-from functools import reduce
+A better journey than the `best` so far must lead from an open forward label to a later open backward one. So only the
+rides between those times count, and a search is over when either side has no open label. Labels with few rides go
+first: where both ends connect to a hub, the sides meet there and its trains are never listed.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtempo.functions.clock import DAY, MINUTE, service_day_start, slot, timetable_seconds
-from railtempo.operators.asof import asof_join
-from railtempo.operators.joins import lookup, shuffle_partitions
-from railtempo.plans.patterns import timed_patterns
+from railtempo.functions.clock import DAY, MINUTE, timetable_seconds
+from railtempo.operators.joins import lookup
+from railtempo.operators.tasks import tasks_for
+from railtempo.plans.journeys.rides import BACKWARD, FORWARD, Rides, planned_rides
 from railtempo.plans.planned import passenger_calls, placed, with_station
-from railtempo.storage.scratch import keeping_only_result, materialize, materialize_measured
+from railtempo.storage.scratch import keeping_only_result, materialize_measured
 
 CHANGE_SECONDS = 5 * MINUTE
 HORIZON_SECONDS = DAY
 
 _DEMAND = ["from_station", "to_station", "start"]
-_NEVER = 2**63 - 1
+_LABEL = ["search", "side", "station", "traffic", "at", "arrival", "rides", "open", "best"]
+_FOREVER = 2**48
+
+# These decide only in which order labels are taken. Costs are estimated numbers of calls to look at.
+_SMALL_COST, _FIRST_ALLOWANCE, _MAX_COSTED_DAYS = 64, 512, 8
+
+_IN_SEARCH = "OVER (PARTITION BY search)"
 
 
 def timed_stop_times(stop_times: DataFrame) -> DataFrame:
@@ -30,35 +38,88 @@ def timed_stop_times(stop_times: DataFrame) -> DataFrame:
     return placed(stop_times).withColumns(seconds).dropna(subset=list(seconds))
 
 
-def _deadline(start: Column, horizon_s: int | None) -> Column:
-    return F.lit(_NEVER) if horizon_s is None else start + horizon_s
-
-
-def _ride(front: DataFrame, calls: DataFrame, trains: DataFrame, change_s: int) -> DataFrame:
-    """The stations that one more train reaches from the front by each search's `deadline`, with the `arrival`."""
-    departures = calls.select("pattern", "station_id", F.col("stop_sequence").alias("boarded_at"), "departure_s")
-    waiting = lookup(front, departures.dropna(), "station_id").drop("station_id")
-    # Times are negated, so that the last train not after a passenger is the next to leave.
-    waiting = waiting.withColumn("at", F.col("departure_s") - F.col("arrival") - change_s).drop("arrival")
-    boarded = asof_join(waiting, trains, ["pattern"], "at").withColumn("train", -F.col("match.at")).drop("at", "match")
-    # Boarding a train further on opens no new ride, unless its times run backwards.
-    along = Window.partitionBy("search", "pattern", "train").orderBy("boarded_at", "departure_s")
-    before = F.min("departure_s").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    useful = (
-        boarded.where(F.col("train") + F.col("departure_s") <= F.col("deadline"))
-        .withColumn("before", before)
-        .where("before IS NULL OR departure_s < before")
+def _of_side(side: str, aggregate: str, value: str, window: str = _IN_SEARCH) -> str:
+    """SQL for an aggregate over the labels of one side. All windows of a pass share a single sort in this way."""
+    forward, backward = (f"{aggregate}(if(side = {one}, {value}, NULL)) {window}" for one in (FORWARD, BACKWARD))
+    return f"if({side} = {FORWARD}, {forward}, {backward})"
+
+
+def _with_best(labels: DataFrame, change_s: int) -> DataFrame:
+    """The labels that no other at their station beats, with the `best` journey in which the sides have met."""
+    place = "PARTITION BY search, station"
+    better = f"OVER ({place} ORDER BY arrival, rides, at, open ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    journey = f"struct(coalesce(arrival, way.at - {change_s}) AS arrival, way.rides + rides AS rides)"
+    met = f"array_min(transform(filter(ways, way -> way.at - {change_s} <= -at), way -> {journey}))"
+    return (
+        labels.withColumn("to_beat", F.expr(_of_side("side", "min", "at", better)))
+        .where("to_beat IS NULL OR at < to_beat")
+        .withColumn("ways", F.expr(f"collect_list(if(side = {FORWARD}, struct(at, rides), NULL)) OVER ({place})"))
+        .withColumn("best", F.expr(f"least(best, if(side = {BACKWARD}, {met}, NULL))"))
+        .withColumns(
+            {
+                "best": F.expr(f"min(best) {_IN_SEARCH}"),
+                "fewest_rides": F.expr(f"min(if(open AND side = {FORWARD}, rides, NULL)) {_IN_SEARCH}"),
+            }
+        )
+    )
+
+
+def _promising(labels: DataFrame, change_s: int) -> DataFrame:
+    """Close or drop the labels that can't beat the `best`, and add `until` when their rides count. Both ends stay."""
+    needed = "best.arrival - int(fewest_rides + 1 + rides >= best.rides)"
+    return (
+        labels.where("arrival IS NULL OR best IS NULL OR struct(arrival, rides) < best")
+        .withColumns(
+            {
+                "at": F.expr(f"if(side = {BACKWARD} AND rides = 0, greatest(at, -({needed})), at)"),
+                "open": F.expr(f"open AND (arrival <= {needed}) IS NOT FALSE"),
+            }
+        )
+        .withColumn("until", -F.expr(_of_side("-side", "min", "if(open, at, NULL)")))
+        .where(f"rides = 0 OR at - {change_s} <= until")
+        .withColumn("open", F.expr("open AND (at <= until) IS TRUE"))
+    )
+
+
+def _with_turn(labels: DataFrame, allowance: float) -> DataFrame:
+    """Mark the open labels that are `next`. No side spends more than the allowance, or than the cheaper one needs."""
+    affordable = f"greatest({_SMALL_COST}, least({allowance}D, own_cost, other_cost))"
+    return (
+        labels.withColumn("cost", F.expr(f"if(open, traffic * least((until - at) / {DAY}, {_MAX_COSTED_DAYS}), NULL)"))
+        .withColumns(
+            {
+                "own_cost": F.expr(_of_side("side", "sum", "cost")),
+                "other_cost": F.expr(_of_side("-side", "sum", "cost")),
+                "waiting": F.expr(_of_side("side", "count", "cost")),
+                "least_cost": F.expr(f"min(cost) {_IN_SEARCH}"),
+            }
+        )
+        .withColumn("next", F.expr(f"open AND (cost = least_cost OR least(own_cost, cost * waiting) <= {affordable})"))
+        .select(*_LABEL, "until", "next", F.expr("if(next, ceil(cost), 0) AS cost"))
     )
-    rides = lookup(useful, calls.drop("departure_s"), "pattern")
-    rides = rides.where("stop_sequence > boarded_at AND arrival_s >= departure_s")
-    return rides.withColumn("arrival", F.col("train") + F.col("arrival_s")).where("arrival <= deadline")
 
 
-def _improved(labels: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per search and station, the earliest arrival and the fewest rides that reach it."""
-    best = F.min(F.struct("arrival", "rides")).alias("best")
-    both = labels.union(offers.select(*labels.columns)).groupBy("search", "to_station", "station_id")
-    return both.agg(best, F.min("deadline").alias("deadline")).select("*", "best.*").select(*labels.columns)
+def _best_journeys(searches: DataFrame, rides: Rides, change_s: int) -> DataFrame:
+    """The `arrival` and `rides` of each `search` between different stations that gets there by its `deadline`."""
+    sides = f"stack(2, {FORWARD}, from_station, bigint(start), {BACKWARD}, to_station, -deadline)"
+    ends = searches.selectExpr("search", f"{sides} AS (side, station_id, at)")
+    offered = lookup(ends, rides.stations, "station_id").selectExpr(
+        "*", "bigint(NULL) arrival", "0 rides", "true open", "CAST(NULL AS struct<arrival bigint, rides int>) best"
+    )
+    labels, allowance = None, float(_FIRST_ALLOWANCE)
+    while True:
+        labels, (going, size) = materialize_measured(
+            _with_turn(_promising(_with_best(offered, change_s), change_s), allowance),
+            F.struct(F.count_if("open"), F.sum(F.col("cost") + 1)),
+            replacing=labels,
+        )
+        if not going:
+            return labels.where(f"side = {FORWARD} AND rides = 0 AND best IS NOT NULL").select("search", "best.*")
+        offers = rides.from_labels(labels.where("next"), change_s)
+        kept = labels.withColumn("open", F.expr("open AND NOT next")).select(*_LABEL)
+        offered = kept.unionByName(offers, allowMissingColumns=True)
+        offered = offered.repartition(tasks_for(searches.sparkSession, size), "search")
+        allowance = min(2 * allowance, _FOREVER)
 
 
 @keeping_only_result
@@ -77,44 +138,17 @@ def earliest_journeys(
     arrival is not before the departure, so a mistyped time spoils only the rides from and to its own call. Changes
     are unlimited, stay within a station and take `change_s` at least.
     """
+    deadline = F.col("start").cast("bigint") + (_FOREVER if horizon_s is None else horizon_s)
+    searches = demands.dropna(subset=_DEMAND).select(*_DEMAND).distinct()
     searches, (earliest, latest) = materialize_measured(
-        demands.select(*_DEMAND).distinct().withColumn("search", F.monotonically_increasing_id()),
-        F.struct(F.min("start"), F.max("start")),
-    )
-    patterns = timed_patterns(with_station(passenger_calls(timed_stop_times(stop_times)), stops))
-    lengths = patterns.calls.groupBy("pattern").agg(F.max("departure_s").alias("last_s"))
-    train = slot(service_day_start("service_date"), 1) + F.col("start_s")
-    trains = lookup(runs, lookup(patterns.trips, lengths, "pattern"), "trip_id")
-    trains = trains.where(train.between(F.lit(earliest) - F.col("last_s"), _deadline(F.lit(latest), horizon_s)))
-    trains = materialize(trains.select("pattern", (-train).alias("at")).distinct())
-
-    labels = searches.select(
-        "search",
-        "to_station",
-        F.col("from_station").alias("station_id"),
-        (F.col("start") - change_s).alias("arrival"),
-        F.lit(0).alias("rides"),
-        _deadline(F.col("start"), horizon_s).alias("deadline"),
+        searches.withColumns({"deadline": deadline, "search": F.monotonically_increasing_id()}),
+        F.struct(F.min("start"), F.max("deadline")),
     )
-    arrived = F.col("station_id") == F.col("to_station")
-    found = [searches.where("from_station = to_station").selectExpr("search", "start AS arrival", "0 AS rides")]
-    labels, rides, going = labels.where(~arrived), 0, earliest is not None
-    while going:
-        # Spread by search, so that the many searches that pass through one hub don't share a task.
-        front = labels.where(F.col("rides") == rides).repartition(shuffle_partitions(labels.sparkSession), "search")
-        rides += 1
-        offers = _ride(front, patterns.calls, trains, change_s).withColumn("rides", F.lit(rides))
-        is_new = (F.col("rides") == rides) & ~arrived
-        labels, going = materialize_measured(_improved(labels, offers), F.count_if(is_new))
-        found.append(labels.where(arrived).select("search", "arrival", "rides"))
-        # From now on only an earlier arrival counts, and a search that has improved nothing is over.
-        limits = labels.groupBy("search").agg(
-            F.min(F.when(arrived, F.col("arrival") - 1).otherwise(F.col("deadline"))).alias("deadline"),
-            F.bool_or(is_new).alias("goes_on"),
-        )
-        labels = lookup(labels.drop("deadline"), limits.where("goes_on").drop("goes_on"), "search")
-        labels = labels.where("arrival <= deadline")
-
-    best = reduce(DataFrame.union, found).groupBy("search").agg(F.min(F.struct("arrival", "rides")).alias("best"))
-    answers = searches.join(best, "search").select(*_DEMAND, "best.*")
+    found = searches.where("from_station = to_station").selectExpr("search", "bigint(start) AS arrival", "0 AS rides")
+    if earliest is not None:
+        calls = with_station(passenger_calls(timed_stop_times(stop_times)), stops)
+        with planned_rides(calls, runs, earliest, latest) as rides:
+            pending = searches.where("from_station != to_station")
+            found = found.union(_best_journeys(pending, rides, change_s))
+    answers = searches.join(found, "search").select(*_DEMAND, "arrival", "rides")
     return lookup(demands, answers, _DEMAND, "left").select(*demands.columns, "arrival", "rides")
