@@ -1,16 +1,22 @@
-"""Betweenness centrality from a sample of sources (Brandes, 2001; Brandes and Pich, 2007)."""
+"""Betweenness centrality: exact (Brandes, 2001), or from a sample of pairs (Riondato and Upfal, 2016)."""
 
 import math
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railtempo.operators.joins import lookup
+from railtempo.operators.ordered import fold_preceding, sum_of
+from railtempo.operators.shortest_paths import path_shares
 from railtempo.storage.scratch import keeping_only_result, materialize, materialize_measured
 
 ABSOLUTE_ERROR, RELATIVE_ERROR, FAILURE_CHANCE = 0.02, 0.1, 0.001
 
+# Like a source, a pair gives each node an unbiased share between 0 and 1, so one for each source would keep the bounds.
+# More of them tell the lesser nodes apart as well.
+PAIRS_PER_SOURCE = 8
+
 
 def sources_needed(nodes: int) -> int:
     """How many sources keep all estimates within the error bounds, by Bernstein's inequality.
@@ -50,23 +56,36 @@ def _dependencies(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, done)
 
 
+def _random_pairs(spark: SparkSession, node_count: int, pair_count: int) -> DataFrame:
+    """Pairs of different nodes, numbered from 0, drawn independently and the same in every run."""
+    source = F.pmod(F.xxhash64("id", F.lit(0)), F.lit(node_count))
+    target = (source + 1 + F.pmod(F.xxhash64("id", F.lit(1)), F.lit(node_count - 1))) % node_count
+    return spark.range(pair_count).select("id", source, target).toDF("pair", "source", "target")
+
+
 @keeping_only_result
 def betweenness(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each `node` with the share of shortest paths between other nodes that pass through it.
 
-    `edges` holds every edge between `nodes` once in each direction, as `node` and `neighbour`. The search starts from
-    a random sample of as many nodes as the error bounds ask for. It carries numbers in place of the nodes' names.
+    `edges` holds every edge between `nodes` once in each direction, as `node` and `neighbour`. A graph that is no
+    larger than the sample that the error bounds ask for is searched from every node. A larger one is searched only
+    between random pairs of nodes, since each source would visit all of it. Numbers stand in for the nodes' names.
     """
-    numbered = nodes.select(F.col("node").alias("name"), F.monotonically_increasing_id().alias("node"))
+    numbered = fold_preceding(nodes.select(F.col("node").alias("name")), [], ["name"], {"node": sum_of(F.lit(1))})
     numbered, node_count = materialize_measured(numbered, F.count("*"))
     if node_count < 3:
         return numbered.select("name", F.lit(0.0)).toDF("node", "betweenness")
     for end in ("node", "neighbour"):
         edges = lookup(edges.withColumnRenamed(end, "name"), numbered.toDF("name", end), "name").drop("name")
 
-    source_count = sources_needed(node_count)
-    sources = materialize(numbered.orderBy(F.xxhash64("name"), "name").limit(source_count))
-    totals = _dependencies(materialize(edges), sources).groupBy("node").agg(F.sum("dependency").alias("dependency"))
-    scale = node_count / source_count / ((node_count - 1) * (node_count - 2))
+    if sources_needed(node_count) == node_count:
+        pair_count = node_count * (node_count - 1)
+        shares = _dependencies(materialize(edges), numbered)
+    else:
+        pair_count = PAIRS_PER_SOURCE * sources_needed(node_count)
+        pairs = _random_pairs(nodes.sparkSession, node_count, pair_count)
+        shares = path_shares(pairs, materialize(edges)).withColumnRenamed("share", "dependency")
+    totals = shares.groupBy("node").agg(F.sum("dependency").alias("dependency"))
+    scale = node_count / (node_count - 2) / pair_count
     estimate = F.least(F.coalesce("dependency", F.lit(0.0)) * scale, F.lit(1.0))
     return numbered.join(totals, "node", "left").select("name", estimate).toDF("node", "betweenness")
