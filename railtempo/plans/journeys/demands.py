@@ -77,7 +77,7 @@ def journeys_along_routes(
     first = F.min(F.struct("start", "trip_id", "from_station", "to_station", "end")).alias("first")
     demands = lookup(lines, first_runs, "trip_id").groupBy("route_id", "direction_id").agg(first)
     demands = materialize(demands.select("route_id", "direction_id", "first.*"))
-    return earliest_journeys(demands, stop_times, stops, runs, horizon_s=None).select(
+    return earliest_journeys(demands, stop_times, stops, runs, horizon_s=None, likely_by="end").select(
         "route_id",
         "direction_id",
         "trip_id",

@@ -130,6 +130,7 @@ def earliest_journeys(
     runs: DataFrame,
     change_s: int = CHANGE_SECONDS,
     horizon_s: int | None = HORIZON_SECONDS,
+    likely_by: str | None = None,
 ) -> DataFrame:
     """Add to demands (from_station, to_station, start) the earliest `arrival` and the fewest `rides` that achieve it.
 
@@ -137,9 +138,13 @@ def earliest_journeys(
     service_date) lists the trains. A ride joins any two calls of one train, in the order of their sequence, whose
     arrival is not before the departure, so a mistyped time spoils only the rides from and to its own call. Changes
     are unlimited, stay within a station and take `change_s` at least.
+
+    `likely_by` names a column with a time by which most demands can arrive. It saves work and changes no result:
+    later trains are looked at only for the demands that find no journey until then.
     """
     deadline = F.col("start").cast("bigint") + (_FOREVER if horizon_s is None else horizon_s)
-    searches = demands.dropna(subset=_DEMAND).select(*_DEMAND).distinct()
+    guess = F.min(likely_by or F.lit(None)).cast("bigint").alias("guess")
+    searches = demands.dropna(subset=_DEMAND).groupBy(*_DEMAND).agg(guess)
     searches, (earliest, latest) = materialize_measured(
         searches.withColumns({"deadline": deadline, "search": F.monotonically_increasing_id()}),
         F.struct(F.min("start"), F.max("deadline")),
@@ -149,6 +154,9 @@ def earliest_journeys(
         calls = with_station(passenger_calls(timed_stop_times(stop_times)), stops)
         with planned_rides(calls, runs, earliest, latest) as rides:
             pending = searches.where("from_station != to_station")
+            if likely_by:
+                early = _best_journeys(pending.withColumn("deadline", F.least("deadline", "guess")), rides, change_s)
+                found, pending = found.union(early), pending.join(early, "search", "left_anti")
             found = found.union(_best_journeys(pending, rides, change_s))
     answers = searches.join(found, "search").select(*_DEMAND, "arrival", "rides")
     return lookup(demands, answers, _DEMAND, "left").select(*demands.columns, "arrival", "rides")

@@ -1,8 +1,8 @@
 """The journey search looks only at the trains that can matter."""
 
-from railtempo.plans.journeys.demands import cancellation_alternatives
+from railtempo.plans.journeys.demands import cancellation_alternatives, route_end_journeys
 from tests.support.build import MONDAY, write_tables
-from tests.support.by_hand import at, planned, reported
+from tests.support.by_hand import at, later, on_routes, planned, reported
 from tests.support.compare import assert_rows
 from tests.support.effort import effort_of
 
@@ -19,3 +19,12 @@ def test_passengers_who_change_at_a_hub_are_not_paired_with_all_its_trains(spark
     with effort_of(spark) as effort:
         assert_rows(cancellation_alternatives(spark, tables), expected)
     assert effort.shuffled_rows < len(LINES) ** 2 / 4
+
+
+def test_routes_through_a_hub_are_not_paired_with_all_its_trains_or_their_later_days(spark, tmp_path):
+    plans = {f"t{n}": f"A{n} 08:00, hub {9 + n % 2}:00, B{n} 11:00" for n in LINES}
+    tables = planned(*map(later, range(100)), **plans) | {"trips": on_routes(**{trip: trip for trip in plans})}
+    expected = [(f"t{n}", None, f"t{n}", f"A{n}", f"B{n}", at("07:00"), at("10:00"), at("10:00"), 1, 0) for n in LINES]
+    with effort_of(spark) as effort:
+        assert_rows(route_end_journeys(spark, write_tables(tmp_path, **tables)), expected)
+    assert effort.shuffled_rows < len(LINES) ** 2 / 3
