@@ -9,10 +9,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtempo.functions.clock import HOUR, MICROS_PER_SECOND, epoch_micros, seconds, timetable_seconds, whole_seconds
+from railtempo.functions.clock import (
+    HOUR,
+    MICROS_PER_SECOND,
+    epoch,
+    epoch_micros,
+    local_time,
+    microsecond,
+    seconds,
+    timetable_seconds,
+    whole_seconds,
+)
 from railtempo.operators.asof import asof_join
 from railtempo.operators.joins import lookup
 from railtempo.operators.ordered import fold_preceding, has_large_group, last_of
+from railtempo.operators.tasks import tasks_for
 from railtempo.plans.observed import is_plausible
 from railtempo.plans.planned import placed, planned_instant, running_days
 from railtempo.schemas import DATE, INSTANT, INT, LONG, TEXT, struct
@@ -24,8 +35,10 @@ from railtempo.storage.tables import DailyTable
 MATCH_WITHIN_SECONDS = 6 * HOUR
 
 _RUN = ["service_date", "trip_id"]
-_KIND = ["trip_id", "stop_id", "event"]
+_STOP = ["trip_id", "stop_id"]
+_KIND = [*_STOP, "event"]
 _ALONG_RUN = ["stop_sequence", "stop_id", "event"]
+_EVENTS = ("arrival", "departure")
 
 
 def events_as_run(lake: Lake) -> DailyTable:
@@ -38,7 +51,7 @@ def _both_events(**columns: Callable[[str], Column]) -> Column:
     """Makes two rows of one, with the `event` arrival and departure and with columns that depend on it."""
     events = (
         F.struct(F.lit(event).alias("event"), *(of(event).alias(name) for name, of in columns.items()))
-        for event in ("arrival", "departure")
+        for event in _EVENTS
     )
     return F.inline(F.array(*events))
 
@@ -47,13 +60,53 @@ def _last_reports(trip_updates: DataFrame) -> DataFrame:
     """The newest plausible `report` of each event that was due `at` one instant."""
     events = _both_events(time=lambda event: F.col(f"{event}_time"), delay=lambda event: F.col(f"{event}_delay"))
     return (
-        trip_updates.select("trip_id", "stop_id", "recuperation_date", events)
+        trip_updates.select(*_STOP, "recuperation_date", events)
         .where(F.col("time").isNotNull() & is_plausible("delay"))
         .groupBy(*_KIND, epoch_micros(F.col("time") - seconds("delay")).alias("at"))
         .agg(F.max(F.struct("recuperation_date", "time")).alias("report"))
     )
 
 
+def _planned_events(calls: DataFrame) -> DataFrame:
+    """The `event` and `second` of each valid time of the calls."""
+    return calls.select("*", _both_events(second=F.col)).drop(*_EVENTS).dropna(subset="second")
+
+
+def _is_near(planned_at: Column) -> Column:
+    return F.abs(F.col("at") - planned_at) <= MATCH_WITHIN_SECONDS * MICROS_PER_SECOND
+
+
+def _matched_reports(trip_updates: DataFrame, calls: DataFrame, runs: DataFrame) -> DataFrame:
+    """Reports with the `stop_sequence` and `service_date` of their event. The trip may not run on that day at all.
+
+    Where a trip calls at a stop once, only one service day can be near a report, and it follows from the time. Only
+    the other stops have their calls listed for every running day, to find the nearest.
+    """
+    once = (F.min(name).alias(name) for name in ("stop_sequence", *_EVENTS))
+    stops = calls.groupBy(*_STOP).agg((F.count("*") > 1).alias("repeated"), *once)
+    noon = epoch() + microsecond() * F.col("at") + seconds(12 * HOUR - F.col("second"))
+    columns = [*_RUN, *_ALONG_RUN, "report"]
+    tasks = tasks_for(calls.sparkSession, trip_updates.count() + calls.count())
+    reports = materialize(
+        _last_reports(trip_updates.repartition(tasks, *_STOP))
+        .join(stops.repartition(tasks, *_STOP).hint("shuffle_hash"), _STOP)
+        .withColumn("second", F.expr("if(event = 'arrival', arrival, departure)"))
+        .withColumn("service_date", local_time(noon).cast("date"))
+        .where(F.col("repeated") | _is_near(epoch_micros(planned_instant("second"))))
+        .select(*columns, F.expr("if(repeated, at, NULL) AS at"))
+    )
+
+    repeated = _planned_events(lookup(calls, stops.where("repeated"), _STOP, "left_semi"))
+    first_at_its_time = repeated.groupBy(*_KIND, "second").agg(F.min("stop_sequence").alias("stop_sequence"))
+    dated = lookup(first_at_its_time, runs, "trip_id")
+    dated = dated.groupBy(*_KIND, epoch_micros(planned_instant("second")).alias("at"))
+    dated = dated.agg(F.min(F.struct("stop_sequence", "service_date")).alias("call"))
+    ambiguous = reports.where("at IS NOT NULL").select(*_KIND, "at", "report")
+    nearest = asof_join(ambiguous, dated, _KIND, "at", nearest=True)
+    nearest = materialize(nearest.where(_is_near(F.col("match.at"))).select(*_KIND, "match.call.*", "report"))
+    return reports.where("at IS NULL").select(*columns).unionByName(nearest)
+
+
 def run_events(
     trip_updates: DataFrame, stop_times: DataFrame, trips: DataFrame, calendar_dates: DataFrame
 ) -> DataFrame:
@@ -62,25 +115,24 @@ def run_events(
     A report belongs to the nearest planned event of its trip, stop and kind, if that is within six hours. The
     `source` of an event without one is `carried` if it takes the delay last reported before it, and else `unknown`.
     """
-    planned = _both_events(second=lambda event: timetable_seconds(f"{event}_time"))
-    plan = placed(stop_times).select("trip_id", "stop_sequence", "stop_id", planned).dropna()
-    plan = materialize(plan.groupBy(*_KIND, "stop_sequence").agg(F.min("second").alias("second")))
-
-    first_at_its_time = plan.groupBy(*_KIND, "second").agg(F.min("stop_sequence").alias("stop_sequence"))
-    dated = lookup(first_at_its_time, running_days(trips, calendar_dates), "trip_id")
-    dated = dated.groupBy(*_KIND, epoch_micros(planned_instant("second")).alias("at"))
-    dated = dated.agg(F.min(F.struct("stop_sequence", "service_date")).alias("call"))
-    reported = materialize(
-        asof_join(_last_reports(trip_updates), dated, _KIND, "at", nearest=True)
-        .where(F.abs(F.col("at") - F.col("match.at")) <= MATCH_WITHIN_SECONDS * MICROS_PER_SECOND)
-        .groupBy(*_KIND, "match.call.stop_sequence", "match.call.service_date")
-        .agg(F.max("report")["time"].alias("reported_time"))
+    times = (F.min(timetable_seconds(f"{event}_time")).alias(event) for event in _EVENTS)
+    calls = materialize(placed(stop_times).groupBy(*_STOP, "stop_sequence").agg(*times))
+    runs = materialize(running_days(trips, calendar_dates))
+    reports = _matched_reports(trip_updates, calls, runs)
+    reported_runs = materialize(reports.select(*_RUN).distinct().join(runs, _RUN, "left_semi"))
+    both = _planned_events(lookup(calls, reported_runs, "trip_id")).unionByName(reports, allowMissingColumns=True)
+
+    # One shuffle brings reports to their events and runs together, and leaves each task with a few days to write.
+    split = has_large_group(_planned_events(calls), ["trip_id"])
+    events = (
+        both.repartitionByRange(tasks_for(both.sparkSession, both.count()), *_RUN, *(_ALONG_RUN if split else []))
+        .groupBy(*_RUN, *_ALONG_RUN)
+        .agg(F.min("second").alias("second"), F.max("report")["time"].alias("reported_time"))
+        .where("second IS NOT NULL")
+        .withColumn("planned_time", planned_instant("second"))
     )
-
-    events = lookup(plan, reported.select(*_RUN).distinct(), "trip_id").join(reported, [*_RUN, *_ALONG_RUN], "left")
-    events = events.withColumn("planned_time", planned_instant("second"))
     delay = whole_seconds(F.col("reported_time") - F.col("planned_time"))
-    events = fold_preceding(events, _RUN, _ALONG_RUN, {"carried": last_of(delay)}, has_large_group(plan, ["trip_id"]))
+    events = fold_preceding(events, _RUN, _ALONG_RUN, {"carried": last_of(delay)}, split)
     source = F.when(delay.isNotNull(), "reported").when(F.isnotnull("carried"), "carried").otherwise("unknown")
     return events.withColumns(
         {
@@ -96,7 +148,7 @@ def write_events_as_run(
 ) -> DataFrame:
     """Replace the service days that the updates speak of, and return the table. Give all updates of those days."""
     table = events_as_run(lake)
-    table.replace_partitions(run_events(trip_updates, stop_times, trips, calendar_dates))
+    table.replace_partitions(run_events(trip_updates, stop_times, trips, calendar_dates), clustered=True)
     return table.read()
 
 

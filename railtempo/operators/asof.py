@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtempo.operators.ordered import fold_preceding, last_of, stored_and_checked
+from railtempo.operators.tasks import tasks_for
 
 
 def asof_join(
@@ -28,6 +29,8 @@ def asof_join(
     )
     if split is None:
         timeline, split = stored_and_checked(timeline, keys)
+        if not split:
+            timeline = timeline.repartition(tasks_for(timeline.sparkSession, timeline.count()), *keys)
 
     event = last_of(F.col("_event"))
     timeline = fold_preceding(timeline, keys, [at, "_is_probe", "_tie"], {"match": event}, split)
