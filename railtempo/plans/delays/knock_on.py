@@ -8,79 +8,103 @@ from railtempo.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, epoch_mic
 from railtempo.operators.asof import asof_join
 from railtempo.operators.forest import find_roots
 from railtempo.operators.joins import lookup
-from railtempo.operators.ordered import fold_preceding, has_large_group, last_of
+from railtempo.operators.ordered import fold_preceding, has_large_group, last_of, max_group_rows
+from railtempo.operators.tasks import tasks_for
+from railtempo.operators.tuning import small_splits
 from railtempo.plans.observed import CALL, RUN, last_report, late_calls, read_last_arrivals
 from railtempo.plans.planned import possible_transfers
 from railtempo.sources.tables import read_table, read_tables
-from railtempo.storage.scratch import materialize
+from railtempo.storage.scratch import materialize, materialize_measured
 
 CONNECTION_WITHIN_SECONDS = HOUR
 FOLLOWS_WITHIN_SECONDS = 30 * MINUTE
 
+# A stop's timeline is cut into periods so many times as long as the longest wait for a connection.
+_WAITS_PER_PERIOD = 4
+
 
 def _event(kind: str) -> Column:
-    """Aggregate: when a call's arrival or departure was `due` and when it was `real`, in microseconds."""
+    """Aggregate: when a call's arrival or departure was `due`, in microseconds, and its `delay` in seconds."""
     report = last_report(kind)
-    real = epoch_micros(report[f"{kind}_time"])
-    due = real - report[f"{kind}_delay"] * MICROS_PER_SECOND
-    return F.struct(due.alias("due"), real.alias("real")).alias(kind)
+    delay = report[f"{kind}_delay"]
+    due = epoch_micros(report[f"{kind}_time"]) - delay * MICROS_PER_SECOND
+    return F.struct(due.alias("due"), delay.alias("delay")).alias(kind)
 
 
-def _with_connection(passengers: DataFrame, departures: DataFrame, split: bool) -> DataFrame:
-    """Add `connection`: the first departure of another trip from `stop_id` that is due at `ready` or later.
+def _period(micros: Column, longest_wait: int) -> Column:
+    return F.call_function("div", micros, F.lit(_WAITS_PER_PERIOD * longest_wait))
 
-    Each stop's timeline is walked backwards. That gives every passenger the next departure and, in case it is
-    their own trip's, the next one after it that belongs to a different trip.
+
+def _timeline(calls: DataFrame, links: DataFrame, longest_wait: int) -> DataFrame:
+    """Departures, and passengers when they are due to be ready, by `stop_id` and `period` with negated times.
+
+    A departure also stands in the period before its own if a passenger from there may still be waiting.
     """
-    timeline = passengers.withColumns(
-        {"countdown": -F.col("ready"), "is_passenger": F.lit(True), "tie": F.xxhash64(*passengers.columns)}
-    ).unionByName(
-        departures.select(
-            "stop_id",
-            "trip_id",
-            (-F.col("departure.due")).alias("countdown"),
-            F.lit(False).alias("is_passenger"),
-            (-F.col("departure.real")).alias("tie"),
-        ),
-        allowMissingColumns=True,
+    arrived = calls.where(F.col("arrival.due").isNotNull()).withColumnRenamed("stop_id", "from_stop_id")
+    ready, due = F.col("arrival.due") + F.col("needed_s") * MICROS_PER_SECOND, F.col("departure.due")
+    passengers = lookup(arrived, links, "from_stop_id").select(
+        F.col("to_stop_id").alias("stop_id"),
+        _period(ready, longest_wait).alias("period"),
+        (-ready).alias("countdown"),
+        (-F.col("arrival.delay")).alias("earliness"),
+        "trip_id",
+        "from_stop_id",
+        "needed_s",
+    )
+    departures = calls.where(due.isNotNull()).select(
+        "stop_id",
+        F.explode(F.sequence(_period(due - longest_wait, longest_wait), _period(due, longest_wait))).alias("period"),
+        (-due).alias("countdown"),
+        (-F.col("departure.delay")).alias("earliness"),
+        "trip_id",
     )
-    order = ["countdown", "is_passenger", "tie", "trip_id"]
-    times = (-F.col("countdown")).alias("due"), (-F.col("tie")).alias("real")
-    departure = F.when(~F.col("is_passenger"), F.struct(*times, "trip_id"))
+    return passengers.unionByName(departures, allowMissingColumns=True)
+
+
+def _with_connection(timeline: DataFrame, row_count: int, largest_period: int) -> DataFrame:
+    """The passengers with their `connection`: the first departure of another trip that is due once they are ready.
+
+    Each period of a stop is walked backwards. That gives every passenger the next departure and, in case it is
+    their own trip's, the next one after it that belongs to a different trip.
+    """
+    keys, order = ["stop_id", "period"], ["countdown", "is_passenger", "earliness", "trip_id"]
+    split = largest_period > max_group_rows(timeline.sparkSession)
+    if not split:
+        timeline = timeline.repartition(tasks_for(timeline.sparkSession, row_count), *keys)
+    timeline = timeline.withColumn("is_passenger", F.isnotnull("from_stop_id"))
+    departure = F.when(~F.col("is_passenger"), F.struct("countdown", "earliness", "trip_id"))
     other_trip = F.col("next.trip_id") != F.col("trip_id")
     handover = F.when(~F.col("is_passenger") & other_trip, F.col("next"))
-    timeline = fold_preceding(timeline, ["stop_id"], order, {"next": last_of(departure)}, split)
-    timeline = fold_preceding(timeline, ["stop_id"], order, {"next_but_other": last_of(handover)}, split)
+    timeline = fold_preceding(timeline, keys, order, {"next": last_of(departure)}, split)
+    timeline = fold_preceding(timeline, keys, order, {"next_but_other": last_of(handover)}, split)
     connection = F.when(other_trip, F.col("next")).otherwise(F.col("next_but_other"))
-    return timeline.where("is_passenger").select(*passengers.columns, connection.alias("connection"))
+    return timeline.where("is_passenger").withColumn("connection", connection)
 
 
-def _has_crowded_stop(calls: DataFrame, links: DataFrame) -> bool:
-    """Whether the calls at some stop, with those at all stops that lead to it, are more than one task should sort."""
-    own = calls.groupBy("stop_id").count()
-    feeding = lookup(links, own.toDF("from_stop_id", "count"), "from_stop_id").select("to_stop_id", "count")
-    return has_large_group(own.union(feeding), ["stop_id"], weight="count")
+def _timeline_size(calls: DataFrame, links: DataFrame, longest_wait: int) -> tuple[int, int]:
+    """About how many rows the timeline has, in all and in the busiest period of a stop."""
+    periods = calls.groupBy("stop_id", _period(F.coalesce("arrival.due", "departure.due"), longest_wait)).count()
+    own = periods.groupBy("stop_id").agg(F.sum("count").alias("calls"), F.max("count").alias("peak"))
+    feeding = lookup(links, own.withColumnRenamed("stop_id", "from_stop_id"), "from_stop_id")
+    stops = own.union(feeding.select("to_stop_id", "calls", "peak")).groupBy("stop_id")
+    sizes = stops.agg(F.sum("calls").alias("calls"), F.sum("peak").alias("peak"))
+    row_count, largest_period = sizes.agg(F.sum("calls"), F.max("peak")).first()
+    return row_count or 0, largest_period or 0
 
 
 def broken_connections(trip_updates: DataFrame, transfers: DataFrame) -> DataFrame:
     """Per transfer, how often an arrival had a planned connection within the hour, and how often it failed."""
-    calls = materialize(trip_updates.groupBy(*CALL).agg(_event("arrival"), _event("departure")))
-    links = materialize(possible_transfers(transfers, F.coalesce(F.max("min_transfer_time"), F.lit(0))))
-    needed = F.col("needed_s") * MICROS_PER_SECOND
-    arrived = calls.where(F.col("arrival.due").isNotNull()).withColumnRenamed("stop_id", "from_stop_id")
-    passengers = lookup(arrived, links, "from_stop_id").select(
-        "from_stop_id",
-        F.col("to_stop_id").alias("stop_id"),
-        "trip_id",
-        (F.col("arrival.due") + needed).alias("ready"),
-        (F.col("arrival.real") + needed).alias("really_ready"),
-        (F.col("arrival.due") + CONNECTION_WITHIN_SECONDS * MICROS_PER_SECOND).alias("gives_up"),
+    with small_splits(trip_updates.sparkSession):
+        calls = materialize(trip_updates.groupBy(*CALL).agg(_event("arrival"), _event("departure")).drop("run_date"))
+    links, least_needed = materialize_measured(
+        possible_transfers(transfers, F.coalesce(F.max("min_transfer_time"), F.lit(0))), F.min("needed_s")
     )
-    departures = calls.where(F.col("departure.due").isNotNull())
-    missed = F.col("connection.real") < F.col("really_ready")
+    longest_wait = (CONNECTION_WITHIN_SECONDS - min(least_needed or 0, 0)) * MICROS_PER_SECOND
+    wait = F.col("countdown") - F.col("connection.countdown")
+    missed = wait < (F.col("connection.earliness") - F.col("earliness")) * MICROS_PER_SECOND
     return (
-        _with_connection(passengers, departures, _has_crowded_stop(calls, links))
-        .where(F.col("connection.due") <= F.col("gives_up"))
+        _with_connection(_timeline(calls, links, longest_wait), *_timeline_size(calls, links, longest_wait))
+        .where(wait <= (CONNECTION_WITHIN_SECONDS - F.col("needed_s")) * MICROS_PER_SECOND)
         .groupBy("from_stop_id", F.col("stop_id").alias("to_stop_id"))
         .agg(F.count("*").alias("connections"), F.count_if(missed).alias("missed"), share(missed).alias("missed_share"))
     )
