@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtempo.operators.joins import lookup
+from railtempo.operators.kept import kept_by_key
 from railtempo.storage.scratch import materialize_measured
 
 STEPS_PER_CHECK = 8
@@ -21,7 +22,7 @@ def _trail(links: DataFrame, start: DataFrame) -> DataFrame:
     trail = start.toDF("source", _VALUES[0])
     for before, after in pairwise(_VALUES):
         carried = (F.expr(f"max(if(own, {name}, NULL)) AS {name}") for name in trail.columns[1:])
-        handed = lookup(links, trail, "source").groupBy(F.col("target").alias("source"))
+        handed = links.join(trail, "source").groupBy(F.col("target").alias("source"))
         trail = handed.agg(*carried, F.expr(f"1 + sum(share * {before}) AS {after}"))
     return trail
 
@@ -67,11 +68,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, relativ
 
     products = F.array(*(F.expr(f"sum({one} * {other})") for one in _MOVES for other in _MOVES))
     trail = None
-    while True:
-        trail, measured = materialize_measured(_trail(links, values), products, replacing=trail)
-        blends = _blends(measured)
-        outcomes = trail.agg(*map(_outcome, blends)).first()
-        outcome, weights = min(zip(outcomes, blends), key=lambda option: option[0].all_moves)
-        values = trail.select(F.col("source").alias("node"), _blended(weights, _VALUES[1:]).alias("score"))
-        if outcome.greatest_move <= relative_error / (2 + relative_error):
-            return values.withColumn("score", F.col("score") / outcome.total)
+    with kept_by_key(links, "source") as by_source:
+        while True:
+            trail, measured = materialize_measured(_trail(by_source, values), products, replacing=trail)
+            blends = _blends(measured)
+            outcomes = trail.agg(*map(_outcome, blends)).first()
+            outcome, weights = min(zip(outcomes, blends), key=lambda option: option[0].all_moves)
+            values = trail.select(F.col("source").alias("node"), _blended(weights, _VALUES[1:]).alias("score"))
+            if outcome.greatest_move <= relative_error / (2 + relative_error):
+                return values.withColumn("score", F.col("score") / outcome.total)
