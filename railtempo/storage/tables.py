@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
+from railtempo.operators.tuning import setting
 from railtempo.storage.files import Files
 
+# A task writes so many partitions side by side. Only if it meets more does it hold its remaining rows to sort them.
+OPEN_FILES_PER_TASK = 24
+
 # A row group is the least that a task reads, so small ones let many tasks parse the pieces of one large file.
 # Parquet looks at their size only every hundred rows, too seldom for rows that hold the bytes of files.
 _LARGE_ROWS = {
@@ -100,7 +104,8 @@ class PartitionedTable(Table):
         if not clustered:
             # Rebalancing gives a small partition one file, and cuts a large one into as many tasks as it needs.
             rows = rows.hint("rebalance", *self.partition_by)
-        self._writer(rows).option("partitionOverwriteMode", mode).partitionBy(*self.partition_by).parquet(self.path)
+        with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES_PER_TASK):
+            self._writer(rows).option("partitionOverwriteMode", mode).partitionBy(*self.partition_by).parquet(self.path)
 
 
 class DailyTable(PartitionedTable):
