@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from railtempo.jobs.days import days_in, on_days
 from railtempo.operators.joins import lookup
+from railtempo.operators.tuning import small_splits
 from railtempo.plans.observed import CALL, arrivals, has_feed_time, is_plausible, stored_final_calls
 from railtempo.schemas import BYTES, DATE, INSTANT, LONG, STOP_UPDATE, TEXT, TRIP_UPDATES, struct
 from railtempo.sources.tables import read_table, read_tables
@@ -112,7 +113,8 @@ def merge_stop_state(
         step = pending[start : start + days_per_merge]
         merged |= {day: offered[day] for day in step}
         reports = on_days(trip_updates, map(date.fromisoformat, step)).withColumnRenamed("run_date", "first_run_date")
-        table.merge(reports, days=dict(sorted(merged.items())))
+        with small_splits(lake.spark):
+            table.merge(reports, days=dict(sorted(merged.items())))
     return table.read()
 
 
