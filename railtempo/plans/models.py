@@ -40,7 +40,8 @@ def delay_fact(trip_updates: DataFrame, dim_trips: DataFrame) -> DataFrame:
     `date` is the day of processing. If the trips have a `run_date`, each day's updates meet only that day's trips.
     """
     on = ["trip_id", "run_date"] if "run_date" in dim_trips.columns else ["trip_id"]
-    return lookup(trip_updates, dim_trips.select(*on, "route_id"), on).select(
+    # A task holds only its share of the trips, where a merge join would sort the far more numerous updates.
+    return lookup(trip_updates, dim_trips.select(*on, "route_id").hint("shuffle_hash"), on).select(
         "trip_id",
         "route_id",
         "arrival_time",

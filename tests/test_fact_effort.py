@@ -1,9 +1,11 @@
 """No task holds the updates that it turns into the delay fact."""
 
-from railtempo.jobs.gold import fact_train_trips
+from railtempo.jobs.gold import fact_train_trips, route_delay_ranking
+from tests.conftest import settings
 from tests.support.build import write_tables
 from tests.support.by_hand import arrives, later, named, on_routes
-from tests.support.effort import effort_of
+from tests.support.compare import assert_rows
+from tests.support.effort import NO_BROADCAST, effort_of
 
 UPDATES = 120_000
 
@@ -18,3 +20,9 @@ def test_the_fact_is_written_by_day_without_being_sorted(spark, tmp_path):
         assert fact_train_trips(spark, many_updates(tmp_path)).count() == UPDATES
     assert effort.task_memory < 40 * UPDATES
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_updates_are_not_sorted_to_meet_trips_that_are_too_many_to_broadcast(spark, tmp_path):
+    with settings(spark, NO_BROADCAST), effort_of(spark) as effort:
+        assert_rows(route_delay_ranking(spark, many_updates(tmp_path)), [("A - B", 60.0, 1)])
+    assert effort.task_memory < 50 * UPDATES
