@@ -90,10 +90,10 @@ def check_statements(feeds: Feeds, timetables: Timetables, in_force: DataFrame)
     claims = materialize(lookup(claims, trips.select(*_TRIP).distinct(), _TRIP, "left_semi"))
 
     # An update may name its call by sequence number, by stop or by both.
-    sequence = F.col("typed.stop_sequence")
+    stop_times = stop_times.select(*_TRIP, "typed.stop_sequence", "stop_id")
     ways = F.explode(F.array(_call(sequence, stop), _call(sequence, None), _call(None, stop)))
     calls = lookup(stop_times, claims.select(*_TRIP).distinct(), _TRIP, "left_semi").select(*_TRIP, field, ways)
-    facts = _trip_statements(trips, _ARCHIVE).union(calls).distinct()
+    facts = _trip_statements(trips, _ARCHIVE).union(calls)
     return check(
         lookup(claims, facts, facts.columns, "left_anti"),
         F.col("field"),

@@ -27,7 +27,7 @@ class Timetables:
 
     `downloads` has one checked row for each, `pieces` the content of their standard CSV files, and `zones` that of
     their GeoJSON files, if any. `values` counts each value per download and column, beside what the specification
-    says about that column.
+    says about that column. `stop_places` has one row per download and stop id.
     """
 
     downloads: DataFrame
@@ -35,6 +35,7 @@ class Timetables:
     zones: DataFrame | None
     values: DataFrame
     stored_tables: Mapping[str, DataFrame]
+    stop_places: DataFrame
 
     def table(self, name: str) -> DataFrame:
         """The rows of a file as text. Its numbers, dates and times are also in the struct `typed`."""
@@ -42,17 +43,11 @@ class Timetables:
 
     def by_id(self, name: str, key: str, *columns: str | Column) -> DataFrame:
         """One row per download and id of a file, so that a repeated id multiplies no other finding."""
-        rows = self.table(name).dropna(subset=key).groupBy(DOWNLOAD, key)
-        return rows.agg(F.min(F.struct(*columns)).alias("least")).select(DOWNLOAD, key, "least.*")
+        return _by_id(self.table(name), key, *columns)
 
     def places(self, key: str, name: str) -> DataFrame:
         """Each stop's id as `key`, with a struct `name` of its `location_type` and `position`, null if invalid."""
-        location_type = F.coalesce("location_type", F.lit("0"))
-        place = F.struct(
-            F.when(location_type.isin(codes_of("location_type")), location_type).alias("location_type"),
-            position("typed.stop_lat", "typed.stop_lon").alias("position"),
-        )
-        return self.by_id("stops", "stop_id", place.alias(name)).withColumnRenamed("stop_id", key)
+        return self.stop_places.toDF(DOWNLOAD, key, name)
 
 
 @dataclass(frozen=True)
@@ -75,17 +70,38 @@ def split_lines(pieces: DataFrame, **per_piece: Column) -> DataFrame:
     )
 
 
+def _by_id(rows: DataFrame, key: str, *columns: str | Column) -> DataFrame:
+    least = F.min(F.struct(*columns)).alias("least")
+    return rows.dropna(subset=key).groupBy(DOWNLOAD, key).agg(least).select(DOWNLOAD, key, "least.*")
+
+
+def _stop_places(stops: DataFrame) -> DataFrame:
+    location_type = F.coalesce("location_type", F.lit("0"))
+    place = F.struct(
+        F.when(location_type.isin(codes_of("location_type")), location_type).alias("location_type"),
+        position("typed.stop_lat", "typed.stop_lon").alias("position"),
+    )
+    return _by_id(stops, "stop_id", place.alias("place"))
+
+
 def _value_counts(pieces: DataFrame) -> DataFrame:
-    bound = F.transform("names", lambda name, place: F.when(F.array_position("names", name) == place + 1, name))
+    # The specification has about two hundred fields, whatever the size of the data. Only their numbers are shuffled.
+    known = [field | {"field_number": number} for number, field in enumerate(fields(), 1)]
+    names = F.split(F.lit(" ".join(f"{field['table_name']}.{field['column_name']}" for field in known)), " ")
+
+    def field_number(name: Column, place: Column) -> Column:
+        is_bound = F.array_position("names", name) == place + 1
+        return F.when(is_bound, F.array_position(names, F.concat_ws(".", "table_name", name)))
+
     counts = (
-        split_lines(pieces, column_name=bound)
-        .select(DOWNLOAD, "table_name", F.inline(F.arrays_zip("column_name", "values")))
-        .groupBy(DOWNLOAD, "table_name", "column_name", text_value(F.col("values")).alias("value"))
+        split_lines(pieces, field_number=F.transform("names", field_number))
+        .select(DOWNLOAD, F.inline(F.arrays_zip("field_number", "values")))
+        .where("field_number > 0")
+        .groupBy(DOWNLOAD, "field_number", text_value(F.col("values")).alias("value"))
         .agg(F.count("*").alias("copies"))
     )
-    # The specification has about two hundred fields, whatever the size of the data.
-    described = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(list(fields())))
-    return counts.join(F.broadcast(described), ["table_name", "column_name"])
+    described = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(known))
+    return counts.join(F.broadcast(described), "field_number").drop("field_number")
 
 
 def _rows(pieces: DataFrame, table: str) -> DataFrame:
@@ -112,7 +128,9 @@ def open_archives(archives: DataFrame, tables: Collection[str]) -> Timetables:
     values, *rows = together(
         archives.sparkSession, lambda: materialize(_value_counts(pieces)), *(partial(store, table) for table in wanted)
     )
-    return Timetables(checked, pieces, zones, values, dict(zip(wanted, rows)))
+    stored = dict(zip(wanted, rows))
+    stops = stored["stops"] if "stops" in stored else _rows(pieces.limit(0), "stops")
+    return Timetables(checked, pieces, zones, values, stored, materialize(_stop_places(stops)))
 
 
 def open_blobs(blobs: DataFrame) -> Feeds:

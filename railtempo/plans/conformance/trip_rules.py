@@ -6,54 +6,61 @@ from pyspark.sql import functions as F
 from railtempo.functions.clock import HOUR, MINUTE
 from railtempo.functions.geo import distance_m
 from railtempo.operators.joins import lookup
-from railtempo.operators.ordered import fold_preceding, last_of, max_of, stored_and_checked
+from railtempo.operators.ordered import fold_preceding, has_large_group, last_of, max_of
 from railtempo.plans.conformance.findings import DOWNLOAD, check, combined, error, warning
 from railtempo.plans.conformance.opened import Timetables
 from railtempo.plans.conformance.row_rules import BOARDING_AREA, ENTRANCE, NODE, STATION
+from railtempo.storage.scratch import materialize
 
 # Speeds in km/h that no vehicle of a `route_type` keeps up between two stops.
 TOP_SPEEDS = {"0": 100, "1": 150, "2": 500, "3": 150, "4": 80, "5": 30, "6": 50, "7": 50, "11": 150, "12": 150}
 
 
-def _trips(timetables: Timetables) -> DataFrame:
-    return timetables.by_id("trips", "trip_id", "route_id", "service_id", "block_id")
-
-
-def _steps(timetables: Timetables) -> DataFrame:
-    """One row per trip and sequence number, with the `stop` it calls at and the `route_type` of the trip."""
-    steps = (
-        timetables.table("stop_times")
-        .where("trip_id IS NOT NULL AND typed.stop_sequence IS NOT NULL")
-        .groupBy(DOWNLOAD, "trip_id", "typed.stop_sequence")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("stop_id").alias("stop_id"),
-            F.min("typed.arrival_time").alias("arrival"),
-            F.max("typed.departure_time").alias("departure"),
-            F.max("typed.shape_dist_traveled").alias("distance"),
-            F.count(F.coalesce("arrival_time", "departure_time", "start_pickup_drop_off_window")).alias("timed"),
-        )
+def _steps(timetables: Timetables, trips: DataFrame) -> DataFrame:
+    """One row per trip and sequence number, with the kind of its stop and what the trip's earlier rows say."""
+    trip, times = [DOWNLOAD, "trip_id"], ["arrival_time", "departure_time"]
+    calls = timetables.table("stop_times").where("trip_id IS NOT NULL AND typed.stop_sequence IS NOT NULL")
+    is_timed = F.coalesce(*times, "start_pickup_drop_off_window").isNotNull().alias("is_timed")
+    typed = (f"typed.{name}" for name in ("stop_sequence", *times, "shape_dist_traveled"))
+    calls = calls.select(*trip, "stop_id", is_timed, *typed)
+    placed = lookup(calls, timetables.places("stop_id", "stop"), [DOWNLOAD, "stop_id"], "left")
+    # Unless a trip is too long for one task, a single shuffle serves the grouping, the join and the folds.
+    split = has_large_group(calls, trip)
+    steps = (placed if split else placed.repartition(*trip)).groupBy(*trip, "stop_sequence").agg(
+        F.count("*").alias("copies"),
+        F.min_by("stop", "stop_id").alias("stop"),
+        F.min("arrival_time").alias("arrival"),
+        F.max("departure_time").alias("departure"),
+        F.max("shape_dist_traveled").alias("distance"),
+        F.count_if("is_timed").alias("timed"),
     )
-    types = lookup(_trips(timetables), timetables.by_id("routes", "route_id", "route_type"), [DOWNLOAD, "route_id"])
-    placed = lookup(steps, timetables.places("stop_id", "stop"), [DOWNLOAD, "stop_id"], "left")
-    return lookup(placed, types.select(DOWNLOAD, "trip_id", "route_type"), [DOWNLOAD, "trip_id"], "left")
+    types = lookup(trips, timetables.by_id("routes", "route_id", "route_type"), [DOWNLOAD, "route_id"])
+    types = types.select(*trip, "route_type")
+    steps = lookup(steps, types, trip, "left") if split else steps.join(types, trip, "left")
 
-
-def _check_steps(steps: DataFrame, split: bool) -> DataFrame:
     left = F.when(F.isnotnull("departure") & F.isnotnull("stop.position"), F.struct("departure", "stop.position"))
     folds = {"latest": max_of(F.col("departure")), "farthest": max_of(F.col("distance")), "before": last_of(left)}
     top_speed = F.create_map(*(F.lit(part) for pair in TOP_SPEEDS.items() for part in pair))[F.col("route_type")]
     # Times are usually rounded to the minute, so a ride may have taken up to a minute longer.
     hours = (F.col("arrival") - F.col("before.departure") + MINUTE) / HOUR
-    too_fast = distance_m(F.col("before.position"), F.col("stop.position")) / 1000 > top_speed * hours
+    too_far = distance_m(F.col("before.position"), F.col("stop.position")) / 1000 > top_speed * hours
+    too_fast = (F.col("arrival") >= F.col("before.departure")) & too_far
+    return (
+        fold_preceding(steps, trip, ["stop_sequence"], folds, split)
+        .withColumns({"too_fast": too_fast, "location_type": F.col("stop.location_type")})
+        .drop("stop", "before", "route_type")
+    )
+
+
+def _check_steps(steps: DataFrame) -> DataFrame:
     return check(
-        fold_preceding(steps, [DOWNLOAD, "trip_id"], ["stop_sequence"], folds, split).withColumn("too_fast", too_fast),
+        steps,
         "stop_times",
         error("repeated_key", "copies > 1"),
         error("times_run_backwards", "arrival < latest"),
         error("distance_does_not_grow", "distance <= farthest"),
-        error("call_at_no_platform", f"stop.location_type IN ({STATION}, {ENTRANCE}, {NODE}, {BOARDING_AREA})"),
-        warning("implausible_speed", "arrival >= before.departure AND too_fast"),
+        error("call_at_no_platform", f"location_type IN ({STATION}, {ENTRANCE}, {NODE}, {BOARDING_AREA})"),
+        warning("implausible_speed", "too_fast"),
         example="trip_id",
         weight="copies",
     )
@@ -68,16 +75,17 @@ def _check_overlaps(periods: DataFrame, subject: str, keys: list[str], name: str
 
 def check_trips(timetables: Timetables) -> DataFrame:
     """Trips that run backwards or too fast, lack calls or times, or overlap another of their block and service."""
-    steps, split = stored_and_checked(_steps(timetables), [DOWNLOAD, "trip_id"])
+    trips = materialize(timetables.by_id("trips", "trip_id", "route_id", "service_id", "block_id"))
+    steps = materialize(_steps(timetables, trips))
     courses = steps.groupBy(DOWNLOAD, "trip_id").agg(
         F.sum("copies").alias("calls"),
         F.least(F.min_by("timed", "stop_sequence"), F.max_by("timed", "stop_sequence")).alias("timed_ends"),
         F.min("departure").alias("begins"),
         F.max("arrival").alias("ends"),
     )
-    trips = _trips(timetables).join(courses, [DOWNLOAD, "trip_id"], "left")
+    trips = trips.join(courses, [DOWNLOAD, "trip_id"], "left")
     return combined(
-        _check_steps(steps, split),
+        _check_steps(steps),
         check(
             trips,
             "trips",
