@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from railtempo.functions.clock import HOUR, MINUTE, slot
 from railtempo.jobs.days import days_in
-from railtempo.operators.joins import lookup
 from railtempo.operators.parallel import together
 from railtempo.operators.sessions import with_session_start
+from railtempo.operators.tasks import tasks_for
 from railtempo.plans.observed import RUN, arrivals, has_feed_time, last_report
 from railtempo.schemas import DATE, INSTANT, LONG, STOP_UPDATE, TEXT, struct
 from railtempo.sources.tables import stream_table
@@ -59,8 +59,12 @@ def append_unseen_updates(lake: Lake, trip_updates: DataFrame) -> DataFrame:
         stored = table.read(days_in(batch, column="snapshot_date")) if table.exists() else table.read()
         # A replay must not mistake what it wrote before the stop for an earlier delivery.
         earlier = stored.where(F.col("batch_id") < batch_id).select(*batch.columns)
-        unseen = lookup(batch.distinct(), earlier, batch.columns, "left_anti", null_safe=True)
-        table.replace_partitions(unseen.withColumn("batch_id", F.lit(batch_id)))
+        both = batch.withColumn("seen", F.lit(False)).union(earlier.withColumn("seen", F.lit(True)))
+        # One shuffle brings repeats together and leaves each task with a few days, ready to be written.
+        tasks = tasks_for(batch.sparkSession, both.count())
+        in_order = both.repartitionByRange(tasks, "snapshot_date", "trip_id", "stop_id", "recuperation_date")
+        unseen = in_order.groupBy(*batch.columns).agg(F.bool_or("seen").alias("seen")).where("NOT seen")
+        table.replace_partitions(unseen.withColumn("batch_id", F.lit(batch_id)), clustered=True)
 
     dated = trip_updates.select(*STOP_UPDATE.names, F.col("recuperation_date").cast("date").alias("snapshot_date"))
     for_each_batch(lake, "distinct_updates", dated, apply)
